@@ -1,0 +1,65 @@
+"""Streams that load requests: parsing raw lines, and dropping repeated requests."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from footfall.functions.clock import utc_date
+from footfall.functions.statuses import STATUS_COLUMNS
+from footfall.plans.ingest import QUARANTINE, REQUESTS, ingest_lines
+from footfall.sources.access_log import PARSED_LOG_CTE
+from footfall.sources.tables import SCHEMAS, read_table
+from footfall.storage.scratch import materialize_and_measure
+from footfall.storage.store import Batch, Table
+from footfall.streaming.runner import arriving_rows, replay, write_to_store
+
+DISTINCT_REQUESTS = Table("distinct_requests", SCHEMAS["requests"], partition=lambda: utc_date(F.unix_millis("ts")))
+
+
+def start_ingest(spark: SparkSession, inbox: str, store_path: str, every: str | None = None) -> StreamingQuery:
+    """Parse arriving ``access_log`` rows into the request table and the quarantine of the batch loader."""
+    return write_to_store(arriving_rows(spark, inbox, "access_log"), store_path, ingest_lines, every)
+
+
+def start_deduplication(spark: SparkSession, inbox: str, store_path: str, every: str | None = None) -> StreamingQuery:
+    """Append each arriving request to `DISTINCT_REQUESTS` once, however far apart its copies are delivered."""
+    return write_to_store(arriving_rows(spark, inbox, "requests"), store_path, append_unseen, every)
+
+
+def append_unseen(batch: Batch, requests: DataFrame) -> None:
+    """Copies agree in everything but ``delivered_at``, so only the partitions of their own dates can hold one."""
+    identity = [name for name in requests.columns if name != "delivered_at"]
+    arrived, found = materialize_and_measure(
+        requests.groupBy(*identity).agg(F.min("delivered_at").alias("delivered_at")),
+        days=F.collect_set(DISTINCT_REQUESTS.partition_key()),
+    )
+    stored = batch.store.read(DISTINCT_REQUESTS, found["days"])
+    is_copy = [arrived[name].eqNullSafe(stored[name]) for name in identity]
+    batch.append(DISTINCT_REQUESTS, arrived.join(stored, is_copy, "anti"))
+
+
+def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``access_log``, and return both outputs together: one row for each input line."""
+    store = replay(read_table(spark, data_dir, "access_log"), start_ingest)
+    both = store.read(REQUESTS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
+    return both.select("file_id", "line_no", "reject_reason", "time_ms", "client_ip", "url", *STATUS_COLUMNS)
+
+
+def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``requests``, and return each distinct request with its first delivery."""
+    stored = replay(read_table(spark, data_dir, "requests"), start_deduplication).read(DISTINCT_REQUESTS)
+    first_delivery = F.col("delivered_at").alias("first_delivered_at")
+    return stored.select("ts", "elb", "client_ip", "client_port", "url", "elb_status_code", first_delivery)
+
+
+STREAM_LOG_INGEST_SQL = f"""
+WITH {PARSED_LOG_CTE}
+SELECT file_id, line_no, reject_reason, time_ms, client_ip, url, elb_status_code, backend_status_code
+FROM parsed WHERE reject_reason IS NULL
+UNION ALL BY NAME
+SELECT file_id, line_no, reject_reason FROM parsed WHERE reject_reason IS NOT NULL"""
+
+STREAM_DROP_REPEATS_SQL = """
+SELECT make_timestamp(epoch_us(ts)) AS ts, elb, client_ip, client_port, url, elb_status_code,
+       make_timestamp(first_us) AS first_delivered_at
+FROM (SELECT * EXCLUDE (delivered_at), min(epoch_us(delivered_at)) AS first_us FROM requests GROUP BY ALL)"""

@@ -1,0 +1,100 @@
+"""Streams that revise sessions as hits arrive, however late: the session report and the client ranking."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from footfall.functions.clock import iso_date, utc_date
+from footfall.functions.statuses import STATUS_COLUMNS, is_success
+from footfall.operators.engagement import rank_clients, ranking_cte
+from footfall.operators.sessions import CLIENT, as_spans, attach_to_sessions, slot_spans
+from footfall.plans.log_analysis import LOG_REPORT_CTE
+from footfall.plans.session_table import CLIENT_TOTALS, SESSIONS, merge_spans, merge_totals
+from footfall.plans.sessions import REQUEST_SESSIONS_CTE
+from footfall.sinks.session_report import url_count_entry
+from footfall.sources.access_log import log_hits
+from footfall.sources.requests import with_time_and_page
+from footfall.sources.tables import read_table
+from footfall.storage.store import Batch, Store, Table
+from footfall.streaming.runner import arriving_lines, arriving_rows, replay, write_to_store
+
+_STAMP = "struct<time_ms: bigint, ts_text: string>"
+
+# Hits per client, slot and URL. A slot never straddles sessions, so these rows stay true when sessions join.
+URL_SPANS = Table(
+    "url_spans",
+    f"{SESSIONS.schema}, url string, first_hit {_STAMP}, last_hit {_STAMP}",
+    partition=lambda: utc_date("start_ms"),
+)
+SESSION_REPORT = Table(
+    "session_report",
+    f"{SESSIONS.schema}, session_start string, session_end string, unique_url_count bigint, url_counts string",
+    partition=SESSIONS.partition,
+)
+
+
+def start_session_report(spark: SparkSession, inbox: str, store_path: str, every: str | None = None) -> StreamingQuery:
+    """Keep `SESSION_REPORT` equal to the batch result over all the text log files that have arrived."""
+    return write_to_store(log_hits(arriving_lines(spark, inbox)), store_path, revise_report, every)
+
+
+def start_client_totals(spark: SparkSession, inbox: str, store_path: str, every: str | None = None) -> StreamingQuery:
+    """Keep the session table and the client totals of `footfall.plans.session_table` current."""
+    hits = with_time_and_page(arriving_rows(spark, inbox, "requests")).where(is_success())
+    return write_to_store(hits.select("client_ip", "time_ms"), store_path, merge_totals, every)
+
+
+def revise_report(batch: Batch, hits: DataFrame) -> None:
+    """Add parsed hits to `URL_SPANS`, and rebuild the report rows of just the sessions that they change."""
+    stamp = F.struct("time_ms", "ts_text")
+    stamps = {"first_hit": (F.min, stamp), "last_hit": (F.max, stamp)}
+    arrived = Observation()
+    url_spans = slot_spans(as_spans(hits), (*CLIENT, "url"), measures=stamps)
+    added = batch.append(URL_SPANS, url_spans.observe(arrived, F.min("start_ms").alias("first_ms"))).rows
+    complete = partial(_report_rows, batch.store, added)
+    merge_spans(batch, slot_spans(added), arrived.get["first_ms"], table=SESSION_REPORT, complete=complete)
+
+
+def _report_rows(store: Store, added: DataFrame, sessions: DataFrame) -> DataFrame:
+    first_ms = sessions.agg(F.min("start_ms")).first()[0]
+    days = [] if first_ms is None else store.partitions(URL_SPANS, since=iso_date(first_ms))
+    spans = store.read(URL_SPANS, days).unionByName(added).drop("end_ms")
+    per_url = (
+        attach_to_sessions(spans.withColumnsRenamed({"start_ms": "time_ms", "hit_count": "hits"}), sessions)
+        .groupBy(*sessions.columns, "url")
+        .agg(F.sum("hits").alias("hits"), F.min("first_hit").alias("first"), F.max("last_hit").alias("last"))
+    )
+    entries = F.sort_array(F.collect_list(F.struct("url", "hits")))
+    return per_url.groupBy(*sessions.columns).agg(
+        F.min("first")["ts_text"].alias("session_start"),
+        F.max("last")["ts_text"].alias("session_end"),
+        F.count("*").alias("unique_url_count"),
+        F.array_join(F.transform(entries, lambda e: url_count_entry(e.url, e.hits)), "\n").alias("url_counts"),
+    )
+
+
+def stream_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``access_log`` as text files, and return the final stored report."""
+    store = replay(read_table(spark, data_dir, "access_log"), start_session_report, ["log_line"], "text")
+    duration = (F.col("end_ms") - F.col("start_ms")).alias("duration_ms")
+    return store.read(SESSION_REPORT).select(
+        "client_ip", "session_start", "session_end", duration, "hit_count", "unique_url_count", "url_counts"
+    )
+
+
+def stream_client_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``requests``, and rank the final stored totals."""
+    columns = ["ts", "client_ip", *STATUS_COLUMNS]
+    store = replay(read_table(spark, data_dir, "requests"), start_client_totals, columns)
+    return rank_clients(store.read(CLIENT_TOTALS))
+
+
+STREAM_SESSION_REPORT_SQL = f"""
+WITH {LOG_REPORT_CTE}
+SELECT client_ip, session_start, session_end, duration_ms, hit_count, unique_url_count, url_counts FROM report"""
+
+STREAM_CLIENT_RANKING_SQL = f"""
+WITH {REQUEST_SESSIONS_CTE}, {ranking_cte()}
+SELECT * EXCLUDE (longest_session_ms) FROM ranking"""
