@@ -16,6 +16,9 @@ CART_SUFFIX = "/cart"
 CHECKOUT_SUFFIX = "/checkout"
 CONFIRMATION_SUFFIX = "/checkout/thanks"
 
+PAGE_KINDS = ("asset", "api", "product", "category", "search", "cart", "checkout", "account", "home", "other")
+
+_ASSET_EXTENSIONS = ("css", "gif", "ico", "jpeg", "jpg", "js", "png", "svg", "webp", "woff", "woff2")
 _ORIGIN = r"\Ahttps?://[^/]*"
 
 
@@ -29,9 +32,19 @@ def origin_of(page: Column | str) -> Column:
     return F.regexp_extract(page, _ORIGIN, 0)
 
 
+def path_of(page: Column | str) -> Column:
+    """A page without its origin."""
+    return F.regexp_replace(page, _ORIGIN, "")
+
+
+def section_of(page: Column | str) -> Column:
+    """A page, or a path, up to the end of its first path segment."""
+    return F.regexp_extract(page, rf"(?:{_ORIGIN})?/*[^/]*", 0)
+
+
 def path_segments(page: Column | str) -> Column:
     """The non-empty pieces between the slashes of a page's path, undecoded."""
-    return F.array_remove(F.split(F.regexp_replace(page, _ORIGIN, ""), "/"), "")
+    return F.array_remove(F.split(path_of(page), "/"), "")
 
 
 def query_parameter(url: Column | str, name: str) -> Column:
@@ -43,7 +56,7 @@ def query_parameter(url: Column | str, name: str) -> Column:
 def form_decode(value: Column) -> Column:
     """Decode a form-encoded value once; null if an escape is broken or the bytes aren't UTF-8."""
     decoded = F.try_url_decode(value)
-    return F.when(~value.rlike("%(?![0-9A-Fa-f]{2})") & ~decoded.contains("�"), decoded)
+    return F.when(~value.rlike("%(?![0-9A-Fa-f]{2})") & ~decoded.contains("\N{REPLACEMENT CHARACTER}"), decoded)
 
 
 def search_term(text: Column) -> Column:
@@ -68,6 +81,22 @@ def is_home(page: Column | str) -> Column:
     return F.rlike(page, F.lit(r"\A(?:https?://[^/]+)?/\z"))
 
 
+def page_kind(page: Column) -> Column:
+    """The page's role on the site, one of `PAGE_KINDS`."""
+    return (
+        F.when(F.substring_index(page, ".", -1).isin(*_ASSET_EXTENSIONS), "asset")
+        .when(page.contains("/api/"), "api")
+        .when(is_product(page), "product")
+        .when(page.contains("/c/"), "category")
+        .when(page.endswith(SEARCH_SUFFIX), "search")
+        .when(page.endswith(CART_SUFFIX), "cart")
+        .when(page.contains(CHECKOUT_SUFFIX), "checkout")
+        .when(page.contains("/account/"), "account")
+        .when(is_home(page), "home")
+        .otherwise("other")
+    )
+
+
 def query_parameter_sql(name: str) -> str:
     """DuckDB SQL for `query_parameter` of the column ``url``."""
     items = "string_split(url[length(split_part(url, '?', 1)) + 2:], '&')"

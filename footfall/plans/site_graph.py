@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.urls import is_confirmation, is_home
+from footfall.functions.urls import is_confirmation, is_home, path_of, section_of
+from footfall.operators.communities import find_communities
 from footfall.operators.graphs import page_rank, reach_probability, shortest_distances
 from footfall.operators.sequence import page_steps
 from footfall.sources.requests import read_hits
@@ -44,6 +45,37 @@ def conversion_chances(moves: DataFrame, steps: int = 10) -> DataFrame:
     return pages.withColumnRenamed("source", "page").join(chances, "page")
 
 
+def neighbourhoods(moves: DataFrame) -> DataFrame:
+    """Group the pages that visitors mostly move between, and set each beside its ``section`` of the site.
+
+    The same path on different hosts counts as one place; otherwise the neighbourhoods would merely be the
+    desktop and the mobile site. A ``community`` is named after its busiest page. ``inside_share`` is the part of
+    a page's moves to other pages that stays in its community; null if it has none.
+    """
+    between_paths = moves.select(*(path_of(end).alias(end) for end in ("source", "target")), "weight")
+    found = find_communities(materialize(_edges(between_paths))).toDF("path", "group")
+    pages = materialize(
+        moves.groupBy(F.col("source").alias("page"))
+        .agg(F.sum("weight").alias("hit_count"))
+        .withColumn("path", path_of("page"))
+        .join(found, "path", "left")
+        .withColumn("group", F.coalesce("group", F.xxhash64("path")))
+    )
+    groups = pages.groupBy("group").agg(
+        F.min_by("page", F.struct(-F.col("hit_count"), "page")).alias("community"),
+        F.count("*").alias("community_pages"),
+    )
+    outflows = _edges(moves).join(pages.select("page", "group").toDF("target", "target_group"), "target")
+    inside = F.sum(F.when(F.col("target_group") == F.col("group"), F.col("weight")).otherwise(0))
+    return (
+        pages.join(outflows.withColumnRenamed("source", "page"), "page", "left")
+        .groupBy(*pages.columns)
+        .agg((inside / F.sum("weight")).alias("inside_share"))
+        .join(groups, "group")
+        .select("page", section_of("path").alias("section"), "community", "community_pages", "hit_count", "inside_share")
+    )
+
+
 def _pages(moves: DataFrame) -> DataFrame:
     return moves.select(F.col("source").alias("node")).distinct()
 
@@ -65,3 +97,8 @@ def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely a visitor on each page is to order within ten moves."""
     return conversion_chances(page_moves(read_hits(spark, data_dir)))
+
+
+def page_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the neighbourhoods of real browsing with the site's sections."""
+    return neighbourhoods(page_moves(read_hits(spark, data_dir)))
