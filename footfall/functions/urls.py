@@ -27,11 +27,6 @@ def page_of(url: Column | str) -> Column:
     return F.substring_index(url, "?", 1)
 
 
-def origin_of(page: Column | str) -> Column:
-    """Scheme, host and port of a page; empty for a relative one."""
-    return F.regexp_extract(page, _ORIGIN, 0)
-
-
 def path_of(page: Column | str) -> Column:
     """A page without its origin."""
     return F.regexp_replace(page, _ORIGIN, "")

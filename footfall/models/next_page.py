@@ -32,13 +32,13 @@ def next_page_predictions(hits: DataFrame, cutoff: date, min_moves: int = 3) ->
         return counts.where(F.col("count") >= min_moves).groupBy(context).agg(best.alias(f"after_{context}"))
 
     top = moves.groupBy("page").agg(F.sum("count").alias("hits")).orderBy(F.desc("hits"), "page").first()
-    predicted = F.coalesce("after_page", "after_section", F.lit(top.page if top else None))
+    predicted = F.coalesce("after_page", "after_section", F.lit(top.page if top else None)).alias("predicted_page")
     return (
         steps.where((time >= cutoff_ms) & F.isnotnull("next_page"))
         .join(best_after("page"), "page", "left")
         .withColumn("section", section_of("page"))
         .join(best_after("section"), "section", "left")
-        .select("client_ip", "hit_no", "page", F.col("next_page").alias("actual_page"), predicted.alias("predicted_page"))
+        .select("client_ip", "hit_no", "page", F.col("next_page").alias("actual_page"), predicted)
     )
 
 

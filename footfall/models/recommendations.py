@@ -14,8 +14,8 @@ from footfall.storage.scratch import materialize, materialize_and_measure
 
 # Products count as related if a client found them at most this many new products apart.
 _REACH = 5
-# The size of the nearest-neighbour model: the most related products that each product keeps.
-_NEIGHBOURS = 30
+# A weaker affinity counts as noise. A product's affinities add up to less than 1, so the model stays sparse.
+_MIN_AFFINITY = 0.01
 # Added to a product's viewers, so that what one or two clients did weighs little.
 _SHRINKAGE = 2
 # General popularity weighs as much as this many viewed products.
@@ -59,7 +59,7 @@ def product_suggestions(hits: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _neighbours(views: DataFrame, products: DataFrame) -> DataFrame:
-    """Each ``product``'s most related ``other`` products, with their ``affinity`` and own ``popularity``."""
+    """The ``other`` products found around a ``product``, with their share of those finds as ``affinity``."""
     # A client's window has one row per product, so the catalogue bounds it, not the client's traffic.
     history = Window.partitionBy("client_ip").orderBy("first_ts", "product")
     offsets = [offset for offset in range(-_REACH, _REACH + 1) if offset]
@@ -68,12 +68,14 @@ def _neighbours(views: DataFrame, products: DataFrame) -> DataFrame:
         .select("product", F.explode("around").alias("other"))
         .groupBy("product", "other")
         .count()
+    )
+    return materialize(
+        pairs.join(products.select("product", "viewers"), "product")
+        .withColumn("affinity", F.col("count") / (len(offsets) * (F.col("viewers") + _SHRINKAGE)))
+        .where(F.col("affinity") > _MIN_AFFINITY)
         .join(products.select(F.col("product").alias("other"), "popularity"), "other")
+        .select("product", "other", "affinity", "popularity")
     )
-    nearest = top_per_group(pairs, ["product"], [F.desc("count"), F.desc("popularity"), "other"], _NEIGHBOURS)
-    affinity = F.col("count") / (len(offsets) * (F.col("viewers") + _SHRINKAGE))
-    weighted = nearest.join(products.select("product", "viewers"), "product")
-    return materialize(weighted.select("product", "other", affinity.alias("affinity"), "popularity"))
 
 
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_DATE) -> DataFrame:

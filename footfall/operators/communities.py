@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.graphs import relabel
 from footfall.storage.scratch import materialize, materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places.
@@ -27,15 +28,15 @@ def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02)
         for sweep in range(sweeps):
             members = materialize(_move_nodes(links, members, total, seed=len(levels) * sweeps + sweep))
         levels.append(members.select("node", "community"))
-        links, degrees, _, reached = _graph(_relabel(_relabel(links, "source", levels[-1]), "target", levels[-1]))
+        links, degrees, _, reached = _graph(relabel(relabel(links, "source", levels[-1]), "target", levels[-1]))
         gain, modularity = reached - modularity, reached
 
     members = nodes.withColumn("community", F.col("node"))
     for level in levels:
-        members = _relabel(members, "community", level)
+        members = relabel(members, "community", level)
     refined = _move_nodes(finest, materialize(members), total, seed=-1).select("node", "community")
     names = edges.select(F.explode(F.array("source", "target")).alias("name")).distinct()
-    return _relabel(names.withColumn("id", F.xxhash64("name")), "id", refined).toDF("node", "community")
+    return relabel(names.withColumn("id", F.xxhash64("name")), "id", refined).toDF("node", "community")
 
 
 def _graph(arcs: DataFrame) -> tuple[DataFrame, DataFrame, float, float]:
@@ -54,7 +55,7 @@ def _move_nodes(links: DataFrame, members: DataFrame, total: float, seed: int) -
     """One sweep over ``members``: ``node``, ``degree`` and ``community``."""
     may_move = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
     neighbours = links.where(may_move & (F.col("source") != F.col("target")))
-    ties = _relabel(neighbours, "target", members.select("node", "community")).select("source", "target", "weight")
+    ties = relabel(neighbours, "target", members.select("node", "community")).select("source", "target", "weight")
     options = (
         members.select("node", F.col("community").alias("option"), F.lit(0.0).alias("weight"))
         .union(ties)
@@ -71,7 +72,3 @@ def _move_nodes(links: DataFrame, members: DataFrame, total: float, seed: int) -
         .groupBy("node", "degree")
         .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
     )
-
-
-def _relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    return rows.join(mapping.toDF(column, "label"), column).drop(column).withColumnRenamed("label", column)

@@ -5,7 +5,6 @@ gets a loop edge that hands its own value to the next step. That keeps every ste
 so several steps can run as one plan between the written tables that cut the lineage.
 """
 
-import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -19,43 +18,39 @@ _STEPS_PER_PLAN = 6
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``node``, ``out_weight`` and the stationary ``score`` of a walk along distinct, loop-free, weighted edges.
 
-    The walk jumps to any node with probability 1 - ``damping``, and always from a node without edges. Every
-    score is within ``tolerance`` of its exact value, relative to that value.
+    The walk jumps to any node with probability 1 - ``damping``, and always from a node without edges. It is
+    followed until every score's estimated error, relative to that score, is below half of ``tolerance``.
     """
     out_weights = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out_weight"))
     has_edges = F.col("out_weight") > 0
     nodes, found = materialize_and_measure(
-        nodes.join(out_weights, "node", "left").fillna({"out_weight": 0}),
+        _with_ids(nodes.join(out_weights, "node", "left").fillna({"out_weight": 0})),
         total=F.count("*"),
         moving=F.count_if(has_edges),
     )
     size = max(found["total"], 1)
     moves = edges.join(nodes.withColumnRenamed("node", "source"), "source")
-    moves = moves.select("source", "target", (F.col("weight") / F.col("out_weight")).alias("share"))
-    links = materialize(_with_loops(moves, nodes))
-
-    # The error is at most the last step's change times the mean number of steps since a jump, which no node
-    # can push above this; normalizing may double it.
-    steps_since_jump = math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    settled = tolerance / (2 * steps_since_jump)
+    links = _links(nodes, moves.select("source", "target", (F.col("weight") / F.col("out_weight")).alias("share")))
 
+    # Changes shrink by the damping factor in each step, so those still to come form a geometric series.
+    settled = tolerance / 2 * (1 - damping) / damping
     score = F.col("score")
-    scores = nodes.withColumn("score", F.lit(1.0))
+    scores = nodes.select("id", F.lit(1.0).alias("score"))
     while True:
         # Any constant inflow has the same fixed point up to scale. The one that conserves mass is the fastest.
-        inflow = ((found["total"] or 0) - damping * (found["moving"] or 0)) / size
+        inflow = (found["total"] - damping * (found["moving"] or 0)) / size
         following = (inflow + damping * F.zeroifnull(F.sum(score * F.col("share")))).alias("score")
-        kept = _own(score).alias("previous"), F.max("out_weight").alias("out_weight")
+        kept = _own(score).alias("previous"), F.bool_or(has_edges).alias("has_edges")
         for _ in range(_STEPS_PER_PLAN):
-            scores = _step(scores.select("node", "score"), links, following, *kept)
+            scores = _step(scores, links, following, *kept)
         scores, found = materialize_and_measure(
             scores,
             total=F.sum(score),
-            moving=F.sum(F.when(has_edges, score)),
+            moving=F.sum(F.when(F.col("has_edges"), score)),
             unsettled=F.count_if(F.abs(score - F.col("previous")) > settled * score),
         )
         if not found["unsettled"]:
-            return scores.select("node", "out_weight", (score / F.lit(found["total"])).alias("score"))
+            return nodes.join(scores, "id").select("node", "out_weight", (score / F.lit(found["total"])).alias("score"))
 
 
 def reach_probability(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
@@ -63,38 +58,40 @@ def reach_probability(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFra
 
     ``share`` is the probability of taking an edge. With the probability that is left over, the walk ends.
     """
-    links = materialize(_with_loops(edges, nodes.select("node", "is_goal")))
-    chances = nodes.select("node", F.col("is_goal").cast("double").alias("chance"))
+    nodes = materialize(_with_ids(nodes.select("node", "is_goal")))
+    links = _links(nodes, edges.select("target", "source", "share").toDF("source", "target", "share"))
+    chances = nodes.select("id", F.col("is_goal").cast("double").alias("chance"))
     onward = F.zeroifnull(F.sum(F.col("chance") * F.col("share")))
     following = F.when(F.bool_or("is_goal"), 1.0).otherwise(onward).alias("chance")
     for step in range(1, steps + 1):
-        chances = _step(chances, links, following, backward=True)
+        chances = _step(chances, links, following)
         if step % _STEPS_PER_PLAN == 0:
             chances = materialize(chances)
-    return chances
+    return nodes.join(chances, "id").select("node", "chance")
 
 
-def shortest_distances(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node`` and ``distance``, the fewest edges from any of ``roots``, for all the nodes that can be reached.
+def shortest_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node``'s ``distance``: the fewest loop-free edges from any node with ``is_root``; null if none.
 
     Crawlers leave long chains of pages that have a single way in. Between plans the edges out of such nodes are
     moved to their predecessor, which halves every chain, so its cost is logarithmic in its length.
     """
-    ends = [edges.select(F.col(end).alias("node")) for end in ("source", "target")]
-    nodes = roots.union(ends[0]).union(ends[1]).distinct()
-    useful = edges.join(roots.toDF("target"), "target", "anti").select("source", "target", F.lit(1).alias("length"))
-    links = materialize(_with_loops(useful.where("source != target"), nodes.withColumn("length", F.lit(0))))
+    nodes = materialize(_with_ids(nodes.select("node", "is_root")))
+    roots = nodes.where("is_root")
+    useful = edges.join(roots.select(F.col("node").alias("target")), "target", "anti")
+    moves = useful.select("source", "target", F.lit(1).alias("length"))
+    links = _links(nodes.select("node", "id", F.lit(0).alias("length")), moves)
 
-    distances = roots.withColumn("distance", F.lit(0))
+    distances = roots.select("id", F.lit(0).alias("distance"))
     following = F.min(F.col("distance") + F.col("length")).alias("distance")
     previous = _own(F.col("distance")).alias("previous")
     while True:
         for _ in range(_STEPS_PER_PLAN):
-            distances = _step(distances.select("node", "distance"), links, following, previous)
+            distances = _step(distances, links, following, previous)
         changed = F.count_if(~F.col("distance").eqNullSafe(F.col("previous")))
         distances, found = materialize_and_measure(distances, changed=changed)
         if not found["changed"]:
-            return distances.drop("previous")
+            return nodes.join(distances, "id", "left").select("node", "distance")
         links = materialize(_bypass_single_entries(links))
 
 
@@ -116,8 +113,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min("lowest")["end"].alias("component"))
         )
         merges.append(merged)
-        for end in ("source", "target"):
-            edges = edges.join(merged.toDF(end, "new"), end).drop(end).withColumnRenamed("new", end)
+        edges = relabel(relabel(edges, "source", merged), "target", merged)
         edges = edges.select(F.least(*edges.columns).alias("source"), F.greatest(*edges.columns).alias("target"))
 
     components = merges.pop()
@@ -127,10 +123,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _with_loops(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add an edge from each node to itself, which carries the node's other columns."""
-    loops = nodes.withColumn("source", F.col("node")).withColumnRenamed("node", "target")
-    return edges.unionByName(loops, allowMissingColumns=True)
+def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Replace ``column`` through a two-column ``mapping`` from old to new values."""
+    return rows.join(mapping.toDF(column, "_label"), column).withColumn(column, F.col("_label")).select(rows.columns)
+
+
+def _with_ids(nodes: DataFrame) -> DataFrame:
+    """Steps shuffle numbers instead of names. The result must be materialized to fix them."""
+    return nodes.withColumn("id", F.monotonically_increasing_id())
+
+
+def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges between ids, and a loop for each node that carries the node's other columns."""
+    ids = nodes.select("node", "id")
+    loops = nodes.withColumns({"source": F.col("id"), "target": F.col("id")}).drop("node", "id")
+    between_ids = relabel(relabel(edges, "source", ids), "target", ids)
+    return materialize(between_ids.unionByName(loops, allowMissingColumns=True))
 
 
 def _own(value: Column) -> Column:
@@ -138,11 +146,10 @@ def _own(value: Column) -> Column:
     return F.max(F.when(F.col("source") == F.col("target"), value))
 
 
-def _step(values: DataFrame, links: DataFrame, *aggregates: Column, backward: bool = False) -> DataFrame:
+def _step(values: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
     """Send each node's values along its edges, and aggregate what arrives."""
-    sender, receiver = ("target", "source") if backward else ("source", "target")
-    messages = values.withColumnRenamed("node", sender).join(links, sender)
-    return messages.groupBy(F.col(receiver).alias("node")).agg(*aggregates)
+    messages = values.withColumnRenamed("id", "source").join(links, "source")
+    return messages.groupBy(F.col("target").alias("id")).agg(*aggregates)
 
 
 def _bypass_single_entries(links: DataFrame) -> DataFrame:

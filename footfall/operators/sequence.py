@@ -92,11 +92,10 @@ def page_steps(hits: DataFrame) -> DataFrame:
 def look_ahead(sequenced: DataFrame, column: str, steps: int) -> DataFrame:
     """Add ``ahead``: the values of the non-null ``column`` in the session's next ``steps`` rows, in order.
 
-    ``sequenced`` is the result of `sequence_hits` or any subset of its rows.
+    The array is padded with nulls where the session ends. ``sequenced`` is the result of `sequence_hits`, or any
+    subset of its rows.
     """
     cell = Window.partitionBy(*CELL).orderBy("hit_no")
-    nearby = F.array_compact(F.array(*(F.lead(column, step).over(cell) for step in range(1, steps + 1))))
-
     session = Window.partitionBy(*SESSION).orderBy("slot", "slot_part").rowsBetween(1, steps)
     beyond = (
         sequenced.withColumn("_place", F.row_number().over(cell))
@@ -105,8 +104,12 @@ def look_ahead(sequenced: DataFrame, column: str, steps: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("_place", column)))[column].alias("_first"))
         .select(*CELL, F.slice(F.flatten(F.collect_list("_first").over(session)), 1, steps).alias("_beyond"))
     )
-    joined = sequenced.withColumn("ahead", nearby).join(beyond.hint("merge"), list(CELL))
-    return joined.withColumn("ahead", F.slice(F.concat("ahead", "_beyond"), 1, steps)).drop("_beyond")
+
+    leads = {f"_lead_{step}": F.lead(column, step + 1).over(cell) for step in range(steps)}
+    within_cell = sum(F.isnotnull(lead).cast("int") for lead in leads)
+    ahead = F.array(*(F.coalesce(lead, F.get("_beyond", step - within_cell)) for step, lead in enumerate(leads)))
+    joined = sequenced.withColumns(leads).join(beyond.hint("merge"), list(CELL))
+    return joined.withColumn("ahead", ahead).drop("_beyond", *leads)
 
 
 def hit_chunks(

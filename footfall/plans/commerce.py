@@ -36,30 +36,26 @@ def co_viewed_products(hits: DataFrame, max_distance: int = 5, min_sessions: int
 
     Each hit pairs only with the few after it, so the work is linear in the hits, also for an endless session.
     """
-    page, nothing = F.col("page"), F.lit(None).cast("string")
-
-    def key(first: Column, second: Column) -> Column:
-        return F.struct(first.alias("page_a"), second.alias("page_b"))
-
-    others = F.array_remove("ahead", page)
-    pairs = F.transform(others, lambda other: key(F.least(page, other), F.greatest(page, other)))
-    # One aggregation also counts the sessions of each page, as (page, null), and of all pages, as (null, null).
-    keys = F.concat(pairs, F.array(key(page, nothing), key(nothing, nothing)))
+    page, other = F.col("page"), F.col("other")
+    # One aggregation also counts each page's sessions, as the pair of the page with itself, and the sessions
+    # with any product, as the pair of nulls that is made where a session runs out of products.
+    pair = [F.when(other.isNotNull(), pick(page, other)) for pick in (F.least, F.greatest)]
     counts, found = materialize_and_measure(
         look_ahead(page_steps(hits).where(urls.is_product(page)), "page", max_distance)
-        .select(*SESSION, F.inline(keys))
-        .groupBy("page_a", "page_b")
+        .withColumn("other", F.explode(F.array_append("ahead", page)))
+        .groupBy(pair[0].alias("page_a"), pair[1].alias("page_b"))
         .agg(F.count_distinct(*SESSION).alias("session_count"))
         .where(F.col("session_count") >= min_sessions),
         all_sessions=F.max("session_count"),
     )
 
     def sessions_of(side: str) -> DataFrame:
-        return counts.where(F.isnull("page_b")).drop("page_b").toDF(f"page_{side}", f"sessions_{side}")
+        return counts.where("page_a = page_b").drop("page_b").toDF(f"page_{side}", f"sessions_{side}")
 
     expected = F.col("sessions_a").cast("double") * F.col("sessions_b")
     return (
-        counts.join(sessions_of("b"), "page_b")
+        counts.where("page_a < page_b")
+        .join(sessions_of("b"), "page_b")
         .join(sessions_of("a"), "page_a")
         .select("page_a", "page_b", "session_count", "sessions_a", "sessions_b")
         .withColumn("lift", F.col("session_count") * float(found["all_sessions"] or 0) / expected)

@@ -33,8 +33,9 @@ def top_routes(hits: DataFrame, count: int = 100) -> DataFrame:
     moves = page_steps(hits).where(F.col("page") != F.col("next_page"))
     top = (
         look_ahead(moves, "next_page", steps=1)
-        .select(*SESSION, "page", "next_page", F.explode("ahead"))
+        .select(*SESSION, "page", "next_page", F.col("ahead")[0])
         .toDF(*SESSION, *route)
+        .where(F.isnotnull("page_3"))
         .groupBy(*route)
         .agg(F.count_distinct(*SESSION).alias("session_count"), F.count("*").alias("occurrence_count"))
         .orderBy(*order)

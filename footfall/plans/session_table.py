@@ -14,10 +14,10 @@ from footfall.operators.engagement import client_totals, rank_clients, ranking_c
 from footfall.operators.session_merge import as_change_feed, revise_sessions
 from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, as_spans, sessionize, sessions_cte, slot_spans
 from footfall.sources.access_log import PARSED_LOG_CTE, log_hits
-from footfall.sources.deliveries import daily_deliveries, delivery_date
+from footfall.sources.deliveries import delivery_date
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits
 from footfall.sources.tables import read_table
-from footfall.storage.scratch import materialize_and_measure, scratch_path
+from footfall.storage.scratch import materialize, materialize_and_measure, scratch_path
 from footfall.storage.store import Batch, Store, Table
 
 SESSION_KEY = ["client_ip", "start_ms"]
@@ -32,10 +32,12 @@ SESSION_CHANGES = Table(
     """batch_id string, client_ip string, start_ms bigint, change_type string, end_ms bigint, hit_count bigint,
     new_hits bigint, merge_action string, old_end_ms bigint, old_hit_count bigint""",
 )
+# Holds several versions of a client between compactions; read it with `read_totals`.
 CLIENT_TOTALS = Table(
     "client_totals",
     "client_ip string, hit_count bigint, session_count bigint, total_session_ms bigint, last_hit_ms bigint",
 )
+_UPSERTS_PER_COMPACTION = 16
 
 
 def load_sessions(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -57,7 +59,10 @@ def merge_hits(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> D
 
 
 def merge_totals(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> None:
-    """Merge new hits into `SESSIONS`, and upsert their clients into `CLIENT_TOTALS` from the changes alone."""
+    """Merge new hits into `SESSIONS`, and upsert their clients into `CLIENT_TOTALS` from the changes alone.
+
+    Only changed clients are written, as new versions. Every so often the outdated versions are dropped.
+    """
 
     def growth(after: Column, before: Column) -> Column:
         return F.zeroifnull(after) - F.zeroifnull(before)
@@ -70,9 +75,23 @@ def merge_totals(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) ->
         growth(end - start, old_end - start).alias("total_session_ms"),
         end.alias("last_hit_ms"),
     )
+    previous = _latest_versions(batch.store.read(CLIENT_TOTALS).join(increments, "client_ip", "semi"))
     sums = [F.sum(name).alias(name) for name in ("hit_count", "session_count", "total_session_ms")]
-    totals = batch.store.read(CLIENT_TOTALS).unionByName(increments).groupBy("client_ip")
-    batch.replace(CLIENT_TOTALS, totals.agg(*sums, F.max("last_hit_ms").alias("last_hit_ms")))
+    changed = previous.unionByName(increments).groupBy("client_ip")
+    if len(batch.store.folders(CLIENT_TOTALS)) >= _UPSERTS_PER_COMPACTION:
+        batch.replace(CLIENT_TOTALS, read_totals(batch.store))
+    batch.append(CLIENT_TOTALS, changed.agg(*sums, F.max("last_hit_ms").alias("last_hit_ms")))
+
+
+def read_totals(store: Store) -> DataFrame:
+    """The current row of each client in `CLIENT_TOTALS`."""
+    return _latest_versions(store.read(CLIENT_TOTALS))
+
+
+def _latest_versions(totals: DataFrame) -> DataFrame:
+    """Every change adds hits, so a client's latest version is the one with the most."""
+    values = [F.max_by(name, "hit_count").alias(name) for name in totals.columns if name != "client_ip"]
+    return totals.groupBy("client_ip").agg(*values)
 
 
 def merge_spans(
@@ -108,11 +127,10 @@ def merge_daily_deliveries(store: Store, hits: DataFrame, gap_ms: int = SESSION_
 
     One pass reduces all the hits to spans, so each date's batch only handles those.
     """
-    dated = as_spans(hits).withColumn("day", delivery_date().cast("string"))
-    spans = slot_spans(dated, (*CLIENT, "day"), gap_ms, {"delivered_at": (F.min, "delivered_at")})
-    first_ms = dict(dated.groupBy("day").min("time_ms").collect())
-    for day, delivered in daily_deliveries(spans.drop("day")):
-        store.apply(day, merge_spans, delivered, first_ms[day], gap_ms)
+    dated = as_spans(hits).withColumn("day", delivery_date())
+    spans = materialize(slot_spans(dated, (*CLIENT, "day"), gap_ms).hint("rebalance", "day"))
+    for day, first_ms in sorted(spans.groupBy("day").min("start_ms").collect()):
+        store.apply(day.isoformat(), merge_spans, spans.where(F.col("day") == day), first_ms, gap_ms)
 
 
 def merge_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +159,9 @@ def refresh_client_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stored totals of ``requests`` with ``access_log``, and show how each client moved."""
     store = Store(spark, scratch_path(spark, "totals"))
     store.apply("requests", load_totals, read_hits(spark, data_dir))
-    before = rank_clients(store.read(CLIENT_TOTALS).select("client_ip", "total_session_ms"))
+    before = rank_clients(read_totals(store).select("client_ip", "total_session_ms"))
     store.apply("access_log", merge_totals, log_hits(read_table(spark, data_dir, "access_log")))
-    after = rank_clients(store.read(CLIENT_TOTALS).select("client_ip", "total_session_ms"))
+    after = rank_clients(read_totals(store).select("client_ip", "total_session_ms"))
     return before.toDF("client_ip", "old_total_ms", "old_rank_no").join(after, "client_ip", "right")
 
 

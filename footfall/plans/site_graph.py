@@ -24,15 +24,14 @@ def importance(moves: DataFrame) -> DataFrame:
 
 def depth_from_home(moves: DataFrame) -> DataFrame:
     """The fewest moves from a home page to each page, and the smallest page just before it on such a route."""
-    pages, edges = _pages(moves), _edges(moves)
-    depths = shortest_distances(pages.where(is_home("node")), edges)
+    edges = _edges(moves)
+    depths = shortest_distances(_pages(moves).withColumn("is_root", is_home("node")), edges)
     ways_in = (
         edges.join(depths.toDF("source", "distance"), "source")
         .groupBy(F.col("target").alias("page"), (F.col("distance") + 1).alias("min_moves"))
         .agg(F.min("source").alias("via_page"))
     )
-    placed = pages.join(depths, "node", "left").toDF("page", "min_moves")
-    return placed.join(ways_in, ["page", "min_moves"], "left")
+    return depths.toDF("page", "min_moves").join(ways_in, ["page", "min_moves"], "left")
 
 
 def conversion_chances(moves: DataFrame, steps: int = 10) -> DataFrame:
@@ -72,7 +71,8 @@ def neighbourhoods(moves: DataFrame) -> DataFrame:
         .groupBy(*pages.columns)
         .agg((inside / F.sum("weight")).alias("inside_share"))
         .join(groups, "group")
-        .select("page", section_of("path").alias("section"), "community", "community_pages", "hit_count", "inside_share")
+        .withColumn("section", section_of("path"))
+        .select("page", "section", "community", "community_pages", "hit_count", "inside_share")
     )
 
 

@@ -15,6 +15,7 @@ An unreadable value in any other field becomes null and rejects nothing.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,9 @@ PARSED_SCHEMA = """
     response_processing_time double, elb_status_code int, backend_status_code int, received_bytes bigint,
     sent_bytes bigint, request string, url string, user_agent string, ssl_cipher string, ssl_protocol string"""
 
-# The grammar of a line and its values. Quantifiers are possessive, so a hostile line costs linear time.
-_ENDPOINT = r"\S[^\s:]*+:\S++"
-_SHAPE = rf'\A\S++ \S++ {_ENDPOINT} {_ENDPOINT}(?: \S++){{7}} "[^"]*+" "[^"]*+" \S++ \S++\z'
+# The grammar of a line and its values. It is unambiguous, so even a hostile line is matched in linear time.
+_ENDPOINT = r"\S[^\s:]*:\S+"
+_SHAPE = rf'\A\S+ \S+ {_ENDPOINT} {_ENDPOINT}(?: \S+){{7}} "[^"]*" "[^"]*" \S+ \S+\z'
 _WALL_TIME = r"\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 _INTEGER = r"\A[+-]?\d++\z"
@@ -49,21 +50,39 @@ def parse_log(lines: DataFrame) -> DataFrame:
 
     Every line gives one row and no line can fail the job. Works on streams as well.
     """
+    costly_steps, fields = _parsing_steps()
+    for step in costly_steps:
+        lines = lines.select("*", step)
+    return lines.withColumns(fields).drop("_head", "_tail")
+
+
+def is_well_formed() -> Column:
+    return F.isnull("reject_reason")
+
+
+def log_hits(lines: DataFrame, statuses: Sequence[int] = (200,)) -> DataFrame:
+    """The well-formed lines with both statuses among ``statuses``, reduced to `HIT_COLUMNS`."""
+    return parse_log(lines).where(is_well_formed() & is_success(statuses)).select(*HIT_COLUMNS)
+
+
+@cache
+def _parsing_steps() -> tuple[list[Column], dict[str, Column]]:
     line, head, tail = F.col("log_line"), F.col("_head"), F.col("_tail")
-    # The twelfth piece is the rest of the line: "request" "user_agent" ssl_cipher ssl_protocol.
-    pieces = _compute_once(lines, _head=F.when(line.rlike(_SHAPE), F.split(line, " ", 12)))
-    pieces = _compute_once(
-        pieces,
-        _tail=F.split(head[11], '"', 5),
-        time_ms=_epoch_ms(head[0]),
-        elb_status_code=_number(head[7], "int"),
-        backend_status_code=_number(head[8], "int"),
-    )
+    costly_steps = [
+        # The twelfth piece is the rest of the line: "request" "user_agent" ssl_cipher ssl_protocol.
+        _computed_once(_head=F.when(line.rlike(_SHAPE), F.split(line, " ", 12))),
+        _computed_once(
+            _tail=F.split(head[11], '"', 5),
+            time_ms=_epoch_ms(head[0]),
+            elb_status_code=_number(head[7], "int"),
+            backend_status_code=_number(head[8], "int"),
+        ),
+        _computed_once(url=F.nullif(F.get(F.split(tail[1], " ", 3), 1), F.lit(""))),
+    ]
     client_ip, client_port = split_endpoint(head[2])
     backend_ip, backend_port = split_endpoint(head[3])
-    url = F.nullif(F.split_part(tail[1], F.lit(" "), F.lit(2)), F.lit(""))
     tls = F.split(tail[4], " ")
-    fields = {
+    return costly_steps, {
         "ts_text": head[0],
         "elb": head[1],
         "client_ip": client_ip,
@@ -84,24 +103,14 @@ def parse_log(lines: DataFrame) -> DataFrame:
         .when(F.isnull("url"), "url")
         .when(F.isnull("elb_status_code") | F.isnull("backend_status_code"), "status"),
     }
-    return _compute_once(pieces, url=url).withColumns(fields).drop("_head", "_tail")
-
-
-def is_well_formed() -> Column:
-    return F.isnull("reject_reason")
-
-
-def log_hits(lines: DataFrame, statuses: Sequence[int] = (200,)) -> DataFrame:
-    """The well-formed lines with both statuses among ``statuses``, reduced to `HIT_COLUMNS`."""
-    return parse_log(lines).where(is_well_formed() & is_success(statuses)).select(*HIT_COLUMNS)
 
 
-def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator.
+def _computed_once(**columns: Column) -> Column:
+    """The columns as a one-row generator.
 
-    After a plain projection the optimizer would copy them into every later filter that mentions them.
+    From a plain projection, the optimizer would copy them into every later filter that mentions them.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
 def _epoch_ms(text: Column) -> Column:

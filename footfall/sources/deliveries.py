@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import utc_date
-from footfall.storage.files import Folder
-from footfall.storage.scratch import scratch_path
+from footfall.functions.clock import DAY_MS, floor_to, instant, iso_date, utc_date
 
 
 def delivery_date() -> Column:
@@ -21,11 +19,11 @@ def is_late(allowed_ms: int) -> Column:
 def daily_deliveries(rows: DataFrame) -> list[tuple[str, DataFrame]]:
     """Each delivery date, as ISO text and oldest first, with its rows.
 
-    The table is laid out by date in one pass; filtering it for each date would scan it every time.
+    The filters are plain ranges of ``delivered_at``, so a table stored in order of arrival is read only once.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "deliveries")
-    rows.withColumn("delivery_date", delivery_date()).write.partitionBy("delivery_date").parquet(path)
-    folders = [name for name in Folder(spark, path).names() if name.startswith("delivery_date=")]
-    reader = spark.read.schema(rows.schema)
-    return [(name.partition("=")[2], reader.parquet(f"{path}/{name}")) for name in folders]
+    delivered = F.col("delivered_at")
+    midnights = sorted(row[0] for row in rows.select(floor_to(F.unix_millis(delivered), DAY_MS)).distinct().collect())
+    return [
+        (iso_date(midnight), rows.where((delivered >= instant(midnight)) & (delivered < instant(midnight + DAY_MS))))
+        for midnight in midnights
+    ]

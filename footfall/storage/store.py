@@ -73,11 +73,14 @@ class Store:
         """The keys of a table's partitions, in text order, from ``since`` on."""
         return sorted(key for key in self._manifest["tables"].get(table.name, {}) if key >= since)
 
+    def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold a table, or some of its partitions, relative to the store."""
+        by_key = self._manifest["tables"].get(table.name, {})
+        keys = sorted(by_key if partitions is None else set(partitions))
+        return [folder for key in keys for folder in by_key.get(key, [])]
+
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its partitions."""
-        folders = self._manifest["tables"].get(table.name, {})
-        keys = sorted(folders if partitions is None else set(partitions))
-        return self.scan(table, [folder for key in keys for folder in folders.get(key, [])])
+        return self.scan(table, self.folders(table, partitions))
 
     def scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
@@ -130,13 +133,24 @@ class Batch:
     manifest: dict
 
     def append(self, table: Table, rows: DataFrame) -> Written:
-        return self.distribute(rows, {table: F.lit(True)})[table]
+        placed = rows.select(*table.columns(), F.lit(table.name).alias("table"), table.partition_key().alias("part"))
+        return self._write(placed, [table])[table]
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> Written:
         """Put ``rows`` in place of the whole table, or of some of its partitions."""
         self.clear(table, partitions)
         return self.append(table, rows)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the partitions that several batches have added to, into few files of a good size."""
+        split = [key for key in self.store.partitions(table) if len(self.store.folders(table, [key])) > 1]
+        rows = self.store.read(table, split).withColumn("part", table.partition_key())
+        self.replace(table, rows.hint("rebalance", "part"), split)
+
+    def forget(self, batch_id: str) -> None:
+        """Drop the record of a finished batch that can never be offered again."""
+        self.manifest["batches"] = [other for other in self.manifest["batches"] if other != batch_id]
+
     def clear(self, table: Table, partitions: Iterable[str] | None = None) -> None:
         folders = self.manifest["tables"].get(table.name, {})
         for key in list(folders if partitions is None else partitions):
@@ -149,11 +163,13 @@ class Batch:
             own = {name: F.col(name) for name in table.columns()}
             for name, value in (own | {"table": F.lit(table.name), "part": table.partition_key()}).items():
                 values.setdefault(name, []).append(F.when(condition, value))
-        routed = rows.select(*(F.coalesce(*options).alias(name) for name, options in values.items()))
+        placed = rows.select(*(F.coalesce(*options).alias(name) for name, options in values.items()))
+        return self._write(placed, routes)
 
+    def _write(self, placed: DataFrame, tables: Iterable[Table]) -> dict[Table, Written]:
         write = f"data/{uuid4().hex}"
-        routed.write.partitionBy("table", "part").parquet(f"{self.store.path}/{write}")
-        return {table: self._register(table, f"{write}/table={table.name}") for table in routes}
+        placed.write.partitionBy("table", "part").parquet(f"{self.store.path}/{write}")
+        return {table: self._register(table, f"{write}/table={table.name}") for table in tables}
 
     def _register(self, table: Table, folder: str) -> Written:
         names = Folder(self.store.spark, f"{self.store.path}/{folder}").names()

@@ -11,7 +11,7 @@ from footfall.functions.statuses import STATUS_COLUMNS, is_success
 from footfall.operators.engagement import rank_clients, ranking_cte
 from footfall.operators.sessions import CLIENT, as_spans, attach_to_sessions, slot_spans
 from footfall.plans.log_analysis import LOG_REPORT_CTE
-from footfall.plans.session_table import CLIENT_TOTALS, SESSIONS, merge_spans, merge_totals
+from footfall.plans.session_table import SESSIONS, merge_spans, merge_totals, read_totals
 from footfall.plans.sessions import REQUEST_SESSIONS_CTE
 from footfall.sinks.session_report import url_count_entry
 from footfall.sources.access_log import log_hits
@@ -88,7 +88,7 @@ def stream_client_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``requests``, and rank the final stored totals."""
     columns = ["ts", "client_ip", *STATUS_COLUMNS]
     store = replay(read_table(spark, data_dir, "requests"), start_client_totals, columns)
-    return rank_clients(store.read(CLIENT_TOTALS))
+    return rank_clients(read_totals(store))
 
 
 STREAM_SESSION_REPORT_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, intervals_between, utc_date
+from footfall.functions.clock import HOUR_MS, floor_to, intervals_between, utc_date
 from footfall.functions.statuses import STATUS_COLUMNS, is_server_error, is_success
 from footfall.operators.as_of import join_as_of
 from footfall.operators.ranking import top_per_group
@@ -14,12 +14,14 @@ from footfall.sources.requests import REQUEST_HITS_CTE, with_time_and_page
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import materialize_and_measure
 from footfall.storage.store import Batch, Table
-from footfall.streaming.runner import arriving_rows, replay, write_to_store
+from footfall.streaming.runner import arriving_rows, replay, state_partitions, write_to_store
 
-TRAFFIC_WINDOW_MS = 5 * MINUTE_MS
+TRAFFIC_WINDOW_SECONDS = 300
 RETRY_WITHIN_US = 60_000_000
 TRENDING_COUNT = 5
 
+_TRAFFIC_STATE_PARTITIONS = 4
+
 TRAFFIC_WINDOWS = Table(
     "traffic_windows",
     """elb string, window_start timestamp, request_count bigint, hit_count bigint, error_count bigint,
@@ -49,30 +51,31 @@ TRENDING_PAGES = Table(
 
 
 def start_traffic_windows(spark: SparkSession, inbox: str, store_path: str, every: str | None = None) -> StreamingQuery:
-    """Keep `TRAFFIC_WINDOWS` current: five-minute windows that start every minute."""
-    counted = arriving_rows(spark, inbox, "requests").select(
-        "elb",
-        floor_to(F.unix_millis("ts"), MINUTE_MS).alias("minute"),
-        F.lit(1).alias("request_count"),
-        is_success().cast("int").alias("hit_count"),
-        is_server_error().cast("int").alias("error_count"),
-        F.zeroifnull("sent_bytes").alias("sent_bytes"),
+    """Keep `TRAFFIC_WINDOWS` current: five-minute windows that start every minute.
+
+    There is no watermark, so no row is too late. The state gains just one row per balancer and minute.
+    """
+    window = F.window("ts", f"{TRAFFIC_WINDOW_SECONDS} seconds", "1 minute")
+    windows = (
+        arriving_rows(spark, inbox, "requests")
+        .groupBy("elb", window)
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_if(is_success()).alias("hit_count"),
+            F.count_if(is_server_error()).alias("error_count"),
+            F.zeroifnull(F.sum("sent_bytes")).alias("sent_bytes"),
+            (F.count("*") / TRAFFIC_WINDOW_SECONDS).alias("requests_per_second"),
+        )
+        .withColumn("window_start", F.col("window.start"))
     )
-    return write_to_store(counted, store_path, _add_to_windows, every)
+    with state_partitions(spark, _TRAFFIC_STATE_PARTITIONS):
+        return write_to_store(windows.drop("window"), store_path, _upsert_windows, every, output_mode="update")
 
 
-def _add_to_windows(batch: Batch, counted: DataFrame) -> None:
-    """Rows are summed per minute first, so only those sums are copied into their five windows."""
-    sums = [F.sum(name).alias(name) for name in ("request_count", "hit_count", "error_count", "sent_bytes")]
-    window = F.window(F.timestamp_millis("minute"), f"{TRAFFIC_WINDOW_MS} milliseconds", "1 minute")
-    increments, found = materialize_and_measure(
-        counted.groupBy("elb", "minute").agg(*sums).withColumn("window_start", window.start).drop("minute"),
-        days=F.collect_set(TRAFFIC_WINDOWS.partition_key()),
-    )
-    stored = batch.store.read(TRAFFIC_WINDOWS, found["days"]).drop("requests_per_second")
-    windows = stored.unionByName(increments).groupBy("elb", "window_start").agg(*sums)
-    rate = F.col("request_count") / (TRAFFIC_WINDOW_MS / SECOND_MS)
-    batch.replace(TRAFFIC_WINDOWS, windows.withColumn("requests_per_second", rate), found["days"])
+def _upsert_windows(batch: Batch, updates: DataFrame) -> None:
+    updates, found = materialize_and_measure(updates, days=F.collect_set(TRAFFIC_WINDOWS.partition_key()))
+    unchanged = batch.store.read(TRAFFIC_WINDOWS, found["days"]).join(updates, ["elb", "window_start"], "anti")
+    batch.replace(TRAFFIC_WINDOWS, unchanged.unionByName(updates), found["days"])
 
 
 def start_retry_matching(spark: SparkSession, inbox: str, store_path: str, every: str | None = None) -> StreamingQuery:

@@ -8,7 +8,8 @@ Logs can be days late, and a watermark would drop them. So most jobs keep their
 partitioned by date, where history costs nothing until a late row touches it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +47,35 @@ def write_to_store(
     """
 
     def apply(rows: DataFrame, batch_no: int) -> None:
-        Store(rows.sparkSession, store_path).apply(f"stream-{batch_no}", change, rows)
+        store = Store(rows.sparkSession, store_path)
+        if not store.has_batch(f"stream-{batch_no}"):
+            batch = store.begin(f"stream-{batch_no}")
+            change(batch, rows)
+            # Spark only ever repeats the latest micro-batch, so the manifest needn't grow.
+            batch.forget(f"stream-{batch_no - 1}")
+            store.commit(batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{store_path}/checkpoint")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the stream that is started in this block ``count`` state stores.
+
+    A stream takes that number from the shuffle setting at its first start, and each store costs a task and a
+    file in every batch. A cluster's thousands would be wasted on a small state.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def replay(
     rows: DataFrame,
     start_job: StartJob,
