@@ -1,36 +1,64 @@
-"""Command line of the log analysis job."""
+"""Command line: analyse raw logs, or run a ready-made query into a Parquet table."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from footfall.catalog import ready_made_queries
 from footfall.functions.clock import MINUTE_MS
 from footfall.operators.sessions import SESSION_GAP_MS
 from footfall.plans.log_analysis import analyse_logs
+from footfall.storage.files import Folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(
-        prog="footfall", description="Turn access logs into a session report and a client ranking."
-    )
-    parser.add_argument("inputs", nargs="+", help="log files, folders or glob patterns")
-    parser.add_argument("output", help="folder in which the output folders are created")
-    parser.add_argument("--plain", action="store_true", help="the logs are plain text, not gzip archives")
-    parser.add_argument("--layout", choices=("text", "csv"), default="text", help="record layout of both outputs")
-    parser.add_argument("--single-file", action="store_true", help="write each output as one file")
-    parser.add_argument(
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    try:
+        options.command(options)
+    except FileExistsError as error:
+        parser.exit(1, f"footfall: refusing to overwrite {error}\n")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="footfall", description="Web-session analytics over access logs.")
+    commands = parser.add_subparsers(required=True)
+
+    analyse = commands.add_parser("analyse", help="turn access logs into a session report and a client ranking")
+    analyse.add_argument("inputs", nargs="+", help="log files, folders or glob patterns")
+    analyse.add_argument("output", help="folder in which the output folders are created")
+    analyse.add_argument("--plain", action="store_true", help="the logs are plain text, not gzip archives")
+    analyse.add_argument("--layout", choices=("text", "csv"), default="text", help="record layout of both outputs")
+    analyse.add_argument("--single-file", action="store_true", help="write each output as one file")
+    analyse.add_argument(
         "--gap-minutes",
         type=float,
         default=SESSION_GAP_MS / MINUTE_MS,
         help="a longer pause ends a session (default: %(default)g)",
     )
-    options = parser.parse_args(arguments)
+    analyse.set_defaults(command=_analyse)
 
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    query = commands.add_parser("query", help="run a ready-made query and write its result as Parquet")
+    query.add_argument("name", choices=list(ready_made_queries()), metavar="name", help="see the list command")
+    query.add_argument("data_dir", help="folder of the input tables")
+    query.add_argument("output", help="folder to create")
+    query.set_defaults(command=_query)
+
+    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
+    return parser
+
+
+def _spark() -> SparkSession:
+    return SparkSession.builder.appName("footfall").getOrCreate()
+
+
+def _analyse(options: argparse.Namespace) -> None:
     output = analyse_logs(
-        SparkSession.builder.appName("footfall").getOrCreate(),
+        _spark(),
         options.inputs,
         options.output,
         gzipped=not options.plain,
@@ -39,3 +67,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         gap_ms=round(options.gap_minutes * MINUTE_MS),
     )
     print(f"Session report: {output.report}\nClient ranking: {output.ranking}")
+
+
+def _query(options: argparse.Namespace) -> None:
+    spark = _spark()
+    Folder(spark, options.output).require_new()
+    ready_made_queries()[options.name](spark, options.data_dir).write.parquet(options.output)
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, query in sorted(ready_made_queries().items()):
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0].replace('`', '')}")

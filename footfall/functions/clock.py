@@ -11,6 +11,8 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 _EPOCH = date(1970, 1, 1)
+_FIRST_MS = (date.min - _EPOCH).days * DAY_MS
+_LAST_MS = (date.max - _EPOCH).days * DAY_MS
 
 
 def _column(value: Column | str) -> Column:
@@ -48,9 +50,14 @@ def midnight_ms(day: date) -> int:
     return (day - _EPOCH).days * DAY_MS
 
 
+def date_partition(time_ms: Column | str) -> Column:
+    """The key of an instant's date partition: ISO text, kept within the years 1 to 9999 so that keys sort."""
+    return utc_date(F.least(F.greatest(_column(time_ms), F.lit(_FIRST_MS)), F.lit(_LAST_MS))).cast("string")
+
+
 def iso_date(time_ms: int) -> str:
-    """The UTC date of one instant, spelled like the key of a date partition."""
-    return (_EPOCH + timedelta(days=time_ms // DAY_MS)).isoformat()
+    """`date_partition` of a single instant."""
+    return (_EPOCH + timedelta(milliseconds=min(max(time_ms, _FIRST_MS), _LAST_MS))).isoformat()
 
 
 def instant(time_ms: int) -> Column:

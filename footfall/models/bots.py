@@ -9,8 +9,9 @@ from footfall.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, instant, mid
 from footfall.functions.statuses import is_failure
 from footfall.functions.urls import PAGE_KINDS, page_kind
 from footfall.models.learning import fit_logistic
-from footfall.operators.sequence import sequence_hits
-from footfall.sources.requests import read_requests
+from footfall.operators.engagement import client_totals, rank_clients
+from footfall.operators.sessions import SESSION_GAP_MS, hit_gaps, sessionize
+from footfall.sources.requests import read_hits, read_requests
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import materialize
 
@@ -20,38 +21,49 @@ _TOOL_AGENT = "(?i)bot|crawl|curl|fetch|python|scrape|spider|wget"
 
 def client_behaviour(requests: DataFrame) -> DataFrame:
     """Numeric features of each client: its volume, pace, sessions, pages, failures and agents."""
+    clients = _content(requests).join(_pace(requests), "client_ip", "left").fillna(0)
+    session_size = F.col("volume") - F.log1p("session_breaks")
+    return clients.withColumn("session_size", session_size).drop("session_breaks")
 
+
+def _content(requests: DataFrame) -> DataFrame:
     def share(condition: Column) -> Column:
-        return F.avg(condition.cast("int"))
+        return F.sum(F.when(condition, F.col("count")).otherwise(0)) / F.sum("count")
 
-    agent = F.coalesce("user_agent", F.lit(""))
+    agent, volume = F.coalesce("user_agent", F.lit("")), F.log(F.sum("count"))
     kinds = {kind: share(F.col("kind") == kind) for kind in PAGE_KINDS}
-    content = (
-        requests.withColumn("kind", page_kind(F.col("page")))
+    # Counting first means that an agent's text is searched once per group, not once per request.
+    groups = ["client_ip", "user_agent", page_kind(F.col("page")).alias("kind"), is_failure().alias("failed")]
+    return (
+        requests.groupBy(*groups)
+        .count()
         .groupBy("client_ip")
         .agg(
-            F.log(F.count("*")).alias("volume"),
-            share(is_failure()).alias("failure_share"),
+            volume.alias("volume"),
+            share(F.col("failed")).alias("failure_share"),
             share(agent == "").alias("anonymous_share"),
             share(agent.rlike(_TOOL_AGENT)).alias("tool_share"),
             # People mix kinds of page; many requests of one kind suggest a program.
-            (F.greatest(*kinds.values()) ** 2 * F.log(F.count("*"))).alias("monotony"),
+            (F.greatest(*kinds.values()) ** 2 * volume).alias("monotony"),
             *(value.alias(f"{kind}_share") for kind, value in kinds.items()),
         )
     )
+
+
+def _pace(requests: DataFrame) -> DataFrame:
     gap = F.col("gap_ms")
-    pause = F.when(gap.between(1, HOUR_MS), F.log(gap))
-    pace = (
-        sequence_hits(requests.select("client_ip", "time_ms"), ties=())
+    pause = F.when(gap <= HOUR_MS, F.log(gap))
+    return (
+        hit_gaps(requests)
+        .where(gap > 0)
         .groupBy("client_ip")
         .agg(
-            F.log(F.count("*") / (F.max("session_id") + 1)).alias("session_size"),
+            F.count_if(gap > SESSION_GAP_MS).alias("session_breaks"),
             (F.log1p(F.count(pause)) * F.exp(-F.stddev_samp(pause))).alias("regularity"),
-            share(gap < 5 * SECOND_MS).alias("hasty_share"),
-            share(gap.between(5 * MINUTE_MS, HOUR_MS)).alias("slow_share"),
+            (F.count_if(gap < 5 * SECOND_MS) / F.count("*")).alias("hasty_share"),
+            (F.count_if(gap.between(5 * MINUTE_MS, HOUR_MS)) / F.count("*")).alias("slow_share"),
         )
     )
-    return content.join(pace, "client_ip")
 
 
 def latest_verdicts(reviews: DataFrame, test_from: date) -> DataFrame:
@@ -71,7 +83,20 @@ def bot_scores(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
     return clients.select("client_ip", "split_name", "is_bot", score.alias("bot_score"))
 
 
+def ranking_without_bots(sessions: DataFrame, scores: DataFrame, max_score: float = 0.5) -> DataFrame:
+    """Rank the clients taken for people by session time. A person's verdict outweighs the model's score."""
+    totals = client_totals(sessions).select("client_ip", "total_session_ms", "session_count")
+    everyone = rank_clients(totals).withColumnRenamed("rank_no", "rank_no_with_bots")
+    is_bot = F.coalesce("is_bot", F.col("bot_score") > max_score)
+    return rank_clients(everyone.join(scores.where(~is_bot).select("client_ip", "bot_score"), "client_ip"))
+
+
 def classify_bot_clients(spark: SparkSession, data_dir: str, test_from: date = date(2024, 3, 14)) -> DataFrame:
     """Score all clients, so that crawlers can be kept out of engagement figures."""
     verdicts = latest_verdicts(read_table(spark, data_dir, "client_reviews"), test_from)
     return bot_scores(read_requests(spark, data_dir), verdicts)
+
+
+def human_engagement_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engagement ranking without the crawlers and pollers that otherwise lead it."""
+    return ranking_without_bots(sessionize(read_hits(spark, data_dir)), classify_bot_clients(spark, data_dir))

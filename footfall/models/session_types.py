@@ -29,12 +29,10 @@ def session_clusters(sessions: DataFrame, count: int = 5, seed: int = 0) -> Data
     sessions, found = materialize_and_measure(sessions, **scales)
     point = [(logs[name] - mean) / deviation if span else F.lit(0.0) for name, (mean, deviation, span) in found.items()]
 
-    cell = F.array(*(F.floor(coordinate * _CELLS_PER_DEVIATION) for coordinate in point)).alias("cell")
-    cells, grid = materialize_and_measure(
-        sessions.groupBy(cell).agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")),
-        size=F.count("*"),
-    )
-    if grid["size"] < 2:
+    cells, size = _pool(sessions, point, [F.floor(coordinate * _CELLS_PER_DEVIATION) for coordinate in point])
+    if size < count:
+        cells, size = _pool(sessions, point, cell=point)
+    if size < 2:
         return sessions.withColumn("cluster_no", F.lit(0))
     kmeans = KMeans(k=count, weightCol="weight", maxIter=100, tol=5e-3, seed=seed)
     centres = kmeans.fit(cells.withColumn("features", array_to_vector(F.col("mean")))).clusterCenters()
@@ -46,6 +44,15 @@ def session_clusters(sessions: DataFrame, count: int = 5, seed: int = 0) -> Data
     return sessions.withColumn("cluster_no", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
 
 
+def _pool(sessions: DataFrame, point: list[Column], cell: list[Column]) -> tuple[DataFrame, int]:
+    """The ``mean`` point and the ``weight`` of each cell, and the number of cells."""
+    pooled = sessions.groupBy(F.array(*cell).alias("cell")).agg(
+        F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
+    )
+    cells, found = materialize_and_measure(pooled, size=F.count("*"))
+    return cells, found["size"]
+
+
 def unusual_sessions(requests: DataFrame) -> DataFrame:
     """Score how far each session departs from ordinary ones, and name the trait that departs most.
 

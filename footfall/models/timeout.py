@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import SECOND_MS
-from footfall.operators.sequence import hit_gaps
-from footfall.operators.sessions import SESSION_GAP_MS
+from footfall.operators.sessions import SESSION_GAP_MS, hit_gaps
 from footfall.sources.requests import read_hits
 
 _RESULT_SCHEMA = pa.schema(

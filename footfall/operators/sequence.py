@@ -71,12 +71,6 @@ def sequence_hits(
     return joined.withColumns(across_cells).drop("_pause", "_hits_before", "_steps_before", "_hit_after")
 
 
-def hit_gaps(hits: DataFrame) -> DataFrame:
-    """``client_ip`` and ``gap_ms`` of every hit but a client's first. Equal times give gaps of 0."""
-    sequenced = sequence_hits(hits.select(*CLIENT, "time_ms"), ties=())
-    return sequenced.select(*CLIENT, "gap_ms").where(F.isnotnull("gap_ms"))
-
-
 def page_steps(hits: DataFrame) -> DataFrame:
     """`sequence_hits`, adding the ``next_page`` and the ``dwell_ms`` until it; null for a session's last hit."""
     following = F.col("next_hit")

@@ -85,6 +85,26 @@ def attach_to_sessions(
     )
 
 
+def hit_gaps(hits: DataFrame) -> DataFrame:
+    """The pauses between each client's consecutive hits, as ``gap_ms`` and the ``count`` of pauses in the row.
+
+    Equal times give pauses of 0, and only those have a count above 1. A slot's distinct milliseconds are
+    collected, which its width bounds; pauses between slots come from the spans.
+    """
+    slots = hits.groupBy(*CLIENT, slot_of("time_ms").alias("slot")).agg(
+        F.sort_array(F.collect_set("time_ms")).alias("times"), F.count("*").alias("hits")
+    )
+    # A slot's first time has no predecessor in it, so its row stands for the slot's ties.
+    index = F.col("index")
+    within = slots.select("*", F.posexplode("times").alias("index", "time_ms")).select(
+        *CLIENT,
+        F.zeroifnull(F.col("time_ms") - F.get("times", index - 1)).alias("gap_ms"),
+        F.when(index == 0, F.col("hits") - F.size("times")).otherwise(1).alias("count"),
+    )
+    between = number_spans(slot_spans(as_spans(hits))).select(*CLIENT, "pause_ms", F.lit(1))
+    return within.where(F.col("count") > 0).union(between.where(F.isnotnull("pause_ms")))
+
+
 def slot_of(time_ms: Column | str, gap_ms: int = SESSION_GAP_MS) -> Column:
     """The instant at which the slot that holds ``time_ms`` begins."""
     if gap_ms < 1:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS, intervals_between
-from footfall.operators.sequence import hit_gaps
+from footfall.operators.sessions import hit_gaps
 from footfall.operators.similarity import similar_sets
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits, read_requests
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.statuses import is_success
 from footfall.operators.ranking import with_rank
-from footfall.sources.access_log import PARSED_LOG_CTE, REJECT_REASONS, is_well_formed, parse_log
+from footfall.sources.access_log import PARSED_LOG_CTE, REJECT_REASONS, is_well_formed, parse_log, read_log_table
 from footfall.sources.archives import path_before_restore, read_archives, restore_archives, summarize_archives
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import materialize, materialize_and_measure, scratch_path
@@ -110,7 +110,7 @@ def audit_log_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every file in ``access_log``."""
-    return reconcile_files(read_table(spark, data_dir, "access_log"))
+    return reconcile_files(read_log_table(spark, data_dir))
 
 
 RECONCILE_LOG_FILES_SQL = f"""

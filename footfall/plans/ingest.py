@@ -5,16 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import utc_date
-from footfall.sources.access_log import PARSED_LOG_CTE, PARSED_SCHEMA, is_well_formed, parse_log
+from footfall.functions.clock import date_partition, utc_date
+from footfall.sources.access_log import PARSED_LOG_CTE, PARSED_SCHEMA, is_well_formed, parse_log, read_log_table
 from footfall.sources.deliveries import daily_deliveries, delivery_date
-from footfall.sources.tables import read_table
 from footfall.storage.scratch import scratch_path, write_and_read
 from footfall.storage.store import Batch, Store, Table
 
 _ORIGIN = "file_id bigint, line_no bigint, delivered_at timestamp"
 
-REQUESTS = Table("requests", f"{_ORIGIN}, {PARSED_SCHEMA}", partition=lambda: utc_date("time_ms"))
+REQUESTS = Table("requests", f"{_ORIGIN}, {PARSED_SCHEMA}", partition=lambda: date_partition("time_ms"))
 QUARANTINE = Table("quarantine", f"{_ORIGIN}, log_line string, reject_reason string", partition=delivery_date)
 
 
@@ -43,13 +42,13 @@ def load_summary(requests: DataFrame) -> DataFrame:
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ``access_log`` in one batch, and return the rows of the written request table."""
     store = Store(spark, scratch_path(spark, "requests"))
-    store.apply("access_log", ingest_lines, read_table(spark, data_dir, "access_log"))
+    store.apply("access_log", ingest_lines, read_log_table(spark, data_dir))
     return store.read(REQUESTS).drop("delivered_at")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the malformed lines of ``access_log``, each with the first rule that it breaks."""
-    rejected = parse_log(read_table(spark, data_dir, "access_log")).where(~is_well_formed())
+    rejected = parse_log(read_log_table(spark, data_dir)).where(~is_well_formed())
     quarantine = rejected.select("file_id", "line_no", "log_line", "reject_reason")
     return write_and_read(quarantine, scratch_path(spark, "quarantine"))
 
@@ -61,7 +60,7 @@ def resume_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     only what the store recorded, is offered every day again.
     """
     path = scratch_path(spark, "requests")
-    days = daily_deliveries(read_table(spark, data_dir, "access_log"))
+    days = daily_deliveries(read_log_table(spark, data_dir))
     if days:
         middle = len(days) // 2
         interrupted = Store(spark, path)

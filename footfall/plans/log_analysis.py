@@ -12,7 +12,7 @@ from footfall.operators.sequence import hit_chunks
 from footfall.operators.sessions import SESSION, SESSION_GAP_MS, fold_spans, sessionize, sessions_cte
 from footfall.sinks.ranking import ranking_record, read_ranking_records, write_ranking
 from footfall.sinks.session_report import Layout, read_session_records, read_session_report, write_session_report
-from footfall.sources.access_log import PARSED_LOG_CTE, is_well_formed, log_hits, parse_log, read_log
+from footfall.sources.access_log import PARSED_LOG_CTE, is_well_formed, log_hits, parse_log, read_log, read_log_table
 from footfall.sources.archives import read_archives, restore_archives
 from footfall.sources.tables import read_table
 from footfall.storage.files import Folder
@@ -115,14 +115,14 @@ def analyse_log_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split ``access_log``, read as text files, into sessions, and store them with their hits."""
     logs = scratch_path(spark, "logs")
-    read_table(spark, data_dir, "access_log").select("log_line").write.text(logs)
+    read_log_table(spark, data_dir).select("log_line").write.text(logs)
     return store_sessions(read_log(spark, logs), scratch_path(spark, "sessions"))
 
 
 def session_url_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the session report of ``access_log`` as CSV, and load it back as a typed table."""
     path = scratch_path(spark, "report")
-    hits = _report_hits(read_table(spark, data_dir, "access_log"))
+    hits = _report_hits(read_log_table(spark, data_dir))
     write_session_report(materialize(hit_chunks(hits, _REPORT_FIELDS)), path, layout="csv")
     return read_session_report(spark, path)
 
@@ -138,7 +138,7 @@ def client_engagement_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def successful_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce ``access_log`` to the six-field hits that sessionization works on."""
-    return log_hits(read_table(spark, data_dir, "access_log"))
+    return log_hits(read_log_table(spark, data_dir))
 
 
 LOG_SESSIONS_CTE = f"{PARSED_LOG_CTE}, {sessions_cte('log_hits', order='time_ms, ts_text, url')}"

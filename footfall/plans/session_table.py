@@ -9,14 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import iso_date, utc_date
+from footfall.functions.clock import date_partition, iso_date
 from footfall.operators.engagement import client_totals, rank_clients, ranking_cte
 from footfall.operators.session_merge import as_change_feed, revise_sessions
 from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, as_spans, sessionize, sessions_cte, slot_spans
-from footfall.sources.access_log import PARSED_LOG_CTE, log_hits
+from footfall.sources.access_log import PARSED_LOG_CTE, log_hits, read_log_table
 from footfall.sources.deliveries import delivery_date
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits
-from footfall.sources.tables import read_table
 from footfall.storage.scratch import materialize, materialize_and_measure, scratch_path
 from footfall.storage.store import Batch, Store, Table
 
@@ -25,7 +24,7 @@ SESSION_KEY = ["client_ip", "start_ms"]
 SESSIONS = Table(
     "sessions",
     "client_ip string, start_ms bigint, end_ms bigint, hit_count bigint",
-    partition=lambda: utc_date("end_ms"),
+    partition=lambda: date_partition("end_ms"),
 )
 SESSION_CHANGES = Table(
     "session_changes",
@@ -112,7 +111,7 @@ def merge_spans(
     feed = as_change_feed(revise_sessions(store.read(table, reachable), spans, gap_ms))
 
     outdated = Observation()
-    feed = feed.observe(outdated, F.collect_set(utc_date("old_end_ms").cast("string")).alias("days"))
+    feed = feed.observe(outdated, F.collect_set(date_partition("old_end_ms")).alias("days"))
     changes = batch.append(SESSION_CHANGES, feed.withColumn("batch_id", F.lit(batch.id))).rows
     days = outdated.get["days"]
 
@@ -137,7 +136,7 @@ def merge_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``access_log`` into the stored sessions of ``requests``, and say what became of each session."""
     store = Store(spark, scratch_path(spark, "sessions"))
     store.apply("requests", load_sessions, read_hits(spark, data_dir))
-    store.apply("access_log", merge_hits, log_hits(read_table(spark, data_dir, "access_log")))
+    store.apply("access_log", merge_hits, log_hits(read_log_table(spark, data_dir)))
     outcomes = store.read(SESSION_CHANGES).select(*SESSION_KEY, "new_hits", "merge_action")
     return store.read(SESSIONS).join(outcomes, SESSION_KEY, "left").fillna({"new_hits": 0, "merge_action": "kept"})
 
@@ -160,7 +159,7 @@ def refresh_client_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, scratch_path(spark, "totals"))
     store.apply("requests", load_totals, read_hits(spark, data_dir))
     before = rank_clients(read_totals(store).select("client_ip", "total_session_ms"))
-    store.apply("access_log", merge_totals, log_hits(read_table(spark, data_dir, "access_log")))
+    store.apply("access_log", merge_totals, log_hits(read_log_table(spark, data_dir)))
     after = rank_clients(read_totals(store).select("client_ip", "total_session_ms"))
     return before.toDF("client_ip", "old_total_ms", "old_rank_no").join(after, "client_ip", "right")
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS
-from footfall.operators.sequence import hit_gaps
-from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, fold_spans, number_spans, sessionize
+from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, fold_spans, hit_gaps, number_spans, sessionize
 from footfall.plans.sessions import REQUEST_SESSIONS_CTE
 from footfall.sources.deliveries import is_late
 from footfall.sources.requests import read_hits
@@ -39,7 +38,7 @@ def gap_histogram(hits: DataFrame) -> DataFrame:
         hit_gaps(hits)
         .groupBy(bucket.alias("bucket_from_ms"))
         .agg(
-            F.count("*").alias("gap_count"),
+            F.sum("count").alias("gap_count"),
             F.count_distinct("client_ip").alias("client_count"),
             F.count_if(F.col("gap_ms") > SESSION_GAP_MS).alias("session_breaks"),
         )

@@ -54,7 +54,7 @@ def write_session_report(chunks: DataFrame, path: str, layout: Layout = "text",
     )
     if single_file:
         lines = lines.repartition(1)
-    lines.sortWithinPartitions(*SESSION, *order).select("text").write.text(path)
+    lines.sortWithinPartitions(*SESSION, *order).select("text").write.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_session_report(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.addresses import split_endpoint
 from footfall.functions.statuses import is_success
+from footfall.sources.tables import read_table
 
 REJECT_REASONS = ("shape", "timestamp", "url", "status")
 HIT_COLUMNS = ("client_ip", "elb_status_code", "backend_status_code", "ts_text", "time_ms", "url")
@@ -31,6 +32,8 @@ PARSED_SCHEMA = """
     response_processing_time double, elb_status_code int, backend_status_code int, received_bytes bigint,
     sent_bytes bigint, request string, url string, user_agent string, ssl_cipher string, ssl_protocol string"""
 
+_LINES_PER_RUN = 1_000
+
 # The grammar of a line and its values. It is unambiguous, so even a hostile line is matched in linear time.
 _ENDPOINT = r"\S[^\s:]*:\S+"
 _SHAPE = rf'\A\S+ \S+ {_ENDPOINT} {_ENDPOINT}(?: \S+){{7}} "[^"]*" "[^"]*" \S+ \S+\z'
@@ -45,6 +48,19 @@ def read_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths, recursiveFileLookup=True).toDF("log_line")
 
 
+def read_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``access_log`` table, ready for parsing.
+
+    A table of a few small files may be too few row groups to keep all cores busy. Parsing costs several times
+    more than a shuffle, so such a table is spread first. Larger ones are parsed where they are read.
+    """
+    lines = read_table(spark, data_dir, "access_log")
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(lines.inputFiles()) < cores and lines.rdd.getNumPartitions() <= cores:
+        return lines.repartition(cores, "file_id", F.floor(F.col("line_no") / _LINES_PER_RUN))
+    return lines
+
+
 def parse_log(lines: DataFrame) -> DataFrame:
     """Add the typed fields of ``log_line`` and its ``reject_reason``, which is null for a well-formed line.
 

@@ -17,7 +17,10 @@ from pyspark.sql.types import StructType
 from footfall.sources import gzip_tasks
 from footfall.storage.files import Folder
 
-LARGE_ARCHIVE_BYTES = 32 << 20
+LARGE_ARCHIVE_BYTES = 8 << 20
+
+_PACKED_BYTES_PER_TASK = 8 << 20
+_FILES_PER_TASK = 1_000
 
 # The task code travels with the job, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(gzip_tasks)
@@ -32,18 +35,24 @@ def read_archives(spark: SparkSession, paths: str | list[str], large_bytes: int
     from storage instead, and as gzip can't be split, their text is spread over the cluster before any parsing.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    ordinary = files.where(F.col("length") <= large_bytes).select(
-        _one_spelling("path").alias("file_path"), F.col("content").alias("gz_bytes")
-    )
-    # The source skips files of zero bytes. They are damaged and must be reported, so go by its listing.
-    listing = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
-    others = (
-        spark.createDataFrame(listing)
-        .select(_one_spelling("path").alias("file_path"), F.lit(None).cast("binary").alias("gz_bytes"))
-        .join(ordinary, "file_path", "anti")
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-    )
-    return _lines(_blocks(ordinary).union(_blocks(others).repartition("file_path", "lines_before")))
+    listing = [unquote(uri) for uri in files.inputFiles()]
+    ordinary = files.where(F.col("length") <= large_bytes).withColumn("file_path", _one_spelling("path"))
+    # Spark would start a task for every 32 files, however tiny they are.
+    tasks = max(spark.sparkContext.defaultParallelism, len(listing) // _FILES_PER_TASK)
+    count, size = ordinary.coalesce(tasks).agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    ordinary = ordinary.coalesce(max(tasks, size // _PACKED_BYTES_PER_TASK))
+    blocks = _blocks(ordinary.select("file_path", F.col("content").alias("gz_bytes")))
+
+    # What is left are large files, and files of zero bytes, which the source skips but which count as damaged.
+    if left_over := len(listing) - count:
+        others = (
+            spark.createDataFrame(pa.table({"path": listing}))
+            .select(_one_spelling("path").alias("file_path"), F.lit(None).cast("binary").alias("gz_bytes"))
+            .join(ordinary, "file_path", "anti")
+            .repartition(min(left_over, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        )
+        blocks = blocks.union(_blocks(others).repartition("file_path", "lines_before"))
+    return _lines(blocks)
 
 
 def summarize_archives(archives: DataFrame) -> DataFrame:

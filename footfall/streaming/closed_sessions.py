@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import HOUR_MS, utc_date
+from footfall.functions.clock import HOUR_MS, date_partition
 from footfall.functions.statuses import is_success
 from footfall.operators.sessions import SESSION_GAP_MS, as_spans, label_spans, sessions_cte
 from footfall.sources.deliveries import delivery_date, is_late
@@ -28,7 +28,7 @@ _SPAN = "client_ip string, start_ms bigint, end_ms bigint, hit_count bigint"
 
 LATE_REQUESTS = Table("late_requests", SCHEMAS["requests"], partition=delivery_date)
 OPEN_SESSION_URLS = Table("open_session_urls", f"{_SPAN}, url string")
-CLOSED_SESSIONS = Table("closed_sessions", f"{_SPAN}, unique_url_count bigint", lambda: utc_date("end_ms"))
+CLOSED_SESSIONS = Table("closed_sessions", f"{_SPAN}, unique_url_count bigint", lambda: date_partition("end_ms"))
 
 
 def start_closing_sessions(

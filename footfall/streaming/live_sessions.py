@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import iso_date, utc_date
+from footfall.functions.clock import date_partition, iso_date
 from footfall.functions.statuses import STATUS_COLUMNS, is_success
 from footfall.operators.engagement import rank_clients, ranking_cte
 from footfall.operators.sessions import CLIENT, as_spans, attach_to_sessions, slot_spans
@@ -14,7 +14,7 @@ from footfall.plans.log_analysis import LOG_REPORT_CTE
 from footfall.plans.session_table import SESSIONS, merge_spans, merge_totals, read_totals
 from footfall.plans.sessions import REQUEST_SESSIONS_CTE
 from footfall.sinks.session_report import url_count_entry
-from footfall.sources.access_log import log_hits
+from footfall.sources.access_log import log_hits, read_log_table
 from footfall.sources.requests import with_time_and_page
 from footfall.sources.tables import read_table
 from footfall.storage.store import Batch, Store, Table
@@ -26,7 +26,7 @@ _STAMP = "struct<time_ms: bigint, ts_text: string>"
 URL_SPANS = Table(
     "url_spans",
     f"{SESSIONS.schema}, url string, first_hit {_STAMP}, last_hit {_STAMP}",
-    partition=lambda: utc_date("start_ms"),
+    partition=lambda: date_partition("start_ms"),
 )
 SESSION_REPORT = Table(
     "session_report",
@@ -77,7 +77,7 @@ def _report_rows(store: Store, added: DataFrame, sessions: DataFrame) -> DataFra
 
 def stream_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``access_log`` as text files, and return the final stored report."""
-    store = replay(read_table(spark, data_dir, "access_log"), start_session_report, ["log_line"], "text")
+    store = replay(read_log_table(spark, data_dir), start_session_report, ["log_line"], "text")
     duration = (F.col("end_ms") - F.col("start_ms")).alias("duration_ms")
     return store.read(SESSION_REPORT).select(
         "client_ip", "session_start", "session_end", duration, "hit_count", "unique_url_count", "url_counts"

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import utc_date
+from footfall.functions.clock import date_partition
 from footfall.functions.statuses import STATUS_COLUMNS
 from footfall.plans.ingest import QUARANTINE, REQUESTS, ingest_lines
-from footfall.sources.access_log import PARSED_LOG_CTE
+from footfall.sources.access_log import PARSED_LOG_CTE, read_log_table
 from footfall.sources.tables import SCHEMAS, read_table
 from footfall.storage.scratch import materialize_and_measure
 from footfall.storage.store import Batch, Table
 from footfall.streaming.runner import arriving_rows, replay, write_to_store
 
-DISTINCT_REQUESTS = Table("distinct_requests", SCHEMAS["requests"], partition=lambda: utc_date(F.unix_millis("ts")))
+DISTINCT_REQUESTS = Table("distinct_requests", SCHEMAS["requests"], lambda: date_partition(F.unix_millis("ts")))
 
 
 def start_ingest(spark: SparkSession, inbox: str, store_path: str, every: str | None = None) -> StreamingQuery:
@@ -27,20 +27,27 @@ def start_deduplication(spark: SparkSession, inbox: str, store_path: str, every:
 
 
 def append_unseen(batch: Batch, requests: DataFrame) -> None:
-    """Copies agree in everything but ``delivered_at``, so only the partitions of their own dates can hold one."""
+    """Append the requests that aren't stored yet, each with its earliest delivery.
+
+    Copies agree in everything but ``delivered_at``. So only the partitions of the arriving dates are read, and
+    only stored rows with an arriving ``ts`` are compared in full.
+    """
+    moments, found = materialize_and_measure(
+        requests.select("ts").distinct(), days=F.collect_set(DISTINCT_REQUESTS.partition_key())
+    )
+    suspects = batch.store.read(DISTINCT_REQUESTS, found["days"]).join(moments, "ts", "semi")
     identity = [name for name in requests.columns if name != "delivered_at"]
-    arrived, found = materialize_and_measure(
-        requests.groupBy(*identity).agg(F.min("delivered_at").alias("delivered_at")),
-        days=F.collect_set(DISTINCT_REQUESTS.partition_key()),
+    distinct = (
+        requests.unionByName(suspects.withColumn("stored", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*identity)
+        .agg(F.min("delivered_at").alias("delivered_at"), F.count("stored").alias("stored"))
     )
-    stored = batch.store.read(DISTINCT_REQUESTS, found["days"])
-    is_copy = [arrived[name].eqNullSafe(stored[name]) for name in identity]
-    batch.append(DISTINCT_REQUESTS, arrived.join(stored, is_copy, "anti"))
+    batch.append(DISTINCT_REQUESTS, distinct.where("stored = 0"))
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``access_log``, and return both outputs together: one row for each input line."""
-    store = replay(read_table(spark, data_dir, "access_log"), start_ingest)
+    store = replay(read_log_table(spark, data_dir), start_ingest)
     both = store.read(REQUESTS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
     return both.select("file_id", "line_no", "reject_reason", "time_ms", "client_ip", "url", *STATUS_COLUMNS)
 

@@ -1,12 +1,12 @@
 """Streams that watch the site: load per balancer, retries after errors, and trending pages."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import HOUR_MS, floor_to, intervals_between, utc_date
+from footfall.functions.clock import DAY_MS, HOUR_MS, date_partition, floor_to, intervals_between, iso_date, midnight_ms
 from footfall.functions.statuses import STATUS_COLUMNS, is_server_error, is_success
 from footfall.operators.as_of import join_as_of
 from footfall.operators.ranking import top_per_group
@@ -26,22 +26,22 @@ TRAFFIC_WINDOWS = Table(
     "traffic_windows",
     """elb string, window_start timestamp, request_count bigint, hit_count bigint, error_count bigint,
     sent_bytes bigint, requests_per_second double""",
-    partition=lambda: utc_date(F.unix_millis("window_start")),
+    partition=lambda: date_partition(F.unix_millis("window_start")),
 )
 ATTEMPTS = Table(
     "attempts",
     "client_ip string, url string, ts timestamp, failed boolean",
-    partition=lambda: utc_date(F.unix_millis("ts")),
+    partition=lambda: date_partition(F.unix_millis("ts")),
 )
 RETRIES = Table(
     "retries",
     "client_ip string, url string, failed_at timestamp, retried_at timestamp, wait_us bigint",
-    partition=lambda: utc_date(F.unix_millis("failed_at")),
+    partition=lambda: date_partition(F.unix_millis("failed_at")),
 )
 PAGE_VISITS = Table(
     "page_visits",
     "hour_start timestamp, page string, client_ip string, hits bigint",
-    partition=lambda: utc_date(F.unix_millis("hour_start")),
+    partition=lambda: date_partition(F.unix_millis("hour_start")),
 )
 TRENDING_PAGES = Table(
     "trending_pages",
@@ -121,7 +121,7 @@ def _match_retries(batch: Batch, attempts: DataFrame) -> None:
 
 
 def _with_neighbours(days: list[str], offset: int) -> list[str]:
-    return sorted({*days, *((date.fromisoformat(day) + timedelta(offset)).isoformat() for day in days)})
+    return sorted({*days, *(iso_date(midnight_ms(date.fromisoformat(day)) + offset * DAY_MS) for day in days)})
 
 
 def start_trending_pages(spark: SparkSession, inbox: str, store_path: str, every: str | None = None) -> StreamingQuery:

@@ -48,12 +48,15 @@ def write_to_store(
 
     def apply(rows: DataFrame, batch_no: int) -> None:
         store = Store(rows.sparkSession, store_path)
-        if not store.has_batch(f"stream-{batch_no}"):
-            batch = store.begin(f"stream-{batch_no}")
-            change(batch, rows)
-            # Spark only ever repeats the latest micro-batch, so the manifest needn't grow.
-            batch.forget(f"stream-{batch_no - 1}")
-            store.commit(batch)
+        if store.has_batch(f"stream-{batch_no}"):
+            # A stateful stream saves its state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        batch = store.begin(f"stream-{batch_no}")
+        change(batch, rows)
+        # Spark only ever repeats the latest micro-batch, so the manifest needn't grow.
+        batch.forget(f"stream-{batch_no - 1}")
+        store.commit(batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

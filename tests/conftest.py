@@ -38,6 +38,12 @@ def run(spark, pool):
     return QueryRunner(spark, pool)
 
 
+@pytest.fixture(scope="module")
+def selected_queries(request):
+    """The ``query`` parameters of the module's tests that will run, so that they can be started ahead."""
+    return [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles spread over partitions, as large ones are."""

@@ -48,10 +48,12 @@ def odd_requests() -> list[dict]:
 
 def odd_log_rows() -> list[dict]:
     urls = ["/b", "/a,c", "/b", "/a\\", "/x---1", "/tab\there", f"/{WIDE}", f"/{ASTRAL}"]
+    urls += ["\tpadded\t", f"{ASTRAL}\0", "\0", "/\x85\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}\uffff"]
     lines = [
         *(log_line(at(days=8), client, url) for client in ('a,"b"', "#1", "2001:db8::1") for url in urls),
         *(log_line(ts, "zones") for ts in ("2024-03-10T01:55:00", "2024-03-09T21:05:00.123456789-05:00")),
         *(log_line(at(minutes), "bridge") for minutes in (10, -5)),
+        *(log_line(ts, "zero-clock") for ts in ("0001-01-01T00:00:00Z", "0001-01-01T00:10:00Z")),
         log_line(at(60, milliseconds=1), "edge"),
         log_line(statuses="+200 0200", sizes="x 99999999999999999999", times="1e-3 .5 NaN"),
         log_line(statuses="200 2147483648"),

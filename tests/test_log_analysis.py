@@ -44,7 +44,7 @@ def test_command_line_writes_one_file_per_output_and_lists_damage(spark, tmp_pat
     for name, packed in ARCHIVES.items():
         (tmp_path / name).write_bytes(packed)
     output = tmp_path / "out"
-    main([f"{tmp_path}/*.gz", str(output), "--single-file"])
+    main(["analyse", f"{tmp_path}/*.gz", str(output), "--single-file"])
 
     assert text_of(output / "sessionUrlInfo") == "".join(f"{record}\n" for record in REPORT)
     assert text_of(output / "longestSessionIp").splitlines() == RANKING
@@ -52,6 +52,16 @@ def test_command_line_writes_one_file_per_output_and_lists_damage(spark, tmp_pat
     assert json.loads(text_of(output / "damagedArchives"))["file_path"] == f"file:{tmp_path}/c.log.gz"
 
 
+def test_command_line_runs_a_listed_query_once(spark, mixed_dir, tmp_path, capsys):
+    main(["list"])
+    assert "successful_hits" in capsys.readouterr().out
+    command = ["query", "successful_hits", mixed_dir, str(tmp_path / "hits")]
+    main(command)
+    assert not spark.read.parquet(command[-1]).isEmpty()
+    with pytest.raises(SystemExit, match="1"):
+        main(command)
+
+
 def test_archive_table_gives_the_written_records(spark, tmp_path):
     data_dir = write_tables(tmp_path, log_archives=[(name, START, packed) for name, packed in ARCHIVES.items()])
     sessions = [("sessionUrlInfo", record, None) for record in REPORT]

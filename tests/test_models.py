@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from footfall.models.bots import classify_bot_clients
+from footfall.models.bots import classify_bot_clients, ranking_without_bots
 from footfall.models.forecasts import forecast_request_load, predict_unique_urls
 from footfall.models.next_page import predict_next_page
 from footfall.models.recommendations import product_suggestions, recommend_products
@@ -16,7 +16,8 @@ from footfall.models.routes import learn_url_templates, session_route_counts
 from footfall.models.session_outcomes import predict_session_conversion, predict_session_length
 from footfall.models.session_types import cluster_sessions, unusual_sessions
 from footfall.models.timeout import learn_session_timeout
-from tests.support import at, hits_of, request, request_frame, table_rows, tuples, write_tables
+from footfall.operators.sessions import sessionize
+from tests.support import at, frame, hits_of, request, request_frame, table_rows, tuples, write_tables
 
 CUTOFF = datetime(2024, 3, 6, tzinfo=UTC)
 # For each model: the columns that identify a prediction, and the prediction.
@@ -141,6 +142,15 @@ def test_held_out_verdicts_change_no_score(run, mixed_dir, tmp_path):
     assert plain.is_bot[clients[:3]].tolist() == [True, True, False]
 
 
+def test_verdicts_outweigh_scores_in_the_human_ranking(spark):
+    scores = [("crawler", None, 0.9), ("cleared", False, 0.8), ("convicted", True, 0.1), ("person", None, 0.2)]
+    rows = [request(at(minutes), client) for n, (client, _, _) in enumerate(scores) for minutes in (n, 10)]
+    scored = frame(spark, scores, "client_ip string, is_bot boolean, bot_score double")
+    ranking = ranking_without_bots(sessionize(request_frame(spark, rows)), scored)
+    ranks = ranking.select("client_ip", "rank_no", "rank_no_with_bots")
+    assert sorted(tuples(ranks)) == [("cleared", 1, 2), ("person", 2, 4)]
+
+
 def test_clusters_are_tight_and_settled(run, mixed_dir):
     sessions = run(cluster_sessions, mixed_dir).to_pandas()
     logs = np.log1p(sessions[["duration_ms", "hit_count", "unique_url_count"]])
