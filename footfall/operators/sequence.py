@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.urls import page_of
 from footfall.operators.sessions import CLIENT, SESSION, SESSION_GAP_MS, number_spans, slot_of
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, materialize_and_measure
 
 CELL = (*CLIENT, "slot", "slot_part")
 CROWDED_SLOT_HITS = 200_000
@@ -146,6 +146,8 @@ def _place_in_cells(hits: DataFrame, order: Sequence[str], gap_ms: int, crowded_
     crowded = materialize(crowded)
     # A serial number lets a range end among copies. Numbers and ranges are pinned by writing them out,
     # because a retried task needn't choose the same ones again.
-    serial = materialize(slotted.join(crowded, slot, "semi").withColumn("_serial", F.monotonically_increasing_id()))
-    ranged = serial.repartitionByRange(*CLIENT, *order, "_serial").withColumn("slot_part", F.spark_partition_id())
-    return slotted.join(crowded, slot, "anti").unionByName(materialize(ranged.drop("_serial")))
+    numbered = slotted.join(crowded, slot, "semi").withColumn("_serial", F.monotonically_increasing_id())
+    numbered, found = materialize_and_measure(numbered, hits=F.count("*"))
+    ranged = numbered.repartitionByRange(2 * found["hits"] // crowded_slot_hits + 1, *CLIENT, *order, "_serial")
+    parts = materialize(ranged.withColumn("slot_part", F.spark_partition_id()).drop("_serial"))
+    return slotted.join(crowded, slot, "anti").unionByName(parts)

@@ -62,7 +62,9 @@ def label_spans(spans: DataFrame, keys: Sequence[str] = CLIENT, gap_ms: int = SE
         F.max("end_ms").over(session).alias("session_end_ms"),
         F.sum("hit_count").over(session).alias("session_hits"),
     )
-    return spans.withColumn("slot", slot_of("start_ms", gap_ms)).join(labels, [*keys, "slot"]).drop("slot")
+    # Both sides grow with the log, so neither may be broadcast on the strength of a size estimate.
+    slotted = spans.withColumn("slot", slot_of("start_ms", gap_ms))
+    return slotted.join(labels.hint("merge"), [*keys, "slot"]).drop("slot")
 
 
 def attach_to_sessions(
