@@ -43,19 +43,16 @@ def as_change_feed(revised: DataFrame) -> DataFrame:
     change and ``old_end_ms`` and ``old_hit_count`` those before it, each null where there is no such row.
     ``merge_action`` says whether a surviving session was 'inserted', 'updated', or 'joined' from several.
     """
-    start, replaces = F.col("start_ms"), F.col("replaces")
-    same_start = F.get(F.filter(replaces, lambda old: old.start_ms == start), 0)
-    action = F.when(F.size(replaces) == 0, "inserted").when(F.size(replaces) == 1, "updated").otherwise("joined")
     # The surviving session comes first, with its earlier version or null; then each session that vanished.
-    olds = F.concat(F.array(same_start), F.filter(replaces, lambda old: old.start_ms != start))
-
-    survives, old = F.col("index") == 0, F.col("old")
-    return revised.select("*", action.alias("action"), F.posexplode(olds).alias("index", "old")).select(
+    versions = """posexplode(array_prepend(
+        filter(replaces, stored -> stored.start_ms != start_ms),
+        get(filter(replaces, stored -> stored.start_ms = start_ms), 0))) AS (place, old)"""
+    return revised.selectExpr("*", "size(replaces) AS replaced", versions).selectExpr(
         *CLIENT,
-        F.coalesce(old.start_ms, start).alias("start_ms"),
-        F.when(~survives, "delete").when(old.isNull(), "insert").otherwise("update").alias("change_type"),
-        *(F.when(survives, F.col(name)).alias(name) for name in ("end_ms", "hit_count", "new_hits")),
-        F.when(survives, F.col("action")).alias("merge_action"),
-        old.end_ms.alias("old_end_ms"),
-        old.hit_count.alias("old_hit_count"),
+        "coalesce(old.start_ms, start_ms) AS start_ms",
+        "CASE WHEN place > 0 THEN 'delete' WHEN old IS NULL THEN 'insert' ELSE 'update' END AS change_type",
+        *(f"if(place = 0, {name}, NULL) AS {name}" for name in ("end_ms", "hit_count", "new_hits")),
+        "if(place = 0, decode(replaced, 0, 'inserted', 1, 'updated', 'joined'), NULL) AS merge_action",
+        "old.end_ms AS old_end_ms",
+        "old.hit_count AS old_hit_count",
     )

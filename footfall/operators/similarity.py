@@ -2,13 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.storage.scratch import materialize
+from footfall.operators.graphs import relabel
+from footfall.storage.scratch import materialize, materialize_and_measure
 
 _HASHES_PER_BAND = 6
-_TILE_SIZE = 1_000
+_CROWDED_BUCKET_SETS = 50
+_TILE_SIZE = 500
 
 
 def similar_sets(members: DataFrame, min_jaccard: float, min_size: int, miss_chance: float = 0.005) -> DataFrame:
@@ -31,11 +33,11 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int, miss_cha
     items = materialize(members.join(delegates.drop("content"), "set_id"))
 
     copies = sets.join(delegates.select("content", F.col("set_id").alias("delegate")), "content")
+    stands_for = copies.select("delegate", "set_id")
     near = _verify(_propose(items, min_jaccard, miss_chance), items, min_jaccard)
-    for end in ("id_a", "id_b"):
-        stands_for = copies.select(F.col("delegate").alias(end), "set_id")
-        near = near.join(stands_for, end).drop(end).withColumnRenamed("set_id", end)
-    equal = _collisions(sets, "content").withColumns({"shared": F.col("size_a"), "jaccard": F.lit(1.0)})
+    near = relabel(relabel(near, "id_a", stands_for), "id_b", stands_for)
+    equal = _collisions(_shared_buckets(sets.withColumnRenamed("content", "bucket")))
+    equal = equal.withColumns({"shared": F.col("size_a"), "jaccard": F.lit(1.0)})
 
     in_order = F.col("id_a") < F.col("id_b")
     return near.unionByName(equal).select(
@@ -59,19 +61,53 @@ def _propose(items: DataFrame, min_jaccard: float, miss_chance: float) -> DataFr
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
     )
-    pairs = _collisions(materialize(buckets.drop("band")), "bucket")
-    return pairs.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard).distinct()
-
-
-def _collisions(sets: DataFrame, key: str) -> DataFrame:
-    """Pairs of sets with the same ``key``. A crowded key is cut into tiles, so many tasks share its pairs."""
-    tiles = sets.groupBy(key).count().where(F.col("count") > 1)
-    tiled = sets.join(tiles.select(key, F.ceil(F.col("count") / _TILE_SIZE).alias("tiles")), key)
-    own_tile = F.pmod(F.xxhash64("set_id"), "tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    left = tiled.select(key, own_tile, "set_id", "size").toDF(key, "tile", "id_a", "size_a")
-    right = tiled.select(key, every_tile, "set_id", "size").toDF(key, "tile", "id_b", "size_b")
-    return left.join(right, [key, "tile"]).where(F.col("id_a") < F.col("id_b")).drop(key, "tile")
+    is_crowded = F.col("sets") > _CROWDED_BUCKET_SETS
+    buckets, found = materialize_and_measure(_shared_buckets(materialize(buckets)), crowded=F.count_if(is_crowded))
+    if found["crowded"]:
+        buckets = buckets.where(~is_crowded).union(_split_by_rare_items(buckets.where(is_crowded), items, min_jaccard))
+    sizes_fit = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard
+    return _collisions(buckets).where(sizes_fit).distinct()
+
+
+def _shared_buckets(buckets: DataFrame, leads: Column | None = None) -> DataFrame:
+    """The rows of the buckets that can hold a pair, with their number of ``sets``.
+
+    Only a set that ``leads`` in a bucket can be the smaller one of a pair there. By default all do.
+    """
+    buckets = buckets.select("bucket", "set_id", "size", (F.lit(True) if leads is None else leads).alias("leads"))
+    counts = buckets.groupBy("bucket").agg(F.count("*").alias("sets"), F.bool_or("leads").alias("is_led"))
+    return buckets.join(counts.where("sets > 1 AND is_led").drop("is_led"), "bucket")
+
+
+def _split_by_rare_items(crowded: DataFrame, items: DataFrame, min_jaccard: float) -> DataFrame:
+    """Split the buckets that popular items have filled, without losing a pair (prefix filtering).
+
+    Order all items from rare to common. Two similar sets overlap so much that their first shared item must come
+    early in both. So sets that share only their common items never meet.
+    """
+
+    def leaves_room_for(overlap_share: float) -> Column:
+        return F.col("size") - F.col("place") + 1 >= (overlap_share - 1e-12) * F.col("size")
+
+    rare_first = Window.partitionBy("set_id").orderBy("count", "item")
+    rarest = materialize(
+        items.join(crowded.select("set_id").distinct(), "set_id")
+        .join(items.groupBy("item").count(), "item")
+        .withColumn("place", F.row_number().over(rare_first))
+        .where(leaves_room_for(min_jaccard) & (F.col("count") > 1))
+        .select("set_id", "item", "place")
+    )
+    split = crowded.join(rarest, "set_id").withColumn("bucket", F.xxhash64("bucket", "item"))
+    return _shared_buckets(split, leads=leaves_room_for(2 * min_jaccard / (1 + min_jaccard)))
+
+
+def _collisions(buckets: DataFrame) -> DataFrame:
+    """Pairs within `_shared_buckets`. A large ring of really similar sets is cut into tiles for many tasks."""
+    tiles = F.ceil(F.col("sets") / _TILE_SIZE)
+    own_tile, every_tile = F.pmod(F.xxhash64("set_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    left = buckets.where("leads").select("bucket", own_tile, "set_id", "size").toDF("bucket", "tile", "id_a", "size_a")
+    right = buckets.select("bucket", every_tile, "set_id", "size").toDF("bucket", "tile", "id_b", "size_b")
+    return left.join(right, ["bucket", "tile"]).where("(size_a, id_a) < (size_b, id_b)").drop("bucket", "tile")
 
 
 def _verify(pairs: DataFrame, items: DataFrame, min_jaccard: float) -> DataFrame:

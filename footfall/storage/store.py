@@ -158,13 +158,17 @@ class Batch:
 
     def distribute(self, rows: DataFrame, routes: Mapping[Table, Column]) -> dict[Table, Written]:
         """Append each row to the one table whose condition it meets, in a single pass over ``rows``."""
-        values: dict[str, list[Column]] = {}
-        for table, condition in routes.items():
-            own = {name: F.col(name) for name in table.columns()}
-            for name, value in (own | {"table": F.lit(table.name), "part": table.partition_key()}).items():
-                values.setdefault(name, []).append(F.when(condition, value))
-        placed = rows.select(*(F.coalesce(*options).alias(name) for name, options in values.items()))
-        return self._write(placed, routes)
+        owners: dict[str, list[str]] = {}
+        for table in routes:
+            for name in table.columns():
+                owners.setdefault(name, []).append(f"'{table.name}'")
+        # A column stays null in the tables that don't have it, which costs nothing in Parquet.
+        columns = [f"if(`table` IN ({', '.join(names)}), {name}, NULL) AS {name}" for name, names in owners.items()]
+        place = {
+            "table": F.coalesce(*(F.when(condition, table.name) for table, condition in routes.items())),
+            "part": F.coalesce(*(F.when(condition, table.partition_key()) for table, condition in routes.items())),
+        }
+        return self._write(rows.withColumns(place).selectExpr(*columns, "`table`", "part"), routes)
 
     def _write(self, placed: DataFrame, tables: Iterable[Table]) -> dict[Table, Written]:
         write = f"data/{uuid4().hex}"

@@ -93,7 +93,9 @@ def test_thinning_long_sessions_keeps_every_pattern(spark, rng, long_session_ste
     assert_same_rows(found, [(list(pattern), n, n / 50) for pattern, n in support.items() if n >= 7])
 
 
-def test_similar_sets_are_true_and_complete(spark, rng, monkeypatch):
+@pytest.mark.parametrize("crowded_bucket_sets", [1, 50])
+def test_similar_sets_are_true_and_complete(spark, rng, monkeypatch, crowded_bucket_sets):
+    monkeypatch.setattr(similarity, "_CROWDED_BUCKET_SETS", crowded_bucket_sets)
     monkeypatch.setattr(similarity, "_TILE_SIZE", 3)
     sets = {"small": set(range(9)), "small copy": set(range(9)), "edge a": set(range(20)), "edge b": set(range(5, 25))}
     for ring in range(6):
