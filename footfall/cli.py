@@ -76,5 +76,5 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in sorted(ready_made_queries().items()):
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0].replace('`', '')}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()}
+    print("\n".join(f"{name:30}{purposes[name].replace('`', '')}" for name in sorted(purposes)))

@@ -30,7 +30,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     )
     size = max(found["total"], 1)
     moves = edges.join(nodes.withColumnRenamed("node", "source"), "source")
-    links = _links(nodes, moves.select("source", "target", (F.col("weight") / F.col("out_weight")).alias("share")))
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    # A bypassed node's inflow still has to reach its targets: that is the link's ``bonus``.
+    links = _bypass_single_entries(
+        _links(nodes, moves.select("source", "target", share)),
+        bonus=F.when(F.isnotnull("entry"), F.col("share")),
+        share=F.col("share") * F.coalesce("entry.share", F.lit(1.0)),
+    )
 
     # Changes shrink by the damping factor in each step, so those still to come form a geometric series.
     settled = tolerance / 2 * (1 - damping) / damping
@@ -39,7 +45,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     while True:
         # Any constant inflow has the same fixed point up to scale. The one that conserves mass is the fastest.
         inflow = (found["total"] - damping * (found["moving"] or 0)) / size
-        following = (inflow + damping * F.zeroifnull(F.sum(score * F.col("share")))).alias("score")
+        arriving = score * F.col("share") + inflow * F.zeroifnull("bonus")
+        following = (inflow + F.zeroifnull(F.sum(arriving))).alias("score")
         kept = _own(score).alias("previous"), F.bool_or(has_edges).alias("has_edges")
         for _ in range(_STEPS_PER_PLAN):
             scores = _step(scores, links, following, *kept)
@@ -73,8 +80,7 @@ def reach_probability(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFra
 def shortest_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node``'s ``distance``: the fewest loop-free edges from any node with ``is_root``; null if none.
 
-    Crawlers leave long chains of pages that have a single way in. Between plans the edges out of such nodes are
-    moved to their predecessor, which halves every chain, so its cost is logarithmic in its length.
+    Chains are halved between plans, so their cost is logarithmic in their length.
     """
     nodes = materialize(_with_ids(nodes.select("node", "is_root")))
     roots = nodes.where("is_root")
@@ -92,7 +98,8 @@ def shortest_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         distances, found = materialize_and_measure(distances, changed=changed)
         if not found["changed"]:
             return nodes.join(distances, "id", "left").select("node", "distance")
-        links = materialize(_bypass_single_entries(links))
+        # Only in a cycle that no root reaches can a length grow until it overflows.
+        links = _bypass_single_entries(links, length=F.try_add("length", F.zeroifnull("entry.length")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -152,20 +159,14 @@ def _step(values: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame
     return messages.groupBy(F.col("target").alias("id")).agg(*aggregates)
 
 
-def _bypass_single_entries(links: DataFrame) -> DataFrame:
-    """Replace u -> v by p -> v wherever p -> u is the only way into u. No distance changes."""
-    is_loop = F.col("source") == F.col("target")
-    entries = (
-        links.where(~is_loop)
-        .groupBy("target")
-        .agg(F.count("*").alias("ways"), F.first("source").alias("parent"), F.first("length").alias("lead_in"))
-        .where(F.col("ways") == 1)
-        .withColumnRenamed("target", "source")
-    )
-    # Only in a cycle that no root reaches can an edge close on itself, or its length overflow to null.
-    moved = links.where(~is_loop).join(entries, "source", "left").select(
-        F.coalesce("parent", "source").alias("source"),
-        "target",
-        F.try_add("length", F.zeroifnull("lead_in")).alias("length"),
-    )
-    return moved.where(~is_loop).unionByName(links.where(is_loop))
+def _bypass_single_entries(links: DataFrame, **combined: Column) -> DataFrame:
+    """Replace u -> v by p -> v wherever p -> u is the only way into u.
+
+    Crawlers leave long chains of such pages, and this halves them. ``combined`` computes the new link's
+    columns from its own and from ``entry``, which is the link p -> u, or null where nothing is bypassed.
+    """
+    is_move = F.col("source") != F.col("target")
+    only_ways = links.where(is_move).groupBy("target").count().where(F.col("count") == 1)
+    entries = links.where(is_move).join(only_ways, "target", "semi").select(F.struct("*").alias("entry"))
+    joined = links.join(entries, is_move & (F.col("source") == F.col("entry.target")), "left")
+    return materialize(joined.withColumns({"source": F.coalesce("entry.source", "source"), **combined}).drop("entry"))

@@ -34,9 +34,8 @@ def sequence_hits(
     ``step_no``     the position within the session, from 1
     ``gap_ms``      the time since the client's previous hit; null for its first
     ``next_hit``    ``time_ms`` and ``ties`` of the session's next hit, as a struct; null for its last
-    ``session_start_ms``, and the `CELL` columns that `look_ahead` needs
 
-    The optimizer drops the work for columns that aren't used.
+    The `CELL` columns stay for `look_ahead`. The optimizer drops the work for columns that aren't used.
     """
     order = ["time_ms", *ties]
     hit = F.struct(*order)
@@ -47,7 +46,6 @@ def sequence_hits(
     borders = _numbered_cells(placed, gap_ms, F.min(hit).alias("first_hit")).select(
         *CELL,
         "session_id",
-        F.min("start_ms").over(session).alias("session_start_ms"),
         F.col("pause_ms").alias("_pause"),
         (F.sum("hit_count").over(timeline) - F.col("hit_count")).alias("_hits_before"),
         (F.sum("hit_count").over(session) - F.col("hit_count")).alias("_steps_before"),

@@ -156,6 +156,16 @@ report AS (
     SELECT * FROM sessions
     JOIN url_lists USING (client_ip, session_id) JOIN histograms USING (client_ip, session_id))"""
 
+# What `analyse_logs` writes for the lines in ``access_log``.
+WRITTEN_RECORDS_SQL = f"""
+WITH {LOG_REPORT_CTE}, {ranking_cte()}
+SELECT 'sessionUrlInfo' AS folder,
+       printf('%s,%s,%s,"%s","%s"', client_ip, session_start, session_end, url_counts, all_urls) AS record_text,
+       NULL AS rank_no
+FROM report
+UNION ALL
+SELECT 'longestSessionIp', printf('(%d,%s)', total_session_ms, client_ip), rank_no FROM ranking"""
+
 SESSIONIZE_LOG_SQL = f"""
 WITH {LOG_REPORT_CTE}
 SELECT client_ip, session_id, session_start, session_end, duration_ms, hit_count FROM report"""

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.addresses import split_endpoint
 from footfall.functions.statuses import is_success
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table, table_path
+from footfall.storage.files import Folder
 
 REJECT_REASONS = ("shape", "timestamp", "url", "status")
 HIT_COLUMNS = ("client_ip", "elb_status_code", "backend_status_code", "ts_text", "time_ms", "url")
@@ -32,11 +33,17 @@ PARSED_SCHEMA = """
     response_processing_time double, elb_status_code int, backend_status_code int, received_bytes bigint,
     sent_bytes bigint, request string, url string, user_agent string, ssl_cipher string, ssl_protocol string"""
 
+_SMALL_BYTES_PER_CORE = 12 << 20
 _LINES_PER_RUN = 1_000
 
 # The grammar of a line and its values. It is unambiguous, so even a hostile line is matched in linear time.
-_ENDPOINT = r"\S[^\s:]*:\S+"
-_SHAPE = rf'\A\S+ \S+ {_ENDPOINT} {_ENDPOINT}(?: \S+){{7}} "[^"]*" "[^"]*" \S+ \S+\z'
+# Matching dominates the cost of parsing. So the long quoted fields are split off instead of being matched, and
+# white space is spelled out, which the JVM tests twice as fast as its shorthand.
+_SPACES = r" \t\n\x0B\f\r"
+_WORD = rf"[^{_SPACES}]+"
+_ENDPOINT = rf"[^{_SPACES}][^:{_SPACES}]*:{_WORD}"
+_BEFORE_QUOTES = rf'\A{_WORD} {_WORD} {_ENDPOINT} {_ENDPOINT}(?: {_WORD}){{7}} "'
+_AFTER_QUOTES = rf"\A {_WORD} {_WORD}\z"
 _WALL_TIME = r"\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 _INTEGER = r"\A[+-]?\d++\z"
@@ -56,7 +63,8 @@ def read_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "access_log")
     cores = spark.sparkContext.defaultParallelism
-    if 2 * len(lines.inputFiles()) < cores and lines.rdd.getNumPartitions() <= cores:
+    few_files = 2 * len(lines.inputFiles()) < cores
+    if few_files and Folder(spark, table_path(data_dir, "access_log")).size() < cores * _SMALL_BYTES_PER_CORE:
         return lines.repartition(cores, "file_id", F.floor(F.col("line_no") / _LINES_PER_RUN))
     return lines
 
@@ -64,12 +72,13 @@ def read_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_log(lines: DataFrame) -> DataFrame:
     """Add the typed fields of ``log_line`` and its ``reject_reason``, which is null for a well-formed line.
 
-    Every line gives one row and no line can fail the job. Works on streams as well.
+    Every line gives one row and no line can fail the job; a rejected line's fields mean nothing. Works on
+    streams as well.
     """
     costly_steps, fields = _parsing_steps()
     for step in costly_steps:
         lines = lines.select("*", step)
-    return lines.withColumns(fields).drop("_head", "_tail")
+    return lines.withColumns(fields).drop("_head", "_tail", "_has_shape")
 
 
 def is_well_formed() -> Column:
@@ -83,21 +92,23 @@ def log_hits(lines: DataFrame, statuses: Sequence[int] = (200,)) -> DataFrame:
 
 @cache
 def _parsing_steps() -> tuple[list[Column], dict[str, Column]]:
-    line, head, tail = F.col("log_line"), F.col("_head"), F.col("_tail")
+    line, head = F.col("log_line"), F.col("_head")
+    # The twelfth piece of the head is the rest of the line: "request" "user_agent" ssl_cipher ssl_protocol.
+    request, separator, user_agent, after_quotes = (F.get("_tail", piece) for piece in range(1, 5))
     costly_steps = [
-        # The twelfth piece is the rest of the line: "request" "user_agent" ssl_cipher ssl_protocol.
-        _computed_once(_head=F.when(line.rlike(_SHAPE), F.split(line, " ", 12))),
+        _computed_once(_head=F.when(line.rlike(_BEFORE_QUOTES), F.split(line, " ", 12))),
+        _computed_once(_tail=F.split(head[11], '"', 5)),
         _computed_once(
-            _tail=F.split(head[11], '"', 5),
+            _has_shape=F.coalesce((separator == " ") & after_quotes.rlike(_AFTER_QUOTES), F.lit(False)),
             time_ms=_epoch_ms(head[0]),
+            url=F.nullif(F.get(F.split(request, " ", 3), 1), F.lit("")),
             elb_status_code=_number(head[7], "int"),
             backend_status_code=_number(head[8], "int"),
         ),
-        _computed_once(url=F.nullif(F.get(F.split(tail[1], " ", 3), 1), F.lit(""))),
     ]
     client_ip, client_port = split_endpoint(head[2])
     backend_ip, backend_port = split_endpoint(head[3])
-    tls = F.split(tail[4], " ")
+    tls = F.split(after_quotes, " ")
     return costly_steps, {
         "ts_text": head[0],
         "elb": head[1],
@@ -110,11 +121,11 @@ def _parsing_steps() -> tuple[list[Column], dict[str, Column]]:
         "response_processing_time": _number(head[6], "double"),
         "received_bytes": _number(head[9], "bigint"),
         "sent_bytes": _number(head[10], "bigint"),
-        "request": tail[1],
-        "user_agent": tail[3],
-        "ssl_cipher": tls[1],
-        "ssl_protocol": tls[2],
-        "reject_reason": F.when(head.isNull(), "shape")
+        "request": request,
+        "user_agent": user_agent,
+        "ssl_cipher": F.get(tls, 1),
+        "ssl_protocol": F.get(tls, 2),
+        "reject_reason": F.when(~F.col("_has_shape"), "shape")
         .when(F.isnull("time_ms"), "timestamp")
         .when(F.isnull("url"), "url")
         .when(F.isnull("elb_status_code") | F.isnull("backend_status_code"), "status"),

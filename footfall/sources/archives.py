@@ -44,7 +44,8 @@ def read_archives(spark: SparkSession, paths: str | list[str], large_bytes: int
     blocks = _blocks(ordinary.select("file_path", F.col("content").alias("gz_bytes")))
 
     # What is left are large files, and files of zero bytes, which the source skips but which count as damaged.
-    if left_over := len(listing) - count:
+    left_over = len(listing) - count
+    if left_over > 0:
         others = (
             spark.createDataFrame(pa.table({"path": listing}))
             .select(_one_spelling("path").alias("file_path"), F.lit(None).cast("binary").alias("gz_bytes"))

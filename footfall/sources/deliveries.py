@@ -19,11 +19,14 @@ def is_late(allowed_ms: int) -> Column:
 def daily_deliveries(rows: DataFrame) -> list[tuple[str, DataFrame]]:
     """Each delivery date, as ISO text and oldest first, with its rows.
 
-    The filters are plain ranges of ``delivered_at``, so a table stored in order of arrival is read only once.
+    The filters are plain ranges of ``delivered_at``, so a table stored in order of arrival is read only once. A
+    day may then lie in fewer input splits than there are cores, in which case its rows are spread.
     """
     delivered = F.col("delivered_at")
-    midnights = sorted(row[0] for row in rows.select(floor_to(F.unix_millis(delivered), DAY_MS)).distinct().collect())
-    return [
-        (iso_date(midnight), rows.where((delivered >= instant(midnight)) & (delivered < instant(midnight + DAY_MS))))
-        for midnight in midnights
-    ]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    places = rows.select(floor_to(F.unix_millis(delivered), DAY_MS).alias("day"), F.spark_partition_id())
+    deliveries = []
+    for day, splits in sorted(places.distinct().groupBy("day").count().collect()):
+        of_day = rows.where((delivered >= instant(day)) & (delivered < instant(day + DAY_MS)))
+        deliveries.append((iso_date(day), of_day.repartition(cores) if 2 * splits < cores else of_day))
+    return deliveries

@@ -17,6 +17,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def require_new(self) -> None:
         if self.exists():
             raise FileExistsError(self.absolute_path())

@@ -23,6 +23,9 @@ from footfall.storage.store import Batch, Store
 # Starts a job, given the session, the folder of arriving files and the path of the store.
 StartJob = Callable[[SparkSession, str, str], StreamingQuery]
 
+# A replayed wave may be a single file. Small row groups let many tasks read it.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def arriving_rows(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """A stream of the Parquet files that appear under ``inbox``, with the schema of a standard table."""
@@ -96,7 +99,8 @@ def replay(
     delivered = F.unix_micros("delivered_at")
     ends = rows.agg(F.percentile_approx(delivered, [wave / waves for wave in range(1, waves + 1)], 100)).first()[0]
     wave_no = sum(((delivered > end).cast("int") for end in ends or ()), F.lit(0))
-    rows.select(*columns, wave_no.alias("wave")).write.partitionBy("wave").save(f"{root}/waves", file_format)
+    writer = rows.select(*columns, wave_no.alias("wave")).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("wave").save(f"{root}/waves", file_format)
 
     Folder(spark, f"{root}/inbox").create()
     folder = Folder(spark, root)

@@ -1,4 +1,6 @@
 import gzip
+import random
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -13,6 +15,11 @@ REJECTED = {
     "no host": (log_line(endpoint=":80"), "shape"),
     "no port": (log_line(endpoint="1.1.1.1:"), "shape"),
     "quote in agent": (log_line(agent='"a"b"'), "shape"),
+    "quote in request": (log_line(url='/a" "b'), "shape"),
+    "glued quotes": (log_line().replace('" "', '""'), "shape"),
+    "text after quote": (log_line(agent='"a"b'), "shape"),
+    "cut in request": (log_line().partition("HTTP")[0], "shape"),
+    "cut in agent": (log_line().partition("(test)")[0], "shape"),
     "sixteenth field": (log_line() + " extra", "shape"),
     "trailing space": (log_line() + " ", "shape"),
     "leading space": (" " + log_line(), "shape"),
@@ -85,3 +92,22 @@ def test_plain_and_gzipped_files_read_alike(spark, tmp_path):
     (tmp_path / "a.log").write_text("one\n\nthree")
     (tmp_path / "b.log.gz").write_bytes(gzip.compress(b"one\n\nthree"))
     assert sorted(row.log_line for row in read_log(spark, str(tmp_path)).collect()) == sorted(["one", "", "three"] * 2)
+
+
+def test_mutated_lines_have_the_shape_that_one_plain_pattern_says(spark):
+    rng = random.Random(1)
+    plain = re.compile(r'\S+ \S+ (\S+):\S+ \S+:\S+(?: \S+){7} "([^"]*)" "([^"]*)" (\S+) (\S+)', re.ASCII)
+    # Made-up lines with very short fields, so that random edits often fall on a separator.
+    lines = set()
+    while len(lines) < 5_000:
+        line = 't e c:1 b:2 0 0 0 2 2 0 0 "G /" "a" x y'
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randint(0, len(line))
+            line = line[:place] + rng.choice(["", " ", '"', ":", "\t", "z", '" "']) + line[place + rng.randint(0, 1) :]
+        lines.add(line)
+
+    for row in parse_log(frame(spark, [(line,) for line in lines], "log_line string")).collect():
+        match = plain.fullmatch(row.log_line)
+        assert (row.reject_reason == "shape") == (match is None), row.log_line
+        if match:
+            assert match.groups() == (row.client_ip, row.request, row.user_agent, row.ssl_cipher, row.ssl_protocol)

@@ -1,14 +1,28 @@
 import csv
 import gzip
 import json
+import zlib
+from contextlib import suppress
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from footfall.cli import main
-from footfall.plans.log_analysis import analyse_log_archives, analyse_logs, store_sessions
+from footfall.plans.log_analysis import WRITTEN_RECORDS_SQL, analyse_log_archives, analyse_logs, store_sessions
 from footfall.sinks.ranking import read_ranking_records, write_ranking
-from tests.support import SITE, START, assert_same_rows, frame, log_line, write_tables
+from tests.support import (
+    SITE,
+    START,
+    TABLES,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    log_file,
+    log_line,
+    table_rows,
+    write_tables,
+)
 
 TIMES = [
     "2015-07-22T09:00:28.019143Z",
@@ -69,6 +83,16 @@ def test_archive_table_gives_the_written_records(spark, tmp_path):
     assert_same_rows(analyse_log_archives(spark, data_dir), sessions + clients)
 
 
+def test_sample_archives_give_the_records_that_sql_specifies(spark, samples):
+    lines = []
+    for archive in table_rows(f"{samples}/sf0.01", "log_archives"):
+        with suppress(EOFError, OSError, zlib.error):
+            lines += [line.decode() for line in gzip.decompress(archive["gz_bytes"]).splitlines()]
+    database = duckdb.connect()
+    database.register("access_log", arrow_table(log_file(1, lines), TABLES["access_log"]))
+    assert_same_rows(analyse_log_archives(spark, f"{samples}/sf0.01"), database.execute(WRITTEN_RECORDS_SQL).fetchall())
+
+
 def test_existing_output_stops_the_job_before_it_writes(spark, tmp_path):
     (tmp_path / "longestSessionIp").mkdir()
     with pytest.raises(FileExistsError):

@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import Counter
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,18 @@ from footfall.models.session_outcomes import predict_session_conversion, predict
 from footfall.models.session_types import cluster_sessions, unusual_sessions
 from footfall.models.timeout import learn_session_timeout
 from footfall.operators.sessions import sessionize
-from tests.support import at, frame, hits_of, request, request_frame, table_rows, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    hits_of,
+    request,
+    request_frame,
+    split_sessions,
+    table_rows,
+    tuples,
+    write_tables,
+)
 
 CUTOFF = datetime(2024, 3, 6, tzinfo=UTC)
 # For each model: the columns that identify a prediction, and the prediction.
@@ -127,6 +140,41 @@ def test_later_rows_change_no_prediction(run, mixed_dir, shortened_dir, query):
     pd.testing.assert_series_equal(full[shortened.index], shortened, rtol=1e-6, atol=1e-12)
 
 
+def test_every_held_out_session_is_shown_with_its_outcome(run, mixed_dir):
+    walks = [walk for walk in split_sessions(table_rows(mixed_dir, "requests")).values() if walk[0]["ts"] >= CUTOFF]
+    keys = [(walk[0]["client_ip"], walk[0]["time_ms"]) for walk in walks]
+    lengths = [(*key, walk[-1]["time_ms"] - key[1]) for key, walk in zip(keys, walks, strict=True)]
+    assert_same_rows(run(predict_session_length, mixed_dir).drop_columns("predicted_ms"), lengths)
+
+    goals = [[hit["page"].endswith("/checkout/thanks") for hit in walk] for walk in walks]
+    undecided = [(*key, any(met)) for key, met in zip(keys, goals, strict=True) if met[:3] == [False] * 3]
+    assert_same_rows(run(predict_session_conversion, mixed_dir).drop_columns("score"), undecided)
+
+
+def test_every_held_out_move_is_shown_with_its_next_page(run, mixed_dir):
+    moves, earlier_hits, known_pages = [], Counter(), set()
+    for (client, _), walk in split_sessions(table_rows(mixed_dir, "requests")).items():
+        steps = enumerate(pairwise(walk), earlier_hits[client] + 1)
+        moves += [(client, n, hit["page"], after["page"]) for n, (hit, after) in steps if hit["ts"] >= CUTOFF]
+        known_pages |= {hit["page"] for hit in walk if hit["ts"] < CUTOFF}
+        earlier_hits[client] += len(walk)
+    result = run(predict_next_page, mixed_dir)
+    assert_same_rows(result.drop_columns("predicted_page"), moves)
+    assert set(result["predicted_page"].to_pylist()) <= known_pages
+
+
+def test_forecasts_are_shown_with_the_true_volumes(run, mixed_dir):
+    requests = table_rows(mixed_dir, "requests")
+    loads = Counter(row["ts"].replace(second=0, microsecond=0) for row in requests)
+    assert all(rps == loads[minute] / 60 for minute, rps, _ in tuples(run(forecast_request_load, mixed_dir)))
+
+    hits = hits_of(requests)
+    visits = {(hit["client_ip"], hit["url"]) for hit in hits if 0 <= (hit["ts"] - CUTOFF).days < 3}
+    urls = Counter(client for client, _ in visits)
+    expected = {(hit["client_ip"], urls[hit["client_ip"]]) for hit in hits if hit["ts"] < CUTOFF}
+    assert_same_rows(run(predict_unique_urls, mixed_dir).drop_columns("predicted_urls"), expected)
+
+
 def test_held_out_verdicts_change_no_score(run, mixed_dir, tmp_path):
     requests = table_rows(mixed_dir, "requests")
     clients = sorted({row["client_ip"] for row in requests})[:30]

@@ -11,6 +11,7 @@ from footfall.plans.log_analysis import successful_hits
 from footfall.plans.sessions import assign_session_ids
 from footfall.plans.tuning import gap_threshold_sweep
 from footfall.sources.requests import read_hits
+from footfall.sources.tables import read_table, table_path
 
 
 @pytest.fixture
@@ -22,13 +23,21 @@ def plan_of(capsys):
     return explain
 
 
-def test_parsing_matches_the_line_pattern_once_inside_the_jvm(spark, mixed_dir, plan_of):
-    plan = plan_of(successful_hits(spark, mixed_dir))
+def test_parsing_matches_the_line_pattern_once_inside_the_jvm(spark, mixed_dir, tmp_path, plan_of):
+    lines = read_table(spark, mixed_dir, "access_log").repartition(spark.sparkContext.defaultParallelism)
+    lines.write.parquet(table_path(str(tmp_path), "access_log"))
+    plan = plan_of(successful_hits(spark, str(tmp_path)))
     assert plan.count("RLIKE(log_line") == 1
     assert "Exchange" not in plan
     assert "Python" not in plan
 
 
+def test_a_single_small_file_is_spread_before_parsing(spark, mixed_dir, plan_of):
+    plan = plan_of(successful_hits(spark, mixed_dir))
+    assert plan.count("Exchange") == (1 if spark.sparkContext.defaultParallelism > 2 else 0)
+    assert "RLIKE" not in plan.partition("Exchange")[2]
+
+
 def test_totals_read_four_columns_and_shuffle_only_spans(spark, mixed_dir, plan_of):
     totals = client_totals(sessionize(read_hits(spark, mixed_dir)))
     details = plan_of(totals, "formatted")
