@@ -12,6 +12,8 @@ from footfall.storage.scratch import materialize
 
 _LOOK_BACK_MINUTES = (1, 2, 5, 15, 60)
 _LOOK_BACK_DAYS = (1, 3, 7, 28)
+# A minute is a flood above this multiple of the 99th percentile of earlier minutes.
+_FLOOD_FACTOR = 10
 
 
 def next_minute_load(requests: DataFrame, day: date) -> DataFrame:
@@ -22,7 +24,7 @@ def next_minute_load(requests: DataFrame, day: date) -> DataFrame:
     begin = midnight_ms(day)
     minutes = _minute_loads(requests.where(F.col("ts") < instant(begin + DAY_MS)), begin)
     features = [*(F.col(f"mean_{length}") for length in _LOOK_BACK_MINUTES), *daily_cycle("minute")]
-    predicted = fit_linear(minutes.where(F.col("minute") < begin), features, F.col("rps"), penalty=1e-4)
+    predicted = fit_linear(minutes.where(F.col("minute") < begin), features, F.col("usual_rps"), penalty=1e-4)
     return minutes.where(F.col("minute") >= begin).select(
         F.timestamp_millis("minute").alias("minute_start"),
         F.col("rps").alias("actual_rps"),
@@ -33,19 +35,24 @@ def next_minute_load(requests: DataFrame, day: date) -> DataFrame:
 def _minute_loads(requests: DataFrame, wanted_day_ms: int) -> DataFrame:
     """Every minute of the wanted day and the days with traffic, idle ones too, with the means just before it.
 
-    Each day is laid out with the last hour of the day before, so that days are windowed independently.
+    Each day is laid out with the last hour of the day before, so that days are windowed independently. The means
+    are taken over ``usual_rps``, which clips floods; otherwise a single one would decide the whole fit.
     """
     counts = materialize(requests.groupBy(floor_to("time_ms", MINUTE_MS).alias("minute")).count())
+    busy = counts.where(F.col("minute") < wanted_day_ms).agg(F.percentile_approx("count", 0.99)).first()[0]
+    flood_rps = F.lit(busy) * _FLOOD_FACTOR / 60
     wanted = requests.sparkSession.range(wanted_day_ms, wanted_day_ms + 1)
     days = counts.select(floor_to("minute", DAY_MS).alias("day")).union(wanted).distinct()
     day = F.col("day")
     grid = intervals_between(day - max(_LOOK_BACK_MINUTES) * MINUTE_MS, day + DAY_MS - 1, MINUTE_MS)
     timeline = Window.partitionBy(day).orderBy("minute")
+    means = {f"mean_{n}": F.avg("usual_rps").over(timeline.rowsBetween(-n, -1)) for n in _LOOK_BACK_MINUTES}
     return (
         days.withColumn("minute", F.explode(grid))
         .join(counts, "minute", "left")
         .withColumn("rps", F.zeroifnull("count") / 60)
-        .withColumns({f"mean_{n}": F.avg("rps").over(timeline.rowsBetween(-n, -1)) for n in _LOOK_BACK_MINUTES})
+        .withColumn("usual_rps", F.least("rps", flood_rps))
+        .withColumns(means)
         .where(F.col("minute") >= day)
     )
 

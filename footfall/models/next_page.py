@@ -20,23 +20,25 @@ def next_page_predictions(hits: DataFrame, cutoff: date, min_moves: int = 3) ->
     ``min_moves`` moves, it is the most common successor of the page's section, and failing that the top page.
     """
     cutoff_ms, time = midnight_ms(cutoff), F.col("time_ms")
-    steps = materialize(page_steps(hits).select("client_ip", "hit_no", time, "dwell_ms", "page", "next_page"))
-    known_next = F.when(time + F.col("dwell_ms") < cutoff_ms, F.col("next_page")).alias("next_page")
-    moves = materialize(
-        steps.where(time < cutoff_ms).groupBy("page", known_next).count().withColumn("section", section_of("page"))
-    )
+    is_held_out = time >= cutoff_ms
+    # One pass serves both sides: held-out hits keep their identity, while training hits collapse into counts. A
+    # move across the cutoff isn't known in training.
+    identity = [F.when(is_held_out, F.col(name)).alias(name) for name in ("client_ip", "hit_no")]
+    next_page = F.when(is_held_out | (time + F.col("dwell_ms") < cutoff_ms), F.col("next_page")).alias("next_page")
+    steps = materialize(page_steps(hits).groupBy(*identity, "page", next_page).count())
+    steps = steps.withColumn("section", section_of("page"))
+    moves = steps.where(F.isnull("hit_no"))
 
     def best_after(context: str) -> DataFrame:
-        counts = moves.dropna().groupBy(context, "next_page").agg(F.sum("count").alias("count"))
+        counts = moves.dropna(subset="next_page").groupBy(context, "next_page").agg(F.sum("count").alias("count"))
         best = F.min_by("next_page", F.struct(-F.col("count"), "next_page"))
         return counts.where(F.col("count") >= min_moves).groupBy(context).agg(best.alias(f"after_{context}"))
 
     top = moves.groupBy("page").agg(F.sum("count").alias("hits")).orderBy(F.desc("hits"), "page").first()
     predicted = F.coalesce("after_page", "after_section", F.lit(top.page if top else None)).alias("predicted_page")
     return (
-        steps.where((time >= cutoff_ms) & F.isnotnull("next_page"))
+        steps.dropna(subset=["hit_no", "next_page"])
         .join(best_after("page"), "page", "left")
-        .withColumn("section", section_of("page"))
         .join(best_after("section"), "section", "left")
         .select("client_ip", "hit_no", "page", F.col("next_page").alias("actual_page"), predicted)
     )

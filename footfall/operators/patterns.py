@@ -47,7 +47,7 @@ def frequent_sequences(
     if kept["count"] < support:
         return hits.sparkSession.createDataFrame([], _RESULT_SCHEMA)
 
-    # PrefixSpan rounds its share of the sequences up to a count; half a session less absorbs float error.
+    # PrefixSpan takes the ceiling of share times sequences; half a session less absorbs float error.
     miner = PrefixSpan(minSupport=(support - 0.5) / kept["count"], maxPatternLength=_MAX_PAGES)
     patterns = miner.findFrequentSequentialPatterns(sequences).where(F.size("sequence") > 1)
     return patterns.select(

@@ -81,13 +81,13 @@ def page_steps(hits: DataFrame) -> DataFrame:
     )
 
 
-def look_ahead(sequenced: DataFrame, column: str, steps: int) -> DataFrame:
+def look_ahead(sequenced: DataFrame, column: str, steps: int, order: Sequence[str] = ("hit_no",)) -> DataFrame:
     """Add ``ahead``: the values of the non-null ``column`` in the session's next ``steps`` rows, in order.
 
     The array is padded with nulls where the session ends. ``sequenced`` is the result of `sequence_hits`, or any
-    subset of its rows.
+    subset of its rows. If ``hit_no`` isn't needed otherwise, naming the hits' own ``order`` saves computing it.
     """
-    cell = Window.partitionBy(*CELL).orderBy("hit_no")
+    cell = Window.partitionBy(*CELL).orderBy(*order)
     session = Window.partitionBy(*SESSION).orderBy("slot", "slot_part").rowsBetween(1, steps)
     beyond = (
         sequenced.withColumn("_place", F.row_number().over(cell))

@@ -97,12 +97,11 @@ def hit_gaps(hits: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("time_ms")).alias("times"), F.count("*").alias("hits")
     )
     # A slot's first time has no predecessor in it, so its row stands for the slot's ties.
-    index = F.col("index")
-    within = slots.select("*", F.posexplode("times").alias("index", "time_ms")).select(
-        *CLIENT,
-        F.zeroifnull(F.col("time_ms") - F.get("times", index - 1)).alias("gap_ms"),
-        F.when(index == 0, F.col("hits") - F.size("times")).otherwise(1).alias("count"),
-    )
+    gaps = F.transform("times", lambda time, index: time - F.get("times", index - 1))
+    ties = F.col("hits") - F.size("times")
+    within = slots.select(*CLIENT, ties.alias("ties"), gaps.alias("gaps")).withColumn("gap", F.explode("gaps"))
+    count = F.when(F.isnull("gap"), F.col("ties")).otherwise(1)
+    within = within.select(*CLIENT, F.zeroifnull("gap").alias("gap_ms"), count.alias("count"))
     between = number_spans(slot_spans(as_spans(hits))).select(*CLIENT, "pause_ms", F.lit(1))
     return within.where(F.col("count") > 0).union(between.where(F.isnotnull("pause_ms")))
 

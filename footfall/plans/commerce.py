@@ -41,7 +41,7 @@ def co_viewed_products(hits: DataFrame, max_distance: int = 5, min_sessions: int
     # with any product, as the pair of nulls that is made where a session runs out of products.
     pair = [F.when(other.isNotNull(), pick(page, other)) for pick in (F.least, F.greatest)]
     counts, found = materialize_and_measure(
-        look_ahead(page_steps(hits).where(urls.is_product(page)), "page", max_distance)
+        look_ahead(page_steps(hits).where(urls.is_product(page)), "page", max_distance, order=("ts", "url"))
         .withColumn("other", F.explode(F.array_append("ahead", page)))
         .groupBy(pair[0].alias("page_a"), pair[1].alias("page_b"))
         .agg(F.count_distinct(*SESSION).alias("session_count"))
@@ -71,10 +71,10 @@ def last_touch_attribution(hits: DataFrame, look_back_ms: int = 7 * DAY_MS) -> D
         urls.query_parameter("url", "utm_source").alias("campaign"),
         urls.is_confirmation("page").alias("converts"),
     )
-    events = materialize(marked.where(is_touch | converts))
+    events = materialize(marked.where(is_touch | converts).groupBy(*marked.columns).count())
     moment = ["client_ip", "time_us"]
     credited = join_as_of(
-        events.where(converts).groupBy(*moment).agg(F.count("*").alias("conversions")),
+        events.where(converts).groupBy(*moment).agg(F.sum("count").alias("conversions")),
         events.where(is_touch).groupBy(*moment).agg(F.min("campaign").alias("campaign")),
         keys=["client_ip"],
         time="time_us",
@@ -82,10 +82,10 @@ def last_touch_attribution(hits: DataFrame, look_back_ms: int = 7 * DAY_MS) -> D
         slice_width=SESSION_GAP_MS * 1000,
     ).select("client_ip", "conversions", F.coalesce("match.campaign", F.lit("(direct)")).alias("campaign"))
     return (
-        credited.unionByName(events.where(is_touch).select("campaign"), allowMissingColumns=True)
+        credited.unionByName(events.where(is_touch).select("campaign", "count"), allowMissingColumns=True)
         .groupBy("campaign")
         .agg(
-            F.count_if(F.isnull("conversions")).alias("touch_count"),
+            F.zeroifnull(F.sum("count")).alias("touch_count"),
             F.zeroifnull(F.sum("conversions")).alias("conversion_count"),
             F.count_distinct("client_ip").alias("converting_clients"),
         )

@@ -51,7 +51,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the malformed lines of ``access_log``, each with the first rule that it breaks."""
     rejected = parse_log(read_log_table(spark, data_dir)).where(~is_well_formed())
     quarantine = rejected.select("file_id", "line_no", "log_line", "reject_reason")
-    return write_and_read(quarantine, scratch_path(spark, "quarantine"))
+    return write_and_read(quarantine.hint("rebalance"), scratch_path(spark, "quarantine"))
 
 
 def resume_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ from footfall.storage.scratch import materialize, materialize_and_measure, scrat
 
 logger = logging.getLogger(__name__)
 
+# The names of the output folders.
+REPORT_FOLDER = "sessionUrlInfo"
+RANKING_FOLDER = "longestSessionIp"
+DAMAGE_FOLDER = "damagedArchives"
+
 # After the time, these fields order the hits of a raw log.
 _REPORT_FIELDS = ("ts_text", "url")
 
@@ -49,9 +54,9 @@ def analyse_logs(
     one task writing it. If any output folder exists, the job fails before it writes anything.
     """
     output = AnalysisOutput(
-        report=f"{output_path}/sessionUrlInfo",
-        ranking=f"{output_path}/longestSessionIp",
-        damaged_archives=f"{output_path}/damagedArchives",
+        report=f"{output_path}/{REPORT_FOLDER}",
+        ranking=f"{output_path}/{RANKING_FOLDER}",
+        damaged_archives=f"{output_path}/{DAMAGE_FOLDER}",
     )
     for folder in (output.report, output.ranking, output.damaged_archives):
         Folder(spark, folder).require_new()
@@ -107,8 +112,8 @@ def analyse_log_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = scratch_path(spark, "archives")
     restore_archives(read_table(spark, data_dir, "log_archives"), archives)
     output = analyse_logs(spark, archives, scratch_path(spark, "analysis"))
-    sessions = read_session_records(spark, output.report).select(F.lit("sessionUrlInfo").alias("folder"), "*")
-    clients = read_ranking_records(spark, output.ranking).select(F.lit("longestSessionIp").alias("folder"), "*")
+    sessions = read_session_records(spark, output.report).select(F.lit(REPORT_FOLDER).alias("folder"), "*")
+    clients = read_ranking_records(spark, output.ranking).select(F.lit(RANKING_FOLDER).alias("folder"), "*")
     return sessions.unionByName(clients, allowMissingColumns=True)
 
 

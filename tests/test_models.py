@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from footfall.models.bots import classify_bot_clients, ranking_without_bots
-from footfall.models.forecasts import forecast_request_load, predict_unique_urls
+from footfall.models.forecasts import forecast_request_load, next_minute_load, predict_unique_urls
 from footfall.models.next_page import predict_next_page
 from footfall.models.recommendations import product_suggestions, recommend_products
 from footfall.models.routes import learn_url_templates, session_route_counts
@@ -24,6 +24,7 @@ from tests.support import (
     at,
     frame,
     hits_of,
+    ms,
     request,
     request_frame,
     split_sessions,
@@ -77,6 +78,15 @@ def test_load_forecast_beats_the_mean_and_the_last_minute(run, large_dir):
     assert error < min(minutes.actual_rps.std(ddof=0), rms(minutes.actual_rps.diff()))
 
 
+def test_a_past_flood_does_not_spoil_the_load_forecast(spark):
+    minutes = spark.range(3 * 1440).selectExpr(
+        f"timestamp_millis({ms(CUTOFF)} + id * 60000) AS ts", "if(id = 99, 100000, int(20 + 15 * sin(id / 50))) AS load"
+    )
+    requests = minutes.selectExpr("ts", "unix_millis(ts) AS time_ms", "explode(sequence(1, load))")
+    forecast = next_minute_load(requests, LOG_END.date()).toArrow().to_pandas()
+    assert rms(forecast.predicted_rps - forecast.actual_rps) < 0.3 * forecast.actual_rps.std()
+
+
 @pytest.mark.parametrize(
     ("query", "unit", "ratio"), [(predict_session_length, "ms", 0.98), (predict_unique_urls, "urls", 0.95)]
 )
