@@ -38,12 +38,11 @@ def sequence_hits(
     The `CELL` columns stay for `look_ahead`. The optimizer drops the work for columns that aren't used.
     """
     order = ["time_ms", *ties]
-    hit = F.struct(*order)
     placed = _place_in_cells(hits, order, gap_ms, crowded_slot_hits)
 
     timeline = Window.partitionBy(*CLIENT).orderBy("slot", "slot_part")
     session = Window.partitionBy(*SESSION).orderBy("slot", "slot_part")
-    borders = _numbered_cells(placed, gap_ms, F.min(hit).alias("first_hit")).select(
+    borders = _numbered_cells(placed, gap_ms, F.min(F.struct(*order)).alias("first_hit")).select(
         *CELL,
         "session_id",
         F.col("pause_ms").alias("_pause"),
@@ -53,16 +52,18 @@ def sequence_hits(
     )
 
     cell = Window.partitionBy(*CELL).orderBy(*order)
+    # Leading a ready-made struct would carry a second copy of each URL through the shuffle.
+    following = F.struct(*(F.lead(name).over(cell).alias(name) for name in order))
     within_cell = {
         "hit_no": F.row_number().over(cell),
         "gap_ms": F.col("time_ms") - F.lag("time_ms").over(cell),
-        "next_hit": F.lead(hit).over(cell),
+        "next_hit": following,
     }
     across_cells = {
         "hit_no": F.col("hit_no") + F.col("_hits_before"),
         "step_no": F.col("hit_no") + F.col("_steps_before"),
         "gap_ms": F.coalesce("gap_ms", "_pause"),
-        "next_hit": F.coalesce("next_hit", "_hit_after"),
+        "next_hit": F.nvl2("next_hit.time_ms", "next_hit", "_hit_after"),
     }
     # The window leaves the hits partitioned and sorted by cell, so a merge join moves them no further.
     joined = placed.withColumns(within_cell).join(borders.hint("merge"), list(CELL))

@@ -81,7 +81,7 @@ def attach_to_sessions(
     slots = F.sequence(slot_of("start_ms", gap_ms), slot_of(reach, gap_ms), F.lit(gap_ms))
     return (
         events.withColumn("slot", slot_of("time_ms", gap_ms))
-        .join(sessions.withColumn("slot", F.explode(slots)), [*CLIENT, "slot"])
+        .join(sessions.withColumn("slot", F.explode(slots)).hint("merge"), [*CLIENT, "slot"])
         .where(F.col("time_ms").between(F.col("start_ms"), reach))
         .drop("slot")
     )

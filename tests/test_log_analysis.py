@@ -7,10 +7,16 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 
 from footfall.cli import main
+from footfall.operators.engagement import client_totals
+from footfall.operators.sequence import hit_chunks
+from footfall.operators.sessions import fold_spans
 from footfall.plans.log_analysis import WRITTEN_RECORDS_SQL, analyse_log_archives, analyse_logs, store_sessions
 from footfall.sinks.ranking import read_ranking_records, write_ranking
+from footfall.sinks.session_report import write_session_report
+from footfall.sources.access_log import log_hits
 from tests.support import (
     SITE,
     START,
@@ -123,6 +129,22 @@ def test_ranking_files_are_in_rank_order(spark, tmp_path, many_partitions, singl
     assert_same_rows(read_ranking_records(spark, path), [(record, n) for n, record in enumerate(expected, 1)])
 
 
+@pytest.mark.parametrize("layout", ["text", "csv"])
+def test_neither_writer_overwrites(spark, tmp_path, layout):
+    chunks = hit_chunks(log_hits(frame(spark, [(LOG[0],)], "log_line string")), ("ts_text", "url"))
+    for write, rows in ((write_session_report, chunks), (write_ranking, client_totals(fold_spans(chunks)))):
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            write(rows, str(tmp_path), layout)
+
+
+def test_a_flooded_session_is_still_one_record(spark, tmp_path, many_partitions):
+    urls = ["/a"] * 150 + ["/b"] * 50
+    hits = log_hits(frame(spark, [(log_line(TIMES[0], url=url),) for url in urls], "log_line string"))
+    write_session_report(hit_chunks(hits, ("ts_text", "url"), crowded_slot_hits=30), str(tmp_path / "report"))
+    all_urls = "\n".join(urls)
+    assert text_of(tmp_path / "report") == f'1.1.1.1,{TIMES[0]},{TIMES[0]},"/a---150\n/b---50","{all_urls}"\n'
+
+
 def test_stored_sessions_keep_their_hits_in_order(spark, tmp_path):
     sessions = store_sessions(frame(spark, [(line,) for line in reversed(LOG)], "log_line string"), str(tmp_path))
     assert sorted(row.duration_ms for row in sessions.collect()) == [0, 0, 960_000]
