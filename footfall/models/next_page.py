@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import midnight_ms
 from footfall.functions.urls import section_of
 from footfall.models.learning import HOLD_OUT_DATE
+from footfall.operators.joins import look_up
 from footfall.operators.sequence import page_steps
 from footfall.sources.requests import read_hits
 from footfall.storage.scratch import materialize
@@ -36,12 +37,10 @@ def next_page_predictions(hits: DataFrame, cutoff: date, min_moves: int = 3) ->
 
     top = moves.groupBy("page").agg(F.sum("count").alias("hits")).orderBy(F.desc("hits"), "page").first()
     predicted = F.coalesce("after_page", "after_section", F.lit(top.page if top else None)).alias("predicted_page")
-    return (
-        steps.dropna(subset=["hit_no", "next_page"])
-        .join(best_after("page"), "page", "left")
-        .join(best_after("section"), "section", "left")
-        .select("client_ip", "hit_no", "page", F.col("next_page").alias("actual_page"), predicted)
-    )
+    held_out = steps.dropna(subset=["hit_no", "next_page"])
+    for context in ("page", "section"):
+        held_out = look_up(held_out, best_after(context), context, "left")
+    return held_out.select("client_ip", "hit_no", "page", F.col("next_page").alias("actual_page"), predicted)
 
 
 def predict_next_page(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_DATE) -> DataFrame:

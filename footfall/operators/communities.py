@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graphs import relabel
+from footfall.operators.joins import look_up, relabel
 from footfall.storage.scratch import materialize, materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places.
@@ -67,7 +67,7 @@ def _move_nodes(links: DataFrame, members: DataFrame, total: float, seed: int) -
     stays, degree = F.col("option") == F.col("community"), F.col("degree")
     gain = F.col("weight") - degree * (F.col("volume") - F.when(stays, degree).otherwise(0)) / total
     return (
-        options.join(volumes, "option")
+        look_up(options, volumes, "option")
         .join(members, "node")
         .groupBy("node", "degree")
         .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import look_up, relabel
 from footfall.storage.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_PLAN = 6
@@ -130,11 +131,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace ``column`` through a two-column ``mapping`` from old to new values."""
-    return rows.join(mapping.toDF(column, "_label"), column).withColumn(column, F.col("_label")).select(rows.columns)
-
-
 def _with_ids(nodes: DataFrame) -> DataFrame:
     """Steps shuffle numbers instead of names. The result must be materialized to fix them."""
     return nodes.withColumn("id", F.monotonically_increasing_id())
@@ -155,7 +151,7 @@ def _own(value: Column) -> Column:
 
 def _step(values: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
     """Send each node's values along its edges, and aggregate what arrives."""
-    messages = values.withColumnRenamed("id", "source").join(links, "source")
+    messages = look_up(links, values.withColumnRenamed("id", "source"), "source")
     return messages.groupBy(F.col("target").alias("id")).agg(*aggregates)
 
 
@@ -168,5 +164,5 @@ def _bypass_single_entries(links: DataFrame, **combined: Column) -> DataFrame:
     is_move = F.col("source") != F.col("target")
     only_ways = links.where(is_move).groupBy("target").count().where(F.col("count") == 1)
     entries = links.where(is_move).join(only_ways, "target", "semi").select(F.struct("*").alias("entry"))
-    joined = links.join(entries, is_move & (F.col("source") == F.col("entry.target")), "left")
+    joined = look_up(links, entries, is_move & (F.col("source") == F.col("entry.target")), "left")
     return materialize(joined.withColumns({"source": F.coalesce("entry.source", "source"), **combined}).drop("entry"))

@@ -7,6 +7,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import look_up
 from footfall.operators.sequence import page_steps
 from footfall.operators.sessions import SESSION
 from footfall.storage.scratch import materialize, materialize_and_measure
@@ -36,8 +37,8 @@ def frequent_sequences(
     relevant = steps.join(materialize(page_support.where(F.col("sessions") >= support)), "page", "semi")
     if found["long_sessions"]:
         long = materialize(steps.where(F.col("step_no") == long_session_steps).select(*SESSION))
-        thinned = _decisive_steps(relevant.join(long, list(SESSION), "semi"))
-        relevant = relevant.join(long, list(SESSION), "anti").unionByName(thinned)
+        short = relevant.where(F.col("step_no") < long_session_steps).join(long, list(SESSION), "anti")
+        relevant = short.unionByName(_decisive_steps(look_up(relevant, long, list(SESSION), "semi")))
 
     in_order = F.sort_array(F.collect_list(F.struct("step_no", F.array("page").alias("item"))))["item"]
     sequences, kept = materialize_and_measure(
@@ -73,7 +74,7 @@ def _decisive_steps(steps: DataFrame) -> DataFrame:
     step = F.col("step_no")
     stretch = F.size(F.filter("landmarks", lambda landmark: landmark < step))
     return (
-        steps.join(materialize(landmarks), list(SESSION))
+        look_up(steps, materialize(landmarks), list(SESSION))
         .groupBy(*SESSION, "page", stretch.alias("stretch"), F.array_contains("landmarks", step).alias("landmark"))
         .agg(F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends"))
         .select(*SESSION, "page", F.explode("ends").alias("step_no"))

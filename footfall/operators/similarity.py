@@ -5,12 +5,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.graphs import relabel
+from footfall.operators.joins import look_up, relabel
 from footfall.storage.scratch import materialize, materialize_and_measure
 
 _HASHES_PER_BAND = 6
 _CROWDED_BUCKET_SETS = 50
 _TILE_SIZE = 500
+_ITEMS_PER_SHARD = 5_000
 
 
 def similar_sets(members: DataFrame, min_jaccard: float, min_size: int, miss_chance: float = 0.005) -> DataFrame:
@@ -55,8 +56,10 @@ def _propose(items: DataFrame, min_jaccard: float, miss_chance: float) -> DataFr
     agree_chance = min_jaccard**_HASHES_PER_BAND
     bands = math.ceil(math.log(miss_chance) / math.log1p(-agree_chance)) if agree_chance < 1 else 1
     minima = [F.min(F.xxhash64("hash", F.col("band") * _HASHES_PER_BAND + n)) for n in range(_HASHES_PER_BAND)]
+    # A set's items are brought together first, so that their copies for all bands collapse before any shuffle.
     buckets = (
         items.select("set_id", "size", F.xxhash64("item").alias("hash"))
+        .repartition("set_id", F.pmod("hash", F.ceil(F.col("size") / _ITEMS_PER_SHARD)))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
@@ -76,7 +79,7 @@ def _shared_buckets(buckets: DataFrame, leads: Column | None = None) -> DataFram
     """
     buckets = buckets.select("bucket", "set_id", "size", (F.lit(True) if leads is None else leads).alias("leads"))
     counts = buckets.groupBy("bucket").agg(F.count("*").alias("sets"), F.bool_or("leads").alias("is_led"))
-    return buckets.join(counts.where("sets > 1 AND is_led").drop("is_led"), "bucket")
+    return look_up(buckets, counts.where("sets > 1 AND is_led").drop("is_led"), "bucket")
 
 
 def _split_by_rare_items(crowded: DataFrame, items: DataFrame, min_jaccard: float) -> DataFrame:
@@ -91,8 +94,7 @@ def _split_by_rare_items(crowded: DataFrame, items: DataFrame, min_jaccard: floa
 
     rare_first = Window.partitionBy("set_id").orderBy("count", "item")
     rarest = materialize(
-        items.join(crowded.select("set_id").distinct(), "set_id")
-        .join(items.groupBy("item").count(), "item")
+        look_up(items.join(crowded.select("set_id").distinct(), "set_id"), items.groupBy("item").count(), "item")
         .withColumn("place", F.row_number().over(rare_first))
         .where(leaves_room_for(min_jaccard) & (F.col("count") > 1))
         .select("set_id", "item", "place")

@@ -7,6 +7,7 @@ from footfall.functions.clock import utc_date
 from footfall.functions.urls import query_parameter, query_parameter_sql
 from footfall.operators.engagement import client_totals, ranking_cte
 from footfall.operators.graphs import connected_components
+from footfall.operators.joins import look_up
 from footfall.operators.sessions import sessionize
 from footfall.plans.sessions import REQUEST_SESSIONS_CTE
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits
@@ -99,7 +100,7 @@ def visitor_groups(hits: DataFrame, token_parameter: str = "vid") -> DataFrame:
     tokens = hits.select("client_ip", query_parameter("url", token_parameter).alias("token"))
     holders = materialize(tokens.dropna().distinct())
     anchors = holders.groupBy("token").agg(F.min("client_ip").alias("target"))
-    links = holders.join(anchors, "token").select(F.col("client_ip").alias("source"), "target")
+    links = look_up(holders, anchors, "token").select(F.col("client_ip").alias("source"), "target")
     clients = materialize(
         client_totals(sessionize(hits))
         .join(connected_components(links).toDF("client_ip", "component"), "client_ip", "left")
@@ -110,7 +111,7 @@ def visitor_groups(hits: DataFrame, token_parameter: str = "vid") -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("total_session_ms").alias("group_session_ms"),
     )
-    return clients.join(groups, "component").drop("component", "total_session_ms")
+    return look_up(clients, groups, "component").drop("component", "total_session_ms")
 
 
 def daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:

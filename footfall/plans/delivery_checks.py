@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.statuses import is_success
+from footfall.operators.joins import look_up
 from footfall.operators.ranking import with_rank
 from footfall.sources.access_log import PARSED_LOG_CTE, REJECT_REASONS, is_well_formed, parse_log, read_log_table
 from footfall.sources.archives import path_before_restore, read_archives, restore_archives, summarize_archives
@@ -41,7 +42,7 @@ def audit_archives(archives: DataFrame) -> DataFrame:
         .when(is_copy, "copy")
         .otherwise("ok")
     )
-    return summaries.join(originals, "text_sha256", "left").select(
+    return look_up(summaries, originals, "text_sha256", "left").select(
         "file_path",
         state.alias("file_state"),
         F.when(is_copy, F.col("original")).alias("copy_of"),
@@ -75,7 +76,7 @@ def reconcile_files(lines: DataFrame) -> DataFrame:
 
     originals = files.groupBy("fingerprint").agg(F.min("file_id").alias("original"))
     copy_of = F.nullif("original", "file_id")
-    joined = files.join(originals, "fingerprint")
+    joined = look_up(files, originals, "fingerprint")
     return joined.withColumn("copy_of", copy_of).drop("fingerprint", "has_holes", "original")
 
 
@@ -90,7 +91,7 @@ def _fingerprints_by_position(lines: DataFrame) -> DataFrame:
     ranked = with_rank(lines.select("file_id", "line_no", "log_line"), ["file_id", "line_no"])
     firsts = ranked.groupBy("file_id").agg(F.min("rank_no").alias("first_rank"))
     position = F.col("rank_no") - F.col("first_rank") + 1
-    return ranked.join(firsts, "file_id").groupBy("file_id").agg(_fingerprint(position))
+    return look_up(ranked, firsts, "file_id").groupBy("file_id").agg(_fingerprint(position))
 
 
 def read_log_archives(spark: SparkSession, data_dir: str) -> DataFrame:

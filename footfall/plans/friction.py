@@ -7,6 +7,7 @@ from footfall.functions.clock import DAY_MS, HOUR_MS, SECOND_MS
 from footfall.functions.statuses import is_success
 from footfall.functions.urls import CART_SUFFIX, CHECKOUT_SUFFIX, is_confirmation
 from footfall.operators.as_of import join_as_of
+from footfall.operators.joins import look_up
 from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, label_hits, sessionize, slot_of
 from footfall.plans.sessions import REQUEST_SESSIONS_CTE
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits, read_requests
@@ -39,10 +40,9 @@ def dead_links(requests: DataFrame) -> DataFrame:
     missing = materialize(requests.where("elb_status_code = 404").groupBy(*moment, "page").count())
     # Only hits in the slot of a 404, or in the slot before, can precede it closely enough.
     slots = F.explode(F.array(slot_of("time_ms"), slot_of("time_ms") - SESSION_GAP_MS)).alias("slot")
+    hits = requests.where(is_success()).withColumn("slot", slot_of("time_ms"))
     nearby_hits = materialize(
-        requests.where(is_success())
-        .withColumn("slot", slot_of("time_ms"))
-        .join(missing.select(*CLIENT, slots).distinct(), [*CLIENT, "slot"], "semi")
+        look_up(hits, missing.select(*CLIENT, slots).distinct(), [*CLIENT, "slot"], "semi")
         .groupBy(*moment)
         .agg(F.min("page").alias("page"))
     )

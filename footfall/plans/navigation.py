@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import look_up
 from footfall.operators.patterns import frequent_sequences
 from footfall.operators.sequence import look_ahead, page_steps
 from footfall.operators.sessions import SESSION
@@ -23,7 +24,7 @@ def transitions(hits: DataFrame) -> DataFrame:
     )
     departures = pairs.groupBy("from_page").agg(F.sum("transition_count").alias("departures"))
     probability = F.col("transition_count") / F.col("departures")
-    return pairs.join(departures, "from_page").withColumn("probability", probability).drop("departures")
+    return look_up(pairs, departures, "from_page").withColumn("probability", probability).drop("departures")
 
 
 def top_routes(hits: DataFrame, count: int = 100) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.urls import is_confirmation, is_home, path_of, section_of
 from footfall.operators.communities import find_communities
 from footfall.operators.graphs import page_rank, reach_probability, shortest_distances
+from footfall.operators.joins import look_up, relabel
 from footfall.operators.sequence import page_steps
 from footfall.sources.requests import read_hits
 from footfall.storage.scratch import materialize
@@ -64,13 +65,13 @@ def neighbourhoods(moves: DataFrame) -> DataFrame:
         F.min_by("page", F.struct(-F.col("hit_count"), "page")).alias("community"),
         F.count("*").alias("community_pages"),
     )
-    outflows = _edges(moves).join(pages.select("page", "group").toDF("target", "target_group"), "target")
-    inside = F.sum(F.when(F.col("target_group") == F.col("group"), F.col("weight")).otherwise(0))
+    outflows = _edges(moves).withColumn("page", F.col("source"))
+    for end in ("source", "target"):
+        outflows = relabel(outflows, end, pages.select("page", "group"))
+    inside = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0))
     return (
-        pages.join(outflows.withColumnRenamed("source", "page"), "page", "left")
-        .groupBy(*pages.columns)
-        .agg((inside / F.sum("weight")).alias("inside_share"))
-        .join(groups, "group")
+        look_up(pages, groups, "group")
+        .join(outflows.groupBy("page").agg((inside / F.sum("weight")).alias("inside_share")), "page", "left")
         .withColumn("section", section_of("path"))
         .select("page", "section", "community", "community_pages", "hit_count", "inside_share")
     )

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from footfall.operators.engagement import client_totals
+from footfall.operators.joins import look_up
 from footfall.operators.sessions import sessionize
 from footfall.plans.engagement import daily_top_clients
 from footfall.plans.log_analysis import successful_hits
-from footfall.plans.sessions import assign_session_ids
+from footfall.plans.sessions import assign_session_ids, url_counts
 from footfall.plans.tuning import gap_threshold_sweep
 from footfall.sources.requests import read_hits
 from footfall.sources.tables import read_table, table_path
@@ -23,6 +25,21 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def small_skew_limits(spark):
+    """Make a few kilobytes look like a partition that is worth splitting, and too much to broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def test_parsing_matches_the_line_pattern_once_inside_the_jvm(spark, mixed_dir, tmp_path, plan_of):
     lines = read_table(spark, mixed_dir, "access_log").repartition(spark.sparkContext.defaultParallelism)
     lines.write.parquet(table_path(str(tmp_path), "access_log"))
@@ -62,3 +79,20 @@ def test_hits_are_sorted_by_slot_and_shuffled_once(spark, mixed_dir, plan_of):
 
 def test_daily_top_is_cut_before_the_shuffle(spark, mixed_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(daily_top_clients(spark, mixed_dir)))
+
+
+@pytest.mark.parametrize(("join", "is_split"), [(look_up, True), (DataFrame.join, False)])
+def test_only_look_up_splits_a_hot_key_against_its_aggregate(spark, small_skew_limits, plan_of, join, is_split):
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    joined = join(rows, rows.groupBy("key").count(), "key").groupBy("key").max("count", "value")
+    assert len(joined.collect()) == 20_001
+    assert ("skew=true" in plan_of(joined)) == is_split
+
+
+def test_labelling_splits_a_flooded_slot(spark, small_skew_limits, plan_of):
+    hits = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "string(if(id % 2 = 0, 0, id)) AS client_ip", "id AS time_ms", "md5(string(id)) AS url"
+    )
+    counts = url_counts(hits)
+    assert len(counts.collect()) == 40_000
+    assert "skew=true" in plan_of(counts)
