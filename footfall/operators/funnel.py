@@ -1,6 +1,7 @@
 """Ordered funnels within sessions."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,16 +17,16 @@ def funnel_progress(hits: DataFrame, stages: Sequence[Column], gap_ms: int = SES
 
     Within a slot, stage k can only be reached at its first hit there, or at its first hit after a possible time
     of stage k-1. So each slot is reduced to k candidates for stage k, and sessions are resolved from those: one
-    scan, no join, and no per-session list of hits.
+    scan, no join, and no per-session list of hits. A slot's width bounds the distinct times collected in it.
     """
     names = [f"stage_{number}" for number in range(len(stages))]
     time = F.col("time_ms")
     first_stage = F.array(F.min(F.when(stages[0], time))).alias(names[0])
-    later_stages = [F.collect_set(F.when(stage, time)).alias(name) for name, stage in zip(names[1:], stages[1:])]
+    later_stages = [F.collect_set(F.when(stages[n], time)).alias(names[n]) for n in range(1, len(stages))]
     slots = hits.groupBy(*CLIENT, slot_of(time, gap_ms).alias("slot")).agg(
         F.min(time).alias("start_ms"), F.max(time).alias("end_ms"), first_stage, *later_stages
     )
-    for previous, name in zip(names, names[1:]):
+    for previous, name in pairwise(names):
         slots = slots.withColumn(name, _first_after_each(name, F.array_prepend(previous, F.col("slot") - 1)))
 
     session = Window.partitionBy(*SESSION)

@@ -17,5 +17,5 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, h
 
 
 def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace ``column`` through a two-column ``mapping`` from old to new values."""
+    """Replace ``column`` through a two-column ``mapping`` from old to new values; unmapped rows go."""
     return rows.join(mapping.toDF(column, "_label"), column).withColumn(column, F.col("_label")).select(rows.columns)

@@ -33,8 +33,8 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int, miss_cha
     delegates = sets.groupBy("content", "size").agg(F.min("set_id").alias("set_id"))
     items = materialize(members.join(delegates.drop("content"), "set_id"))
 
-    copies = sets.join(delegates.select("content", F.col("set_id").alias("delegate")), "content")
-    stands_for = copies.select("delegate", "set_id")
+    # A pair of delegates stands for every pair of their copies.
+    stands_for = delegates.withColumnRenamed("set_id", "delegate").join(sets, "content").select("delegate", "set_id")
     near = _verify(_propose(items, min_jaccard, miss_chance), items, min_jaccard)
     near = relabel(relabel(near, "id_a", stands_for), "id_b", stands_for)
     equal = _collisions(_shared_buckets(sets.withColumnRenamed("content", "bucket")))

@@ -124,7 +124,10 @@ def load_spikes(requests: DataFrame, min_requests: int = 10, factor: int = 3) ->
 
 
 def tls_usage(requests: DataFrame) -> DataFrame:
-    """The requests and clients of each TLS protocol and cipher, and the clients that use no other pair."""
+    """The requests and clients of each TLS protocol and cipher, and the clients that use no other pair.
+
+    Requests are counted first, so a client's window holds one row per pair, whatever its traffic.
+    """
     pair = ["ssl_protocol", "ssl_cipher"]
     usage, found = materialize_and_measure(
         requests.fillna("-", pair)

@@ -10,6 +10,7 @@ job can tell what it has already done. Nothing is overwritten or deleted. A stor
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from copy import deepcopy
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from footfall.storage.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -88,6 +91,7 @@ class Store:
     def apply(self, batch_id: str, change: Callable[..., object], *args, **kwargs) -> bool:
         """Run ``change(batch, ...)`` and publish its writes. A finished batch is skipped, returning False."""
         if self.has_batch(batch_id):
+            logger.info("Skipping batch %s, which %s already holds", batch_id, self.path)
             return False
         batch = self.begin(batch_id)
         change(batch, *args, **kwargs)
@@ -95,6 +99,7 @@ class Store:
         return True
 
     def begin(self, batch_id: str) -> "Batch":
+        """Start a batch. If it is never committed, its files stay on disk but are never read."""
         manifest = deepcopy(self._manifest)
         manifest["version"] += 1
         manifest["batches"].append(batch_id)
@@ -106,6 +111,7 @@ class Store:
         self._manifests.write_text(draft, json.dumps(batch.manifest))
         self._manifests.rename(draft, f"{batch.manifest['version']}.json")
         self._manifest = batch.manifest
+        logger.info("Published batch %s as version %d of %s", batch.id, batch.manifest["version"], self.path)
 
     def live_folders(self) -> set[str]:
         """The data folders in force. All others may be removed while no job uses the store."""

@@ -58,6 +58,7 @@ def revise_report(batch: Batch, hits: DataFrame) -> None:
 
 
 def _report_rows(store: Store, added: DataFrame, sessions: DataFrame) -> DataFrame:
+    """URLs are counted in parallel; only a session's finished counts meet, in the one value that lists them."""
     first_ms = sessions.agg(F.min("start_ms")).first()[0]
     days = [] if first_ms is None else store.partitions(URL_SPANS, since=iso_date(first_ms))
     spans = store.read(URL_SPANS, days).unionByName(added).drop("end_ms")
