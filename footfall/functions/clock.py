@@ -55,6 +55,11 @@ def date_partition(time_ms: Column | str) -> Column:
     return utc_date(F.least(F.greatest(_column(time_ms), F.lit(_FIRST_MS)), F.lit(_LAST_MS))).cast("string")
 
 
+def hour_partition(time_ms: Column | str) -> Column:
+    """`date_partition` followed by the UTC hour, as in 2024-03-01T09."""
+    return F.concat(date_partition(time_ms), F.lit("T"), F.lpad(F.floor(hour_of_day(time_ms)).cast("string"), 2, "0"))
+
+
 def iso_date(time_ms: int) -> str:
     """`date_partition` of a single instant."""
     return (_EPOCH + timedelta(milliseconds=min(max(time_ms, _FIRST_MS), _LAST_MS))).isoformat()

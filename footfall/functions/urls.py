@@ -17,8 +17,8 @@ CHECKOUT_SUFFIX = "/checkout"
 CONFIRMATION_SUFFIX = "/checkout/thanks"
 
 PAGE_KINDS = ("asset", "api", "product", "category", "search", "cart", "checkout", "account", "home", "other")
+ASSET_EXTENSIONS = ("css", "gif", "ico", "jpeg", "jpg", "js", "png", "svg", "webp", "woff", "woff2")
 
-_ASSET_EXTENSIONS = ("css", "gif", "ico", "jpeg", "jpg", "js", "png", "svg", "webp", "woff", "woff2")
 _ORIGIN = r"\Ahttps?://[^/]*"
 
 
@@ -79,7 +79,7 @@ def is_home(page: Column | str) -> Column:
 def page_kind(page: Column) -> Column:
     """The page's role on the site, one of `PAGE_KINDS`."""
     return (
-        F.when(F.substring_index(page, ".", -1).isin(*_ASSET_EXTENSIONS), "asset")
+        F.when(F.substring_index(page, ".", -1).isin(*ASSET_EXTENSIONS), "asset")
         .when(page.contains("/api/"), "api")
         .when(is_product(page), "product")
         .when(page.contains("/c/"), "category")

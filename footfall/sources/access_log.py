@@ -55,6 +55,16 @@ def read_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths, recursiveFileLookup=True).toDF("log_line")
 
 
+def as_written_text(lines: DataFrame) -> DataFrame:
+    """Make ``log_line`` safe to write to text files: readers drop U+FEFF from whichever line comes first in a file.
+
+    Such a line gets an empty one before it, which is malformed and so counts for nothing.
+    """
+    line = F.col("log_line")
+    has_mark = line.startswith("\N{ZERO WIDTH NO-BREAK SPACE}")
+    return lines.withColumn("log_line", F.when(has_mark, F.concat(F.lit("\n"), line)).otherwise(line))
+
+
 def read_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``access_log`` table, ready for parsing.
 

@@ -1,6 +1,27 @@
 """Small file operations on any file system that Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def listed_files(source: DataFrame) -> tuple[DataFrame, int]:
+    """The ``path`` of every file that Spark listed for ``source``, empty ones included, and their number.
+
+    The paths stay in the JVM that listed them.
+    """
+    spark, uris = source.sparkSession, source._jdf.inputFiles()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris)
+    dealt = spark._jsc.sc().parallelize(sequence, spark.sparkContext.defaultParallelism, strings.clsTag())
+    paths = DataFrame(spark._jsparkSession.createDataset(dealt, strings).toDF(), spark)
+    return paths.select(path_of_uri("value").alias("path")), len(uris)
+
+
+def path_of_uri(uri: str) -> Column:
+    """Undo the percent-encoding in a column of file URIs, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 class Folder:
@@ -68,3 +89,16 @@ class Folder:
 
     def _entry(self, name: str):
         return self._to_path(self._path, name)
+
+
+class OwnFolder(Folder):
+    """A folder under a fresh random name. Only what this run writes in such a folder can ever be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    def remove(self, entry: str | None = None) -> None:
+        """Remove the folder with all that it holds, or only one ``entry`` beneath it."""
+        self._fs.delete(self._entry(entry) if entry else self._path, True)

@@ -5,14 +5,24 @@ the optimizer true sizes and column pruning.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from footfall.storage.files import Folder
+from footfall.storage.files import Folder, OwnFolder
+
+_WIDE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    "parquet.block.size": 8 << 20,
+}
 
 _run_folders: dict[tuple[str, str], str] = {}
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,18 +44,45 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         folder = f"{root}/footfall-{uuid4().hex}"
         Folder(spark, folder).create_for_this_run()
         _run_folders[run] = folder
-    return f"{_run_folders[run]}/{label}-{uuid4().hex}"
+    scratch = OwnFolder(spark, _run_folders[run], label)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(scratch)
+    return scratch.path
+
+
+def output_path(spark: SparkSession, output: str | None) -> str:
+    """Where a job writes its tables: the new folder ``output``, where they last, or else a scratch path."""
+    if output is None:
+        return scratch_path(spark, "output")
+    Folder(spark, output).require_new()
+    return output
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread writes within the block as soon as it ends."""
+    token = _scoped_folders.set([])
+    try:
+        yield
+    finally:
+        folders = _scoped_folders.get()
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
 
+def write_and_read(rows: DataFrame, path: str, wide_rows: bool = False) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return that table.
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    Parquet buffers up to 10,000 rows before it looks at their size. Set ``wide_rows`` if a row can be megabytes.
+    """
+    rows.write.options(**(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once, into a scratch table."""
-    return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    return write_and_read(rows, scratch_path(rows.sparkSession, "table"), wide_rows)
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

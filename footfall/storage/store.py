@@ -3,7 +3,8 @@
 Plain Parquet folders can't be updated safely: a job that stops halfway leaves half a table. Here a batch only
 writes new folders, then publishes one small manifest that lists the folders now in force and the batches
 finished so far. Readers follow the newest manifest, so they never see an unfinished batch, and a restarted
-job can tell what it has already done. Nothing is overwritten or deleted. A store has one writer at a time.
+job can tell what it has already done. Nothing is overwritten, and only `Store.purge` deletes. A store has one
+writer at a time.
 
     <store>/manifests/<version>.json
     <store>/data/<write id>/table=<name>/part=<key>/*.parquet
@@ -14,17 +15,20 @@ import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.storage.files import Folder
+from footfall.storage.files import Folder, OwnFolder
 
 logger = logging.getLogger(__name__)
 
+# Compaction leaves a folder of this size alone, so no row is rewritten again and again.
+_COMPACT_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -32,13 +36,13 @@ class Table:
 
     name: str
     schema: str
-    partition: Callable[[], Column] = lambda: F.lit(0)
+    partition: Callable[[], Column] | None = None
 
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def partition_key(self) -> Column:
-        return self.partition().cast("string")
+        return self.partition().cast("string") if self.partition else F.lit("0")
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.own_writes: dict[str, OwnFolder] = {}
         self._manifests = Folder(spark, f"{path}/manifests")
         self._manifest = {"version": 0, "batches": [], "tables": {}}
         if version := self._newest_version():
@@ -72,6 +77,10 @@ class Store:
     def has_batch(self, batch_id: str) -> bool:
         return batch_id in self._manifest["batches"]
 
+    def note(self, name: str, default):
+        """A small value that a batch has published with `Batch.note`."""
+        return self._manifest.get("notes", {}).get(name, default)
+
     def partitions(self, table: Table, since: str = "") -> list[str]:
         """The keys of a table's partitions, in text order, from ``since`` on."""
         return sorted(key for key in self._manifest["tables"].get(table.name, {}) if key >= since)
@@ -118,6 +127,26 @@ class Store:
         partitions = [folders for table in self._manifest["tables"].values() for folders in table.values()]
         return {f"{self.path}/{folder}" for folders in partitions for folder in folders}
 
+    def purge(self) -> list[str]:
+        """Delete the data that is no longer in force, so that replaced rows are gone for good. It can be repeated.
+
+        Only folders that this `Store` object wrote are deleted. Those of earlier runs are logged and returned, for
+        their owner to remove. Don't purge while a batch is open, or while a reader may still follow an old version.
+        """
+        live, left = self.live_folders(), []
+        for write in Folder(self.spark, f"{self.path}/data").names():
+            root = f"{self.path}/data/{write}"
+            tables = [name for name in Folder(self.spark, root).names() if name != "_SUCCESS"]
+            entries = [f"{table}/{part}" for table in tables for part in Folder(self.spark, f"{root}/{table}").names()]
+            for entry in (entry for entry in entries if f"{root}/{entry}" not in live):
+                if write in self.own_writes:
+                    self.own_writes[write].remove(entry)
+                else:
+                    left.append(f"{root}/{entry}")
+        if left:
+            logger.warning("Remove these outdated folders, which earlier runs wrote: %s", " ".join(left))
+        return left
+
     def _newest_version(self) -> int:
         """Versions run from 1 without holes, so a binary search spares listing a long history."""
 
@@ -137,21 +166,33 @@ class Batch:
     store: Store
     id: str
     manifest: dict
+    tables_written: set[Table] = field(default_factory=set)
 
     def append(self, table: Table, rows: DataFrame) -> Written:
+        """Add ``rows``. Each partition's are gathered first, or every task would write a file into each."""
         placed = rows.select(*table.columns(), F.lit(table.name).alias("table"), table.partition_key().alias("part"))
-        return self._write(placed, [table])[table]
+        return self._write(placed.hint("rebalance", "part") if table.partition else placed, [table])[table]
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> Written:
         """Put ``rows`` in place of the whole table, or of some of its partitions."""
         self.clear(table, partitions)
         return self.append(table, rows)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the partitions that several batches have added to, into few files of a good size."""
-        split = [key for key in self.store.partitions(table) if len(self.store.folders(table, [key])) > 1]
-        rows = self.store.read(table, split).withColumn("part", table.partition_key())
-        self.replace(table, rows.hint("rebalance", "part"), split)
+    def compact(self, table: Table, min_folders: int = 2) -> None:
+        """Merge a partition's small folders, this batch's too, wherever there are at least ``min_folders``."""
+        spark, path, merged = self.store.spark, self.store.path, []
+        for folders in self.manifest["tables"].get(table.name, {}).values():
+            if len(folders) >= min_folders:
+                small = [folder for folder in folders if Folder(spark, f"{path}/{folder}").size() < _COMPACT_BYTES]
+                if len(small) >= min_folders:
+                    folders[:] = [folder for folder in folders if folder not in small]
+                    merged += small
+        if merged:
+            self.append(table, self.store.scan(table, merged))
+
+    def note(self, name: str, value) -> None:
+        """Publish a small JSON value together with the tables."""
+        self.manifest.setdefault("notes", {})[name] = value
 
     def forget(self, batch_id: str) -> None:
         """Drop the record of a finished batch that can never be offered again."""
@@ -177,9 +218,11 @@ class Batch:
         return self._write(rows.withColumns(place).selectExpr(*columns, "`table`", "part"), routes)
 
     def _write(self, placed: DataFrame, tables: Iterable[Table]) -> dict[Table, Written]:
-        write = f"data/{uuid4().hex}"
-        placed.write.partitionBy("table", "part").parquet(f"{self.store.path}/{write}")
-        return {table: self._register(table, f"{write}/table={table.name}") for table in tables}
+        write = OwnFolder(self.store.spark, f"{self.store.path}/data", "write")
+        self.store.own_writes[write.name] = write
+        self.tables_written.update(tables)
+        placed.write.partitionBy("table", "part").parquet(write.path)
+        return {table: self._register(table, f"data/{write.name}/table={table.name}") for table in tables}
 
     def _register(self, table: Table, folder: str) -> Written:
         names = Folder(self.store.spark, f"{self.store.path}/{folder}").names()

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
+from footfall.storage.store import Store
 from tests import odd_rows
 from tests.support import TABLES, QueryRunner, table_rows, write_tables
 
@@ -52,8 +53,23 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def scanned_folders(monkeypatch):
+    """The folders of stored tables that are read during the test."""
+    seen, scan = [], Store.scan
+
+    def record_and_scan(store, table, folders):
+        seen.extend(folders := list(folders))
+        return scan(store, table, folders)
+
+    monkeypatch.setattr(Store, "scan", record_and_scan)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -64,6 +80,7 @@ def mixed_dir(spark, samples, tmp_path_factory):
         "requests": odd_rows.odd_requests(),
         "access_log": odd_rows.odd_log_rows(),
         "ip_blocks": odd_rows.odd_blocks(),
+        "client_reviews": odd_rows.odd_reviews(),
         "events": odd_rows.odd_events(),
     }
     tables = {name: table_rows(f"{samples}/sf0.001", name) + odd.get(name, []) for name in TABLES}

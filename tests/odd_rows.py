@@ -11,6 +11,7 @@ WIDE, ASTRAL = "\N{FULLWIDTH TILDE}", "\N{COMPASS}"
 def odd_requests() -> list[dict]:
     thanks = f"{SITE}/checkout/thanks"
     searches = ["a+B", "%20A%20%20b+", "%C3%84", "%E9", "%", "%+1", "%EF%BF%BD", "", "+", "a%2Bb", "x&q=y"]
+    agents = ["A/1 (X11; B/2) C/3.4 [D/5] Mobile", "(9) (Y) a/b/6 /7 E/x", "F/0(z]8 (open G/9", "mobile H/007\n"]
     return [
         # Gaps of exactly the limit, of the limit after flooring, and of one millisecond more.
         *(request(ts, "edge") for ts in (at(0), at(15), at(30, microseconds=900), at(45, milliseconds=1))),
@@ -43,6 +44,7 @@ def odd_requests() -> list[dict]:
             for seconds, agent in ((float("nan"), ""), (float("inf"), "-"), (-1.0, None), (None, "x"), (0.0, ""))
         ),
         *(request(at(n), "gateway", user_agent=agent, elb="(all)") for n, agent in enumerate(("", "-", None))),
+        *(request(at(hours=n), "browsers", user_agent=agent) for n, agent in enumerate(agents)),
     ]
 
 
@@ -68,6 +70,10 @@ def odd_log_rows() -> list[dict]:
     ]
 
 
+def odd_reviews() -> list[tuple]:
+    return [(900_001, "bridge", at(-5), None), (900_002, "#1", at(days=8), None), (900_003, "#1", at(0), None)]
+
+
 def odd_blocks() -> list[tuple]:
     return [(900_001, -5, 2**40, "everything"), (900_002, 7, 3, "backwards"), (900_003, 2**32 - 1, 2**32 - 1, None)]
 

@@ -1,6 +1,8 @@
 """Builders of test rows, and plain-Python versions of the rules to compare results with."""
 
+import gzip
 import math
+import zlib
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
@@ -59,6 +61,14 @@ def log_file(file_id: int, lines: Iterable[str], delivered_at: datetime = START,
     ]
 
 
+def archive_lines(packed: bytes) -> list[str]:
+    """The lines of a gzip file; none if it is damaged."""
+    try:
+        return [line.decode() for line in gzip.decompress(packed).splitlines()]
+    except (EOFError, OSError, zlib.error):
+        return []
+
+
 def arrow_table(rows: Iterable, schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]

@@ -57,6 +57,18 @@ def test_compaction_merges_only_split_partitions(spark, tmp_path):
     assert store.folders(NUMBERS, ["1"]) == odd_folders
 
 
+def test_purging_deletes_only_outdated_folders_that_the_same_run_wrote(spark, tmp_path):
+    earlier = Store(spark, str(tmp_path))
+    earlier.apply("first", Batch.append, NUMBERS, spark.range(1))
+    store = Store(spark, str(tmp_path))
+    store.apply("second", Batch.replace, NUMBERS, spark.range(2, 4))
+    store.begin("abandoned").append(NUMBERS, spark.range(9))
+    store.apply("third", Batch.clear, NUMBERS, ["0"])
+    assert set(store.purge()) == earlier.live_folders()
+    assert {str(file.parent) for file in tmp_path.rglob("*.parquet")} == store.live_folders() | earlier.live_folders()
+    assert numbers(store) == [3]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(first.begin("a"))
