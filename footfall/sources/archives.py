@@ -5,9 +5,7 @@ damaged archive never fails a job and never contributes a line, not even its rea
 """
 
 from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +13,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.sources import gzip_tasks
-from footfall.storage.files import Folder
+from footfall.storage.files import Folder, listed_files, path_of_uri
+from footfall.storage.scratch import materialize
 
 LARGE_ARCHIVE_BYTES = 8 << 20
 
 _PACKED_BYTES_PER_TASK = 8 << 20
 _FILES_PER_TASK = 1_000
+# With these options Hadoop hands over the bytes of a .gz file as they are, and doesn't split it among tasks.
+_LEAVE_PACKED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The same option under the name that it gets in Hadoop's shaded client jar.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
+_BLOCKS = from_arrow_schema(gzip_tasks.BLOCK_SCHEMA)
 
 # The task code travels with the job, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(gzip_tasks)
@@ -31,28 +38,30 @@ def read_archives(spark: SparkSession, paths: str | list[str], large_bytes: int
 
     A damaged archive gives a single row with a ``damage`` description and no line. LF, CRLF and CR end a line.
 
-    Ordinary archives come through Spark's binary file source and are never shuffled. Large ones are streamed
-    from storage instead, and as gzip can't be split, their text is spread over the cluster before any parsing.
+    Every archive is read by Spark's own file sources, so with the session's file-system settings. Ordinary ones are
+    loaded whole and never shuffled. Those over ``large_bytes`` that are named *.gz are streamed in pieces instead,
+    and as gzip can't be split, their text goes through a scratch table that spreads it before any parsing.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    listing = [unquote(uri) for uri in files.inputFiles()]
-    ordinary = files.where(F.col("length") <= large_bytes).withColumn("file_path", _one_spelling("path"))
+    files = files.withColumn("file_path", _one_spelling("path"))
+    listing, listed = listed_files(files)
+    is_large = (F.col("length") > large_bytes) & F.col("file_path").endswith(".gz")
     # Spark would start a task for every 32 files, however tiny they are.
-    tasks = max(spark.sparkContext.defaultParallelism, len(listing) // _FILES_PER_TASK)
-    count, size = ordinary.coalesce(tasks).agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-    ordinary = ordinary.coalesce(max(tasks, size // _PACKED_BYTES_PER_TASK))
-    blocks = _blocks(ordinary.select("file_path", F.col("content").alias("gz_bytes")))
-
-    # What is left are large files, and files of zero bytes, which the source skips but which count as damaged.
-    left_over = len(listing) - count
-    if left_over > 0:
-        others = (
-            spark.createDataFrame(pa.table({"path": listing}))
-            .select(_one_spelling("path").alias("file_path"), F.lit(None).cast("binary").alias("gz_bytes"))
-            .join(ordinary, "file_path", "anti")
-            .repartition(min(left_over, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-        )
-        blocks = blocks.union(_blocks(others).repartition("file_path", "lines_before"))
+    tasks = max(spark.sparkContext.defaultParallelism, listed // _FILES_PER_TASK)
+    ordinary_bytes = F.zeroifnull(F.sum(F.when(~is_large, F.col("length"))))
+    found, large, size = files.coalesce(tasks).agg(F.count("*"), F.count_if(is_large), ordinary_bytes).first()
+
+    # Only a filter on the metadata column keeps the source from loading a file first.
+    is_streamed = (F.col("_metadata.file_size") > large_bytes) & F.col("_metadata.file_name").endswith(".gz")
+    ordinary = files.where(~is_streamed).select("file_path", F.col("content").alias("gz_bytes"))
+    blocks = ordinary.coalesce(max(tasks, size // _PACKED_BYTES_PER_TASK)).mapInArrow(gzip_tasks.unpack, _BLOCKS)
+    if large:
+        text = spark.read.options(**_LEAVE_PACKED).text(paths, lineSep=gzip_tasks.PIECE_END, recursiveFileLookup=True)
+        blocks = blocks.union(_streamed_blocks(text.where(is_streamed)))
+    if found < listed:
+        # File sources skip files of zero bytes, but those count as damaged.
+        empty = listing.select(_one_spelling("path").alias("file_path")).join(files, "file_path", "anti")
+        blocks = blocks.unionByName(empty.withColumn("damage", F.lit("the file is empty")), allowMissingColumns=True)
     return _lines(blocks)
 
 
@@ -76,12 +85,20 @@ def path_before_restore(file_path: Column | str, folder: str) -> Column:
     return F.url_decode(F.substring_index(file_path, f"/{folder_name}/", -1))
 
 
-def _one_spelling(path: str) -> Column:
+def _one_spelling(path: Column | str) -> Column:
     return F.regexp_replace(path, r"\A(\w+):///", "$1:/")
 
 
-def _blocks(archives: DataFrame) -> DataFrame:
-    return archives.mapInArrow(gzip_tasks.unpack, from_arrow_schema(gzip_tasks.BLOCK_SCHEMA))
+def _streamed_blocks(pieces: DataFrame) -> DataFrame:
+    """Damage may show only at a file's end, so its blocks are set aside until all of it has been unpacked."""
+    pieces = pieces.select(
+        _one_spelling(path_of_uri("_metadata.file_path")).alias("file_path"),
+        "_metadata.file_size",
+        F.col("value").cast("binary").alias("piece"),
+    )
+    blocks = materialize(pieces.mapInArrow(gzip_tasks.unpack_pieces, _BLOCKS), wide_rows=True)
+    damaged = materialize(blocks.where(F.isnotnull("damage")))
+    return blocks.join(damaged, "file_path", "anti").union(damaged)
 
 
 def _lines(blocks: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
-from typing import BinaryIO
+from itertools import groupby, islice
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -20,6 +19,8 @@ from pyarrow.fs import FileSystem
 
 BLOCK_SCHEMA = pa.schema({"file_path": "string", "damage": "string", "lines_before": "int64", "text": "string"})
 SUMMARY_SCHEMA = pa.schema({"text_bytes": "int64", "line_count": "int64", "text_sha256": "binary"})
+# Where large files are cut. Compressed data holds any two given bytes about once in 64 KB.
+PIECE_END = "\x01\x02"
 
 _CHUNK_BYTES = 1 << 20
 _HELD_BLOCKS = 64
@@ -29,16 +30,21 @@ _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn archives into blocks of whole lines. A damaged archive gives one row that says what is wrong."""
-    blocks = (block for batch in batches for archive in _archives(batch) for block in _checked_blocks(*archive))
-    while rows := list(islice(blocks, _BLOCKS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
+    return _batched(block for batch in batches for archive in _archives(batch) for block in _checked_blocks(*archive))
+
+
+def unpack_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`unpack` for files that come as consecutive pieces. Here a damaged file's row follows its readable blocks."""
+    rows = (row for batch in batches for row in zip(*(batch[name] for name in ("file_path", "file_size", "piece"))))
+    files = groupby(rows, lambda row: (row[0].as_py(), row[1].as_py()))
+    return _batched(block for (path, size), own in files for block in _blocks_until_damage(path, _rejoined(own, size)))
 
 
 def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``gz_bytes`` with the size, line count and digest of the text; all null if it is damaged."""
     for batch in batches:
         kept = batch.drop_columns("gz_bytes")
-        added = pa.RecordBatch.from_pylist([_summary(*archive) for archive in _archives(batch)], SUMMARY_SCHEMA)
+        added = pa.RecordBatch.from_pylist([_summary(packed) for _, packed in _archives(batch)], SUMMARY_SCHEMA)
         yield pa.record_batch(kept.columns + added.columns, names=kept.schema.names + added.schema.names)
 
 
@@ -60,7 +66,7 @@ def save(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.select(["file_path"])
 
 
-def _archives(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes | None]]:
+def _archives(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     for file_path, gz_bytes in zip(batch["file_path"], batch["gz_bytes"], strict=True):
         yield file_path.as_py(), gz_bytes.as_py()
 
@@ -71,18 +77,26 @@ def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
-def _open(file_path: str, gz_bytes: bytes | None) -> BinaryIO:
-    if gz_bytes is not None:
-        return io.BytesIO(gz_bytes)
-    file_system, path = _locate(file_path)
-    return file_system.open_input_stream(path, compression=None)
+def _batched(blocks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while rows := list(islice(blocks, _BLOCKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
+
+
+def _rejoined(rows: Iterable[tuple], size: int) -> Iterator[bytes]:
+    """Give each piece its end back. The file's size tells whether the last one had one."""
+    for *_, piece in rows:
+        packed = (piece.as_py() + PIECE_END.encode())[:size]
+        size -= len(packed)
+        yield packed
+    if size:
+        raise zlib.error("the file holds bytes that belong to no gzip member")
 
 
-def _inflate(file_path: str, gz_bytes: bytes | None) -> Iterator[bytes]:
+def _inflate(pieces: Iterable[bytes]) -> Iterator[bytes]:
     """Unpacked chunks. Raises zlib.error unless the input is complete gzip members and nothing else."""
-    member, packed = zlib.decompressobj(_GZIP_FORMAT), b""
-    with _open(file_path, gz_bytes) as stream:
-        while packed := packed or stream.read(_CHUNK_BYTES):
+    member = zlib.decompressobj(_GZIP_FORMAT)
+    for packed in (piece[at : at + _CHUNK_BYTES] for piece in pieces for at in range(0, len(piece), _CHUNK_BYTES)):
+        while packed:
             if member.eof:
                 member = zlib.decompressobj(_GZIP_FORMAT)
             yield member.decompress(packed, _CHUNK_BYTES)
@@ -103,22 +117,33 @@ def _line_blocks(chunks: Iterable[bytes]) -> Iterator[str]:
         yield unfinished.removesuffix("\n")
 
 
-def _checked_blocks(file_path: str, gz_bytes: bytes | None) -> Iterator[dict]:
+def _checked_blocks(file_path: str, gz_bytes: bytes) -> Iterator[dict]:
     """No block leaves before the last checksum is verified. Text too long to hold is unpacked twice."""
     try:
-        blocks = _line_blocks(_inflate(file_path, gz_bytes))
+        blocks = _line_blocks(_inflate([gz_bytes]))
         held = list(islice(blocks, _HELD_BLOCKS))
         overflow = sum(1 for _ in blocks)
     except zlib.error as error:
         yield {"file_path": file_path, "damage": str(error)}
         return
+    yield from _numbered(file_path, _line_blocks(_inflate([gz_bytes])) if overflow else held)
+
+
+def _blocks_until_damage(file_path: str, pieces: Iterable[bytes]) -> Iterator[dict]:
+    try:
+        yield from _numbered(file_path, _line_blocks(_inflate(pieces)))
+    except zlib.error as error:
+        yield {"file_path": file_path, "damage": str(error)}
+
+
+def _numbered(file_path: str, blocks: Iterable[str]) -> Iterator[dict]:
     lines_before = 0
-    for text in _line_blocks(_inflate(file_path, gz_bytes)) if overflow else held:
+    for text in blocks:
         yield {"file_path": file_path, "lines_before": lines_before, "text": text}
         lines_before += text.count("\n") + 1
 
 
-def _summary(file_path: str, gz_bytes: bytes | None) -> dict:
+def _summary(gz_bytes: bytes) -> dict:
     digest, text_bytes = hashlib.sha256(), 0
 
     def measured(chunk: bytes) -> bytes:
@@ -128,7 +153,7 @@ def _summary(file_path: str, gz_bytes: bytes | None) -> dict:
         return chunk
 
     try:
-        blocks = _line_blocks(map(measured, _inflate(file_path, gz_bytes)))
+        blocks = _line_blocks(map(measured, _inflate([gz_bytes])))
         line_count = sum(text.count("\n") + 1 for text in blocks)
     except zlib.error:
         return {}

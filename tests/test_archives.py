@@ -3,11 +3,12 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.plans.delivery_checks import audit_log_archives, read_log_archives
 from footfall.sources import gzip_tasks
 from footfall.sources.archives import read_archives
-from tests.support import assert_same_rows, at, write_tables
+from tests.support import assert_same_rows, at, tuples, write_tables
 
 TEXT = "first\r\nsecond \N{COMPASS}\rthird\n\n\N{LINE SEPARATOR}\vlast".encode()
 LINES = ["first", "second \N{COMPASS}", "third", "", "\N{LINE SEPARATOR}\vlast"]
@@ -54,13 +55,28 @@ def test_audit_tells_damage_from_emptiness_and_copies(spark, archives_dir):
     assert_same_rows(audit_log_archives(spark, archives_dir), intact + damaged)
 
 
-def test_large_archives_are_streamed_with_the_same_result(spark, tmp_path):
-    for name, packed in {"a b%41+.gz": WHOLE, "cut.gz": WHOLE[:-1], "zero.gz": b""}.items():
+@pytest.mark.parametrize("mounted", [False, True])
+def test_large_archives_are_streamed_with_the_same_result(spark, tmp_path, mounted):
+    # The trailer of a text of this length ends with the two bytes at which streamed files are cut.
+    ends_at_a_cut = b"x" * 0x02010000
+    many_pieces = gzip.compress(b"a\x01\x01\x02\x01\x02\x02" * 5, compresslevel=0)
+    intact = {"a b%41+.gz": WHOLE, "pieces.gz": many_pieces, "end.gz": gzip.compress(ends_at_a_cut), "no-suffix": WHOLE}
+    damaged = {name.removeprefix("bad/"): packed for name, packed in DAMAGED.items()}
+    damaged |= {"marked.gz": b"\xef\xbb\xbf" + WHOLE, "empty %41+.gz": b""}
+    for name, packed in (intact | damaged).items():
         (tmp_path / name).write_bytes(packed)
-    loaded, streamed = (read_archives(spark, str(tmp_path), large_bytes=limit).collect() for limit in (10_000, 1))
+    folder = "viewfs://logs/in" if mounted else f"file:{tmp_path}"
+    if mounted:
+        spark.conf.set("fs.viewfs.mounttable.logs.link./in", tmp_path.as_uri())
+
+    def read(large_bytes: int) -> list[tuple]:
+        lines = read_archives(spark, folder, large_bytes)
+        return tuples(lines.select("file_path", "line_no", F.crc32("log_line"), F.isnotnull("damage")))
+
+    loaded, streamed = read(1_000_000), read(1)
     assert set(loaded) == set(streamed)
-    assert len(loaded) == len(streamed) == len(LINES) + 2
-    assert {row.file_path for row in loaded if row.damage} == {f"file:{tmp_path}/{name}.gz" for name in ("cut", "zero")}
+    assert len(loaded) == len(streamed) == 2 * len(LINES) + 2 + len(damaged)
+    assert {path for path, *_, is_damaged in loaded if is_damaged} == {f"{folder}/{name}" for name in damaged}
 
 
 @pytest.mark.parametrize("chunk_bytes", [1, 2, 7, 64])
