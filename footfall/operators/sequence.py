@@ -12,13 +12,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.urls import page_of
-from footfall.operators.sessions import CLIENT, SESSION, SESSION_GAP_MS, number_spans, slot_of
+from footfall.operators.sessions import (
+    CLIENT,
+    CROWDED_SLOT_HITS,
+    SESSION,
+    SESSION_GAP_MS,
+    crowded_slots,
+    number_spans,
+    slot_of,
+)
 from footfall.storage.scratch import materialize, materialize_and_measure
 
 CELL = (*CLIENT, "slot", "slot_part")
-CROWDED_SLOT_HITS = 200_000
+CHUNK_HITS = 20_000
 
-_SAMPLES_PER_CROWDED_SLOT = 200
+_URL_BYTES_PER_HIT = 128
 
 
 def sequence_hits(
@@ -38,7 +46,7 @@ def sequence_hits(
     The `CELL` columns stay for `look_ahead`. The optimizer drops the work for columns that aren't used.
     """
     order = ["time_ms", *ties]
-    placed = _place_in_cells(hits, order, gap_ms, crowded_slot_hits)
+    placed = _place_in_cells(hits, order, gap_ms, crowded_slot_hits, load=F.lit(1))
 
     timeline = Window.partitionBy(*CLIENT).orderBy("slot", "slot_part")
     session = Window.partitionBy(*SESSION).orderBy("slot", "slot_part")
@@ -82,42 +90,49 @@ def page_steps(hits: DataFrame) -> DataFrame:
     )
 
 
-def look_ahead(sequenced: DataFrame, column: str, steps: int, order: Sequence[str] = ("hit_no",)) -> DataFrame:
+def look_ahead(
+    sequenced: DataFrame, column: str, steps: int, order: Sequence[str] = ("hit_no",), keep: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``ahead``: the values of the non-null ``column`` in the session's next ``steps`` rows, in order.
 
     The array is padded with nulls where the session ends. ``sequenced`` is the result of `sequence_hits`, or any
     subset of its rows. If ``hit_no`` isn't needed otherwise, naming the hits' own ``order`` saves computing it.
+
+    The hits are ordered once, into a table of the columns in ``keep`` (by default all). Only the last rows of a cell
+    are then joined, with the first values of the cells after it.
     """
     cell = Window.partitionBy(*CELL).orderBy(*order)
+    kept = list(dict.fromkeys([*CELL, "session_id", column, *(keep or sequenced.columns)]))
+    leads = F.array_compact(F.array(*(F.lead(column, step + 1).over(cell) for step in range(steps))))
+    rows = materialize(sequenced.select(*kept, F.row_number().over(cell).alias("_place"), leads.alias("ahead")))
+
     session = Window.partitionBy(*SESSION).orderBy("slot", "slot_part").rowsBetween(1, steps)
     beyond = (
-        sequenced.withColumn("_place", F.row_number().over(cell))
-        .where(F.col("_place") <= steps)
+        rows.where(F.col("_place") <= steps)
         .groupBy(*CELL, "session_id")
         .agg(F.sort_array(F.collect_list(F.struct("_place", column)))[column].alias("_first"))
         .select(*CELL, F.slice(F.flatten(F.collect_list("_first").over(session)), 1, steps).alias("_beyond"))
     )
-
-    leads = {f"_lead_{step}": F.lead(column, step + 1).over(cell) for step in range(steps)}
-    within_cell = sum(F.isnotnull(lead).cast("int") for lead in leads)
-    ahead = F.array(*(F.coalesce(lead, F.get("_beyond", step - within_cell)) for step, lead in enumerate(leads)))
-    joined = sequenced.withColumns(leads).join(beyond.hint("merge"), list(CELL))
-    return joined.withColumn("ahead", ahead).drop("_beyond", *leads)
+    is_short = F.size("ahead") < steps
+    completed = F.array(*(F.get(F.concat("ahead", "_beyond"), step) for step in range(steps)))
+    last_rows = rows.where(is_short).join(beyond.hint("merge"), list(CELL)).select(*kept, completed)
+    return rows.where(~is_short).select(*kept, "ahead").union(last_rows)
 
 
 def hit_chunks(
     hits: DataFrame,
     fields: Sequence[str],
     gap_ms: int = SESSION_GAP_MS,
-    crowded_slot_hits: int = CROWDED_SLOT_HITS,
+    crowded_slot_hits: int = CHUNK_HITS,
 ) -> DataFrame:
-    """Collect each session's hits into arrays of bounded size, one per cell.
+    """Collect each session's hits into arrays of a few megabytes at most, one per cell: a long URL counts as many hits.
 
     ``hits`` holds structs of ``time_ms`` and the ``fields``, sorted by those. A session's chunks follow each
     other by ``slot`` and ``slot_part``. Each is also a span, so `fold_spans` turns them into sessions.
     """
     order = ["time_ms", *fields]
-    placed = _place_in_cells(hits, order, gap_ms, crowded_slot_hits)
+    load = 1 + F.floor(F.octet_length("url") / _URL_BYTES_PER_HIT)
+    placed = _place_in_cells(hits, order, gap_ms, crowded_slot_hits, load)
     arrays = placed.groupBy(*CELL).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("hits"))
     return _numbered_cells(placed, gap_ms).drop("pause_ms").hint("merge").join(arrays, list(CELL))
 
@@ -129,24 +144,17 @@ def _numbered_cells(placed: DataFrame, gap_ms: int, *extra: Column) -> DataFrame
     return number_spans(cells, CLIENT, gap_ms, order=("slot", "slot_part"))
 
 
-def _place_in_cells(hits: DataFrame, order: Sequence[str], gap_ms: int, crowded_slot_hits: int) -> DataFrame:
-    """Add ``slot`` and ``slot_part`` such that cells follow each other in ``order``.
-
-    A sample finds the crowded slots. It only decides how the work is divided, never the result.
-    """
+def _place_in_cells(hits: DataFrame, order: Sequence[str], gap_ms: int, limit: int, load: Column) -> DataFrame:
+    """Add ``slot`` and ``slot_part`` such that cells follow each other in ``order``, with a load within ``limit``."""
     slot = [*CLIENT, "slot"]
     slotted = hits.withColumns({"slot": slot_of("time_ms", gap_ms), "slot_part": F.lit(0)})
-    fraction = min(1.0, _SAMPLES_PER_CROWDED_SLOT / crowded_slot_hits)
-    sampled = slotted.select(*slot).sample(fraction, seed=0).groupBy(*slot).count()
-    crowded = sampled.where(F.col("count") > fraction * crowded_slot_hits).select(*slot)
-    if crowded.isEmpty():
+    if (crowded := crowded_slots(slotted, slot, limit, load)) is None:
         return slotted
 
-    crowded = materialize(crowded)
     # A serial number lets a range end among copies. Numbers and ranges are pinned by writing them out,
     # because a retried task needn't choose the same ones again.
     numbered = slotted.join(crowded, slot, "semi").withColumn("_serial", F.monotonically_increasing_id())
-    numbered, found = materialize_and_measure(numbered, hits=F.count("*"))
-    ranged = numbered.repartitionByRange(2 * found["hits"] // crowded_slot_hits + 1, *CLIENT, *order, "_serial")
+    numbered, found = materialize_and_measure(numbered, load=F.sum(load))
+    ranged = numbered.repartitionByRange(2 * found["load"] // limit + 1, *CLIENT, *order, "_serial")
     parts = materialize(ranged.withColumn("slot_part", F.spark_partition_id()).drop("_serial"))
     return slotted.join(crowded, slot, "anti").unionByName(parts)

@@ -15,10 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS, floor_to
+from footfall.storage.scratch import materialize
 
 SESSION_GAP_MS = 15 * MINUTE_MS
 CLIENT = ("client_ip",)
 SESSION = ("client_ip", "session_id")
+CROWDED_SLOT_HITS = 200_000
+
+_SAMPLES_PER_CROWDED_SLOT = 200
 
 # Extra columns of a session: name -> (aggregate, input). The aggregate is applied to each slot and again to
 # the slots' results, so it must be one like sum, min or max.
@@ -51,8 +55,16 @@ def label_hits(hits: DataFrame, keys: Sequence[str] = CLIENT, gap_ms: int = SESS
     return label_spans(as_spans(hits), keys, gap_ms).drop(*_EXTENT)
 
 
-def label_spans(spans: DataFrame, keys: Sequence[str] = CLIENT, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """`label_hits` for rows that already stand for several hits of one session."""
+def label_spans(
+    spans: DataFrame,
+    keys: Sequence[str] = CLIENT,
+    gap_ms: int = SESSION_GAP_MS,
+    crowded_slot_hits: int = CROWDED_SLOT_HITS,
+) -> DataFrame:
+    """`label_hits` for rows that already stand for several hits of one session.
+
+    The rows of a crowded slot are dealt into parts that each get a copy of its label, so even equal rows are split.
+    """
     session = Window.partitionBy(*keys, "session_id")
     labels = number_spans(slot_spans(spans, keys, gap_ms), keys, gap_ms).select(
         *keys,
@@ -62,9 +74,29 @@ def label_spans(spans: DataFrame, keys: Sequence[str] = CLIENT, gap_ms: int = SE
         F.max("end_ms").over(session).alias("session_end_ms"),
         F.sum("hit_count").over(session).alias("session_hits"),
     )
+    slotted, on = spans.withColumn("slot", slot_of("start_ms", gap_ms)), [*keys, "slot"]
+    if (crowded := crowded_slots(slotted, on, crowded_slot_hits)) is not None:
+        parts = F.coalesce(F.ceil(2 * F.col("_load") / crowded_slot_hits), F.lit(1))
+        # Writing the parts out pins them, because a retried task needn't number its rows the same way again.
+        dealt = slotted.join(crowded, on).withColumn("_part", F.pmod(F.monotonically_increasing_id(), parts))
+        others = slotted.join(crowded, on, "anti").withColumn("_part", F.lit(0))
+        slotted = others.unionByName(materialize(dealt.drop("_load")))
+        labels = labels.join(crowded, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        labels, on = labels.drop("_load"), [*on, "_part"]
     # Both sides grow with the log, so neither may be broadcast on the strength of a size estimate.
-    slotted = spans.withColumn("slot", slot_of("start_ms", gap_ms))
-    return slotted.join(labels.hint("merge"), [*keys, "slot"]).drop("slot")
+    return slotted.join(labels.hint("merge"), on).drop("slot", "_part")
+
+
+def crowded_slots(rows: DataFrame, slot: Sequence[str], limit: int, load: Column | None = None) -> DataFrame | None:
+    """The slots whose estimated ``_load``, by default their number of rows, is over ``limit``; None if there are none.
+
+    A sample finds them. It only decides how the work is divided, never the result.
+    """
+    weighed = rows.select(*slot, (F.lit(1) if load is None else load).alias("_load"))
+    fraction = min(1.0, _SAMPLES_PER_CROWDED_SLOT / limit)
+    loads = weighed.sample(fraction, seed=0).groupBy(*slot).agg((F.sum("_load") / fraction).alias("_load"))
+    crowded = loads.where(F.col("_load") > limit)
+    return None if crowded.isEmpty() else materialize(crowded)
 
 
 def attach_to_sessions(

@@ -9,6 +9,7 @@ from footfall.functions.clock import MINUTE_MS, intervals_between
 from footfall.operators.sessions import hit_gaps
 from footfall.operators.similarity import similar_sets
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits, read_requests
+from footfall.storage.scratch import materialize_and_measure
 
 _WINDOWS_PER_BLOCK = 10
 
@@ -64,22 +65,34 @@ def pollers(requests: DataFrame, min_gaps: int = 10, min_period_seconds: int = 6
 
 
 def heavy_hitters(hits: DataFrame, columns: list[str], error: float = 0.001) -> DataFrame:
-    """The values of ``columns`` that dominate traffic, from one pass with a fixed-size frequent-items sketch.
+    """The values of ``columns`` that dominate traffic, from one pass with fixed-size frequent-items sketches.
 
     With N hits, a value with 2 * ``error`` * N is always reported, one with under ``error`` * N never, and
     counts are off by less than ``error`` * N.
     """
-    # A sketch of m counters errs by under 4N/m. With half the allowed error, the cut can lie halfway.
-    counters, candidates = math.ceil(8 / error), math.ceil(1 / error)
-    sketches = [F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(counters)) for name in columns]
+    estimates, found = materialize_and_measure(sketch_in_groups(hits, columns, error), hits=F.zeroifnull(F.sum("hits")))
     return (
-        hits.agg(F.count("*").alias("total_hits"), F.map_from_arrays(F.lit(columns), F.array(*sketches)).alias("top"))
-        .select("total_hits", F.explode("top").alias("item_kind", "items"))
-        .select("item_kind", F.inline("items").alias("item", "estimated_hits"), "total_hits")
+        estimates.select(F.explode("top").alias("item_kind", "items"))
+        .select("item_kind", F.inline("items").alias("item", "hits"))
+        .groupBy("item_kind", "item")
+        .agg(F.sum("hits").alias("estimated_hits"), F.lit(found["hits"]).cast("long").alias("total_hits"))
         .where(F.col("estimated_hits") >= 1.5 * error * F.col("total_hits"))
     )
 
 
+def sketch_in_groups(hits: DataFrame, columns: list[str], error: float) -> DataFrame:
+    """Merge the scan tasks' sketches in as many groups as there are shuffle partitions, never all in one task.
+
+    A sketch of m counters errs by under 4/m of its hits, so the groups' errors add up to no more than one sketch's.
+    With half the allowed error, the cut can lie halfway.
+    """
+    counters = F.lit(math.ceil(8 / error))
+    sketches = [F.call_function("approx_top_k", F.col(name), counters, counters) for name in columns]
+    groups = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = hits.select(*columns, (F.spark_partition_id() % groups).alias("group")).groupBy("group")
+    return grouped.agg(F.count("*").alias("hits"), F.map_from_arrays(F.lit(columns), F.array(*sketches)).alias("top"))
+
+
 def client_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each client's busiest sliding minute, to spot scanners and choose rate limits."""
     return peak_windows(read_requests(spark, data_dir))

@@ -41,7 +41,7 @@ def co_viewed_products(hits: DataFrame, max_distance: int = 5, min_sessions: int
     # with any product, as the pair of nulls that is made where a session runs out of products.
     pair = [F.when(other.isNotNull(), pick(page, other)) for pick in (F.least, F.greatest)]
     counts, found = materialize_and_measure(
-        look_ahead(page_steps(hits).where(urls.is_product(page)), "page", max_distance, order=("ts", "url"))
+        look_ahead(page_steps(hits).where(urls.is_product(page)), "page", max_distance, ("ts", "url"), keep=["page"])
         .withColumn("other", F.explode(F.array_append("ahead", page)))
         .groupBy(pair[0].alias("page_a"), pair[1].alias("page_b"))
         .agg(F.count_distinct(*SESSION).alias("session_count"))

@@ -33,7 +33,7 @@ def top_routes(hits: DataFrame, count: int = 100) -> DataFrame:
     order = [F.desc("session_count"), *route]
     moves = page_steps(hits).where(F.col("page") != F.col("next_page"))
     top = (
-        look_ahead(moves, "next_page", steps=1)
+        look_ahead(moves, "next_page", steps=1, keep=["page"])
         .select(*SESSION, "page", "next_page", F.col("ahead")[0])
         .toDF(*SESSION, *route)
         .where(F.isnotnull("page_3"))
