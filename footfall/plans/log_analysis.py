@@ -11,12 +11,26 @@ from footfall.operators.engagement import client_totals, rank_clients, ranking_c
 from footfall.operators.sequence import hit_chunks
 from footfall.operators.sessions import SESSION, SESSION_GAP_MS, fold_spans, sessionize, sessions_cte
 from footfall.sinks.ranking import ranking_record, read_ranking_records, write_ranking
-from footfall.sinks.session_report import Layout, read_session_records, read_session_report, write_session_report
-from footfall.sources.access_log import PARSED_LOG_CTE, is_well_formed, log_hits, parse_log, read_log, read_log_table
+from footfall.sinks.session_report import (
+    Layout,
+    read_session_records,
+    read_session_report,
+    session_records,
+    write_session_report,
+)
+from footfall.sources.access_log import (
+    PARSED_LOG_CTE,
+    as_written_text,
+    is_well_formed,
+    log_hits,
+    parse_log,
+    read_log,
+    read_log_table,
+)
 from footfall.sources.archives import read_archives, restore_archives
 from footfall.sources.tables import read_table
 from footfall.storage.files import Folder
-from footfall.storage.scratch import materialize, materialize_and_measure, scratch_path, write_and_read
+from footfall.storage.scratch import materialize, materialize_and_measure, output_path, scratch_path, write_and_read
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +55,7 @@ class AnalysisOutput:
 def analyse_logs(
     spark: SparkSession,
     input_paths: str | list[str],
-    output_path: str,
+    output_dir: str,
     *,
     gzipped: bool = True,
     layout: Layout = "text",
@@ -54,9 +68,9 @@ def analyse_logs(
     one task writing it. If any output folder exists, the job fails before it writes anything.
     """
     output = AnalysisOutput(
-        report=f"{output_path}/{REPORT_FOLDER}",
-        ranking=f"{output_path}/{RANKING_FOLDER}",
-        damaged_archives=f"{output_path}/{DAMAGE_FOLDER}",
+        report=f"{output_dir}/{REPORT_FOLDER}",
+        ranking=f"{output_dir}/{RANKING_FOLDER}",
+        damaged_archives=f"{output_dir}/{DAMAGE_FOLDER}",
     )
     for folder in (output.report, output.ranking, output.damaged_archives):
         Folder(spark, folder).require_new()
@@ -65,19 +79,20 @@ def analyse_logs(
         hits = _archive_hits(read_archives(spark, input_paths), output.damaged_archives)
     else:
         hits = _report_hits(read_log(spark, input_paths))
-    chunks = materialize(hit_chunks(hits, _REPORT_FIELDS, gap_ms))
+    chunks = _report_chunks(hits, gap_ms)
     write_session_report(chunks, output.report, layout, single_file)
     write_ranking(client_totals(fold_spans(chunks)), output.ranking, layout, single_file)
     return output
 
 
-def store_sessions(lines: DataFrame, output_path: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessionize log lines into two Parquet tables under ``output_path``, and return the second.
+def store_sessions(lines: DataFrame, output_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessionize log lines into two Parquet tables under ``output_dir``, and return the second.
 
     ``hits`` holds each session's hits in order, in chunks of bounded size; ``sessions`` has a row for each.
     """
     fields = (*_REPORT_FIELDS, "elb_status_code", "backend_status_code")
-    chunks = write_and_read(hit_chunks(materialize(log_hits(lines)), fields, gap_ms), f"{output_path}/hits")
+    chunks = hit_chunks(materialize(log_hits(lines)), fields, gap_ms)
+    chunks = write_and_read(chunks, f"{output_dir}/hits", wide_rows=True)
     place = F.struct("slot", "slot_part")
     sessions = chunks.groupBy(*SESSION).agg(
         F.min_by(F.element_at("hits.ts_text", 1), place).alias("session_start"),
@@ -85,7 +100,7 @@ def store_sessions(lines: DataFrame, output_path: str, gap_ms: int = SESSION_GAP
         (F.max("end_ms") - F.min("start_ms")).alias("duration_ms"),
         F.sum("hit_count").alias("hit_count"),
     )
-    return write_and_read(sessions, f"{output_path}/sessions")
+    return write_and_read(sessions, f"{output_dir}/sessions")
 
 
 def _report_hits(lines: DataFrame) -> DataFrame:
@@ -93,6 +108,10 @@ def _report_hits(lines: DataFrame) -> DataFrame:
     return materialize(log_hits(lines).select("client_ip", "time_ms", *_REPORT_FIELDS))
 
 
+def _report_chunks(hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    return materialize(hit_chunks(hits, _REPORT_FIELDS, gap_ms), wide_rows=True)
+
+
 def _archive_hits(lines: DataFrame, damage_report_path: str) -> DataFrame:
     """`_report_hits` for archives. Damaged ones ride along, so that reporting them takes no second pass."""
     is_damaged = F.isnotnull("damage")
@@ -107,35 +126,39 @@ def _archive_hits(lines: DataFrame, damage_report_path: str) -> DataFrame:
     return table.where(F.isnull("damaged")).drop("damaged")
 
 
-def analyse_log_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyse_log_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole job on the files in ``log_archives``, and return every record that it wrote."""
     archives = scratch_path(spark, "archives")
     restore_archives(read_table(spark, data_dir, "log_archives"), archives)
-    output = analyse_logs(spark, archives, scratch_path(spark, "analysis"))
-    sessions = read_session_records(spark, output.report).select(F.lit(REPORT_FOLDER).alias("folder"), "*")
-    clients = read_ranking_records(spark, output.ranking).select(F.lit(RANKING_FOLDER).alias("folder"), "*")
+    written = analyse_logs(spark, archives, output_path(spark, output))
+    sessions = read_session_records(spark, written.report).select(F.lit(REPORT_FOLDER).alias("folder"), "*")
+    clients = read_ranking_records(spark, written.ranking).select(F.lit(RANKING_FOLDER).alias("folder"), "*")
     return sessions.unionByName(clients, allowMissingColumns=True)
 
 
-def sessionize_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessionize_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split ``access_log``, read as text files, into sessions, and store them with their hits."""
     logs = scratch_path(spark, "logs")
-    read_log_table(spark, data_dir).select("log_line").write.text(logs)
-    return store_sessions(read_log(spark, logs), scratch_path(spark, "sessions"))
+    as_written_text(read_log_table(spark, data_dir)).select("log_line").write.text(logs)
+    return store_sessions(read_log(spark, logs), output_path(spark, output))
 
 
-def session_url_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_url_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the session report of ``access_log`` as CSV, and load it back as a typed table."""
-    path = scratch_path(spark, "report")
-    hits = _report_hits(read_log_table(spark, data_dir))
-    write_session_report(materialize(hit_chunks(hits, _REPORT_FIELDS)), path, layout="csv")
+    path = output_path(spark, output)
+    write_session_report(_report_chunks(_report_hits(read_log_table(spark, data_dir))), path, layout="csv")
     return read_session_report(spark, path)
 
 
-def client_engagement_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the session report of ``access_log`` as a table of records, without writing it."""
+    return session_records(_report_chunks(_report_hits(read_log_table(spark, data_dir))))
+
+
+def client_engagement_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank every client of ``access_log`` by its total session time, and write the ranking."""
     ranking = rank_clients(client_totals(sessionize(successful_hits(spark, data_dir))))
-    write_ranking(ranking, scratch_path(spark, "ranking"))
+    write_ranking(ranking, output_path(spark, output))
     return ranking.select(
         "rank_no", "client_ip", "total_session_ms", "session_count", ranking_record().alias("record_text")
     )
@@ -179,6 +202,13 @@ SESSION_URL_REPORT_SQL = f"""
 WITH {LOG_REPORT_CTE}
 SELECT client_ip, session_start, session_end, url_counts, all_urls, unique_url_count FROM report"""
 
+SESSION_REPORT_RECORDS_SQL = f"""
+WITH {LOG_REPORT_CTE}
+SELECT client_ip, session_id,
+       concat_ws(',', client_ip, session_start, session_end, '"' || url_counts || '"', '"' || all_urls || '"')
+           AS record_text
+FROM report"""
+
 CLIENT_ENGAGEMENT_RANKING_SQL = f"""
 WITH {LOG_SESSIONS_CTE}, {ranking_cte()}
 SELECT rank_no, client_ip, total_session_ms, session_count,

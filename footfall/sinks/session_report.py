@@ -12,7 +12,7 @@ parsed URL holds no quote. Layout ``text`` writes the client verbatim, and ``csv
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.sessions import SESSION
@@ -29,32 +29,48 @@ def url_count_entry(url: Column | str, count: Column | str) -> Column:
 def write_session_report(chunks: DataFrame, path: str, layout: Layout = "text", single_file: bool = False) -> None:
     """Write the report of `footfall.operators.sequence.hit_chunks`. Fails if ``path`` exists.
 
-    A record is never built as one value, so its size is unlimited. Its pieces are made in parallel; then one
-    task streams them, through a sort that can spill, into the one file that holds the record.
+    A record is never built as one value, and no window holds its pieces. They are made in parallel; then one task
+    streams them, through sorts that can spill, into the one file that holds the record. So the disk of that task,
+    not its memory, limits a session.
     """
-    order = [F.asc_nulls_last("url"), "slot", "slot_part"]
-    record = Window.partitionBy(*SESSION).orderBy(*order)
-    whole_record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opening = F.concat_ws(
-        ",",
-        _client_field(layout),
-        F.first("first_ts", ignorenulls=True).over(whole_record),
-        F.last("last_ts").over(whole_record),
-        F.lit('"'),
-    )
-    is_count, after_count, before_count = F.isnotnull("url"), F.col("after_count"), F.col("before_count")
-    is_first, is_last = after_count.isNull(), before_count.isNull()
-    lines = (
-        _pieces(chunks)
-        .withColumns({"after_count": F.lag(is_count).over(record), "before_count": F.lead(is_count).over(record)})
-        .withColumn("text", F.concat_ws("", F.when(is_first, opening), "text", F.when(is_last, '"')))
+    counts = _url_counts(chunks)
+    # One narrow row per session tells each piece whether it opens, divides or closes the record.
+    ends = counts.groupBy(*SESSION).agg(F.min("url").alias("first_url"), F.max(F.struct("url", "text")).alias("last"))
+    frames = _frames(chunks, layout).join(ends, list(SESSION))
+    pieces = counts.unionByName(_url_lists(chunks), allowMissingColumns=True).repartition(*SESSION)
+
+    url, place = F.col("url"), F.col("place")
+    opens_counts = F.coalesce(url, F.when(place == F.col("first_place"), F.col("last.url"))) == F.col("first_url")
+    text = F.concat_ws(
+        "",
+        F.when(opens_counts, F.col("opening")),
         # The last count shares its line with the first URL.
-        .withColumn("text", F.concat_ws('","', F.when(after_count & ~is_count, F.lag("text").over(record)), "text"))
-        .where(~is_count | before_count)
+        F.when(place == F.col("first_place"), F.concat("last.text", F.lit('","'))),
+        "text",
+        F.when(place == F.col("last_place"), '"'),
     )
+    lines = pieces.join(frames.hint("merge"), list(SESSION)).where(~url.eqNullSafe(F.col("last.url")))
+    lines = lines.select(*SESSION, url, place, text.alias("text"))
     if single_file:
         lines = lines.repartition(1)
-    lines.sortWithinPartitions(*SESSION, *order).select("text").write.option("maxRecordsPerFile", 0).text(path)
+    ordered = lines.sortWithinPartitions(*SESSION, url.asc_nulls_last(), place)
+    ordered.select("text").write.option("maxRecordsPerFile", 0).text(path)
+
+
+def session_records(chunks: DataFrame, layout: Layout = "text") -> DataFrame:
+    """The report as a table: each session's ``record_text``, just as `write_session_report` would write it.
+
+    Here a record is one value, so it must fit a task's memory and Spark's limit of 2 GB.
+    """
+
+    def joined(pieces: DataFrame, order: str, name: str) -> DataFrame:
+        texts = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
+        return pieces.groupBy(*SESSION).agg(F.array_join(texts, "\n").alias(name))
+
+    counts, urls = joined(_url_counts(chunks), "url", "counts"), joined(_url_lists(chunks), "place", "urls")
+    sessions = _frames(chunks, layout).join(counts.hint("merge"), list(SESSION)).join(urls.hint("merge"), list(SESSION))
+    record = F.concat("opening", "counts", F.lit('","'), "urls", F.lit('"'))
+    return sessions.select(*SESSION, record.alias("record_text"))
 
 
 def read_session_report(spark: SparkSession, path: str) -> DataFrame:
@@ -68,22 +84,30 @@ def read_session_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep='"\n').select(F.concat("value", F.lit('"')).alias("record_text"))
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
-    """A ``text`` for each distinct ``url`` of a session, and one, with a null ``url``, for each chunk."""
-    counts = (
-        chunks.select(*SESSION, F.explode("hits.url").alias("url"))
-        .groupBy(*SESSION, "url")
-        .agg(url_count_entry("url", F.count("*")).alias("text"))
-    )
-    urls = chunks.select(
-        *SESSION,
-        "slot",
-        "slot_part",
-        F.array_join("hits.url", "\n").alias("text"),
-        F.element_at("hits.ts_text", 1).alias("first_ts"),
-        F.element_at("hits.ts_text", -1).alias("last_ts"),
+def _url_counts(chunks: DataFrame) -> DataFrame:
+    """A ``text`` for each distinct ``url`` of a session."""
+    urls = chunks.select(*SESSION, F.explode("hits.url").alias("url"))
+    return urls.groupBy(*SESSION, "url").agg(url_count_entry("url", F.count("*")).alias("text"))
+
+
+def _url_lists(chunks: DataFrame) -> DataFrame:
+    """A ``text`` for each chunk, with its ``place`` in the session."""
+    return chunks.select(*SESSION, _place().alias("place"), F.array_join("hits.url", "\n").alias("text"))
+
+
+def _frames(chunks: DataFrame, layout: Layout) -> DataFrame:
+    """Each session's record up to its first count, as ``opening``, and the places of its first and last chunk."""
+    start = F.min_by(F.element_at("hits.ts_text", 1), _place())
+    end = F.max_by(F.element_at("hits.ts_text", -1), _place())
+    return chunks.groupBy(*SESSION).agg(
+        F.concat_ws(",", _client_field(layout), start, end, F.lit('"')).alias("opening"),
+        F.min(_place()).alias("first_place"),
+        F.max(_place()).alias("last_place"),
     )
-    return counts.unionByName(urls, allowMissingColumns=True)
+
+
+def _place() -> Column:
+    return F.struct("slot", "slot_part")
 
 
 def _client_field(layout: Layout) -> Column:

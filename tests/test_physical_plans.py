@@ -3,17 +3,23 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from footfall.operators.engagement import client_totals
 from footfall.operators.joins import look_up
-from footfall.operators.sessions import sessionize
+from footfall.operators.sequence import hit_chunks
+from footfall.operators.sessions import as_spans, label_spans, sessionize
+from footfall.plans.automation import heavy_hitters, sketch_in_groups
 from footfall.plans.engagement import daily_top_clients
 from footfall.plans.log_analysis import successful_hits
+from footfall.plans.navigation import top_navigation_paths
 from footfall.plans.sessions import assign_session_ids, url_counts
 from footfall.plans.tuning import gap_threshold_sweep
+from footfall.sinks.session_report import write_session_report
 from footfall.sources.requests import read_hits
 from footfall.sources.tables import read_table, table_path
+from footfall.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -96,3 +102,36 @@ def test_labelling_splits_a_flooded_slot(spark, small_skew_limits, plan_of):
     counts = url_counts(hits)
     assert len(counts.collect()) == 40_000
     assert "skew=true" in plan_of(counts)
+
+
+def test_labelling_splits_equal_rows_without_adaptive_help(spark, many_partitions):
+    hits = spark.range(0, 6000, numPartitions=4).selectExpr("string(if(id % 4 = 0, id, 1)) client_ip", "5L time_ms")
+    labelled = label_spans(as_spans(hits), crowded_slot_hits=200).withColumn("task", F.spark_partition_id()).toPandas()
+    assert labelled.session_hits.value_counts().to_dict() == {4500: 4500, 1: 1500}
+    assert labelled.task.value_counts().max() < 1500
+
+
+def test_no_window_holds_the_text_of_a_report(spark, mixed_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, path: plans.append(plan_of(writer._df)))
+    write_session_report(materialize(hit_chunks(successful_hits(spark, mixed_dir), ("ts_text", "url"))), "unused")
+    assert "Window" not in plans[0]
+    assert "collect_list" not in plans[0]
+
+
+def test_chunks_of_long_urls_are_bounded_in_bytes(spark):
+    hits = spark.range(150).selectExpr("'one' AS client_ip", "id AS time_ms", "repeat('x', 2000) AS url")
+    sizes = hit_chunks(hits, ["url"], crowded_slot_hits=200).select("hit_count").toPandas().hit_count
+    assert sizes.sum() == 150
+    assert sizes.max() * 2000 <= 200 * 128
+
+
+def test_looking_ahead_does_not_order_the_hits_again(spark, mixed_dir, plan_of):
+    assert "requests.parquet" not in plan_of(top_navigation_paths(spark, mixed_dir), "formatted")
+
+
+def test_heavy_hitter_sketches_never_meet_in_one_task(spark, mixed_dir, plan_of):
+    for step in (sketch_in_groups, heavy_hitters):
+        plan = plan_of(step(read_hits(spark, mixed_dir), ["url"], 0.001))
+        assert "Exchange hashpartitioning" in plan
+        assert "SinglePartition" not in plan
