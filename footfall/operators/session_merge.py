@@ -16,8 +16,10 @@ def revise_sessions(stored: DataFrame, new_spans: DataFrame, gap_ms: int = SESSI
     """The sessions that hold a new hit, with ``new_hits`` and the array of stored spans that each ``replaces``.
 
     ``new_spans`` is the result of `slot_spans`. Stored sessions lie more than a gap apart, so the calendar,
-    not the traffic, bounds both a client's rows and the length of ``replaces``.
+    not the traffic, bounds both a client's rows and the length of ``replaces``. Clients without a new hit are
+    dropped first, so a small batch shuffles no others.
     """
+    stored = stored.join(new_spans, list(CLIENT), "semi")
     spans = stored.select(*CLIENT, *SPAN_COLUMNS, F.struct(*SPAN_COLUMNS).alias("stored")).unionByName(
         new_spans.select(*CLIENT, *SPAN_COLUMNS, F.col("hit_count").alias("new_hits")), allowMissingColumns=True
     )

@@ -1,26 +1,31 @@
 """Keep a stored session table, its change feed and the client totals current as new hits arrive.
 
 New hits may lie any distance in the past. Old hits are never read again. Sessions are partitioned by the date
-on which they *end*, because a hit can only affect sessions that end after it or up to one gap before it.
+on which they *end*, because a hit can only affect sessions that end after it or up to one gap before it. The
+store notes the earliest start in each partition, so a merge reads only those whose sessions can reach its hits, and
+shuffles only the sessions of its own clients.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import date_partition, iso_date
+from footfall.functions.clock import date_partition
 from footfall.operators.engagement import client_totals, rank_clients, ranking_cte
 from footfall.operators.session_merge import as_change_feed, revise_sessions
 from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, as_spans, sessionize, sessions_cte, slot_spans
 from footfall.sources.access_log import PARSED_LOG_CTE, log_hits, read_log_table
 from footfall.sources.deliveries import delivery_date
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits
-from footfall.storage.scratch import materialize, materialize_and_measure, scratch_path
+from footfall.storage.scratch import materialize, materialize_and_measure, output_path
 from footfall.storage.store import Batch, Store, Table
 
 SESSION_KEY = ["client_ip", "start_ms"]
 
+# Pairs of a first and a last date, as partition keys.
+DateRanges = Sequence[Sequence[str]]
+
 SESSIONS = Table(
     "sessions",
     "client_ip string, start_ms bigint, end_ms bigint, hit_count bigint",
@@ -39,10 +44,17 @@ CLIENT_TOTALS = Table(
 _UPSERTS_PER_COMPACTION = 16
 
 
+def date_ranges(margin_ms: int) -> Column:
+    """The aggregate of the distinct `DateRanges` that spans cover when widened by ``margin_ms`` on both sides."""
+    first, last = date_partition(F.col("start_ms") - margin_ms), date_partition(F.col("end_ms") + margin_ms)
+    return F.collect_set(F.when(F.isnotnull("end_ms"), F.array(first, last)))
+
+
 def load_sessions(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Write the initial `SESSIONS`, without a change feed, and return them."""
-    sessions = sessionize(hits, gap_ms=gap_ms).withColumn("end_date", SESSIONS.partition())
-    return batch.replace(SESSIONS, sessions.hint("rebalance", "end_date")).rows
+    sessions = batch.replace(SESSIONS, sessionize(hits, gap_ms=gap_ms)).rows
+    _note_starts(batch, SESSIONS, sessions.agg(date_ranges(0)).first()[0])
+    return sessions
 
 
 def load_totals(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> None:
@@ -53,8 +65,8 @@ def load_totals(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) ->
 
 def merge_hits(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Merge new hits into `SESSIONS`, and return the rows that this adds to `SESSION_CHANGES`."""
-    spans, found = materialize_and_measure(slot_spans(as_spans(hits), gap_ms=gap_ms), first=F.min("start_ms"))
-    return merge_spans(batch, spans, found["first"], gap_ms)
+    spans, found = materialize_and_measure(slot_spans(as_spans(hits), gap_ms=gap_ms), reach=date_ranges(gap_ms))
+    return merge_spans(batch, spans, found["reach"], gap_ms)
 
 
 def merge_totals(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> None:
@@ -96,24 +108,31 @@ def _latest_versions(totals: DataFrame) -> DataFrame:
 def merge_spans(
     batch: Batch,
     spans: DataFrame,
-    first_ms: int | None,
+    reach: DateRanges,
     gap_ms: int = SESSION_GAP_MS,
     table: Table = SESSIONS,
     complete: Callable[[DataFrame], DataFrame] = lambda sessions: sessions,
 ) -> DataFrame:
-    """`merge_hits` for hits that `slot_spans` has reduced, the earliest at ``first_ms`` (None without any).
+    """`merge_hits` for hits that `slot_spans` has reduced, whose `date_ranges` with a margin of one gap are ``reach``.
 
     Only partitions that lose a row are rewritten; the others just gain files. Another ``table`` can be kept in
     the same way if it is partitioned like `SESSIONS` and ``complete`` adds its further columns to new rows.
     """
     store = batch.store
-    reachable = [] if first_ms is None else store.partitions(table, since=iso_date(first_ms - gap_ms))
+    starts = store.note(f"{table.name}.starts", {})
+    reachable = [
+        day
+        for day in store.partitions(table)
+        if any(first <= day and starts.get(day, "") <= last for first, last in reach)
+    ]
     feed = as_change_feed(revise_sessions(store.read(table, reachable), spans, gap_ms))
 
-    outdated = Observation()
-    feed = feed.observe(outdated, F.collect_set(date_partition("old_end_ms")).alias("days"))
+    changed = Observation()
+    outdated = F.collect_set(F.when(F.isnotnull("old_end_ms"), date_partition("old_end_ms")))
+    feed = feed.observe(changed, outdated.alias("days"), date_ranges(0).alias("covered"))
     changes = batch.append(SESSION_CHANGES, feed.withColumn("batch_id", F.lit(batch.id))).rows
-    days = outdated.get["days"]
+    days = changed.get["days"]
+    _note_starts(batch, table, changed.get["covered"])
 
     kept = store.read(table, days).join(changes.where("change_type != 'insert'"), SESSION_KEY, "anti")
     upserts = complete(changes.where("change_type != 'delete'").select(*SESSIONS.columns()))
@@ -121,6 +140,15 @@ def merge_spans(
     return changes
 
 
+def _note_starts(batch: Batch, table: Table, covered: DateRanges) -> None:
+    """A partition that was written without a note counts as reaching back for ever."""
+    name = f"{table.name}.starts"
+    starts = dict.fromkeys(batch.store.partitions(table), "") | batch.store.note(name, {})
+    for first, last in covered:
+        starts[last] = min(first, starts.get(last, first))
+    batch.note(name, starts)
+
+
 def merge_daily_deliveries(store: Store, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> None:
     """Merge ``hits`` in one batch per delivery date, oldest first, skipping the dates that are finished.
 
@@ -128,22 +156,22 @@ def merge_daily_deliveries(store: Store, hits: DataFrame, gap_ms: int = SESSION_
     """
     dated = as_spans(hits).withColumn("day", delivery_date())
     spans = materialize(slot_spans(dated, (*CLIENT, "day"), gap_ms).hint("rebalance", "day"))
-    for day, first_ms in sorted(spans.groupBy("day").min("start_ms").collect()):
-        store.apply(day.isoformat(), merge_spans, spans.where(F.col("day") == day), first_ms, gap_ms)
+    for day, reach in sorted(spans.groupBy("day").agg(date_ranges(gap_ms)).collect()):
+        store.apply(day.isoformat(), merge_spans, spans.where(F.col("day") == day), reach, gap_ms)
 
 
-def merge_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_new_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge ``access_log`` into the stored sessions of ``requests``, and say what became of each session."""
-    store = Store(spark, scratch_path(spark, "sessions"))
+    store = Store(spark, output_path(spark, output))
     store.apply("requests", load_sessions, read_hits(spark, data_dir))
     store.apply("access_log", merge_hits, log_hits(read_log_table(spark, data_dir)))
     outcomes = store.read(SESSION_CHANGES).select(*SESSION_KEY, "new_hits", "merge_action")
     return store.read(SESSIONS).join(outcomes, SESSION_KEY, "left").fillna({"new_hits": 0, "merge_action": "kept"})
 
 
-def session_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert a session table after each day's deliveries of ``requests``, and return what changed."""
-    store = Store(spark, scratch_path(spark, "sessions"))
+    store = Store(spark, output_path(spark, output))
     merge_daily_deliveries(store, read_hits(spark, data_dir))
     return store.read(SESSION_CHANGES).select(
         F.col("batch_id").cast("date").alias("delivery_date"),
@@ -154,9 +182,9 @@ def session_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_client_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_client_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the stored totals of ``requests`` with ``access_log``, and show how each client moved."""
-    store = Store(spark, scratch_path(spark, "totals"))
+    store = Store(spark, output_path(spark, output))
     store.apply("requests", load_totals, read_hits(spark, data_dir))
     before = rank_clients(read_totals(store).select("client_ip", "total_session_ms"))
     store.apply("access_log", merge_totals, log_hits(read_log_table(spark, data_dir)))

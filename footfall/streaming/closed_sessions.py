@@ -10,7 +10,7 @@ state value and send all of a client's rows to one task.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,16 +36,16 @@ def start_closing_sessions(
 ) -> StreamingQuery:
     """Append final sessions to `CLOSED_SESSIONS`, and requests over ``allowed_ms`` late to `LATE_REQUESTS`."""
     change = partial(advance_sessions, allowed_ms=allowed_ms)
-    return write_to_store(arriving_rows(spark, inbox, "requests"), store_path, change, every)
+    # Cutting a backlog by file times could put a later delivery first, and move the horizon too early.
+    return write_to_store(arriving_rows(spark, inbox, "requests", batch_bytes=None), store_path, change, every)
 
 
 def advance_sessions(batch: Batch, requests: DataFrame, allowed_ms: int = HOUR_MS) -> None:
     """Merge one delivery into the open sessions, and close those that it leaves behind the horizon."""
-    delivery = Observation()
-    observed = requests.observe(delivery, F.unix_millis(F.max("delivered_at")).alias("latest_ms"))
-    batch.append(LATE_REQUESTS, observed.where(is_late(allowed_ms)))
-    if delivery.get["latest_ms"] is None:
+    latest_ms = requests.agg(F.unix_millis(F.max("delivered_at"))).first()[0]
+    if latest_ms is None:
         return
+    batch.append(LATE_REQUESTS, requests.where(is_late(allowed_ms)))
 
     hits = with_time_and_page(requests).where(is_success() & ~is_late(allowed_ms))
     spans = batch.store.read(OPEN_SESSION_URLS).unionByName(as_spans(hits).select(*OPEN_SESSION_URLS.columns()))
@@ -53,7 +53,7 @@ def advance_sessions(batch: Batch, requests: DataFrame, allowed_ms: int = HOUR_M
     session_urls = materialize(
         label_spans(spans).groupBy("client_ip", *bounds, "url").agg(F.sum("hit_count").alias("hit_count"))
     )
-    is_final = F.col("end_ms") + SESSION_GAP_MS < delivery.get["latest_ms"] - allowed_ms
+    is_final = F.col("end_ms") + SESSION_GAP_MS < latest_ms - allowed_ms
     batch.append(CLOSED_SESSIONS, _sessions(session_urls.where(is_final)))
     batch.replace(OPEN_SESSION_URLS, session_urls.where(~is_final))
 
@@ -70,9 +70,9 @@ def _sessions(session_urls: DataFrame) -> DataFrame:
     )
 
 
-def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream ``requests`` with an hour of allowed lateness, and return all the sessions emitted."""
-    store = replay(read_table(spark, data_dir, "requests"), start_closing_sessions)
+    store = replay(read_table(spark, data_dir, "requests"), start_closing_sessions, output=output)
     store.apply("end-of-input", close_all_sessions)
     return store.read(CLOSED_SESSIONS)
 

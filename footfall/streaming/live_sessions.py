@@ -2,21 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import date_partition, iso_date
+from footfall.functions.clock import date_partition
 from footfall.functions.statuses import STATUS_COLUMNS, is_success
 from footfall.operators.engagement import rank_clients, ranking_cte
-from footfall.operators.sessions import CLIENT, as_spans, attach_to_sessions, slot_spans
+from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, as_spans, attach_to_sessions, slot_spans
 from footfall.plans.log_analysis import LOG_REPORT_CTE
-from footfall.plans.session_table import SESSIONS, merge_spans, merge_totals, read_totals
+from footfall.plans.session_table import SESSIONS, date_ranges, merge_spans, merge_totals, read_totals
 from footfall.plans.sessions import REQUEST_SESSIONS_CTE
 from footfall.sinks.session_report import url_count_entry
-from footfall.sources.access_log import log_hits, read_log_table
+from footfall.sources.access_log import as_written_text, log_hits, read_log_table
 from footfall.sources.requests import with_time_and_page
 from footfall.sources.tables import read_table
+from footfall.storage.scratch import materialize_and_measure
 from footfall.storage.store import Batch, Store, Table
 from footfall.streaming.runner import arriving_lines, arriving_rows, replay, write_to_store
 
@@ -50,18 +51,19 @@ def revise_report(batch: Batch, hits: DataFrame) -> None:
     """Add parsed hits to `URL_SPANS`, and rebuild the report rows of just the sessions that they change."""
     stamp = F.struct("time_ms", "ts_text")
     stamps = {"first_hit": (F.min, stamp), "last_hit": (F.max, stamp)}
-    arrived = Observation()
-    url_spans = slot_spans(as_spans(hits), (*CLIENT, "url"), measures=stamps)
-    added = batch.append(URL_SPANS, url_spans.observe(arrived, F.min("start_ms").alias("first_ms"))).rows
-    complete = partial(_report_rows, batch.store, added)
-    merge_spans(batch, slot_spans(added), arrived.get["first_ms"], table=SESSION_REPORT, complete=complete)
+    added = batch.append(URL_SPANS, slot_spans(as_spans(hits), (*CLIENT, "url"), measures=stamps)).rows
+    spans, found = materialize_and_measure(slot_spans(added), reach=date_ranges(SESSION_GAP_MS))
+    merge_spans(batch, spans, found["reach"], table=SESSION_REPORT, complete=partial(_report_rows, batch.store, added))
 
 
 def _report_rows(store: Store, added: DataFrame, sessions: DataFrame) -> DataFrame:
-    """URLs are counted in parallel; only a session's finished counts meet, in the one value that lists them."""
-    first_ms = sessions.agg(F.min("start_ms")).first()[0]
-    days = [] if first_ms is None else store.partitions(URL_SPANS, since=iso_date(first_ms))
-    spans = store.read(URL_SPANS, days).unionByName(added).drop("end_ms")
+    """URLs are counted in parallel; only a session's finished counts meet, in the one value that lists them.
+
+    Stored URLs are read only for the dates of the changed sessions, and shuffled only for their clients.
+    """
+    covered = sessions.agg(date_ranges(0)).first()[0]
+    days = [day for day in store.partitions(URL_SPANS) if any(first <= day <= last for first, last in covered)]
+    spans = store.read(URL_SPANS, days).join(sessions, list(CLIENT), "semi").unionByName(added).drop("end_ms")
     per_url = (
         attach_to_sessions(spans.withColumnsRenamed({"start_ms": "time_ms", "hit_count": "hits"}), sessions)
         .groupBy(*sessions.columns, "url")
@@ -76,19 +78,20 @@ def _report_rows(store: Store, added: DataFrame, sessions: DataFrame) -> DataFra
     )
 
 
-def stream_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream ``access_log`` as text files, and return the final stored report."""
-    store = replay(read_log_table(spark, data_dir), start_session_report, ["log_line"], "text")
+    lines = as_written_text(read_log_table(spark, data_dir))
+    store = replay(lines, start_session_report, ["log_line"], "text", output=output)
     duration = (F.col("end_ms") - F.col("start_ms")).alias("duration_ms")
     return store.read(SESSION_REPORT).select(
         "client_ip", "session_start", "session_end", duration, "hit_count", "unique_url_count", "url_counts"
     )
 
 
-def stream_client_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_client_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream ``requests``, and rank the final stored totals."""
     columns = ["ts", "client_ip", *STATUS_COLUMNS]
-    store = replay(read_table(spark, data_dir, "requests"), start_client_totals, columns)
+    store = replay(read_table(spark, data_dir, "requests"), start_client_totals, columns, output=output)
     return rank_clients(read_totals(store))
 
 

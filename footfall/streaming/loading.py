@@ -45,16 +45,16 @@ def append_unseen(batch: Batch, requests: DataFrame) -> None:
     batch.append(DISTINCT_REQUESTS, distinct.where("stored = 0"))
 
 
-def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream ``access_log``, and return both outputs together: one row for each input line."""
-    store = replay(read_log_table(spark, data_dir), start_ingest)
+    store = replay(read_log_table(spark, data_dir), start_ingest, output=output)
     both = store.read(REQUESTS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
     return both.select("file_id", "line_no", "reject_reason", "time_ms", "client_ip", "url", *STATUS_COLUMNS)
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_repeats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream ``requests``, and return each distinct request with its first delivery."""
-    stored = replay(read_table(spark, data_dir, "requests"), start_deduplication).read(DISTINCT_REQUESTS)
+    stored = replay(read_table(spark, data_dir, "requests"), start_deduplication, output=output).read(DISTINCT_REQUESTS)
     first_delivery = F.col("delivered_at").alias("first_delivered_at")
     return stored.select("ts", "elb", "client_ip", "client_port", "url", "elb_status_code", first_delivery)
 

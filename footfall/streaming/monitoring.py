@@ -1,18 +1,16 @@
 """Streams that watch the site: load per balancer, retries after errors, and trending pages."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import DAY_MS, HOUR_MS, date_partition, floor_to, intervals_between, iso_date, midnight_ms
+from footfall.functions.clock import HOUR_MS, date_partition, floor_to, hour_partition, intervals_between
 from footfall.functions.statuses import STATUS_COLUMNS, is_server_error, is_success
 from footfall.operators.as_of import join_as_of
 from footfall.operators.ranking import top_per_group
 from footfall.sources.requests import REQUEST_HITS_CTE, with_time_and_page
 from footfall.sources.tables import read_table
-from footfall.storage.scratch import materialize_and_measure
+from footfall.storage.scratch import materialize, materialize_and_measure
 from footfall.storage.store import Batch, Table
 from footfall.streaming.runner import arriving_rows, replay, state_partitions, write_to_store
 
@@ -21,6 +19,7 @@ RETRY_WITHIN_US = 60_000_000
 TRENDING_COUNT = 5
 
 _TRAFFIC_STATE_PARTITIONS = 4
+_RETRY_KEYS = ["client_ip", "url"]
 
 TRAFFIC_WINDOWS = Table(
     "traffic_windows",
@@ -28,10 +27,10 @@ TRAFFIC_WINDOWS = Table(
     sent_bytes bigint, requests_per_second double""",
     partition=lambda: date_partition(F.unix_millis("window_start")),
 )
-ATTEMPTS = Table(
-    "attempts",
-    "client_ip string, url string, ts timestamp, failed boolean",
-    partition=lambda: date_partition(F.unix_millis("ts")),
+SUCCESSES = Table(
+    "successes",
+    "client_ip string, url string, ts timestamp",
+    partition=lambda: hour_partition(F.unix_millis("ts")),
 )
 RETRIES = Table(
     "retries",
@@ -87,29 +86,53 @@ def start_retry_matching(spark: SparkSession, inbox: str, store_path: str, every
 
 
 def _match_retries(batch: Batch, attempts: DataFrame) -> None:
-    """Either half of a pair may arrive first, and a pair may straddle midnight."""
-    added = batch.append(ATTEMPTS, attempts)
-    keys, failed_us = ["client_ip", "url"], F.unix_micros("failed_at")
-    days = _with_neighbours(added.partitions, -1)
-    new_failures = added.rows.where("failed").select(*keys, F.col("ts").alias("failed_at"))
-    failures = batch.store.read(RETRIES, days).select(*new_failures.columns).union(new_failures).distinct()
+    """Either half of a pair may arrive first, so all successes are kept.
+
+    A new failure is matched with the successes of its own hour and the next minute's. A stored one is looked at
+    again only if a new success follows it sooner than its retry so far.
+    """
+    store, failed, time_ms, reach_ms = batch.store, F.col("failed"), F.unix_millis("ts"), RETRY_WITHIN_US // 1000
+
+    def keys_where(condition: Column, *keys: Column) -> Column:
+        return F.concat(*(F.collect_set(F.when(condition, key)) for key in keys))
+
+    attempts, found = materialize_and_measure(
+        attempts,
+        hours=keys_where(failed, hour_partition(time_ms), hour_partition(time_ms + reach_ms)),
+        days=keys_where(F.lit(True), date_partition(time_ms), date_partition(time_ms - reach_ms)),
+    )
+    successes, stored = attempts.where(~failed).drop("failed"), store.read(RETRIES, found["days"])
+    batch.append(SUCCESSES, successes)
+
+    failure = [*_RETRY_KEYS, "failed_at"]
+    new = attempts.where(failed).drop("failed").toDF(*failure).distinct().join(stored, failure, "anti")
+    matched = _with_retry(materialize(new), store.read(SUCCESSES, found["hours"]).union(successes))
+
+    followed = stored.join(successes, _RETRY_KEYS, "semi").select(*failure, F.col("wait_us").alias("known_wait_us"))
+    is_sooner = F.col("wait_us") < F.coalesce("known_wait_us", F.lit(RETRY_WITHIN_US + 1))
+    sooner, revised = materialize_and_measure(
+        _with_retry(materialize(followed), successes).where(is_sooner).drop("known_wait_us"),
+        days=F.collect_set(RETRIES.partition_key()),
+    )
+    kept = store.read(RETRIES, revised["days"]).join(sooner, failure, "anti")
+    batch.replace(RETRIES, kept.unionByName(sooner).unionByName(matched), revised["days"])
+
 
+def _with_retry(failures: DataFrame, successes: DataFrame) -> DataFrame:
+    failed_us = F.unix_micros("failed_at")
     # Few successes follow a failure. Dropping the others by key and minute spares sorting them.
     minutes = F.explode(intervals_between(failed_us, failed_us + RETRY_WITHIN_US, RETRY_WITHIN_US))
-    successes = (
-        batch.store.read(ATTEMPTS, _with_neighbours(days, 1))
-        .union(added.rows)
-        .where("NOT failed")
-        .select(*keys, F.unix_micros("ts").alias("time_us"))
+    nearby = (
+        successes.select(*_RETRY_KEYS, F.unix_micros("ts").alias("time_us"))
         .withColumn("minute", floor_to("time_us", RETRY_WITHIN_US))
-        .join(failures.select(*keys, minutes.alias("minute")), [*keys, "minute"], "semi")
+        .join(failures.select(*_RETRY_KEYS, minutes.alias("minute")), [*_RETRY_KEYS, "minute"], "semi")
         .drop("minute")
         .distinct()
     )
     matched = join_as_of(
         failures.withColumn("time_us", failed_us),
-        successes,
-        keys,
+        nearby,
+        _RETRY_KEYS,
         "time_us",
         tolerance=RETRY_WITHIN_US,
         slice_width=RETRY_WITHIN_US,
@@ -117,11 +140,7 @@ def _match_retries(batch: Batch, attempts: DataFrame) -> None:
         allow_equal=False,
     )
     retry = {"retried_at": F.timestamp_micros("match.time_us"), "wait_us": F.col("match.time_us") - failed_us}
-    batch.replace(RETRIES, matched.withColumns(retry), days)
-
-
-def _with_neighbours(days: list[str], offset: int) -> list[str]:
-    return sorted({*days, *(iso_date(midnight_ms(date.fromisoformat(day)) + offset * DAY_MS) for day in days)})
+    return matched.withColumns(retry).drop("time_us", "match")
 
 
 def start_trending_pages(spark: SparkSession, inbox: str, store_path: str, every: str | None = None) -> StreamingQuery:
@@ -149,22 +168,25 @@ def _rank_changed_hours(batch: Batch, hits: DataFrame) -> None:
     batch.replace(TRENDING_PAGES, unchanged.unionByName(revised), added.partitions)
 
 
-def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_traffic_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream ``requests``, and return each balancer's final sliding windows."""
     columns = ["ts", "elb", "sent_bytes", *STATUS_COLUMNS]
-    return replay(read_table(spark, data_dir, "requests"), start_traffic_windows, columns).read(TRAFFIC_WINDOWS)
+    store = replay(read_table(spark, data_dir, "requests"), start_traffic_windows, columns, output=output)
+    return store.read(TRAFFIC_WINDOWS)
 
 
-def stream_retry_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retry_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream ``requests``, and return every server error with its retry, if one came."""
     columns = ["ts", "client_ip", "url", *STATUS_COLUMNS]
-    return replay(read_table(spark, data_dir, "requests"), start_retry_matching, columns).read(RETRIES)
+    store = replay(read_table(spark, data_dir, "requests"), start_retry_matching, columns, output=output)
+    return store.read(RETRIES)
 
 
-def stream_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream ``requests``, and return each hour's five most visited pages."""
     columns = ["ts", "client_ip", "url", *STATUS_COLUMNS]
-    return replay(read_table(spark, data_dir, "requests"), start_trending_pages, columns).read(TRENDING_PAGES)
+    store = replay(read_table(spark, data_dir, "requests"), start_trending_pages, columns, output=output)
+    return store.read(TRENDING_PAGES)
 
 
 STREAM_TRAFFIC_WINDOWS_SQL = f"""

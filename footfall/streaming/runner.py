@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources.tables import SCHEMAS
 from footfall.storage.files import Folder
-from footfall.storage.scratch import scratch_path
+from footfall.storage.scratch import output_path, scratch_path, scratch_scope
 from footfall.storage.store import Batch, Store
 
 # Starts a job, given the session, the folder of arriving files and the path of the store.
@@ -25,16 +25,24 @@ StartJob = Callable[[SparkSession, str, str], StreamingQuery]
 
 # A replayed wave may be a single file. Small row groups let many tasks read it.
 _ROW_GROUP_BYTES = 4 << 20
+# By default Spark skips, without a word, any file that is a week older than the newest one it has seen.
+_INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "365000d"}
+_BATCH_BYTES = 64 << 30
+_FOLDERS_PER_COMPACTION = 16
 
 
-def arriving_rows(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that appear under ``inbox``, with the schema of a standard table."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+def arriving_rows(spark: SparkSession, inbox: str, table: str, batch_bytes: int | None = _BATCH_BYTES) -> DataFrame:
+    """A stream of the Parquet files that appear under ``inbox``, however old, with the schema of a standard table.
+
+    A backlog is worked off in batches of about ``batch_bytes``, or in one if that is None.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**_INBOX_OPTIONS, **limit).parquet(inbox)
 
 
 def arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of the text log files that appear under ``inbox``."""
-    return spark.readStream.text(inbox, recursiveFileLookup=True).toDF("log_line")
+    """A stream of the text log files that appear under ``inbox``, however old."""
+    return spark.readStream.options(**_INBOX_OPTIONS, maxBytesPerTrigger=_BATCH_BYTES).text(inbox).toDF("log_line")
 
 
 def write_to_store(
@@ -46,7 +54,8 @@ def write_to_store(
 ) -> StreamingQuery:
     """Apply ``change`` to the store exactly once per micro-batch.
 
-    The query polls at the interval ``every``, such as '1 minute'. Without one it catches up and ends.
+    The query polls at the interval ``every``, such as '1 minute'. Without one it catches up and ends. Each batch
+    frees its scratch tables, and compacts the partitions that many batches have added to.
     """
 
     def apply(rows: DataFrame, batch_no: int) -> None:
@@ -56,7 +65,10 @@ def write_to_store(
             rows.write.format("noop").mode("append").save()
             return
         batch = store.begin(f"stream-{batch_no}")
-        change(batch, rows)
+        with scratch_scope():
+            change(batch, rows)
+        for table in list(batch.tables_written):
+            batch.compact(table, _FOLDERS_PER_COMPACTION)
         # Spark only ever repeats the latest micro-batch, so the manifest needn't grow.
         batch.forget(f"stream-{batch_no - 1}")
         store.commit(batch)
@@ -88,14 +100,15 @@ def replay(
     columns: Sequence[str] = ("*",),
     file_format: str = "parquet",
     waves: int = 3,
+    output: str | None = None,
 ) -> Store:
     """Feed past deliveries to a streaming job in ``delivered_at`` order, and return the store that it built.
 
     The ``columns`` that the job reads arrive as files, in ``waves`` of about equal size. The job stops after
-    each wave and resumes from its checkpoint for the next.
+    each wave and resumes from its checkpoint for the next. The store lies at ``output``, if that is given.
     """
     spark = rows.sparkSession
-    root = scratch_path(spark, "replay")
+    root, store_path = scratch_path(spark, "replay"), output_path(spark, output)
     delivered = F.unix_micros("delivered_at")
     ends = rows.agg(F.percentile_approx(delivered, [wave / waves for wave in range(1, waves + 1)], 100)).first()[0]
     wave_no = sum(((delivered > end).cast("int") for end in ends or ()), F.lit(0))
@@ -107,5 +120,5 @@ def replay(
     for wave in range(waves + 1):
         if folder.contains(f"waves/wave={wave}"):
             folder.rename(f"waves/wave={wave}", f"inbox/wave-{wave}")
-            start_job(spark, f"{root}/inbox", f"{root}/store").awaitTermination()
-    return Store(spark, f"{root}/store")
+            start_job(spark, f"{root}/inbox", store_path).awaitTermination()
+    return Store(spark, store_path)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from footfall.operators.session_merge import revise_sessions
 from footfall.plans import session_table
 from footfall.plans.backfill import load_daily_sessions, rebuild_day
 from footfall.plans.ingest import QUARANTINE, REQUESTS, ingest_deliveries, ingest_lines
@@ -11,6 +12,7 @@ from footfall.plans.session_table import (
     SESSIONS,
     load_totals,
     merge_daily_deliveries,
+    merge_hits,
     merge_totals,
     read_totals,
 )
@@ -86,3 +88,23 @@ def test_a_backfill_may_empty_its_date_and_touches_no_other(spark, tmp_path):
     for attempt in ("first", "second"):
         store.apply(attempt, rebuild_day, request_frame(spark, [*stored, before_midnight]), date(2024, 3, 1))
         assert store.live_folders() == next_day != set()
+
+
+def test_a_stray_old_hit_reads_only_the_dates_that_can_reach_it(spark, tmp_path, scanned_folders):
+    daily = [request(at(days=day), "daily") for day in range(8)]
+    endless = [request(at(minutes, days=1), "endless") for minutes in range(0, 3 * 1440, 10)]
+    store = Store(spark, str(tmp_path))
+    store.apply("old", merge_hits, request_frame(spark, daily + endless))
+    scanned_folders.clear()
+    store.apply("stray", merge_hits, request_frame(spark, [request(at(5, days=2), "endless")]))
+    assert {folder[-5:] for folder in scanned_folders if "=sessions" in folder} == {"03-03", "03-05"}
+    assert_same_rows(store.read(SESSIONS).select("hit_count"), [(len(endless) + 1,), *[(1,)] * len(daily)])
+
+
+def test_a_small_batch_shuffles_no_other_clients_sessions(spark, capsys):
+    stored = spark.range(10**9).selectExpr("string(id) client_ip", "id start_ms", "id end_ms", "1L hit_count")
+    revise_sessions(stored, frame(spark, [("7", 0, 0, 1)], SESSIONS.schema)).explain()
+    above, _, below = capsys.readouterr().out.partition("BroadcastHashJoin")
+    assert "Exchange hashpartitioning" in above
+    assert "LeftSemi" in below
+    assert "Exchange hashpartitioning" not in below

@@ -1,5 +1,7 @@
 """What the streams do between batches. Their final results are compared with SQL elsewhere."""
 
+import os
+import time
 from itertools import count
 from pathlib import Path
 
@@ -8,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from footfall.storage import scratch
 from footfall.storage.store import Store
-from footfall.streaming import closed_sessions, live_sessions, loading, monitoring
+from footfall.streaming import closed_sessions, live_sessions, loading, monitoring, runner
 from footfall.streaming.runner import StartJob
 from tests.support import TABLES, arrow_table, assert_same_rows, at, log_line, ms, request
 
@@ -22,12 +25,16 @@ class Feed:
         self._files = (folder / "inbox" / str(number) for number in count())
         (folder / "inbox").mkdir()
 
-    def requests(self, *rows: dict) -> Store:
-        pq.write_table(arrow_table(rows, TABLES["requests"]), next(self._files))
-        return self.resume()
+    def requests(self, *rows: dict, age_days: int = 0) -> Store:
+        pq.write_table(arrow_table(rows, TABLES["requests"]), file := next(self._files))
+        return self._deliver(file, age_days)
+
+    def lines(self, *lines: str, age_days: int = 0) -> Store:
+        (file := next(self._files)).write_text("\n".join(lines))
+        return self._deliver(file, age_days)
 
-    def lines(self, *lines: str) -> Store:
-        next(self._files).write_text("\n".join(lines))
+    def _deliver(self, file: Path, age_days: int) -> Store:
+        os.utime(file, (time.time() - age_days * 86_400,) * 2)
         return self.resume()
 
     def resume(self) -> Store:
@@ -86,3 +93,38 @@ def test_a_retry_after_midnight_revises_its_failure(spark, tmp_path):
     feed.requests(request(at(900, seconds=-10), status=503), request(at(900, seconds=40)))
     retries = feed.requests(request(at(900, seconds=5))).read(monitoring.RETRIES)
     assert_same_rows(retries.select("wait_us"), [(15_000_000,)])
+
+
+def test_a_row_file_with_an_old_modification_time_arrives_once(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitoring.start_traffic_windows)
+    feed.requests(request(at(0)))
+    feed.requests(request(at(0)), age_days=365)
+    assert_same_rows(feed.resume().read(monitoring.TRAFFIC_WINDOWS).select("request_count"), [(2,)] * 5)
+
+
+def test_a_text_file_with_an_old_modification_time_arrives_once(spark, tmp_path):
+    feed = Feed(spark, tmp_path, live_sessions.start_session_report)
+    feed.lines(log_line(at(0)))
+    feed.lines(log_line(at(1)), age_days=365)
+    assert_same_rows(feed.resume().read(live_sessions.SESSION_REPORT).select("hit_count"), [(2,)])
+
+
+def test_retry_matching_reads_the_hours_of_new_failures_and_rewrites_nothing_else(spark, tmp_path, scanned_folders):
+    feed = Feed(spark, tmp_path, monitoring.start_retry_matching)
+    before = feed.requests(request(at(0), status=500), *(request(at(hours=n, seconds=9)) for n in range(5)))
+    scanned_folders.clear()
+    store = feed.requests(request(at(hours=3, seconds=-1), status=500), request(at(seconds=30)))
+    assert_same_rows(store.read(monitoring.RETRIES).select("wait_us"), [(9_000_000,), (10_000_000,)])
+    assert {folder[-3:] for folder in scanned_folders if "successes" in folder} == {"T11", "T12"}
+    assert before.live_folders() < store.live_folders()
+
+
+def test_streams_compact_their_tables_and_free_their_scratch_tables(spark, tmp_path, monkeypatch):
+    written, write = [], scratch.write_and_read
+    monkeypatch.setattr(scratch, "write_and_read", lambda rows, path, *_: written.append(path) or write(rows, path))
+    monkeypatch.setattr(runner, "_FOLDERS_PER_COMPACTION", 3)
+    feed = Feed(spark, tmp_path, loading.start_deduplication)
+    stores = [feed.requests(request(at(minutes))) for minutes in range(3)]
+    assert [len(store.live_folders()) for store in stores] == [1, 2, 1]
+    assert stores[-1].read(loading.DISTINCT_REQUESTS).count() == len(written) == 3
+    assert not any(map(os.path.exists, written))
