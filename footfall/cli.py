@@ -13,6 +13,8 @@ from footfall.operators.sessions import SESSION_GAP_MS
 from footfall.plans.log_analysis import analyse_logs
 from footfall.storage.files import Folder
 
+TABLES_FOLDER = "_written/tables"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -45,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query and write its result as Parquet")
     query.add_argument("name", choices=list(ready_made_queries()), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder of the input tables")
-    query.add_argument("output", help="folder to create")
+    query.add_argument("output", help=f"folder to create; tables that the query writes stay in {TABLES_FOLDER}")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
@@ -72,7 +74,10 @@ def _analyse(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     spark = _spark()
     Folder(spark, options.output).require_new()
-    ready_made_queries()[options.name](spark, options.data_dir).write.parquet(options.output)
+    query = ready_made_queries()[options.name]
+    # Spark ignores names with an underscore, so the output folder still reads as one Parquet table.
+    kept = {"output": f"{options.output}/{TABLES_FOLDER}"} if "output" in inspect.signature(query).parameters else {}
+    query(spark, options.data_dir, **kept).write.parquet(options.output, mode="append")
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -2,5 +2,6 @@
 
 A module has up to three layers: functions from DataFrames (or paths) to a result; ready-made queries of
 ``(spark, data_dir)`` that apply them to the standard tables; and ``*_SQL`` constants, which state the same
-results in plain single-machine DuckDB SQL as an executable specification.
+results in plain single-machine DuckDB SQL as an executable specification. A query that writes tables of its own
+takes ``output``: a new folder in which they outlast the application.
 """

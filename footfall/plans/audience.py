@@ -11,7 +11,7 @@ from footfall.operators.joins import look_up
 from footfall.operators.sessions import sessionize
 from footfall.plans.sessions import REQUEST_SESSIONS_CTE
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits
-from footfall.storage.scratch import materialize, scratch_path, write_and_read
+from footfall.storage.scratch import materialize, output_path, write_and_read
 
 WEEK_DAYS = 7
 
@@ -119,9 +119,9 @@ def daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_clients(read_hits(spark, data_dir))
 
 
-def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_visitors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a small summary per date, and estimate daily and weekly clients and URLs from the summaries."""
-    stored = write_and_read(daily_sketches(read_hits(spark, data_dir)), scratch_path(spark, "sketches"))
+    stored = write_and_read(daily_sketches(read_hits(spark, data_dir)), output_path(spark, output))
     return sketch_estimates(stored)
 
 

@@ -9,7 +9,7 @@ from footfall.functions.clock import DAY_MS, HOUR_MS, instant, midnight_ms, utc_
 from footfall.operators.sessions import SESSION_GAP_MS, sessionize, sessions_cte
 from footfall.sources.deliveries import is_late
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits
-from footfall.storage.scratch import materialize_and_measure, scratch_path
+from footfall.storage.scratch import materialize_and_measure, output_path
 from footfall.storage.store import Batch, Store, Table
 
 DAILY_SESSIONS = Table(
@@ -23,8 +23,7 @@ _LOOK_AHEAD_GROWTH = 8
 
 def load_daily_sessions(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> None:
     """Write `DAILY_SESSIONS`, where a session belongs to the UTC date of its first hit."""
-    rows = _table_rows(sessionize(hits, gap_ms=gap_ms), rebuilt=False)
-    batch.replace(DAILY_SESSIONS, rows.hint("rebalance", "session_date"))
+    batch.replace(DAILY_SESSIONS, _table_rows(sessionize(hits, gap_ms=gap_ms), rebuilt=False))
 
 
 def rebuild_day(batch: Batch, hits: DataFrame, day: date, gap_ms: int = SESSION_GAP_MS) -> None:
@@ -56,10 +55,12 @@ def _table_rows(sessions: DataFrame, rebuilt: bool) -> DataFrame:
     return sessions.withColumns({"session_date": utc_date("start_ms"), "rebuilt": F.lit(rebuilt)})
 
 
-def backfill_session_day(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 1)) -> DataFrame:
+def backfill_session_day(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 3, 1), output: str | None = None
+) -> DataFrame:
     """Store the sessions of the hits delivered within an hour, then rebuild ``day`` from all hits."""
     hits = read_hits(spark, data_dir)
-    store = Store(spark, scratch_path(spark, "sessions"))
+    store = Store(spark, output_path(spark, output))
     store.apply("punctual", load_daily_sessions, hits.where(~is_late(HOUR_MS)))
     store.apply(f"backfill-{day}", rebuild_day, hits, day)
     return store.read(DAILY_SESSIONS)

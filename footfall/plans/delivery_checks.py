@@ -11,7 +11,7 @@ from footfall.operators.ranking import with_rank
 from footfall.sources.access_log import PARSED_LOG_CTE, REJECT_REASONS, is_well_formed, parse_log, read_log_table
 from footfall.sources.archives import path_before_restore, read_archives, restore_archives, summarize_archives
 from footfall.sources.tables import read_table
-from footfall.storage.scratch import materialize, materialize_and_measure, scratch_path
+from footfall.storage.scratch import materialize, materialize_and_measure, output_path, scratch_path
 from footfall.storage.store import Batch, Store, Table
 
 logger = logging.getLogger(__name__)
@@ -52,6 +52,13 @@ def audit_archives(archives: DataFrame) -> DataFrame:
     )
 
 
+def archive_copies(lines: DataFrame) -> DataFrame:
+    """The ``file_path`` of each archive whose sequence of lines an earlier path has too, and that as ``copy_of``."""
+    files = materialize(lines.groupBy("file_path").agg(_fingerprint(F.col("line_no"))))
+    originals = files.groupBy("fingerprint").agg(F.min("file_path").alias("copy_of"))
+    return look_up(files, originals, "fingerprint").where("file_path != copy_of").drop("fingerprint")
+
+
 def reconcile_files(lines: DataFrame) -> DataFrame:
     """Count each file's lines by outcome, and name the lowest ``file_id`` with the same sequence of lines.
 
@@ -94,12 +101,12 @@ def _fingerprints_by_position(lines: DataFrame) -> DataFrame:
     return look_up(ranked, firsts, "file_id").groupBy("file_id").agg(_fingerprint(position))
 
 
-def read_log_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_log_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the files in ``log_archives`` into one stored table of lines that remembers their origin."""
     folder = scratch_path(spark, "archives")
     restore_archives(read_table(spark, data_dir, "log_archives"), folder)
     lines = read_archives(spark, folder).withColumn("file_path", path_before_restore("file_path", folder))
-    store = Store(spark, scratch_path(spark, "lines"))
+    store = Store(spark, output_path(spark, output))
     store.apply("log_archives", store_archive_lines, lines)
     return store.read(LINES)
 

@@ -9,7 +9,7 @@ from footfall.functions.clock import date_partition, utc_date
 from footfall.sources.access_log import PARSED_LOG_CTE, PARSED_SCHEMA, is_well_formed, parse_log, read_log_table
 from footfall.sources.deliveries import daily_deliveries, delivery_date
 from footfall.sources.tables import read_table
-from footfall.storage.scratch import scratch_path, write_and_read
+from footfall.storage.scratch import output_path, write_and_read
 from footfall.storage.store import Batch, Store, Table
 
 _ORIGIN = "file_id bigint, line_no bigint, delivered_at timestamp"
@@ -40,27 +40,27 @@ def load_summary(requests: DataFrame) -> DataFrame:
     )
 
 
-def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_access_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load ``access_log`` in one batch, and return the rows of the written request table."""
-    store = Store(spark, scratch_path(spark, "requests"))
+    store = Store(spark, output_path(spark, output))
     store.apply("access_log", ingest_lines, read_log_table(spark, data_dir))
     return store.read(REQUESTS).drop("delivered_at")
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the malformed lines of ``access_log``, each with the first rule that it breaks."""
     rejected = parse_log(read_log_table(spark, data_dir)).where(~is_well_formed())
     quarantine = rejected.select("file_id", "line_no", "log_line", "reject_reason")
-    return write_and_read(quarantine.hint("rebalance"), scratch_path(spark, "quarantine"))
+    return write_and_read(quarantine.hint("rebalance"), output_path(spark, output))
 
 
-def resume_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load ``access_log`` day by day as a recovery drill, and summarize the final table.
 
     A first run stops inside the middle day, with its rows written but not published. A second run, which knows
     only what the store recorded, is offered every day again.
     """
-    path = scratch_path(spark, "requests")
+    path = output_path(spark, output)
     days = daily_deliveries(read_table(spark, data_dir, "access_log"))
     if days:
         middle = len(days) // 2

@@ -17,7 +17,7 @@ from footfall.operators.sessions import (
     sessions_cte,
 )
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits, read_requests
-from footfall.storage.scratch import scratch_path, write_and_read
+from footfall.storage.scratch import output_path, write_and_read
 
 
 def url_counts(hits: DataFrame) -> DataFrame:
@@ -119,9 +119,9 @@ def session_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_counts(read_hits(spark, data_dir))
 
 
-def session_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the table of sessions that analysts query."""
-    return write_and_read(session_facts(read_hits(spark, data_dir)), scratch_path(spark, "session-facts"))
+    return write_and_read(session_facts(read_hits(spark, data_dir)), output_path(spark, output))
 
 
 def sessions_by_ip_and_agent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,36 @@
 import csv
 import gzip
 import json
-import zlib
-from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 
-from footfall.cli import main
+from footfall.cli import TABLES_FOLDER, main
 from footfall.operators.engagement import client_totals
 from footfall.operators.sequence import hit_chunks
 from footfall.operators.sessions import fold_spans
-from footfall.plans.log_analysis import WRITTEN_RECORDS_SQL, analyse_log_archives, analyse_logs, store_sessions
+from footfall.plans.ingest import QUARANTINE, REQUESTS, quarantine_bad_lines
+from footfall.plans.log_analysis import (
+    WRITTEN_RECORDS_SQL,
+    analyse_log_archives,
+    analyse_logs,
+    client_engagement_ranking,
+    session_report_records,
+    sessionize_log,
+    store_sessions,
+)
 from footfall.sinks.ranking import read_ranking_records, write_ranking
 from footfall.sinks.session_report import write_session_report
 from footfall.sources.access_log import log_hits
+from footfall.storage.store import Store
+from footfall.streaming.live_sessions import stream_session_report
 from tests.support import (
     SITE,
     START,
     TABLES,
+    archive_lines,
     arrow_table,
     assert_same_rows,
     frame,
@@ -90,10 +100,8 @@ def test_archive_table_gives_the_written_records(spark, tmp_path):
 
 
 def test_sample_archives_give_the_records_that_sql_specifies(spark, samples):
-    lines = []
-    for archive in table_rows(f"{samples}/sf0.01", "log_archives"):
-        with suppress(EOFError, OSError, zlib.error):
-            lines += [line.decode() for line in gzip.decompress(archive["gz_bytes"]).splitlines()]
+    archives = table_rows(f"{samples}/sf0.01", "log_archives")
+    lines = [line for archive in archives for line in archive_lines(archive["gz_bytes"])]
     database = duckdb.connect()
     database.register("access_log", arrow_table(log_file(1, lines), TABLES["access_log"]))
     assert_same_rows(analyse_log_archives(spark, f"{samples}/sf0.01"), database.execute(WRITTEN_RECORDS_SQL).fetchall())
@@ -151,3 +159,25 @@ def test_stored_sessions_keep_their_hits_in_order(spark, tmp_path):
     chunks = spark.read.parquet(f"{tmp_path}/hits").orderBy("client_ip", "session_id", "slot", "slot_part").collect()
     stored = [(chunk.session_id, hit.ts_text, hit.elb_status_code) for chunk in chunks for hit in chunk.hits]
     assert stored == [(session, ts, 200) for session, ts in zip([0, 0, 0, 1, 0], TIMES, strict=True)]
+
+
+def test_the_report_is_also_a_table(spark, tmp_path):
+    records = session_report_records(spark, write_tables(tmp_path, access_log=log_file(1, LOG)))
+    assert_same_rows(records, [("1.1.1.1", 0, REPORT[0]), ("1.1.1.1", 1, REPORT[1]), ("9.9.9.9", 0, REPORT[2])])
+
+
+def test_the_command_line_keeps_the_tables_that_a_query_writes(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", access_log=log_file(1, [*LOG, "a made-up broken line"]))
+    main(["query", "ingest_access_log", data_dir, f"{tmp_path}/out"])
+    store = Store(spark, f"{tmp_path}/out/{TABLES_FOLDER}")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == store.read(REQUESTS).count() == len(LOG)
+    assert store.read(QUARANTINE).count() == 1
+
+
+def test_a_byte_order_mark_spoils_a_line_wherever_it_is_staged(run, tmp_path):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}" + log_line(client="marked")
+    data_dir = write_tables(tmp_path, access_log=log_file(1, [marked, log_line(client="plain")]))
+    queries = sessionize_log, stream_session_report, client_engagement_ranking
+    results = [run.start(query, data_dir) for query in queries]
+    assert run(quarantine_bad_lines, data_dir)["log_line"].to_pylist() == [marked]
+    assert all(result.result()["client_ip"].to_pylist() == ["plain"] for result in results)
