@@ -12,48 +12,68 @@ from footfall.storage.scratch import materialize
 
 _LOOK_BACK_MINUTES = (1, 2, 5, 15, 60)
 _LOOK_BACK_DAYS = (1, 3, 7, 28)
-# A minute is a flood above this multiple of the 99th percentile of earlier minutes.
-_FLOOD_FACTOR = 10
+_TRUST_MINUTES = 60
 
 
 def next_minute_load(requests: DataFrame, day: date) -> DataFrame:
     """Predict the requests per second of each minute of ``day`` from the minutes before it.
 
-    An autoregression on recent mean loads and the time of day is fitted to all the earlier days with traffic.
+    The forecast is the last minute's load plus a correction, which a regression on recent mean loads and the time of
+    day learns from all the earlier days with traffic. No load is clipped, so the forecast follows any surge:
+
+    - A minute near a past flood is scaled down to an ordinary size for the fit, which it would otherwise decide.
+    - The correction stays within the changes that are ordinary, in the past or just now, since the regression knows
+      nothing about greater ones.
+    - It is applied only as far as the last hour's corrections proved right, so a new level is soon taken as such.
     """
     begin = midnight_ms(day)
     minutes = _minute_loads(requests.where(F.col("ts") < instant(begin + DAY_MS)), begin)
+    last, change = F.col("mean_1"), F.col("rps") - F.col("mean_1")
+    past = minutes.where((F.col("minute") >= F.col("day")) & (F.col("day") < begin))
+    busy, wide = past.agg(3 * F.percentile("rps", 0.99), F.percentile(F.abs(change), 0.99)).first()
+    busy, wide = (max(value or 0.0, 1 / 60) for value in (busy, wide))
+
+    scale = busy / F.greatest("rps", "peak", F.lit(busy))
     features = [*(F.col(f"mean_{length}") for length in _LOOK_BACK_MINUTES), *daily_cycle("minute")]
-    predicted = fit_linear(minutes.where(F.col("minute") < begin), features, F.col("usual_rps"), penalty=1e-4)
-    return minutes.where(F.col("minute") >= begin).select(
-        F.timestamp_millis("minute").alias("minute_start"),
-        F.col("rps").alias("actual_rps"),
-        F.greatest(predicted, F.lit(0.0)).alias("predicted_rps"),
+    learned = fit_linear(past, features, change, penalty=1e-4, weight=scale * scale)
+
+    timeline = Window.partitionBy("day").orderBy("minute")
+    ordinary = F.greatest(F.lit(wide), 6 * F.percentile(F.abs(change), 0.5).over(timeline.rowsBetween(-15, -1)))
+    correction, recent = F.col("correction"), timeline.rowsBetween(-_TRUST_MINUTES, -1)
+    # Least squares of what came on what was foretold, starting from one ordinary correction that came true.
+    came = F.greatest(F.least(change, F.col("ordinary")), -F.col("ordinary"))
+    trust = (F.sum(correction * came).over(recent) + wide**2) / (F.sum(correction * correction).over(recent) + wide**2)
+    return (
+        minutes.where(F.col("day") == begin)
+        .withColumn("ordinary", ordinary)
+        .withColumn("correction", F.greatest(F.least(learned, F.col("ordinary")), -F.col("ordinary")))
+        .withColumn("predicted", last + F.greatest(F.least(trust, F.lit(1.0)), F.lit(0.0)) * correction)
+        .where(F.col("minute") >= begin)
+        .select(
+            F.timestamp_millis("minute").alias("minute_start"),
+            F.col("rps").alias("actual_rps"),
+            F.greatest("predicted", F.lit(0.0)).alias("predicted_rps"),
+        )
     )
 
 
 def _minute_loads(requests: DataFrame, wanted_day_ms: int) -> DataFrame:
-    """Every minute of the wanted day and the days with traffic, idle ones too, with the means just before it.
+    """Every minute of the wanted day and the days with traffic, idle ones too, with the means and peak before it.
 
-    Each day is laid out with the last hour of the day before, so that days are windowed independently. The means
-    are taken over ``usual_rps``, which clips floods; otherwise a single one would decide the whole fit.
+    Each ``day`` is laid out with the last hours of the day before, so that days are windowed independently.
     """
     counts = materialize(requests.groupBy(floor_to("time_ms", MINUTE_MS).alias("minute")).count())
-    busy = counts.where(F.col("minute") < wanted_day_ms).agg(F.percentile_approx("count", 0.99)).first()[0]
-    flood_rps = F.lit(busy) * _FLOOD_FACTOR / 60
     wanted = requests.sparkSession.range(wanted_day_ms, wanted_day_ms + 1)
     days = counts.select(floor_to("minute", DAY_MS).alias("day")).union(wanted).distinct()
-    day = F.col("day")
-    grid = intervals_between(day - max(_LOOK_BACK_MINUTES) * MINUTE_MS, day + DAY_MS - 1, MINUTE_MS)
+    day, longest = F.col("day"), max(_LOOK_BACK_MINUTES)
+    grid = intervals_between(day - (longest + _TRUST_MINUTES) * MINUTE_MS, day + DAY_MS - 1, MINUTE_MS)
     timeline = Window.partitionBy(day).orderBy("minute")
-    means = {f"mean_{n}": F.avg("usual_rps").over(timeline.rowsBetween(-n, -1)) for n in _LOOK_BACK_MINUTES}
-    return (
+    means = {f"mean_{n}": F.avg("rps").over(timeline.rowsBetween(-n, -1)) for n in _LOOK_BACK_MINUTES}
+    return materialize(
         days.withColumn("minute", F.explode(grid))
         .join(counts, "minute", "left")
         .withColumn("rps", F.zeroifnull("count") / 60)
-        .withColumn("usual_rps", F.least("rps", flood_rps))
-        .withColumns(means)
-        .where(F.col("minute") >= day)
+        .withColumns({**means, "peak": F.max("rps").over(timeline.rowsBetween(-longest, -1))})
     )
 
 

@@ -20,12 +20,14 @@ from footfall.storage.scratch import materialize_and_measure
 HOLD_OUT_DATE = date(2024, 3, 6)
 
 
-def fit_linear(training: DataFrame, features: Sequence[Column], label: Column, penalty: float = 0.01) -> Column:
-    """Fit a ridge regression, and return its prediction as an expression of the same ``features``."""
-    examples, found = _examples(training, features, label)
+def fit_linear(
+    training: DataFrame, features: Sequence[Column], label: Column, penalty: float = 0.01, weight: Column | float = 1.0
+) -> Column:
+    """Fit a weighted ridge regression, and return its prediction as an expression of the same ``features``."""
+    examples, found = _examples(training, features, label, weight)
     if not found["varies"]:
         return F.lit(found["mean"] or 0.0)
-    return _linear_form(LinearRegression(regParam=penalty, solver="normal").fit(examples), features)
+    return _linear_form(LinearRegression(regParam=penalty, solver="normal", weightCol="weight").fit(examples), features)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column, penalty: float = 0.01) -> Column:
@@ -59,9 +61,12 @@ def _numeric(feature: Column) -> Column:
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
-def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> tuple[DataFrame, dict]:
+def _examples(
+    training: DataFrame, features: Sequence[Column], label: Column, weight: Column | float = 1.0
+) -> tuple[DataFrame, dict]:
+    examples = training.select(F.array(*map(_numeric, features)), label.cast("double"), F.lit(weight))
     table, found = materialize_and_measure(
-        training.select(F.array(*map(_numeric, features)).alias("features"), label.cast("double").alias("label")),
+        examples.toDF("features", "label", "weight"),
         mean=F.avg("label"),
         varies=F.min("label") < F.max("label"),
     )

@@ -14,19 +14,20 @@ from footfall.storage.scratch import materialize, materialize_and_measure
 
 # Products count as related if a client found them at most this many new products apart.
 _REACH = 5
-# A weaker affinity counts as noise. A product's affinities add up to less than 1, so the model stays sparse.
-_MIN_AFFINITY = 0.01
 # Added to a product's viewers, so that what one or two clients did weighs little.
 _SHRINKAGE = 2
 # General popularity weighs as much as this many viewed products.
 _POPULARITY_WEIGHT = 3
 
 
-def product_suggestions(hits: DataFrame, count: int = 10) -> DataFrame:
+def product_suggestions(hits: DataFrame, count: int = 10, min_affinity: float = 0.01) -> DataFrame:
     """The ``count`` best products that each client with a product hit hasn't seen yet.
 
     A product scores its relatedness to everything the client viewed, plus a little for its popularity.
     Clients and products are never crossed: among unrelated products only the most popular unseen ones can win.
+
+    Two products are unrelated if one makes up no more than ``min_affinity`` of what is found around the other. Those
+    shares add up to less than 1, so a product has under 1 / ``min_affinity`` neighbours. With 0, every pair counts.
     """
     views, found = materialize_and_measure(
         hits.where(is_product("page"))
@@ -39,7 +40,8 @@ def product_suggestions(hits: DataFrame, count: int = 10) -> DataFrame:
     viewers = views.groupBy("product").agg(F.count("*").alias("viewers"))
     products = with_rank(viewers.withColumn("popularity", popularity), [F.desc("viewers"), "product"])
 
-    related = views.join(_neighbours(views, products), "product").select("client_ip", "other", "affinity", "popularity")
+    neighbours = _neighbours(views, products, min_affinity)
+    related = views.join(neighbours, "product").select("client_ip", "other", "affinity", "popularity")
     # Among the products that rank within a client's own count plus ``count``, at least ``count`` are unseen.
     ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank_no")
     popular = views.groupBy("client_ip").count().select("client_ip", ranks).join(products, "rank_no")
@@ -58,7 +60,7 @@ def product_suggestions(hits: DataFrame, count: int = 10) -> DataFrame:
     return best.select("client_ip", "rank_no", "product", "score")
 
 
-def _neighbours(views: DataFrame, products: DataFrame) -> DataFrame:
+def _neighbours(views: DataFrame, products: DataFrame, min_affinity: float) -> DataFrame:
     """The ``other`` products found around a ``product``, with their share of those finds as ``affinity``."""
     # A client's window has one row per product, so the catalogue bounds it, not the client's traffic.
     history = Window.partitionBy("client_ip").orderBy("first_ts", "product")
@@ -72,7 +74,7 @@ def _neighbours(views: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(
         pairs.join(products.select("product", "viewers"), "product")
         .withColumn("affinity", F.col("count") / (len(offsets) * (F.col("viewers") + _SHRINKAGE)))
-        .where(F.col("affinity") > _MIN_AFFINITY)
+        .where(F.col("affinity") > min_affinity)
         .join(products.select(F.col("product").alias("other"), "popularity"), "other")
         .select("product", "other", "affinity", "popularity")
     )

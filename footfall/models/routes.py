@@ -1,9 +1,11 @@
-"""Learn a site's route templates, such as ``/p/{slug}`` or ``/img/{id}/main.jpg``, from its URLs alone."""
+"""Learn a site's route templates, such as ``/p/{slug}`` or ``/img/{id}/main.jpg``, from its request log."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.statuses import is_success
 from footfall.functions.urls import path_segments
+from footfall.operators.joins import look_up
 from footfall.operators.sessions import SESSION, label_hits
 from footfall.sources.requests import read_hits, read_requests
 from footfall.storage.scratch import materialize, materialize_and_measure
@@ -11,30 +13,48 @@ from footfall.storage.scratch import materialize, materialize_and_measure
 # A number, a long hexadecimal token or a UUID.
 _IDENTIFIER = r"\A(?:\d+|(?=.*\d)[0-9a-fA-F-]{12,})\z"
 _EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{0,4}\z"
+# A segment keeps its name among variable siblings if it has this many times the clients of their median.
+_STANDS_OUT = 20
 
 
-def learn_routes(rows: DataFrame, min_variants: int = 8, min_sections: int = 100) -> DataFrame:
-    """Map each distinct ``page`` of ``rows`` to its ``route_template``, which leaves out the host.
+def learn_routes(requests: DataFrame, min_variants: int = 8, min_sections: int = 100) -> DataFrame:
+    """Map each distinct ``page`` of ``requests`` to its ``route_template``, which leaves out the host.
 
     Identifiers are placeholders outright. Any other segment becomes one where ``min_variants`` different
     segments of its shape follow the same template prefix; a site may have up to ``min_sections`` fixed first
     segments. A new placeholder pools the evidence beneath it, so passes repeat until nothing changes.
+
+    Scanners can't erase a route. Segments that were never served successfully don't count against those that were,
+    and are pooled among themselves. And a segment whose distinct clients stand out from its siblings' stays as it is.
     """
-    segments = F.transform(path_segments("page"), _describe)
-    pages = materialize(rows.select("page").distinct().withColumn("parts", segments))
+    clients = F.count_distinct(F.when(is_success(), F.col("client_ip"))).alias("clients")
+    pages = requests.groupBy("page").agg(clients).withColumn("parts", F.transform(path_segments("page"), _describe))
     while True:
+        pages = materialize(pages)
         # The place of a segment: a hash of the template before it, with its own shape.
         place = F.xxhash64(F.slice("parts.text", 1, F.col("index")), "part.shape").alias("place")
-        placed = pages.select("*", F.posexplode("parts").alias("index", "part")).select("page", "index", "part", place)
-        needed = F.when(F.col("index") == 0, min_sections).otherwise(min_variants)
-        variable, found = materialize_and_measure(
-            placed.groupBy("place", "index").agg((F.count_distinct("part.text") >= needed).alias("is_variable")),
-            count=F.count_if("is_variable"),
-        )
+        placed = pages.select("*", F.posexplode("parts").alias("index", "part"))
+        placed = placed.select("page", "clients", "index", "part", place)
+        variable, found = materialize_and_measure(_variable(placed, min_variants, min_sections), count=F.count("*"))
         if not found["count"]:
             template = F.concat(F.lit("/"), F.array_join("parts.text", "/"))
             return pages.select("page", template.alias("route_template"))
-        pages = materialize(_generalize(pages, placed.join(variable.where("is_variable"), "place", "semi")))
+        pages = _generalize(pages, placed.join(variable, ["place", "part"], "semi"))
+
+
+def _variable(placed: DataFrame, min_variants: int, min_sections: int) -> DataFrame:
+    """The ``place`` and ``part`` of the literal segments that are to become placeholders."""
+    clients = F.col("clients")
+    segments = materialize(placed.groupBy("place", "index", "part").agg(F.sum(clients).alias("clients")))
+    places = segments.groupBy("place").agg(
+        F.count("*").alias("variants"),
+        F.count_if(clients > 0).alias("served"),
+        F.median(F.nullif(clients, F.lit(0))).alias("usual_clients"),
+    )
+    needed = F.when(F.col("index") == 0, min_sections).otherwise(min_variants)
+    is_one_of_many = (F.col("served") >= needed) & (clients < _STANDS_OUT * F.col("usual_clients"))
+    varies = F.when(clients > 0, is_one_of_many).otherwise(F.col("variants") >= min_variants)
+    return look_up(segments.where("part.text != part.shape"), places, "place").where(varies).select("place", "part")
 
 
 def route_counts(hits: DataFrame, routes: DataFrame) -> DataFrame:
@@ -61,13 +81,14 @@ def _generalize(pages: DataFrame, variable_parts: DataFrame) -> DataFrame:
         return F.when(F.array_contains("indexes", index), part.withField("text", part.shape)).otherwise(part)
 
     indexes = variable_parts.groupBy("page").agg(F.collect_list("index").alias("indexes"))
-    return pages.join(indexes, "page", "left").select("page", F.transform("parts", replaced).alias("parts"))
+    return pages.join(indexes, "page", "left").withColumn("parts", F.transform("parts", replaced)).drop("indexes")
 
 
 def learn_url_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every requested URL its route template, so that anything counted by URL can be grouped by route."""
-    urls = materialize(read_requests(spark, data_dir).groupBy("url", "page").agg(F.count("*").alias("request_count")))
-    return urls.join(learn_routes(urls), "page").select("url", "route_template", "request_count")
+    requests = read_requests(spark, data_dir)
+    urls = requests.groupBy("url", "page").agg(F.count("*").alias("request_count"))
+    return urls.join(learn_routes(requests), "page").select("url", "route_template", "request_count")
 
 
 def session_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:

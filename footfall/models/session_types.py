@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.statuses import is_failure
 from footfall.functions.urls import PAGE_KINDS, page_kind
-from footfall.operators.sessions import SESSION, sessionize
+from footfall.operators.sessions import sessionize
 from footfall.plans.sessions import session_sizes
 from footfall.sources.requests import read_hits, read_requests
 from footfall.storage.scratch import materialize_and_measure
@@ -57,6 +57,7 @@ def unusual_sessions(requests: DataFrame) -> DataFrame:
     """Score how far each session departs from ordinary ones, and name the trait that departs most.
 
     Sessions are formed from requests of every status here, or a scanner that only meets errors would have none.
+    So they are numbered by ``visit_no``, which needn't be the ``session_id`` of other tables.
     A trait's surprise is -log10 of the share of sessions that are at least as extreme in it, and
     ``unusual_score`` adds these up: 0 is utterly ordinary, and each further point is ten times rarer.
     """
@@ -74,7 +75,8 @@ def unusual_sessions(requests: DataFrame) -> DataFrame:
     surprised = binned.withColumns(_surprises(binned, list(traits)))
     strongest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in traits))
     return surprised.select(
-        *SESSION,
+        "client_ip",
+        F.col("session_id").alias("visit_no"),
         "start_ms",
         "duration_ms",
         F.col("hit_count").alias("request_count"),

@@ -15,7 +15,7 @@ _RESULT_SCHEMA = pa.schema(
 )
 # No 64-bit gap has a logarithm above 44, so there are never more than 22,000 bins.
 _BINS_PER_UNIT = 500
-_MAX_ITERATIONS = 20_000
+_MAX_ITERATIONS = 200_000
 _MIN_VARIANCE = 1e-18
 
 
@@ -64,10 +64,10 @@ def _maximize_likelihood(
         variance = (mass * (variances + (means - mean[:, None]) ** 2)).sum(axis=1) / total
         previous, fit = fit, np.array([total / total.sum(), mean, np.sqrt(np.maximum(variance, _MIN_VARIANCE))])
         if np.allclose(fit, previous, rtol=1e-9, atol=0):
-            break
+            return fit
         densities = _log_densities(fit, means)
         membership = np.exp(densities - np.logaddexp(*densities))
-    return fit
+    raise ArithmeticError(f"the mixture of pauses did not converge in {_MAX_ITERATIONS} iterations")
 
 
 def _crossing(fit: np.ndarray) -> float | None:

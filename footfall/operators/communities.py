@@ -1,5 +1,8 @@
 """Community detection by modularity: a parallel form of the Louvain method."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,34 +10,31 @@ from footfall.operators.joins import look_up, relabel
 from footfall.storage.scratch import materialize, materialize_and_measure
 
 # If all nodes moved at once, neighbours would keep swapping places.
-_MOVING_PERCENT = 65
+_MOVING_PERCENTS = (65, 50, 30, 10)
 
 
-def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Give each ``node`` of the weighted, loop-free ``edges`` a ``community``. Direction is ignored.
 
-    In each of ``sweeps`` per level, nodes move to the neighbouring community that raises modularity most. The
-    communities then become the nodes of the next level, until a level gains less than ``min_gain``. A last sweep
-    lets single nodes leave groups that were formed too early.
+    Nodes move to the neighbouring community that raises modularity most, sweep after sweep. The communities then
+    become the nodes of the next level. Both loops run until modularity has converged to within ``tolerance``. At the
+    end, single nodes may leave groups that were formed too early.
     """
     ends = F.xxhash64("source"), F.xxhash64("target")
     directions = F.array(*(F.struct(a.alias("source"), b.alias("target")) for a, b in (ends, ends[::-1])))
     finest, nodes, total, modularity = _graph(edges.select(F.inline(directions), "weight"))
 
     links, degrees, levels = finest, nodes, []
-    gain = min_gain
-    while gain >= min_gain:
-        members = degrees.withColumn("community", F.col("node"))
-        for sweep in range(sweeps):
-            members = materialize(_move_nodes(links, members, total, seed=len(levels) * sweeps + sweep))
-        levels.append(members.select("node", "community"))
+    gain = tolerance
+    while gain >= tolerance:
+        levels.append(_settle(links, degrees.withColumn("community", F.col("node")), total, tolerance))
         links, degrees, _, reached = _graph(relabel(relabel(links, "source", levels[-1]), "target", levels[-1]))
         gain, modularity = reached - modularity, reached
 
     members = nodes.withColumn("community", F.col("node"))
     for level in levels:
         members = relabel(members, "community", level)
-    refined = _move_nodes(finest, materialize(members), total, seed=-1).select("node", "community")
+    refined = _settle(finest, materialize(members), total, tolerance)
     names = edges.select(F.explode(F.array("source", "target")).alias("name")).distinct()
     return relabel(names.withColumn("id", F.xxhash64("name")), "id", refined).toDF("node", "community")
 
@@ -51,10 +51,32 @@ def _graph(arcs: DataFrame) -> tuple[DataFrame, DataFrame, float, float]:
     return links, degrees.drop("inner"), found["total"] or 1.0, found["modularity"] or 0.0
 
 
-def _move_nodes(links: DataFrame, members: DataFrame, total: float, seed: int) -> DataFrame:
-    """One sweep over ``members``: ``node``, ``degree`` and ``community``."""
-    may_move = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
-    neighbours = links.where(may_move & (F.col("source") != F.col("target")))
+def _settle(links: DataFrame, members: DataFrame, total: float, tolerance: float) -> DataFrame:
+    """Sweep until the moves that are left promise less than ``tolerance`` together, or singly if together they fail.
+
+    A sweep that loses modularity is undone, and one that fails to gain is followed by more cautious ones.
+    """
+    settled, reached, stalls = members, -math.inf, 0
+    promise = 2 * (F.col("best") - F.col("held")) / total
+    for sweep in count():
+        moves = _move_nodes(links, members, total, sweep, _MOVING_PERCENTS[stalls % len(_MOVING_PERCENTS)])
+        figures = {"held": F.sum("held") / total, "together": F.sum(promise), "singly": F.max(promise)}
+        moved, found = materialize_and_measure(moves, **{name: F.zeroifnull(each) for name, each in figures.items()})
+        if found["held"] < reached - 1e-12:
+            members = settled
+            continue
+        stalls = stalls + 1 if found["held"] - reached < tolerance else 0
+        if found["singly" if stalls else "together"] < tolerance:
+            return members.select("node", "community")
+        settled, members, reached = members, moved.select(members.columns), found["held"]
+
+
+def _move_nodes(links: DataFrame, members: DataFrame, total: float, seed: int, moving_percent: int) -> DataFrame:
+    """One sweep over ``members``: ``node``, ``degree`` and ``community``.
+
+    ``held`` is what a node added to modularity, times the total weight, before the sweep; ``best`` the most it could.
+    """
+    neighbours = links.where(F.col("source") != F.col("target"))
     ties = relabel(neighbours, "target", members.select("node", "community")).select("source", "target", "weight")
     options = (
         members.select("node", F.col("community").alias("option"), F.lit(0.0).alias("weight"))
@@ -66,9 +88,14 @@ def _move_nodes(links: DataFrame, members: DataFrame, total: float, seed: int) -
 
     stays, degree = F.col("option") == F.col("community"), F.col("degree")
     gain = F.col("weight") - degree * (F.col("volume") - F.when(stays, degree).otherwise(0)) / total
+    may_move = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < moving_percent
     return (
         look_up(options, volumes, "option")
         .join(members, "node")
         .groupBy("node", "degree")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
+        .agg(
+            F.max_by("option", F.struct(stays | may_move, gain, stays, "option")).alias("community"),
+            F.max(F.when(stays, gain)).alias("held"),
+            F.max(gain).alias("best"),
+        )
     )

@@ -87,6 +87,20 @@ def test_a_past_flood_does_not_spoil_the_load_forecast(spark):
     assert rms(forecast.predicted_rps - forecast.actual_rps) < 0.3 * forecast.actual_rps.std()
 
 
+@pytest.mark.parametrize(
+    ("hours", "factor", "extra"), [(6, 100, 0), (2, 1, 2000), (2, 1, 200), (12, 3, 0), (3, 0, 0), (1 / 60, 1, 5000)]
+)
+def test_the_load_forecast_follows_surges_and_outages(spark, samples, hours, factor, extra):
+    noon = ms(datetime(2024, 3, 8, 12, tzinfo=UTC))
+    copies = f"explode(array_repeat(ts, if(unix_millis(ts) - {noon} BETWEEN 0 AND {hours * 3.6e6 - 1}, {factor}, 1)))"
+    usual = spark.read.parquet(f"{samples}/sf0.1/requests.parquet").selectExpr(f"{copies} AS ts")
+    steady = spark.range(round(hours * 60) * extra).selectExpr(f"timestamp_millis({noon} + id div {extra} * 60000)")
+    requests = usual.union(steady).selectExpr("ts", "unix_millis(ts) AS time_ms")
+    minutes = next_minute_load(requests, LOG_END.date()).toArrow().to_pandas().sort_values("minute_start")
+    error = rms(minutes.predicted_rps - minutes.actual_rps)
+    assert error <= 1.05 * rms(minutes.actual_rps.diff())
+
+
 @pytest.mark.parametrize(
     ("query", "unit", "ratio"), [(predict_session_length, "ms", 0.98), (predict_unique_urls, "urls", 0.95)]
 )
@@ -269,3 +283,25 @@ def test_routes_generalize_what_varies_and_keep_what_is_fixed(run, tmp_path):
     assert {url: route for url, route, _ in tuples(run(learn_url_templates, folder))} == routes
     urls_per_route = pd.Series(routes).value_counts()
     assert {row[2:] for row in tuples(counts.result())} == {(r, 2 * n, n) for r, n in urls_per_route.items()}
+
+
+@pytest.mark.parametrize("status", [404, 200])
+def test_scanners_erase_no_route(run, tmp_path, status):
+    routes = {url: url for url in ("/cart", "/search", "/checkout/thanks", "/account/login")}
+    routes["/p/lamp-1234"] = "/p/{slug}"
+    visits = [request(at(0), f"person-{n}", url) for n in range(25) for url in routes]
+    folders = ("", "/account", "/checkout", "/p")
+    probes = [request(at(0), "scanner", f"{folder}/x{n}x", status) for n in range(1000) for folder in folders]
+    folder = write_tables(tmp_path, requests=visits + probes)
+
+    counts = run.start(session_route_counts, folder)
+    learned = {url: route for url, route, _ in tuples(run(learn_url_templates, folder))}
+    assert learned.items() >= routes.items()
+    assert set(learned.values()) == {*routes.values(), *(f"{folder}/{{name}}" for folder in folders)}
+    assert {route for client, _, route, *_ in tuples(counts.result()) if client != "scanner"} == set(routes.values())
+
+
+def test_an_unconverged_timeout_is_an_error(spark, mixed_dir, monkeypatch):
+    monkeypatch.setattr("footfall.models.timeout._MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        learn_session_timeout(spark, mixed_dir)
