@@ -3,51 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY_MS, HOUR_MS, SECOND_MS
+from footfall.functions.clock import DAY_MS, HOUR_MS, SECOND_MS, floor_to
 from footfall.functions.statuses import is_success
-from footfall.functions.urls import CART_SUFFIX, CHECKOUT_SUFFIX, is_confirmation
+from footfall.functions.urls import ASSET_EXTENSIONS, CART_SUFFIX, CHECKOUT_SUFFIX, is_confirmation, page_kind
 from footfall.operators.as_of import join_as_of
 from footfall.operators.joins import look_up
-from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, label_hits, sessionize, slot_of
+from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, sessionize
 from footfall.plans.sessions import REQUEST_SESSIONS_CTE
 from footfall.sources.requests import REQUEST_HITS_CTE, read_hits, read_requests
 from footfall.storage.scratch import materialize
 
 
 def exits_by_latency(hits: DataFrame) -> DataFrame:
-    """How often nothing follows a hit in its session, by the backend's processing time.
+    """How often a hit is its session's last, by the backend's processing time.
 
-    Buckets start at 0 and at powers of two milliseconds. Hits without a usable time are left out.
+    Each session has one exit: its last hit by ``ts``, then ``url``, then the slowest. Buckets start at 0 and at powers
+    of two milliseconds. Hits without a usable time are left out.
     """
     latency_ms = F.col("backend_processing_time") * SECOND_MS
     bucket = F.when(latency_ms >= 1, F.pow(F.lit(2), F.floor(F.log2(latency_ms)))).otherwise(0.0)
-    exits = F.count_if(F.col("time_ms") == F.col("session_end_ms"))
+    hits = hits.withColumn("latency_from_ms", F.when((latency_ms >= 0) & (latency_ms < float("inf")), bucket))
+    sessions = sessionize(hits, measures={"last_hit": (F.max, F.struct("ts", "url", "latency_from_ms"))})
+    exits = sessions.groupBy("last_hit.latency_from_ms").agg(F.count("*").alias("exit_count"))
     return (
-        label_hits(hits)
-        .where((latency_ms >= 0) & (latency_ms < float("inf")))
-        .groupBy(bucket.alias("latency_from_ms"))
-        .agg(F.count("*").alias("hit_count"), exits.alias("exit_count"), (exits / F.count("*")).alias("exit_rate"))
+        hits.dropna(subset="latency_from_ms")
+        .groupBy("latency_from_ms")
+        .agg(F.count("*").alias("hit_count"))
+        .join(exits, "latency_from_ms", "left")
+        .fillna({"exit_count": 0})
+        .withColumn("exit_rate", F.col("exit_count") / F.col("hit_count"))
     )
 
 
 def dead_links(requests: DataFrame) -> DataFrame:
-    """Pairs of a page that was answered with 404 and the page that the client hit just before.
+    """Pairs of a page that was answered with 404 and the page that the client saw just before.
 
-    The log has no referrer, so the client's latest hit within one session gap stands in for it. A 404 without
-    one, as in most scans, is left out.
+    The log has no referrer. The client's latest hit that is strictly earlier, by at most one session gap, stands in
+    for it; assets and API calls don't count, as they link to nothing. A 404 without one, as in most scans, is left out.
     """
-    moment = [*CLIENT, "time_ms"]
+    moment, reach_us = [*CLIENT, "time_us"], SESSION_GAP_MS * 1000
+    requests, slot = requests.withColumn("time_us", F.unix_micros("ts")), floor_to("time_us", reach_us)
     missing = materialize(requests.where("elb_status_code = 404").groupBy(*moment, "page").count())
     # Only hits in the slot of a 404, or in the slot before, can precede it closely enough.
-    slots = F.explode(F.array(slot_of("time_ms"), slot_of("time_ms") - SESSION_GAP_MS)).alias("slot")
-    hits = requests.where(is_success()).withColumn("slot", slot_of("time_ms"))
-    nearby_hits = materialize(
-        look_up(hits, missing.select(*CLIENT, slots).distinct(), [*CLIENT, "slot"], "semi")
+    slots = F.explode(F.array(slot, slot - reach_us)).alias("slot")
+    views = requests.where(is_success() & ~page_kind(F.col("page")).isin("asset", "api")).withColumn("slot", slot)
+    nearby = materialize(
+        look_up(views, missing.select(*CLIENT, slots).distinct(), [*CLIENT, "slot"], "semi")
         .groupBy(*moment)
         .agg(F.min("page").alias("page"))
     )
     return (
-        join_as_of(missing, nearby_hits, CLIENT, "time_ms", tolerance=SESSION_GAP_MS, slice_width=SESSION_GAP_MS)
+        join_as_of(missing, nearby, CLIENT, "time_us", tolerance=reach_us, slice_width=reach_us, allow_equal=False)
         .where(F.isnotnull("match"))
         .groupBy(F.col("match.page").alias("from_page"), F.col("page").alias("missing_page"))
         .agg(F.sum("count").alias("request_count"), F.count_distinct("client_ip").alias("client_count"))
@@ -96,20 +102,26 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLOW_RESPONSE_EXITS_SQL = f"""
 WITH {REQUEST_SESSIONS_CTE},
+bucketed AS (
+    SELECT *, CASE WHEN NOT isfinite(ms) THEN NULL WHEN ms >= 1 THEN pow(2, floor(log2(ms))) WHEN ms >= 0 THEN 0 END
+                  AS latency_from_ms
+    FROM (SELECT *, backend_processing_time * 1000 AS ms FROM session_hits)),
 answered AS (
-    SELECT backend_processing_time * 1000 AS ms, time_ms = end_ms AS is_exit
-    FROM session_hits JOIN sessions USING (client_ip, session_id))
-SELECT CASE WHEN ms >= 1 THEN pow(2, floor(log2(ms))) ELSE 0 END AS latency_from_ms, count(*) AS hit_count,
-       count(*) FILTER (is_exit) AS exit_count, count(*) FILTER (is_exit) / count(*) AS exit_rate
-FROM answered WHERE ms >= 0 AND isfinite(ms) GROUP BY 1"""
+    SELECT latency_from_ms, row_number() OVER backwards = 1 AS is_exit FROM bucketed
+    WINDOW backwards AS (PARTITION BY client_ip, session_id ORDER BY ts DESC, url DESC, latency_from_ms DESC))
+SELECT latency_from_ms, count(*) AS hit_count, count(*) FILTER (is_exit) AS exit_count,
+       count(*) FILTER (is_exit) / count(*) AS exit_rate
+FROM answered WHERE latency_from_ms IS NOT NULL GROUP BY 1"""
 
 BROKEN_LINKS_SQL = f"""
 WITH {REQUEST_HITS_CTE},
-moments AS (SELECT client_ip, time_ms, min(page) AS page FROM request_hits GROUP BY ALL)
+views AS (
+    SELECT client_ip, epoch_us(ts) AS us, min(page) AS page FROM request_hits
+    WHERE split_part(page, '.', -1) NOT IN {ASSET_EXTENSIONS} AND page NOT LIKE '%/api/%' GROUP BY ALL)
 SELECT h.page AS from_page, m.page AS missing_page, count(*) AS request_count,
        count(DISTINCT m.client_ip) AS client_count
-FROM timed m ASOF JOIN moments h ON m.client_ip = h.client_ip AND m.time_ms >= h.time_ms
-WHERE m.elb_status_code = 404 AND m.time_ms - h.time_ms <= 900000 GROUP BY 1, 2"""
+FROM timed m ASOF JOIN views h ON m.client_ip = h.client_ip AND epoch_us(m.ts) > h.us
+WHERE m.elb_status_code = 404 AND epoch_us(m.ts) - h.us <= 900000000 GROUP BY 1, 2"""
 
 ABANDONED_CARTS_SQL = f"""
 WITH {REQUEST_SESSIONS_CTE},
