@@ -15,6 +15,8 @@ from footfall.plans import (
     ingest,
     log_analysis,
     navigation,
+    privacy,
+    segments,
     service_health,
     session_stats,
     session_table,
@@ -73,6 +75,12 @@ SPECIFICATIONS = {
     sessions.session_url_counts: sessions.SESSION_URL_COUNTS_SQL,
     sessions.sessions_by_ip_and_agent: sessions.SESSIONS_BY_IP_AND_AGENT_SQL,
     sessions.sessions_with_max_length: sessions.SESSIONS_WITH_MAX_LENGTH_SQL,
+    log_analysis.session_report_records: log_analysis.SESSION_REPORT_RECORDS_SQL,
+    privacy.erase_client_history: privacy.ERASE_CLIENT_HISTORY_SQL,
+    privacy.expire_old_requests: privacy.EXPIRE_OLD_REQUESTS_SQL,
+    segments.browser_device_report: segments.BROWSER_DEVICE_REPORT_SQL,
+    segments.compare_session_periods: segments.COMPARE_SESSION_PERIODS_SQL,
+    segments.explain_server_errors: segments.EXPLAIN_SERVER_ERRORS_SQL,
     tuning.delivery_lateness_impact: tuning.DELIVERY_LATENESS_IMPACT_SQL,
     tuning.gap_threshold_sweep: tuning.GAP_THRESHOLD_SWEEP_SQL,
     tuning.inter_hit_gap_histogram: tuning.INTER_HIT_GAP_HISTOGRAM_SQL,
