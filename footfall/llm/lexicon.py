@@ -2,7 +2,8 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import ahocorasick
 
@@ -12,7 +13,7 @@ _HOMOGLYPHS = {
     **dict(zip("авекмнорстухѕіјԁԛԝӏ", "abekmhopctyxsijdqwl")),
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx")),
     **dict(zip("αβεικνορτυχϲ", "abeikvoptuxc")),
-    **dict(zip("ıɑɡłø", "iaglo")),
+    **dict(zip("ıɑɡ", "iag")),
 }
 # Digits and symbols that are written for letters.
 _SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
@@ -20,23 +21,35 @@ _SUBSTITUTE_RUN = re.compile(r"[0-9@$!]+")
 _NO_SYMBOLS = str.maketrans("@$!", "   ")
 
 
-class _PlainCharacters(dict):
-    """A table for `str.translate` that works out each character's plain form when it first occurs."""
+class _Translation(dict):
+    """A table for `str.translate` that works out each character's replacement when it first occurs."""
+
+    def __init__(self, replacement: Callable[[str], str]):
+        super().__init__()
+        self._replacement = replacement
 
     def __missing__(self, code: int) -> str:
-        decomposed = unicodedata.normalize("NFKD", _HOMOGLYPHS.get(chr(code), chr(code)))
-        parts = [_HOMOGLYPHS.get(part, part) for part in decomposed]
-        visible = "".join(part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf")).casefold()
-        self[code] = "".join(part if part.isalnum() or part in "@$!" else " " for part in visible)
-        return self[code]
+        return self.setdefault(code, self._replacement(chr(code)))
+
+
+def _plain(character: str) -> str:
+    if unicodedata.category(character) == "Cf" or unicodedata.name(character, "").startswith("COMBINING"):
+        return ""
+    is_kept = unicodedata.category(character)[0] in "LMN" or character in "@$!"
+    return _HOMOGLYPHS.get(character, character).lower()[0] if is_kept else " "
 
 
-_PLAIN = _PlainCharacters()
+def _unaccented(character: str) -> str:
+    base = _plain(unicodedata.normalize("NFD", character)[0])
+    return base if base.isascii() and base.isalpha() else character
+
+
+_PLAIN, _UNACCENTED = _Translation(_plain), _Translation(_unaccented)
 
 
 def folded_words(text: str) -> list[str]:
-    """The words in lower case, without accents or invisible characters, and with letters for their look-alikes."""
-    return _SUBSTITUTE_RUN.sub(_as_letters, text.translate(_PLAIN)).split()
+    """The words in lower case, without invisible characters or stray marks, and with letters for their look-alikes."""
+    return _SUBSTITUTE_RUN.sub(_as_letters, unicodedata.normalize("NFKC", text).translate(_PLAIN)).split()
 
 
 def _as_letters(run: re.Match) -> str:
@@ -55,7 +68,10 @@ def pattern_of(term: str) -> str:
 
 
 class Matcher:
-    """Finds ``patterns``, except within an occurrence of one of the patterns in ``exceptions``."""
+    """Finds ``patterns``, except within an occurrence of one of the patterns in ``exceptions``.
+
+    Accents tell words apart, but also disguise them. So a pattern with accents needs them, and one without ignores any.
+    """
 
     def __init__(self, patterns: Iterable[str], exceptions: Iterable[str]):
         self._automaton = ahocorasick.Automaton()
@@ -69,7 +85,9 @@ class Matcher:
         if not len(self._automaton):
             return
         text = f" {' '.join(words)} "
-        found = [(end + 1 - length, end + 1, number) for end, (number, length) in self._automaton.iter(text)]
+        views = [text] if text.isascii() else [text, text.translate(_UNACCENTED)]
+        hits = chain.from_iterable(map(self._automaton.iter, views))
+        found = {(end + 1 - length, end + 1, number) for end, (number, length) in hits}
         excepted_until = 0
         for start, end, number in sorted(found, key=lambda match: (match[0], match[2] is not None)):
             if number is None:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from footfall.llm import mixing
 from footfall.llm.embedding_dedup import embedding_classes
 from footfall.llm.impact_search import quantized, top_inner_products
+from footfall.llm.lexicon_learning import learn_lexicon
 from footfall.llm.line_dedup import remove_repeated_lines
 from footfall.llm.lm_scoring import score_texts
 from footfall.llm.near_dedup import near_duplicate_classes
 from footfall.llm.packing import pack_pieces
 from footfall.llm.quality import fit_quality_model, score_quality
 from footfall.llm.tokenizing import cut_documents
-from footfall.llm.toxicity import TOXIC_SCORE, learn_lexicon, score_toxicity
+from footfall.llm.toxicity import score_toxicity
 from footfall.sources.tables import read_table
 
 WINDOW = 4096
@@ -76,7 +77,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity under a learned lexicon, a third of the labels being held out."""
     docs = read_table(spark, data_dir, "documents")
     lexicon = learn_lexicon(docs, _training_labels(spark, data_dir, "toxic"))
-    return _verdicts(score_toxicity(docs, lexicon), TOXIC_SCORE)
+    return _verdicts(score_toxicity(docs, lexicon), 0.7)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,29 @@
-"""Score toxicity by the density of a weighted lexicon's terms, and learn that lexicon from labelled texts.
+"""Score toxicity by the density of a weighted lexicon's terms.
 
 A text's density is the weight of its matches over the square root of its number of words. The root lets length
-dilute a stray word without letting a long text hide an abusive passage.
+dilute a stray word without letting a long text hide an abusive passage. The odds of being toxic are taken to be
+proportional to the density.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import owners_of, small_batches
-from footfall.llm.labels import MAX_EXAMPLES, labelled_examples
 from footfall.llm.lexicon import Matcher, folded_words, pattern_of
-from footfall.llm.tables import spread, store, text_or_empty
-
-TOXIC_SCORE = 0.7
-
-_STEM_LENGTHS = (4, 5, 6)
-# A learned term must find this many toxic texts for each clean one that it flags.
-_TOXIC_PER_CLEAN = 4
-_TALLY_BYTES = 8 << 20
+from footfall.llm.tables import spread, text_or_empty
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The weight of each folded pattern, the patterns that excuse matches, and the density that counts as toxic."""
+    """The weight of each folded pattern, the patterns that excuse matches, and the density that scores one half."""
 
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
-    toxic_density: float = 0.02
+    even_density: float = 0.01
 
     @classmethod
     def of(cls, weights: Mapping[str, float], exceptions: Iterable[str] = ()) -> "Lexicon":
@@ -58,126 +47,22 @@ ENGLISH_INSULTS = Lexicon.of(
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataFrame:
-    """Add ``score``, from 0 to 1, which reaches `TOXIC_SCORE` where the whole ``text`` has the toxic density.
+    """Add ``score``: the probability that the whole ``text`` is toxic. It replaces a column of that name.
 
-    It replaces a column of that name. Of matches that start at the same word, the heaviest counts. A null or empty
-    text scores 0. Every row is scored on its own, so repeats and nulls elsewhere don't matter. Nothing is shuffled.
+    Matches that overlap all count. A null or empty text scores 0. Every row is scored on its own, so repeats and
+    nulls elsewhere don't matter. Nothing is shuffled.
     """
-    half_score_density = lexicon.toxic_density * (1 - TOXIC_SCORE) / TOXIC_SCORE
-    return spread(docs).withColumn("score", 1 - half_score_density / (_density(lexicon) + half_score_density))
-
-
-def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    given: Lexicon = ENGLISH_INSULTS,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = 5000,
-) -> Lexicon:
-    """Extend and reweigh a ``given`` lexicon on up to ``max_examples`` whole labelled texts, and fit its threshold.
-
-    ``labels`` has ``doc_id`` and ``label``, 1 for toxic; see `labelled_examples` for nulls and repeats. Up to
-    ``max_terms`` words and word beginnings that mostly occur in toxic texts are considered. Most are just rare words
-    of such texts, so one is added only if it explains texts that better terms don't, or is far beyond chance. A term's
-    weight is the smoothed share of toxic texts among those that have it. Without examples, ``given`` is returned.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    examples = labelled_examples(docs, labels, max_examples).select("text", (F.col("label") >= 0.5).alias("is_toxic"))
-    examples = store(examples).repartition(cores)
-
-    tallies = examples.mapInArrow(_tally_patterns, "pattern string, toxic long, clean long")
-    totals = tallies.groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    likely = totals.where(f"toxic >= greatest(2, {_TOXIC_PER_CLEAN} * clean)").orderBy(F.desc("toxic"), "pattern")
-    patterns = list(dict.fromkeys([*given.weights, *(row.pattern for row in likely.limit(max_terms).collect())]))
-
-    find = partial(_find_patterns, patterns=patterns, exceptions=given.exceptions)
-    found = examples.mapInArrow(find, "is_toxic boolean, patterns array<int>, repeats array<int>").toArrow()
-    lexicon = replace(given, weights=_chosen_weights(found, patterns, given.weights))
-
-    measured = examples.select("is_toxic", _density(lexicon).alias("density")).toArrow()
-    best = _best_threshold(measured["density"].to_numpy(), measured["is_toxic"].to_numpy())
-    return replace(lexicon, toxic_density=best or given.toxic_density)
-
 
-def _density(lexicon: Lexicon):
     @F.arrow_udf("double")
-    def density(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher, weights = Matcher(lexicon.weights, lexicon.exceptions), list(lexicon.weights.values())
 
         def of_text(text: str) -> float:
-            words, heaviest = folded_words(text), {}
-            for start, number in matcher.matches(words):
-                heaviest[start] = max(heaviest.get(start, 0.0), weights[number])
-            return sum(heaviest.values()) / math.sqrt(len(words) or 1)
+            words = folded_words(text)
+            density = sum(weights[number] for _, number in matcher.matches(words)) / math.sqrt(len(words) or 1)
+            return density / (density + lexicon.even_density)
 
         for texts in batches:
             yield pa.array([of_text(text.as_py()) for text in texts], pa.float64())
 
-    return density(text_or_empty())
-
-
-def _tally_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each word and each word beginning occurs."""
-    schema = pa.schema({"pattern": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
-    for batch in small_batches(batches, max_bytes=_TALLY_BYTES, max_rows=_TALLY_BYTES):
-        toxic, clean = Counter(), Counter()
-        for text, is_toxic in zip(batch["text"].to_pylist(), batch["is_toxic"].to_pylist()):
-            words = {f" {word} " for word in set(folded_words(text))}
-            stems = {word[: length + 1] for word in words for length in _STEM_LENGTHS}
-            (toxic if is_toxic else clean).update(words | stems)
-        patterns = list(toxic.keys() | clean.keys())
-        counts = [[tally.get(pattern, 0) for pattern in patterns] for tally in (toxic, clean)]
-        yield pa.record_batch([patterns, *counts], schema=schema)
-
-
-def _find_patterns(
-    batches: Iterator[pa.RecordBatch], patterns: list[str], exceptions: tuple[str, ...]
-) -> Iterator[pa.RecordBatch]:
-    matcher, numbers = Matcher(patterns, exceptions), pa.list_(pa.int32())
-    for batch in batches:
-        hits = [Counter(number for _, number in matcher.matches(folded_words(text.as_py()))) for text in batch["text"]]
-        yield pa.record_batch(
-            {
-                "is_toxic": batch["is_toxic"],
-                "patterns": pa.array([list(found) for found in hits], numbers),
-                "repeats": pa.array([list(found.values()) for found in hits], numbers),
-            }
-        )
-
-
-def _chosen_weights(found: pa.Table, patterns: list[str], given: Mapping[str, float]) -> dict[str, float]:
-    """Cover the toxic examples greedily. ``patterns`` starts with the ``given`` ones, which always stay."""
-    lists = found["patterns"].combine_chunks()
-    text, pattern = owners_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-    repeats, is_toxic = found["repeats"].combine_chunks().flatten().to_numpy(), found["is_toxic"].to_numpy()
-
-    def occurrences(texts: np.ndarray, each: np.ndarray | int = 1) -> np.ndarray:
-        return np.bincount(pattern, texts[text] * each, len(patterns))
-
-    toxic, clean = occurrences(is_toxic), occurrences(~is_toxic)
-    chosen = np.arange(len(patterns)) < len(given)
-    flagged = np.zeros(len(is_toxic), bool)
-    flagged[text[(chosen & (toxic >= _TOXIC_PER_CLEAN * clean))[pattern]]] = True
-    lengths = np.array([len(each) for each in patterns])
-    while True:
-        missed = is_toxic & ~flagged
-        gain, uses = occurrences(missed) - _TOXIC_PER_CLEAN * clean, occurrences(missed, repeats)
-        useful = np.flatnonzero(~chosen & (gain >= 2) & (uses >= 3))
-        if not len(useful):
-            break
-        best = useful[np.lexsort((lengths[useful], uses[useful], gain[useful]))[-1]]
-        chosen[best] = flagged[text[pattern == best]] = True
-
-    chance = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
-    chosen |= (clean == 0) & (chance**toxic < 1e-9)
-    weights = (toxic + [given.get(each, 0.0) for each in patterns]) / (toxic + clean + 1)
-    return {patterns[number]: float(weights[number]) for number in np.flatnonzero(chosen)}
-
-
-def _best_threshold(densities: np.ndarray, is_toxic: np.ndarray) -> float | None:
-    """The density, midway between two that occur, above which flagging gains most; None if it never gains."""
-    levels, level = np.unique(np.append(0.0, densities), return_inverse=True)
-    gains = np.cumsum(np.bincount(level[1:], np.where(is_toxic, 1, -1), len(levels))[::-1])[::-1][1:]
-    if not len(gains) or gains.max() <= 0:
-        return None
-    return float(levels[gains.argmax() :][:2].mean())
+    return spread(docs).withColumn("score", probability(text_or_empty()))
