@@ -1,47 +1,62 @@
-"""Pack pieces of documents into training sequences by minimum bin slack.
+"""Pack documents into training sequences by minimum bin slack.
 
 A sequence opens with the longest piece left. A subset-sum over the histogram of the remaining lengths, kept as the
 bits of one integer, then finds the multiset that leaves the least room, and backtracking gives its counts.
 
 Each task packs its pieces as they stream by, from a bounded pool, so token ids aren't shuffled. Only the pieces of
-sequences that didn't come out full are dealt out again, to be packed with the leftovers of other tasks.
+sequences that didn't come out full are dealt out again, to be packed with the leftovers of other tasks. Where even
+those can't fill a sequence, as when many documents have one awkward length, pieces are cut to fit.
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping
-from functools import partial
-from itertools import chain
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate, chain, count, islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.arrays import owners_of, run_sums, starts_of
-from footfall.llm.tables import store, store_and_measure
+from footfall.llm.tables import spread, store, store_and_measure, text_or_empty
+from footfall.llm.tokenizing import ID_BYTES, Piece, Tokenization
 
-_PLACEMENT = ("sequence_id", "offset", "sequence_tokens")
+_PLACED = pa.schema(
+    dict.fromkeys([*Piece._fields, "sequence_id", "offset", "sequence_tokens"], pa.int64()) | {"ids": pa.binary()}
+)
 _SEQUENCE_BITS = 32
+_SEQUENCES_PER_BATCH = 256
 
 
-def pack_pieces(pieces: DataFrame, window: int, pool_size: int = 8192) -> DataFrame:
-    """Place each piece, by its ``length`` of 1 to ``window``, in a sequence of at most ``window`` tokens.
+def pack_documents(
+    docs: DataFrame, tokenization: Tokenization, window: int, max_slack: float = 0.01, pool_size: int = 8192
+) -> DataFrame:
+    """Tokenize each ``text`` and place every id once in sequences of at most ``window`` tokens.
 
-    Adds ``sequence_id`` (unique, not consecutive), ``offset`` (gapless from 0) and the sequence's ``sequence_tokens``
-    in place of any columns of those names; all others pass through. Every row is placed once, repeated ones too, and
-    pieces of equal length are interchangeable. Pieces are chosen from about ``pool_size`` at a time. A null length or
-    one out of range fails the job. The result is a written table, so the placement can't change between reads.
+    Returns the fields of each `Piece`, its ``sequence_id`` (unique, not consecutive), its ``offset`` there (gapless
+    from 0) and the ``sequence_tokens``. A document is cut at multiples of ``window``, and elsewhere only to fill a
+    sequence of which more than ``max_slack`` would stay empty. Pieces are chosen from ``pool_size`` at a time.
+
+    A null or empty text is the end id alone, and a text of any length is kept whole. Every row is a document, also if
+    it or its id repeats or the id is null. Pieces of equal length are interchangeable, so the placement depends on the
+    order of the input; it is written down and can't change between reads. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    pieces = pieces.drop(*_PLACEMENT)
-    schema = StructType(pieces.schema.fields + [StructField(name, LongType()) for name in _PLACEMENT])
-    pack = partial(_pack_stream, window=window, pool_size=pool_size)
 
-    has_room = F.col("sequence_tokens") < window
-    packed, found = store_and_measure(pieces.mapInArrow(partial(pack, turn=0), schema), left=F.count_if(has_room))
-    leftovers = packed.where(has_room).drop(*_PLACEMENT).repartition(found["left"] // pool_size + 1)
-    return packed.where(~has_room).union(store(leftovers.mapInArrow(partial(pack, turn=1), schema)))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pools = _pools(tokenization.pieces(batches, window), pool_size)
+        return _placed(chain.from_iterable(fill_windows(pool, window) for pool in pools), turn=0)
+
+    def pack_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = [Piece(**row) for batch in batches for row in batch.to_pylist()]
+        return _placed(top_up(fill_windows(pool, window), window, max_slack), turn=1)
+
+    texts = spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    schema, has_room = from_arrow_schema(_PLACED), F.col("sequence_tokens") < window
+    packed, found = store_and_measure(texts.mapInArrow(pack, schema), left=F.count_if(has_room))
+    leftovers = packed.where(has_room).select(*Piece._fields).repartition(found["left"] // pool_size + 1)
+    return packed.where(~has_room).union(store(leftovers.mapInArrow(pack_leftovers, schema)))
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -54,7 +69,7 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataF
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     width = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(window).cast("int")
-    padded = F.rpad(ids, width * 4, F.lit(pad_id.to_bytes(4, "little")))
+    padded = F.rpad(ids, width * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
     return sequences.select("sequence_id", padded.alias("ids"), "tokens", F.col("pieces.offset").alias("offsets"))
 
 
@@ -67,7 +82,9 @@ def closest_fill(lengths: list[int], waiting: Mapping[int, list], room: int) ->
     within_room, reachable, steps = (2 << room) - 1, 1, []
     for length in reversed(lengths[: bisect_right(lengths, room)]):
         steps.append((length, reachable))
-        spare, bundle = min(len(waiting[length]), room // length), 1
+        reachable |= reachable << length
+        # Further pieces of this length are added in bundles of 2, 4 and so on, which can make up any number.
+        spare, bundle = min(len(waiting[length]), room // length) - 1, 2
         while spare > 0:
             reachable |= reachable << min(bundle, spare) * length
             spare, bundle = spare - bundle, bundle * 2
@@ -84,53 +101,59 @@ def closest_fill(lengths: list[int], waiting: Mapping[int, list], room: int) ->
     return counts
 
 
-def fill_windows(piece_lengths: list[int], window: int) -> list[list[int]]:
-    """Group the positions of ``piece_lengths`` into sequences."""
-    waiting: dict[int, list[int]] = {}
-    for position, length in enumerate(piece_lengths):
-        if length is None or not 0 < length <= window:
-            raise ValueError(f"a piece of length {length} doesn't fit a window of {window}")
-        waiting.setdefault(length, []).append(position)
+def fill_windows(pieces: Iterable[Piece], window: int) -> Iterator[list[Piece]]:
+    """Group pieces of 1 to ``window`` ids into sequences, each as full as the pieces that are left allow."""
+    waiting: dict[int, list[Piece]] = {}
+    for piece in pieces:
+        waiting.setdefault(piece.length, []).append(piece)
     lengths = sorted(waiting)
 
-    def take(length: int, count: int) -> list[int]:
-        taken = [waiting[length].pop() for _ in range(count)]
+    def take(length: int, wanted: int) -> list[Piece]:
+        taken = [waiting[length].pop() for _ in range(wanted)]
         if not waiting[length]:
             del lengths[bisect_right(lengths, length) - 1]
         return taken
 
-    sequences = []
     while lengths:
-        room = window - lengths[-1]
         members = take(lengths[-1], 1)
-        for length, count in closest_fill(lengths, waiting, room).items():
-            members += take(length, count)
-        sequences.append(members)
-    return sequences
-
-
-def _pack_stream(batches: Iterator[pa.RecordBatch], window: int, pool_size: int, turn: int) -> Iterator[pa.RecordBatch]:
-    next_id = (2 * TaskContext.get().partitionId() + turn) << _SEQUENCE_BITS
-    for pool in _pools(batches, pool_size):
-        sequences = fill_windows(pool["length"].to_pylist(), window)
-        members = np.array([len(sequence) for sequence in sequences])
-        placed, sequence = pool.take(list(chain.from_iterable(sequences))), owners_of(members)
-        lengths = placed["length"].to_numpy().astype(np.int64)
-        tokens = run_sums(lengths, members)
-        placement = next_id + sequence, starts_of(lengths) - starts_of(tokens)[sequence], tokens[sequence]
-        for name, values in zip(_PLACEMENT, placement):
-            placed = placed.append_column(name, pa.array(values))
-        next_id += len(sequences)
-        yield from placed.to_batches()
-
-
-def _pools(batches: Iterator[pa.RecordBatch], pool_size: int) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= pool_size:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
+        for length, wanted in closest_fill(lengths, waiting, window - members[0].length).items():
+            members += take(length, wanted)
+        yield members
+
+
+def top_up(sequences: Iterable[list[Piece]], window: int, max_slack: float) -> Iterator[list[Piece]]:
+    """Break up the emptiest sequences to fill those of the others that have more than ``max_slack`` of room."""
+    waiting = deque(sorted(sequences, key=_tokens))
+    while waiting:
+        sequence = waiting.pop()
+        room = window - _tokens(sequence)
+        while waiting and room > max_slack * window:
+            piece = waiting[0].pop()
+            if piece.length > room:
+                piece, rest = piece.cut(room)
+                waiting[0].append(rest)
+            elif not waiting[0]:
+                waiting.popleft()
+            sequence.append(piece)
+            room -= piece.length
+        yield sequence
+
+
+def _tokens(sequence: list[Piece]) -> int:
+    return sum(piece.length for piece in sequence)
+
+
+def _pools(items: Iterator, size: int) -> Iterator[Iterator]:
+    """Runs of ``size`` items, each to be used up before the next. None is held, so an item is freed once it is used."""
+    return (chain([first], islice(items, size - 1)) for first in items)
+
+
+def _placed(sequences: Iterator[list[Piece]], turn: int) -> Iterator[pa.RecordBatch]:
+    """Number a task's sequences apart from those of all other tasks, in either turn."""
+    numbers = count((2 * TaskContext.get().partitionId() + turn) << _SEQUENCE_BITS)
+    for some in _pools(zip(numbers, sequences), _SEQUENCES_PER_BATCH):
+        rows = []
+        for number, sequence in some:
+            *offsets, tokens = accumulate((piece.length for piece in sequence), initial=0)
+            rows += [(*piece, number, offset, tokens) for piece, offset in zip(sequence, offsets)]
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=_PLACED)

@@ -16,9 +16,9 @@ from footfall.llm.lexicon_learning import learn_lexicon
 from footfall.llm.line_dedup import remove_repeated_lines
 from footfall.llm.lm_scoring import score_texts
 from footfall.llm.near_dedup import near_duplicate_classes
-from footfall.llm.packing import pack_pieces
+from footfall.llm.packing import pack_documents
 from footfall.llm.quality import fit_quality_model, score_quality
-from footfall.llm.tokenizing import cut_documents
+from footfall.llm.tokenizing import Tokenization
 from footfall.llm.toxicity import score_toxicity
 from footfall.sources.tables import read_table
 
@@ -87,9 +87,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"))
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digests, WINDOW)
+    pieces = pack_for_training(read_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> np.ndarray:
@@ -103,10 +102,11 @@ def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return sizes, targets, mixing.schedule_blocks(sizes, targets)
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents cut to the window. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The placed pieces with their ids and a checksum. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return cut_documents(docs, tokenizer_file, END_ID, WINDOW, by_word=True)
+    tokenization = Tokenization(docs.sparkSession, tokenizer_file, END_ID, by_word=True)
+    return pack_documents(docs, tokenization, WINDOW).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _is_held_out(folds: int, fold: int) -> Column:

@@ -1,81 +1,86 @@
 """Turn documents into token ids, cut into pieces that fit a window."""
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from footfall.llm.arrays import binary_runs, owners_of, ranges, run_sums, slices_of, small_batches, starts_of
-from footfall.llm.tables import spread, text_or_empty
+from footfall.llm.arrays import binary_runs, owners_of, ranges, run_sums, slices_of, small_batches
+from footfall.llm.words import Words
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_BATCH_BYTES = 4 << 20
-_REMEMBERED_IDS = 4 << 20
+ID_BYTES = 4
 
+_BATCH_BYTES = 2 << 20
+_TEXTS_PER_CALL = 128
+_REMEMBERED_IDS = 6 << 20
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int, by_word: bool = False) -> DataFrame:
-    """Tokenize each ``text``, add ``end_id``, and cut the ids into full windows and one shorter rest.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers) for
-    each piece. ``tokenizer_file`` is a file of the tokenizers library that the calling process can open. Set
-    ``by_word`` if that tokenizer drops white space and encodes each word on its own: then a word is encoded once
-    and looked up afterwards, which gives the same ids several times faster.
+class Piece(NamedTuple):
+    """``length`` ids, as little-endian unsigned 32-bit numbers, from ``start`` in a document of ``doc_tokens``."""
+
+    doc_id: int | None
+    start: int
+    length: int
+    doc_tokens: int
+    ids: bytes
+
+    def cut(self, length: int) -> tuple["Piece", "Piece"]:
+        head, rest = self.ids[: length * ID_BYTES], self.ids[length * ID_BYTES :]
+        return (
+            self._replace(length=length, ids=head),
+            self._replace(start=self.start + length, length=self.length - length, ids=rest),
+        )
 
-    A null or empty text is the end id alone, and a text of any length is kept whole. Every row is a document, also
-    if it or its id repeats or the id is null. Other columns are ignored, and an empty table gives no rows.
+
+class Tokenization:
+    """A file of the tokenizers library, which the calling process must be able to open, and the id that ends a text.
+
+    Set ``by_word`` if that tokenizer drops white space and encodes each word on its own. Then a word is encoded once
+    and looked up afterwards, which gives the same ids several times faster.
     """
-    kind = _WordEncoder if by_word else _TextEncoder
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int, by_word: bool = False):
+        self._shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+        self._end_id, self._encoder_type = end_id, _WordEncoder if by_word else _TextEncoder
+
+    def pieces(self, batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Piece]:
+        """Within a task, cut each ``text``'s ids and the end id into full windows and one shorter rest."""
         # A worker process keeps a broadcast value between tasks, and with it the encoder and the words it knows.
-        encoder = shared.value.setdefault("encoder", kind(shared.value["definition"]))
+        shared = self._shared.value
+        encoder = shared["encoder"] = shared.get("encoder") or self._encoder_type(shared["definition"])
         for batch in small_batches(batches, max_bytes=_BATCH_BYTES, max_rows=_BATCH_BYTES):
             ids, counts = encoder.encode(batch["text"])
-            ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+            ids, counts = np.insert(ids, np.cumsum(counts), self._end_id), counts + 1
             pieces = -(-counts // window)
             document, starts = owners_of(pieces), ranges(0, pieces) * window
             lengths = np.minimum(counts[document] - starts, window)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(document),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": counts[document],
-                    "ids": binary_runs(ids, lengths),
-                }
-            )
-
-    return spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))).mapInArrow(cut, _PIECES)
+            columns = batch["doc_id"].take(document), starts, lengths, counts[document], binary_runs(ids, lengths)
+            yield from map(Piece, *(column.tolist() for column in columns))
 
 
 class _TextEncoder:
-    """Encodes whole texts. The tokenizer is built on first use."""
+    """Encodes whole texts."""
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._tokenizer = None
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-        ids, counts = [np.empty(0, "<u4")], []
-        for rows in slices_of(texts):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
-            counts.extend(map(len, lists))
-        return np.concatenate(ids), np.array(counts, np.int64)
+        ids, counts = array("I"), array("q")
+        for rows in slices_of(texts, max_rows=_TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                counts.append(len(encoding))
+        return np.array(ids, "<u4"), np.array(counts)
 
 
 class _WordEncoder(_TextEncoder):
@@ -83,21 +88,38 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.string())
-        self._ids, self._counts = np.empty(0, "<u4"), np.empty(0, np.int64)
+        self._words = pa.array([""])
+        self._ids, self._borders = np.empty(_REMEMBERED_IDS, "<u4"), np.zeros(2, np.int32)
+        self._sorted_hashes, self._numbers = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new_ids, new_counts = super().encode(numbered.dictionary[known:])
-        ids, counts = np.append(self._ids, new_ids), np.append(self._counts, new_counts)
-        starts = starts_of(counts)
-
-        kept = int(np.searchsorted(starts + counts, _REMEMBERED_IDS, "right"))
-        self._words, self._counts = numbered.dictionary[:kept], counts[:kept]
-        self._ids = ids[: self._counts.sum()]
-
-        words = numbered.indices.to_numpy()[known:]
+        distinct = split.flatten().dictionary_encode()
+        ids, starts, counts = self._look_up(distinct.dictionary)
+        words = distinct.indices.to_numpy()
         sizes = counts[words]
         return ids[ranges(starts[words], sizes)], run_sums(sizes, split.value_lengths().to_numpy())
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and the start and count of each word's among them. A word is found by hash, then compared in full."""
+        found, hashes = Words(words), np.zeros(len(words), np.uint64)
+        hashes[found.counts > 0] = found.hashes()
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order], "right")
+        numbers = np.empty(len(words), np.int64)
+        numbers[order] = self._numbers[places - 1]
+        is_new = pc.not_equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)[order]
+
+        new = order[is_new]
+        new_ids, new_counts = super().encode(words.take(new))
+        numbers[new] = len(self._words) + np.arange(len(new))
+        first, end = self._borders[-1], self._borders[-1] + len(new_ids)
+        if end > len(self._ids):
+            self._ids = np.resize(self._ids, end)
+        self._ids[first:end] = new_ids
+        borders = np.append(self._borders, first + np.cumsum(new_counts, dtype=np.int32))
+        if end <= _REMEMBERED_IDS:
+            self._words, self._borders = pa.concat_arrays([self._words, words.take(new)]), borders
+            self._sorted_hashes = np.insert(self._sorted_hashes, places[is_new], hashes[new])
+            self._numbers = np.insert(self._numbers, places[is_new], numbers[new])
+        return self._ids, borders[numbers], borders[numbers + 1] - borders[numbers]
