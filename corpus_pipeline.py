@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from footfall.llm.line_dedup import remove_repeated_lines
 from footfall.llm.mixing import mixed_documents
 from footfall.llm.near_dedup import drop_near_duplicates
-from footfall.llm.packing import pack_pieces
 from footfall.llm.quality import drop_low_quality
-from footfall.llm.queries import WINDOW, plan_mix, quality_model, token_pieces
+from footfall.llm.queries import pack_for_training, plan_mix, quality_model
 from footfall.llm.tables import store, unpack_rows
 from footfall.sources.tables import read_table
 
@@ -47,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeated ones too, and place the pieces with their ``ids``. A null text is one end id."""
-    return pack_pieces(token_pieces(docs), WINDOW).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_for_training(docs)
 
 
 STAGES = [
