@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import run_sums, small_batches
@@ -26,6 +26,8 @@ from footfall.llm.words import Words
 from footfall.operators.joins import look_up
 
 _PACK_BYTES = 2 << 20
+# A bundle is named by its scan task, followed by its number within that task in this many bits.
+_BUNDLE_BITS = 32
 _PACKS = "bundle long, trained long, texts binary"
 _SUMS = "doc_id long, trains boolean, n_bytes long, bits double, words long, known_words long, log_counts double"
 
@@ -51,7 +53,13 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 4, bundle_bytes: i
         F.col("doc_id").cast("long"), F.coalesce(trains, F.lit(False)).alias("trains"), text_or_empty().alias("text")
     )
     packs = spread(texts).mapInArrow(partial(_pack, bundle_bytes=bundle_bytes), _PACKS)
-    packs, packed = store_and_measure(packs, ends=F.zeroifnull(F.sum("trained")))
+    scan, number = F.shiftright("bundle", _BUNDLE_BITS), F.col("bundle") % 2**_BUNDLE_BITS
+    packs, packed = store_and_measure(
+        packs,
+        ends=F.zeroifnull(F.sum("trained")),
+        scans=F.zeroifnull(F.max(scan)) + 1,
+        most_bundles=F.zeroifnull(F.max(number)) + 1,
+    )
 
     needs = store(packs.mapInArrow(partial(_list_keys, depth=depth), "bundle long, key long, count long"))
     count, is_word = F.col("count"), F.col("key") < 0
@@ -66,8 +74,13 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 4, bundle_bytes: i
     def score(own_packs: pa.Table, own_values: pa.Table) -> pa.Table:
         return _score_bundle(own_packs, own_values, depth)
 
-    answers = look_up(needs.drop("count"), values, "key").withColumnRenamed("bundle", "asker")
-    sums = packs.groupBy("bundle").cogroup(answers.groupBy("asker")).applyInArrow(score, _SUMS)
+    def by_bundle(rows: DataFrame) -> GroupedData:
+        """Bundles are few and large, so they are dealt to tasks in turn. Hashing would give some tasks several."""
+        dealt = rows.withColumn("task", (number * packed["scans"] + scan).cast("int"))
+        return dealt.repartitionById(packed["scans"] * packed["most_bundles"], "task").groupBy("task", "bundle")
+
+    answers = look_up(needs.drop("count"), values, "key")
+    sums = by_bundle(packs).cogroup(by_bundle(answers)).applyInArrow(score, _SUMS)
 
     ends = packed["ends"]
     tokens, vocabulary = counted["words"] + ends, counted["distinct_words"] + (ends > 0)
@@ -88,7 +101,7 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 4, bundle_bytes: i
 
 def _pack(batches: Iterator[pa.RecordBatch], bundle_bytes: int) -> Iterator[pa.RecordBatch]:
     """Normalize the texts and compress them, a few megabytes to a row, because they are stored and shuffled."""
-    first_bundle, bytes_before = TaskContext.get().partitionId() << 32, 0
+    first_bundle, bytes_before = TaskContext.get().partitionId() << _BUNDLE_BITS, 0
     for batch in small_batches(batches, max_bytes=min(_PACK_BYTES, bundle_bytes), max_rows=_PACK_BYTES):
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(batch["text"].cast(pa.string()))))
         batch = batch.drop_columns("text").append_column("text", pc.binary_join(words, " "))
