@@ -11,7 +11,7 @@ it shares its first or its last half with another, which one edit can't prevent.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.tables import document_key, fingerprint, keyed_rows, spread, store, unpack_rows
+from footfall.llm.tables import document_key, fingerprint, keyed_rows, spread, store, stored_alone, unpack_rows
 from footfall.operators.joins import look_up
 
 _HASH = ["high", "low"]
@@ -31,7 +31,19 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = docs.select(document_key(), "text")
+    removals = _repeats(docs.select(document_key(), "text"), min_words)
+    text, removed = F.col("row.text"), F.concat("exact", "near")
+    return unpack_rows(
+        keyed_rows(docs).join(removals, "document", "left"),
+        text=F.when(F.isnull("exact"), text).otherwise(_without_lines(text, removed)),
+        exact_repeats=F.zeroifnull(F.array_size("exact")),
+        near_repeats=F.zeroifnull(F.array_size("near")),
+    )
+
+
+@stored_alone
+def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
+    """For each ``document`` that has any, the numbers of its lines that are ``exact`` and ``near`` repeats."""
     occurrences = store(_occurrences(spread(texts), min_words))
     firsts = store(
         occurrences.groupBy(*_HASH).agg(
@@ -42,17 +54,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
     near = _near_repeats(_with_words(_sharing_a_half(firsts), texts))
 
     repeats = exact.select("place.*", F.lit(True).alias("is_exact")).union(near.select("place.*", F.lit(False)))
-    removals = repeats.groupBy("document").agg(
+    return repeats.groupBy("document").agg(
         F.collect_set(F.when(F.col("is_exact"), F.col("line_no"))).alias("exact"),
         F.collect_set(F.when(~F.col("is_exact"), F.col("line_no"))).alias("near"),
     )
-    text, removed = F.col("row.text"), F.concat("exact", "near")
-    return unpack_rows(
-        keyed_rows(docs).join(store(removals), "document", "left"),
-        text=F.when(F.isnull("exact"), text).otherwise(_without_lines(text, removed)),
-        exact_repeats=F.zeroifnull(F.array_size("exact")),
-        near_repeats=F.zeroifnull(F.array_size("near")),
-    )
 
 
 def _occurrences(texts: DataFrame, min_words: int) -> DataFrame:

@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import binary_runs, owners_of, small_batches
 from footfall.llm.bag_minhash import band_keys, shingle_bags, signatures
 from footfall.llm.linking import components_of, with_component, with_tiles
-from footfall.llm.tables import NO_ID, document_key, fingerprint, keyed_rows, spread, store, text_or_empty, unpack_rows
+from footfall.llm.tables import (
+    NO_ID,
+    document_key,
+    fingerprint,
+    keyed_rows,
+    spread,
+    store,
+    stored_alone,
+    text_or_empty,
+    unpack_rows,
+)
 from footfall.operators.joins import look_up
 
 _HASH = ["high", "low"]
@@ -66,10 +76,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, with all its columns, of each class of `near_duplicate_classes`: also if that row repeats."""
-    keepers = _classes(docs, similarity).select(F.col("keeper").alias("document")).distinct()
-    return unpack_rows(keyed_rows(docs).dropDuplicates(["document"]).join(store(keepers), "document", "semi"))
+    keepers = _classes(docs, similarity).where("document = keeper").select("document").distinct()
+    return unpack_rows(keyed_rows(docs).dropDuplicates(["document"]).join(keepers, "document", "semi"))
 
 
+@stored_alone
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id`` and ``document``, with the ``keeper`` and ``class_size`` of its class."""
     texts = docs.select(F.col("doc_id").cast("long"), document_key(), text_or_empty().alias("text"))
@@ -98,7 +109,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     classes = nodes.groupBy("component").agg(F.min("document").alias("keeper"), F.sum("copies").alias("class_size"))
     by_text = look_up(nodes.select(*_HASH, "component"), classes, "component")
-    return look_up(signed.select("doc_id", "document", *_HASH), by_text, _HASH)
+    return look_up(signed.select("doc_id", "document", *_HASH), by_text, _HASH).drop(*_HASH, "component")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import threading
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 from typing import Any
 from urllib.parse import unquote
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.storage.files import Folder
-from footfall.storage.scratch import materialize, materialize_and_measure
+from footfall.storage.scratch import materialize, materialize_and_measure, scratch_path, scratch_scope, write_and_read
 
 NO_ID = 2**63 - 1
 
@@ -73,6 +74,18 @@ def store_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, di
         return materialize_and_measure(rows, **metrics)
 
 
+def stored_alone(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame `store` its result, and then remove the other tables that it wrote on the way."""
+
+    @wraps(build)
+    def build_and_store(rows: DataFrame, *arguments) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "table")
+        with _freeing_shuffles(rows.sparkSession), scratch_scope():
+            return write_and_read(build(rows, *arguments), path)
+
+    return build_and_store
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Spark otherwise keeps shuffle files until a garbage collection, and some here are as large as the corpus."""
