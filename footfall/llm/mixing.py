@@ -95,9 +95,13 @@ def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     visits = schedule.groupBy("serial", "epoch", "document", "origin", "size").agg(
         F.min("slot").alias("slot"), F.max("offset").alias("offset"), F.sum("length").alias("taken")
     )
+    visits, found = store_and_measure(visits.where("2 * taken >= size"), slots=F.zeroifnull(F.max("slot")) + 1)
     key = ["document", "origin"]
     rows = keyed_rows(docs).select("*", _origin(F.col("row.source"))).dropDuplicates(key)
-    return unpack_rows(look_up(store(visits.where("2 * taken >= size")), rows, key).orderBy("slot", "offset"))
+    # Slots are equally large, so their ranges are known without the sampling pass that a global sort would make.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = (F.col("slot") / found["slots"] * parts).cast("int")
+    return unpack_rows(look_up(visits, rows, key).repartitionById(parts, part).sortWithinPartitions("slot", "offset"))
 
 
 def _origin(source: Column) -> Column:
