@@ -1,13 +1,15 @@
-"""Remove lines that repeat an earlier line exactly or but for one word, by a deletion-neighbourhood join.
+"""Remove lines that repeat an earlier line exactly or but for a few words, by a deletion-neighbourhood join.
 
 Two lines are one edit apart exactly if deleting at most one word from each, at the same place, makes them equal.
 So every line emits its deletion variants as hashed keys, and meets the earliest line with the same key. Lines are
 never paired within a key, so a footer that a third of the corpus shares costs one row per occurrence.
 
 Two steps that lose nothing keep the variants few. Equal lines are collapsed first. And a line emits variants only if
-it shares its first or its last half with another, which one edit can't prevent. All of it runs in the JVM.
+it shares one of k + 1 segments with another, which k edits can't prevent. All of it runs in the JVM.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ from footfall.operators.joins import look_up
 _HASH = ["high", "low"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
-    """Take out of each ``text`` the lines that equal an earlier line of the corpus or lie one word edit from one.
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
+    """Take out of each ``text`` the lines that equal an earlier line of the corpus or lie within ``max_edits`` of one.
 
     Lines end at LF and are compared as sequences of words between ASCII white space. An edit inserts, deletes or
-    replaces a word, and counts only between lines of at least ``min_words`` words; shorter lines must be equal.
+    replaces a word, and counts only between lines of at least ``min_words`` words; shorter lines must be equal. A line
+    of n words has about (2n)**``max_edits`` variants, so bounds above 1 suit short lines only.
     Earlier means a smaller ``doc_id``, then a smaller line number, whether or not that line stays itself.
 
     Every row is returned with all its columns, the new ``text``, and ``exact_repeats`` and ``near_repeats``: the
@@ -29,9 +32,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
     and lines of any length are compared whole. Null ids come last. Rows equal in id and text are one document and
     get the same result; different texts under one id are ordered by their hashes. An empty table gives no rows.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
-    removals = _repeats(docs.select(document_key(), "text"), min_words)
+    if not 1 <= max_edits <= min_words:
+        raise ValueError("max_edits must be from 1 to min_words")
+    removals = _repeats(docs.select(document_key(), "text"), max_edits, min_words)
     text, removed = F.col("row.text"), F.concat("exact", "near")
     return unpack_rows(
         keyed_rows(docs).join(removals, "document", "left"),
@@ -42,16 +45,16 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 6) -> DataFrame:
 
 
 @stored_alone
-def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
+def _repeats(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """For each ``document`` that has any, the numbers of its lines that are ``exact`` and ``near`` repeats."""
-    occurrences = store(_occurrences(spread(texts), min_words))
+    occurrences = store(_occurrences(spread(texts), max_edits, min_words))
     firsts = store(
         occurrences.groupBy(*_HASH).agg(
-            F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")
+            F.min("place").alias("first"), F.count("*").alias("copies"), F.first("segments").alias("segments")
         )
     )
-    exact = look_up(occurrences.drop("halves"), firsts.where("copies > 1"), _HASH).where("place != first")
-    near = _near_repeats(_with_words(_sharing_a_half(firsts), texts))
+    exact = look_up(occurrences.drop("segments"), firsts.where("copies > 1"), _HASH).where("place != first")
+    near = _near_repeats(_with_words(_sharing_a_segment(firsts), texts), max_edits)
 
     repeats = exact.select("place.*", F.lit(True).alias("is_exact")).union(near.select("place.*", F.lit(False)))
     return repeats.groupBy("document").agg(
@@ -60,8 +63,8 @@ def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _occurrences(texts: DataFrame, min_words: int) -> DataFrame:
-    """The ``place`` and hash of every line that isn't blank, and the hashes of its ``halves``."""
+def _occurrences(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """The ``place`` and hash of every line that isn't blank, and the hashes of its ``segments``."""
     raw = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line, words = F.col("line"), F.col("words")
     # The generator keeps the optimizer from copying the clean-up into each expression that reads the line.
@@ -69,15 +72,28 @@ def _occurrences(texts: DataFrame, min_words: int) -> DataFrame:
     counted = lines.where(line != "").withColumn(
         "words", F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
     )
+    segments = F.when(words >= min_words, _segment_hashes(line, words, max_edits))
+    return counted.select("place", *fingerprint(line), segments.alias("segments"))
+
 
-    # Lines one edit apart agree in half of the longer one's words, counted from the start or from the end.
-    def ends(count: Column) -> list[Column]:
-        parts = [F.call_function("substring_index", line, F.lit(" "), count * side) for side in (1, -1)]
-        return [F.xxhash64(F.lit(side), part) for side, part in enumerate(parts)]
+def _segment_hashes(line: Column, words: Column, max_edits: int) -> Column:
+    """Hashes of which any two lines within ``max_edits`` share one.
+
+    Cut the longer line into ``max_edits`` + 1 segments, the last one counted from the end. Either that one is intact,
+    or for some i the i-th is, and has moved by at most i words. The longer line's length allows two segment lengths.
+    """
 
-    half = F.shiftright(words, 1)
-    halves = F.when(words % 2 == 0, F.array(*ends(half))).otherwise(F.array(*ends(half), *ends(half + 1)))
-    return counted.select("place", *fingerprint(line), F.when(words >= min_words, halves).alias("halves"))
+    def first_words(text: Column, count: Column) -> Column:
+        return F.call_function("substring_index", text, F.lit(" "), count)
+
+    def hashes(length: Column) -> list[Column]:
+        ends = [(i, (i + 1) * length + moved) for i in range(max_edits) for moved in range(-i, i + 1)]
+        heads = [*((i, first_words(line, end)) for i, end in ends), (max_edits, line)]
+        return [F.xxhash64(F.lit(i), first_words(head, -length)) for i, head in heads]
+
+    length = F.floor(words / (max_edits + 1)).cast("int")
+    divides_evenly = words % (max_edits + 1) == 0
+    return F.when(divides_evenly, F.array(*hashes(length))).otherwise(F.array(*hashes(length), *hashes(length + 1)))
 
 
 def _tidy(line: Column) -> Column:
@@ -88,11 +104,11 @@ def _tidy(line: Column) -> Column:
     return F.trim(F.when(untidy, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
-def _sharing_a_half(firsts: DataFrame) -> DataFrame:
+def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
     """The ``place`` of each distinct line that may have a near copy, and a ``serial`` number in the same order."""
-    halves = firsts.select(F.col("first").alias("place"), F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where(F.col("count") > 1)
-    places = store(look_up(halves, shared, "half", "semi").select("place").distinct())
+    segments = firsts.select(F.col("first").alias("place"), F.explode("segments").alias("segment"))
+    shared = segments.groupBy("segment").count().where(F.col("count") > 1)
+    places = store(look_up(segments, shared, "segment", "semi").select("place").distinct())
     return store(places.orderBy("place").withColumn("serial", F.monotonically_increasing_id()))
 
 
@@ -104,14 +120,25 @@ def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     return store(lines.dropDuplicates(["serial"])).select("serial", "place", F.split("line", " ").alias("words"))
 
 
-def _near_repeats(lines: DataFrame) -> DataFrame:
-    """The ``place`` of each line that is one edit from an earlier one."""
-    variants = store(_variants(lines))
+def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` of each line that is within ``max_edits`` of an earlier one."""
+    gapped = lines.select("serial", F.lit([]).cast("array<int>").alias("gaps"), "words")
+    for _ in range(max_edits - 1):
+        gapped = _with_another_gap(gapped)
+    variants = store(_variants(gapped))
     earliest = variants.groupBy("variant").agg(F.min("serial").alias("earlier"), F.max("serial").alias("latest"))
     met = look_up(variants, earliest.where("earlier < latest"), "variant").where("earlier < serial")
     pairs = met.select("serial", "earlier").distinct().join(lines, "serial")
     pairs = pairs.join(lines.select(F.col("serial").alias("earlier"), F.col("words").alias("other")), "earlier")
-    return pairs.where(_within_one_edit(F.col("words"), F.col("other"))).select("place")
+    return pairs.where(_word_edits(F.col("words"), F.col("other")) <= max_edits).select("place")
+
+
+def _with_another_gap(lines: DataFrame) -> DataFrame:
+    """Every way to delete one word or none and mark the place with an empty word; ``gaps`` tells the ways apart."""
+    words, way = F.col("words"), F.col("way")
+    before, after = F.slice(words, 1, F.shiftright(way, 1)), F.slice(words, F.shiftright(way + 1, 1) + 1, F.size(words))
+    ways = lines.withColumn("way", F.explode(F.sequence(F.lit(0), 2 * F.size(words))))
+    return ways.withColumns({"gaps": F.array_append("gaps", way), "words": F.concat(before, F.lit([""]), after)})
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -120,12 +147,12 @@ def _variants(lines: DataFrame) -> DataFrame:
     The whole line is keyed with every position too, to meet the lines that have one more word there. A line's hash
     is the XOR of the hashes of its words with their positions, so a running XOR gives all variants in linear time.
     """
-    words = lines.repartition("serial").select("serial", F.posexplode("words").alias("at", "word"))
+    words = lines.repartition("serial", "gaps").select("serial", "gaps", F.posexplode("words").alias("at", "word"))
     at = F.col("at")
     in_place, moved_up = F.xxhash64("word", at), F.xxhash64("word", at - 1)
-    words = words.select("serial", "at", in_place.alias("in_place"), moved_up.alias("moved_up"))
+    words = words.select("serial", "gaps", "at", in_place.alias("in_place"), moved_up.alias("moved_up"))
 
-    line = Window.partitionBy("serial").orderBy("at")
+    line = Window.partitionBy("serial", "gaps").orderBy("at")
     so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entire = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.bit_xor("in_place").over(so_far).bitwiseXOR(F.col("in_place"))
@@ -137,14 +164,23 @@ def _variants(lines: DataFrame) -> DataFrame:
     return hashed.select("serial", F.explode(keys).alias("variant")).dropna()
 
 
-def _within_one_edit(left: Column, right: Column) -> Column:
-    """Whether two arrays are equal after their first difference is skipped: in the longer one, or in both."""
-    first_difference = F.array_position(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False).cast("int")
+def _word_edits(left: Column, right: Column) -> Column:
+    """The edit distance of two different arrays: what lies between their common ends, spelled one letter per word."""
+
+    def common(a: Column, b: Column) -> Column:
+        return F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int") - 1
+
+    head = common(left, right)
+    ends = F.least(head + common(F.reverse(left), F.reverse(right)), F.size(left), F.size(right))
 
-    def rest(words: Column, other: Column) -> Column:
-        return F.slice(words, first_difference + (F.size(words) >= F.size(other)).cast("int"), F.size(words))
+    def distance(middles: Column) -> Column:
+        def letter(word: Column) -> Column:
+            code_point = F.array_position(F.flatten(middles), word) + 0xFFFF
+            return F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
 
-    return rest(left, right) == rest(right, left)
+        return F.levenshtein(*(F.array_join(F.transform(middles[side], letter), "") for side in (0, 1)))
+
+    return _once(F.array(*(F.slice(words, head + 1, F.size(words) - ends) for words in (left, right))), distance)
 
 
 def _without_lines(text: Column, line_numbers: Column) -> Column:
@@ -152,5 +188,9 @@ def _without_lines(text: Column, line_numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    # As a lambda's argument the lines are split once, not once for each line that is kept.
-    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+    return _once(F.split(text, "\n"), rejoin)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``use``, instead of once for each element of the arrays that ``use`` walks."""
+    return F.transform(F.array(value), use)[0]

@@ -18,7 +18,7 @@ def edit_distance(left: list[str], right: list[str]) -> int:
     return row[-1]
 
 
-def brute_force(rows: list[tuple], min_words: int) -> list[tuple]:
+def brute_force(rows: list[tuple], bound: int, min_words: int) -> list[tuple]:
     earlier, result = [], []
     for doc_id, text in sorted(rows):
         kept, exact, near = [], 0, 0
@@ -26,7 +26,7 @@ def brute_force(rows: list[tuple], min_words: int) -> list[tuple]:
             words = words_of(line)
             if words and words in earlier:
                 exact += 1
-            elif any(min(len(words), len(old)) >= min_words and edit_distance(words, old) == 1 for old in earlier):
+            elif any(min(len(words), len(old)) >= min_words and edit_distance(words, old) <= bound for old in earlier):
                 near += 1
             else:
                 kept.append(line)
@@ -35,8 +35,8 @@ def brute_force(rows: list[tuple], min_words: int) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("min_words", [1, 6])
-def test_matches_comparing_all_lines(spark, many_partitions, stored_plans, min_words):
+@pytest.mark.parametrize(("max_edits", "min_words"), [(1, 1), (1, 6), (2, 6), (3, 8)])
+def test_matches_comparing_all_lines(spark, many_partitions, stored_plans, max_edits, min_words):
     rng = random.Random(min_words)
 
     def line() -> str:
@@ -44,9 +44,9 @@ def test_matches_comparing_all_lines(spark, many_partitions, stored_plans, min_w
         return rng.choice([" ", " ", "  ", "\t"]).join(words) + rng.choice(["", "\r"])
 
     rows = [(n, "\n".join(line() for _ in range(6))) for n in rng.sample(range(1000), 60)]
-    expected = brute_force(rows, min_words)
+    expected = brute_force(rows, max_edits, min_words)
     assert min(sum(row[2] for row in expected), sum(row[3] for row in expected)) > 10
-    assert_same_rows(remove_repeated_lines(documents(spark, rows), min_words).select(RESULT), expected)
+    assert_same_rows(remove_repeated_lines(documents(spark, rows), max_edits, min_words).select(RESULT), expected)
     assert not [plan for plan in stored_plans if "Python" in plan or "InArrow" in plan or "Cartesian" in plan]
 
 
