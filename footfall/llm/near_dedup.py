@@ -5,7 +5,8 @@ connect exactly what verifying all pairs would:
 
 1. Every member against the bucket's first. That joins a group of near copies, however large, in linear time.
 2. Where a bucket still spans several classes, the members outside its largest class against all members, in tiles
-   of bounded size. A tile returns only the links that join two classes.
+   of bounded size. A tile returns only the links that join two classes. Documents that merely share a passage are
+   set aside first, in linear time, because too many of their shingles occur nowhere else.
 
 Shingles are computed again for the documents that have a candidate, so those of all others are never stored.
 """
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import binary_runs, owners_of, small_batches
+from footfall.llm.arrays import owners_of, small_batches
 from footfall.llm.bag_minhash import band_keys, shingle_bags, signatures
 from footfall.llm.linking import components_of, with_component, with_tiles
 from footfall.llm.tables import (
@@ -100,10 +101,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = store(_bucket_members(nodes))
     candidates = nodes.join(members, "node", "semi").select("node", "document")
     candidate_texts = texts.join(candidates, "document").select("node", "text").dropDuplicates(["node"])
-    bags = store(candidate_texts.mapInArrow(partial(_bag, similarity=similarity), "node long, bag binary"))
+    bags = store(candidate_texts.mapInArrow(partial(_bag, similarity=similarity), "node long, bag array<long>"))
 
     stars = components_of(_verified(_star_tiles(members, similarity.block_load), bags, similarity))
-    unsettled = store(with_component(members.where("node != pivot AND members > 2"), stars))
+    unsettled = _able_to_link(members.where("node != pivot AND members > 2"), bags, similarity.threshold)
+    unsettled = store(with_component(unsettled, stars))
     further = _verified(_remaining_tiles(unsettled, similarity.block_load), bags, similarity)
     nodes = with_component(nodes.drop("buckets"), components_of(further.union(stars)))
 
@@ -135,6 +137,15 @@ def _star_tiles(members: DataFrame, block_load: int) -> DataFrame:
     return targets.union(probes).withColumnRenamed("pivot", "bucket").withColumns(rest)
 
 
+def _able_to_link(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Drop the members that would stay below the threshold even if one partner had all that they share with any."""
+    units = bags.join(members, "node", "semi").select("node", F.explode("bag").alias("unit"))
+    owners = units.groupBy("unit").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    private = owners.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
+    size = F.col("load") - _ROW_LOAD
+    return members.join(private, "node", "left").where((size - F.zeroifnull("private")) / size >= threshold)
+
+
 def _remaining_tiles(members: DataFrame, block_load: int) -> DataFrame:
     """Tiles that cover every pair of a bucket, except those within its largest class."""
     parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
@@ -170,14 +181,14 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
 def _bag(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         bags = shingle_bags(batch["text"], similarity.shingle_words)
-        yield pa.record_batch({"node": batch["node"], "bag": binary_runs(bags.units(), bags.sizes)})
+        units = pa.ListArray.from_arrays(np.append(0, np.cumsum(bags.sizes)), bags.units().view(np.int64))
+        yield pa.record_batch({"node": batch["node"], "bag": units})
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Measure each probe against all targets at once, and merge classes as links turn up."""
-    bags = [np.frombuffer(bag, np.uint64) for bag in tile["bag"].to_pylist()]
-    sizes = np.array([len(bag) for bag in bags])
-    numbered = pa.array(np.concatenate(bags)).dictionary_encode()
+    bags = tile["bag"].combine_chunks()
+    sizes, numbered = bags.value_lengths().to_numpy(), bags.flatten().dictionary_encode()
     units, owners, ends = numbered.indices.to_numpy(), owners_of(sizes), np.cumsum(sizes)
     is_target = tile["is_target"].to_numpy()
     can_overlap = is_target[owners] & (np.bincount(units)[units] > 1)

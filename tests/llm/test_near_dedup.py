@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from footfall.llm import near_dedup
 from footfall.llm.bag_minhash import shingle_bags, signatures
 from footfall.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from footfall.llm.queries import duplicate_documents
@@ -77,6 +78,21 @@ def test_links_that_miss_the_first_of_a_bucket_are_found(spark):
     assert_same_rows(near_duplicate_classes(documents(spark, enumerate(texts)), settings), brute_force(texts))
 
 
+def test_documents_that_merely_share_a_passage_never_meet_in_tiles(spark, monkeypatch):
+    tiled, remaining_tiles = [], near_dedup._remaining_tiles
+
+    def count_and_tile(members, block_load):
+        tiled.append(members.count())
+        return remaining_tiles(members, block_load)
+
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", count_and_tile)
+    rng = random.Random(5)
+    passage = prose(rng, 100)
+    docs = documents(spark, [(n, f"{passage} {prose(rng, 30)}") for n in range(2000)])
+    assert near_duplicate_classes(docs).where("NOT kept").isEmpty()
+    assert tiled == [0]
+
+
 def test_odd_rows_and_columns(spark):
     rng = random.Random(4)
     head, tail = prose(rng, 70_000), prose(rng, 70_000)
