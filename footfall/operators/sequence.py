@@ -24,9 +24,10 @@ from footfall.operators.sessions import (
 from footfall.storage.scratch import materialize, materialize_and_measure
 
 CELL = (*CLIENT, "slot", "slot_part")
-CHUNK_HITS = 20_000
+CHUNK_BYTES = 32 << 10
 
-_URL_BYTES_PER_HIT = 128
+# About what a hit takes besides its URL.
+_HIT_BYTES = 64
 
 
 def sequence_hits(
@@ -46,7 +47,7 @@ def sequence_hits(
     The `CELL` columns stay for `look_ahead`. The optimizer drops the work for columns that aren't used.
     """
     order = ["time_ms", *ties]
-    placed = _place_in_cells(hits, order, gap_ms, crowded_slot_hits, load=F.lit(1))
+    placed = _place_in_cells(hits, order, gap_ms, crowded_slot_hits)
 
     timeline = Window.partitionBy(*CLIENT).orderBy("slot", "slot_part")
     session = Window.partitionBy(*SESSION).orderBy("slot", "slot_part")
@@ -123,38 +124,43 @@ def hit_chunks(
     hits: DataFrame,
     fields: Sequence[str],
     gap_ms: int = SESSION_GAP_MS,
-    crowded_slot_hits: int = CHUNK_HITS,
+    crowded_slot_hits: int = CROWDED_SLOT_HITS,
 ) -> DataFrame:
-    """Collect each session's hits into arrays of a few megabytes at most, one per cell: a long URL counts as many hits.
+    """Collect each session's hits into arrays of about `CHUNK_BYTES` at most: usually one per cell.
 
     ``hits`` holds structs of ``time_ms`` and the ``fields``, sorted by those. A session's chunks follow each
     other by ``slot`` and ``slot_part``. Each is also a span, so `fold_spans` turns them into sessions.
     """
     order = ["time_ms", *fields]
-    load = 1 + F.floor(F.octet_length("url") / _URL_BYTES_PER_HIT)
-    placed = _place_in_cells(hits, order, gap_ms, crowded_slot_hits, load)
-    arrays = placed.groupBy(*CELL).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("hits"))
-    return _numbered_cells(placed, gap_ms).drop("pause_ms").hint("merge").join(arrays, list(CELL))
+    placed = _place_in_cells(hits, order, gap_ms, crowded_slot_hits)
+    earlier = Window.partitionBy(*CELL).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.floor(F.zeroifnull(F.sum(F.octet_length("url") + _HIT_BYTES).over(earlier)) / CHUNK_BYTES)
+    pieces = placed.withColumn("_piece", piece).groupBy(*CELL, "_piece")
+    arrays = pieces.agg(*_extent(), F.sort_array(F.collect_list(F.struct(*order))).alias("hits"))
+    chunks = arrays.join(_numbered_cells(placed, gap_ms).select(*CELL, "session_id").hint("merge"), list(CELL))
+    slot_part = F.shiftleft(F.col("slot_part").cast("long"), 32) + F.col("_piece")
+    return chunks.withColumn("slot_part", slot_part).drop("_piece")
+
+
+def _extent() -> list[Column]:
+    return [F.min("time_ms").alias("start_ms"), F.max("time_ms").alias("end_ms"), F.count("*").alias("hit_count")]
 
 
 def _numbered_cells(placed: DataFrame, gap_ms: int, *extra: Column) -> DataFrame:
-    cells = placed.groupBy(*CELL).agg(
-        F.min("time_ms").alias("start_ms"), F.max("time_ms").alias("end_ms"), F.count("*").alias("hit_count"), *extra
-    )
-    return number_spans(cells, CLIENT, gap_ms, order=("slot", "slot_part"))
+    return number_spans(placed.groupBy(*CELL).agg(*_extent(), *extra), CLIENT, gap_ms, order=("slot", "slot_part"))
 
 
-def _place_in_cells(hits: DataFrame, order: Sequence[str], gap_ms: int, limit: int, load: Column) -> DataFrame:
-    """Add ``slot`` and ``slot_part`` such that cells follow each other in ``order``, with a load within ``limit``."""
+def _place_in_cells(hits: DataFrame, order: Sequence[str], gap_ms: int, crowded_slot_hits: int) -> DataFrame:
+    """Add ``slot`` and ``slot_part`` such that cells follow each other in ``order``."""
     slot = [*CLIENT, "slot"]
     slotted = hits.withColumns({"slot": slot_of("time_ms", gap_ms), "slot_part": F.lit(0)})
-    if (crowded := crowded_slots(slotted, slot, limit, load)) is None:
+    if (crowded := crowded_slots(slotted, slot, crowded_slot_hits)) is None:
         return slotted
 
     # A serial number lets a range end among copies. Numbers and ranges are pinned by writing them out,
     # because a retried task needn't choose the same ones again.
     numbered = slotted.join(crowded, slot, "semi").withColumn("_serial", F.monotonically_increasing_id())
-    numbered, found = materialize_and_measure(numbered, load=F.sum(load))
-    ranged = numbered.repartitionByRange(2 * found["load"] // limit + 1, *CLIENT, *order, "_serial")
+    numbered, found = materialize_and_measure(numbered, hits=F.count("*"))
+    ranged = numbered.repartitionByRange(2 * found["hits"] // crowded_slot_hits + 1, *CLIENT, *order, "_serial")
     parts = materialize(ranged.withColumn("slot_part", F.spark_partition_id()).drop("_serial"))
     return slotted.join(crowded, slot, "anti").unionByName(parts)

@@ -87,14 +87,13 @@ def label_spans(
     return slotted.join(labels.hint("merge"), on).drop("slot", "_part")
 
 
-def crowded_slots(rows: DataFrame, slot: Sequence[str], limit: int, load: Column | None = None) -> DataFrame | None:
-    """The slots whose estimated ``_load``, by default their number of rows, is over ``limit``; None if there are none.
+def crowded_slots(rows: DataFrame, slot: Sequence[str], limit: int) -> DataFrame | None:
+    """The slots whose estimated number of rows, ``_load``, is over ``limit``; None if there are none.
 
     A sample finds them. It only decides how the work is divided, never the result.
     """
-    weighed = rows.select(*slot, (F.lit(1) if load is None else load).alias("_load"))
     fraction = min(1.0, _SAMPLES_PER_CROWDED_SLOT / limit)
-    loads = weighed.sample(fraction, seed=0).groupBy(*slot).agg((F.sum("_load") / fraction).alias("_load"))
+    loads = rows.select(*slot).sample(fraction, seed=0).groupBy(*slot).agg((F.count("*") / fraction).alias("_load"))
     crowded = loads.where(F.col("_load") > limit)
     return None if crowded.isEmpty() else materialize(crowded)
 

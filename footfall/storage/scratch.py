@@ -19,6 +19,7 @@ _WIDE_ROW_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 8,
     "parquet.block.size": 8 << 20,
+    "parquet.block.row.count.limit": 1024,
 }
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -74,7 +75,7 @@ def scratch_scope() -> Iterator[None]:
 def write_and_read(rows: DataFrame, path: str, wide_rows: bool = False) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table.
 
-    Parquet buffers up to 10,000 rows before it looks at their size. Set ``wide_rows`` if a row can be megabytes.
+    Parquet is written and read thousands of rows at a time. Set ``wide_rows`` if so many might not fit in memory.
     """
     rows.write.options(**(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.engagement import client_totals
 from footfall.operators.joins import look_up
-from footfall.operators.sequence import hit_chunks
+from footfall.operators.sequence import CHUNK_BYTES, hit_chunks
 from footfall.operators.sessions import as_spans, label_spans, sessionize
 from footfall.plans.automation import heavy_hitters, sketch_in_groups
 from footfall.plans.engagement import daily_top_clients
@@ -120,10 +120,10 @@ def test_no_window_holds_the_text_of_a_report(spark, mixed_dir, plan_of, monkeyp
 
 
 def test_chunks_of_long_urls_are_bounded_in_bytes(spark):
-    hits = spark.range(150).selectExpr("'one' AS client_ip", "id AS time_ms", "repeat('x', 2000) AS url")
-    sizes = hit_chunks(hits, ["url"], crowded_slot_hits=200).select("hit_count").toPandas().hit_count
-    assert sizes.sum() == 150
-    assert sizes.max() * 2000 <= 200 * 128
+    hits = spark.range(1500).selectExpr("'one' AS client_ip", "id AS time_ms", "repeat('x', 2000) AS url")
+    sizes = hit_chunks(hits, ["url"]).select("hit_count").toPandas().hit_count
+    assert sizes.sum() == 1500
+    assert sizes.max() * 2000 <= CHUNK_BYTES
 
 
 def test_looking_ahead_does_not_order_the_hits_again(spark, mixed_dir, plan_of):
