@@ -22,7 +22,7 @@ from footfall.llm.tables import spread, store_and_measure, text_or_empty, unpack
 from footfall.llm.words import Words
 
 _FEATURE_BITS = 30 - SLICE_ROW_BITS
-_BIAS = 1 << _FEATURE_BITS
+_FEATURES = 1 << _FEATURE_BITS
 _SHARD_BYTES = 4 << 20
 
 
@@ -34,16 +34,16 @@ def _character_kind(value: int) -> int:
 
 
 _KINDS = bytes(map(_character_kind, range(256)))
-_REPEATED = np.uint64(1 << 6)
+_UPPER_CASE, _REPEATED = np.uint64(_KINDS[ord("A")]), np.uint64(2 * max(_KINDS))
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """Settings of training: learning rates of ``alpha / (beta + root of summed squared gradients)``, and penalties."""
 
-    alpha: float = 1.0
-    beta: float = 0.05
-    l1: float = 0.02
+    alpha: float = 4.0
+    beta: float = 1.0
+    l1: float = 0.2
     l2: float = 0.01
     epochs: int = 8
 
@@ -59,14 +59,20 @@ def fit_quality_model(
     """The weight of every hashed feature, then the bias, learned from up to ``max_examples`` whole labelled texts.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for good; see `labelled_examples` for nulls and repeats. Only texts
-    are features. Without any example all weights are 0, so every text scores 0.5.
+    are features. The bias is the examples' smoothed log odds, so a text that shows little stays near the usual score.
+    Without any example all weights are 0, and every text scores 0.5.
     """
-    load = F.zeroifnull(F.sum(F.octet_length("text")))
-    examples, found = store_and_measure(labelled_examples(docs, labels, max_examples), load=load, size=F.count("*"))
+    examples, found = store_and_measure(
+        labelled_examples(docs, labels, max_examples),
+        size=F.count("*"),
+        good=F.zeroifnull(F.sum("label")),
+        load=F.zeroifnull(F.sum(F.octet_length("text"))),
+    )
     shards = found["load"] // _SHARD_BYTES + 1
+    bias = math.log((found["good"] + 1) / (found["size"] - found["good"] + 1))
 
     def train(shard: pa.Table) -> pa.Table:
-        weights = _train(shard.sort_by("lot"), settings) * len(shard) / found["size"]
+        weights = _train(shard.sort_by("lot"), bias, settings) * len(shard) / found["size"]
         used = np.flatnonzero(weights)
         return pa.table({"feature": used, "weight": weights[used]})
 
@@ -74,7 +80,7 @@ def fit_quality_model(
     by_shard = dealt.repartitionByRange(shards, "shard").groupBy("shard")
     trained = by_shard.applyInArrow(train, "feature long, weight double")
     averaged = trained.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow()
-    model = np.zeros(_BIAS + 1, np.float32)
+    model = np.append(np.zeros(_FEATURES), bias).astype(np.float32)
     model[averaged["feature"].to_numpy()] = averaged["weight"].to_numpy()
     return model
 
@@ -89,7 +95,7 @@ def score_quality(docs: DataFrame, model: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
-        margins = np.full(len(texts), float(weights.value[_BIAS]))
+        margins = np.full(len(texts), float(weights.value[-1]))
         for rows in slices_of(texts):
             owners, features, values = hashed_ngrams(texts[rows])
             margins[rows] += np.bincount(owners, weights.value[features] * values, rows.stop - rows.start)
@@ -116,30 +122,29 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return shifted
 
     kinds = np.bitwise_or.reduceat(np.frombuffer(words.data.translate(_KINDS), np.uint8), words.starts)
-    shapes = kinds + (hashes == previous(hashes)) * _REPEATED
+    shapes = kinds | (hashes != words.hashes()) * _UPPER_CASE | (hashes == previous(hashes)) * _REPEATED
     ngrams = hashes, shapes, (previous(hashes) + 1) * SEED_STEP + hashes, (previous(shapes) + 1) * SEED_STEP + shapes
 
     owners = owners_of(words.counts).astype(np.int32) << _FEATURE_BITS
     cells = [owners | (ngram * SEED_STEP >> 64 - _FEATURE_BITS).astype(np.int32) for ngram in ngrams]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     owners = cells >> _FEATURE_BITS
-    return owners, cells & (_BIAS - 1), np.sqrt(counts / words.counts[owners], dtype=np.float32)
+    return owners, cells & (_FEATURES - 1), np.sqrt(counts / words.counts[owners], dtype=np.float32)
 
 
-def _train(examples: pa.Table, settings: Ftrl) -> np.ndarray:
+def _train(examples: pa.Table, bias: float, settings: Ftrl) -> np.ndarray:
     rows = []
     for batch in small_batches(examples.to_batches()):
         owners, features, values = hashed_ngrams(batch["text"])
         borders = np.searchsorted(owners, np.arange(1, len(batch)))
-        for own, amounts, label in zip(np.split(features, borders), np.split(values, borders), batch["label"]):
-            rows.append((np.append(own, _BIAS), np.append(amounts, np.float32(1)), label.as_py()))
+        rows += zip(np.split(features.astype(np.intp), borders), np.split(values, borders), batch["label"].to_pylist())
 
-    pull, squares = np.zeros(_BIAS + 1), np.zeros(_BIAS + 1)
+    pull, squares = np.zeros(_FEATURES), np.zeros(_FEATURES)
     for _ in range(settings.epochs):
         for features, values, label in rows:
             before = squares[features]
             weights = settings.weights(pull[features], before)
-            gradient = (0.5 + 0.5 * math.tanh((weights * values).sum() / 2) - label) * values
+            gradient = (0.5 + 0.5 * math.tanh((bias + (weights * values).sum()) / 2) - label) * values
             after = before + gradient**2
             pull[features] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
             squares[features] = after

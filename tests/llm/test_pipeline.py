@@ -47,7 +47,7 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert ids(distinct) == Counter([*clean, 201])
     assert mixed.where("source = 'a'").count() == 3 * 12
     assert mixed.where("source = 'b'").count() in (24, 25)
-    assert ids(packed) == ids(mixed) == ids(corpus_pipeline.run(spark, folder))
+    assert ids(mixed) == ids(packed.where("start = 0")) == ids(corpus_pipeline.run(spark, folder).where("start = 0"))
 
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
