@@ -12,6 +12,7 @@ that brings it together. So a tile returns one row per linked vector, and pairs
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ from footfall.llm.tables import fingerprint, store, store_and_measure
 from footfall.llm.vectors import as_matrix, is_finite
 from footfall.operators.joins import look_up
 
+# A pass frees its shuffle files before the next starts, so the disk holds no more copies of a vector than this.
+_TURNS_PER_PASS = 8
+_LINKED = "node long, links long, root long"
+
 
 def embedding_classes(
     vectors: DataFrame,
@@ -55,12 +60,11 @@ def embedding_classes(
     # Routing and counting miss pairs independently.
     routing = Routing.for_recall(found["size"] / cell_size, threshold, math.sqrt(recall), seed)
     counter = CollisionCounter(threshold, math.sqrt(recall), projections, seed)
+    distinct = nodes.select("node", "copies", "embedding")
+    routed = store(distinct.mapInArrow(routing.add_cells, f"{distinct.schema.toDDL()}, cells array<long>"))
+    passes = [_links(routed, first, counter, cell_size) for first in range(0, routing.turns, _TURNS_PER_PASS)]
+    linked = reduce(DataFrame.union, map(store, passes))
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, counter)
-
-    tiles = _tiles(nodes, routing, cell_size).groupBy("turn", "cell", "probe_block", "target_block")
-    linked = store(tiles.applyInArrow(link, "node long, links long, root long"))
     components = components_of(linked.select(F.col("node").alias("source"), F.col("root").alias("target")))
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = with_component(nodes.drop("embedding").join(links, "node", "left"), components)
@@ -97,14 +101,20 @@ class Routing:
             yield batch.append_column("cells", cells.cast(pa.list_(pa.int64())))
 
 
-def _tiles(nodes: DataFrame, routing: Routing, cell_size: int) -> DataFrame:
-    nodes = nodes.select("node", "copies", "embedding")
-    routed = store(nodes.mapInArrow(routing.add_cells, f"{nodes.schema.toDDL()}, cells array<long>"))
-    visits = routed.select("node", F.posexplode("cells").alias("turn", "cell"))
+def _links(routed: DataFrame, first_turn: int, counter: CollisionCounter, cell_size: int) -> DataFrame:
+    """What the tiles of one pass find, which takes the routings from ``first_turn`` on."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, counter)
+
+    own_cells = F.slice("cells", first_turn + 1, _TURNS_PER_PASS)
+    visits = routed.select("node", F.posexplode(own_cells).alias("turn", "cell"))
+    visits = visits.withColumn("turn", F.col("turn") + first_turn)
     cells = visits.groupBy("turn", "cell").agg(F.ceil(F.count("*") / cell_size).alias("blocks"))
     blocks = F.col("blocks")
     tiles = with_tiles(look_up(visits, cells, ["turn", "cell"]), F.pmod(F.xxhash64("node"), blocks), blocks, blocks)
-    return tiles.drop("blocks").join(routed, "node")
+    tiles = tiles.drop("blocks").join(routed, "node").withColumn("cells", F.slice("cells", 1, F.col("turn")))
+    return tiles.groupBy("turn", "cell", "probe_block", "target_block").applyInArrow(link, _LINKED)
 
 
 def _link_tile(tile: pa.Table, counter: CollisionCounter) -> pa.Table:
