@@ -28,7 +28,7 @@ def quantized(vector: Column, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, shard_size: int = 16_384, block_size: int = 4096
+    queries: DataFrame, vectors: DataFrame, k: int, shard_size: int = 16_384, block_size: int = 16_384
 ) -> DataFrame:
     """For each query, the ``k`` vectors of other ids with the greatest inner product, or all if there are fewer.
 

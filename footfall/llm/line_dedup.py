@@ -23,9 +23,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     """Take out of each ``text`` the lines that equal an earlier line of the corpus or lie within ``max_edits`` of one.
 
     Lines end at LF and are compared as sequences of words between ASCII white space. An edit inserts, deletes or
-    replaces a word, and counts only between lines of at least ``min_words`` words; shorter lines must be equal. A line
-    of n words has about (2n)**``max_edits`` variants, so bounds above 1 suit short lines only.
-    Earlier means a smaller ``doc_id``, then a smaller line number, whether or not that line stays itself.
+    replaces a word, and counts only between lines of at least ``min_words`` words; shorter lines must be equal.
+    Earlier means a smaller ``doc_id``, then a smaller line number, whether or not that line stays itself. A line of
+    n words has about (2n)**``max_edits`` variants, so bounds above 1 suit short lines only.
 
     Every row is returned with all its columns, the new ``text``, and ``exact_repeats`` and ``near_repeats``: the
     numbers of lines removed. These replace columns of the same names. Blank lines and null texts stay as they are,
