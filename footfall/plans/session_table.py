@@ -41,7 +41,8 @@ CLIENT_TOTALS = Table(
     "client_totals",
     "client_ip string, hit_count bigint, session_count bigint, total_session_ms bigint, last_hit_ms bigint",
 )
-_UPSERTS_PER_COMPACTION = 16
+# Fewer than the folders that a stream would merge as they are, outdated versions included.
+_UPSERTS_PER_COMPACTION = 12
 
 
 def date_ranges(margin_ms: int) -> Column:

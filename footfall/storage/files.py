@@ -5,6 +5,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Marks the names of the folders that this run makes. Nothing else can ever be removed.
+_RUN_MARK = uuid4().hex[:16]
+
+
+def own_name(label: str) -> str:
+    """A fresh name for a folder that this run will write, and may remove again."""
+    return f"{label}-{_RUN_MARK}-{uuid4().hex}"
+
 
 def listed_files(source: DataFrame) -> tuple[DataFrame, int]:
     """The ``path`` of every file that Spark listed for ``source``, empty ones included, and their number.
@@ -87,18 +95,14 @@ class Folder:
         if not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self._path.toString()}")
 
-    def _entry(self, name: str):
-        return self._to_path(self._path, name)
+    def is_own(self) -> bool:
+        """Whether the folder has an `own_name` of this run, or lies in one that has."""
+        return f"-{_RUN_MARK}-" in self._path.toString()
 
+    def remove_own(self) -> None:
+        if not self.is_own():
+            raise PermissionError(f"this run didn't make {self.absolute_path()}")
+        self._fs.delete(self._path, True)
 
-class OwnFolder(Folder):
-    """A folder under a fresh random name. Only what this run writes in such a folder can ever be removed."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}-{uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
-        super().__init__(spark, self.path)
-
-    def remove(self, entry: str | None = None) -> None:
-        """Remove the folder with all that it holds, or only one ``entry`` beneath it."""
-        self._fs.delete(self._entry(entry) if entry else self._path, True)
+    def _entry(self, name: str):
+        return self._to_path(self._path, name)

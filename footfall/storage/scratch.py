@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from footfall.storage.files import Folder, OwnFolder
+from footfall.storage.files import Folder, own_name
 
 _WIDE_ROW_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
@@ -23,7 +23,7 @@ _WIDE_ROW_OPTIONS = {
 }
 
 _run_folders: dict[tuple[str, str], str] = {}
-_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+_scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,10 +45,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         folder = f"{root}/footfall-{uuid4().hex}"
         Folder(spark, folder).create_for_this_run()
         _run_folders[run] = folder
-    scratch = OwnFolder(spark, _run_folders[run], label)
+    path = f"{_run_folders[run]}/{own_name(label)}"
     if (scoped := _scoped_folders.get()) is not None:
-        scoped.append(scratch)
-    return scratch.path
+        scoped.append(Folder(spark, path))
+    return path
 
 
 def output_path(spark: SparkSession, output: str | None) -> str:
@@ -69,7 +69,7 @@ def scratch_scope() -> Iterator[None]:
         folders = _scoped_folders.get()
         _scoped_folders.reset(token)
         for folder in folders:
-            folder.remove()
+            folder.remove_own()
 
 
 def write_and_read(rows: DataFrame, path: str, wide_rows: bool = False) -> DataFrame:

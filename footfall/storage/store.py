@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.storage.files import Folder, OwnFolder
+from footfall.storage.files import Folder, own_name
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +68,6 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.own_writes: dict[str, OwnFolder] = {}
         self._manifests = Folder(spark, f"{path}/manifests")
         self._manifest = {"version": 0, "batches": [], "tables": {}}
         if version := self._newest_version():
@@ -130,19 +129,18 @@ class Store:
     def purge(self) -> list[str]:
         """Delete the data that is no longer in force, so that replaced rows are gone for good. It can be repeated.
 
-        Only folders that this `Store` object wrote are deleted. Those of earlier runs are logged and returned, for
-        their owner to remove. Don't purge while a batch is open, or while a reader may still follow an old version.
+        Only folders that this run wrote are deleted. Those of earlier runs are logged and returned, for their owner
+        to remove. Don't purge while a batch is open, or while a reader may still follow an old version.
         """
-        live, left = self.live_folders(), []
-        for write in Folder(self.spark, f"{self.path}/data").names():
-            root = f"{self.path}/data/{write}"
-            tables = [name for name in Folder(self.spark, root).names() if name != "_SUCCESS"]
-            entries = [f"{table}/{part}" for table in tables for part in Folder(self.spark, f"{root}/{table}").names()]
-            for entry in (entry for entry in entries if f"{root}/{entry}" not in live):
-                if write in self.own_writes:
-                    self.own_writes[write].remove(entry)
-                else:
-                    left.append(f"{root}/{entry}")
+        paths = [f"{self.path}/data"]
+        for _ in ("writes", "tables", "partitions"):
+            paths = [f"{at}/{name}" for at in paths for name in Folder(self.spark, at).names() if name != "_SUCCESS"]
+        left = []
+        for path in sorted(set(paths) - self.live_folders()):
+            if (folder := Folder(self.spark, path)).is_own():
+                folder.remove_own()
+            else:
+                left.append(path)
         if left:
             logger.warning("Remove these outdated folders, which earlier runs wrote: %s", " ".join(left))
         return left
@@ -218,11 +216,10 @@ class Batch:
         return self._write(rows.withColumns(place).selectExpr(*columns, "`table`", "part"), routes)
 
     def _write(self, placed: DataFrame, tables: Iterable[Table]) -> dict[Table, Written]:
-        write = OwnFolder(self.store.spark, f"{self.store.path}/data", "write")
-        self.store.own_writes[write.name] = write
+        write = f"data/{own_name('write')}"
         self.tables_written.update(tables)
-        placed.write.partitionBy("table", "part").parquet(write.path)
-        return {table: self._register(table, f"data/{write.name}/table={table.name}") for table in tables}
+        placed.write.partitionBy("table", "part").parquet(f"{self.store.path}/{write}")
+        return {table: self._register(table, f"{write}/table={table.name}") for table in tables}
 
     def _register(self, table: Table, folder: str) -> Written:
         names = Folder(self.store.spark, f"{self.store.path}/{folder}").names()

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.storage.files import Folder
 from footfall.storage.scratch import materialize, shared_root
 from footfall.storage.store import Batch, Store, Table
 
@@ -57,9 +58,10 @@ def test_compaction_merges_only_split_partitions(spark, tmp_path):
     assert store.folders(NUMBERS, ["1"]) == odd_folders
 
 
-def test_purging_deletes_only_outdated_folders_that_the_same_run_wrote(spark, tmp_path):
+def test_purging_deletes_only_outdated_folders_that_the_same_run_wrote(spark, tmp_path, monkeypatch):
     earlier = Store(spark, str(tmp_path))
     earlier.apply("first", Batch.append, NUMBERS, spark.range(1))
+    monkeypatch.setattr("footfall.storage.files._RUN_MARK", "later")
     store = Store(spark, str(tmp_path))
     store.apply("second", Batch.replace, NUMBERS, spark.range(2, 4))
     store.begin("abandoned").append(NUMBERS, spark.range(9))
@@ -69,6 +71,11 @@ def test_purging_deletes_only_outdated_folders_that_the_same_run_wrote(spark, tm
     assert numbers(store) == [3]
 
 
+def test_a_given_folder_is_never_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_own()
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(first.begin("a"))
