@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import look_up, relabel
-from footfall.storage.scratch import materialize, materialize_and_measure
+from footfall.storage.scratch import materialize, materialize_and_measure, scratch_path, scratch_scope, write_and_read
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENTS = (65, 50, 30, 10)
@@ -52,6 +52,13 @@ def _graph(arcs: DataFrame) -> tuple[DataFrame, DataFrame, float, float]:
 
 
 def _settle(links: DataFrame, members: DataFrame, total: float, tolerance: float) -> DataFrame:
+    """Each ``node``'s ``community`` at one level. The tables of its sweeps are removed once that is written."""
+    path = scratch_path(links.sparkSession, "table")
+    with scratch_scope():
+        return write_and_read(_sweep(links, members, total, tolerance), path)
+
+
+def _sweep(links: DataFrame, members: DataFrame, total: float, tolerance: float) -> DataFrame:
     """Sweep until the moves that are left promise less than ``tolerance`` together, or singly if together they fail.
 
     A sweep that loses modularity is undone, and one that fails to gain is followed by more cautious ones.

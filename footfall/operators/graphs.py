@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import look_up, relabel
-from footfall.storage.scratch import materialize, materialize_and_measure
+from footfall.storage.scratch import LatestStep, materialize, materialize_and_measure
 
 _STEPS_PER_PLAN = 6
 
@@ -33,16 +33,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     moves = edges.join(nodes.withColumnRenamed("node", "source"), "source")
     share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
     # A bypassed node's inflow still has to reach its targets: that is the link's ``bonus``.
-    links = _bypass_single_entries(
+    bypassed = _bypass_single_entries(
         _links(nodes, moves.select("source", "target", share)),
         bonus=F.when(F.isnotnull("entry"), F.col("share")),
         share=F.col("share") * F.coalesce("entry.share", F.lit(1.0)),
     )
+    links = materialize(bypassed)
 
     # Changes shrink by the damping factor in each step, so those still to come form a geometric series.
     settled = tolerance / 2 * (1 - damping) / damping
     score = F.col("score")
-    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    scores, latest = nodes.select("id", F.lit(1.0).alias("score")), LatestStep()
     while True:
         # Any constant inflow has the same fixed point up to scale. The one that conserves mass is the fastest.
         inflow = (found["total"] - damping * (found["moving"] or 0)) / size
@@ -51,7 +52,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         kept = _own(score).alias("previous"), F.bool_or(has_edges).alias("has_edges")
         for _ in range(_STEPS_PER_PLAN):
             scores = _step(scores, links, following, *kept)
-        scores, found = materialize_and_measure(
+        scores, found = latest.write(
             scores,
             total=F.sum(score),
             moving=F.sum(F.when(F.col("has_edges"), score)),
@@ -71,10 +72,11 @@ def reach_probability(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFra
     chances = nodes.select("id", F.col("is_goal").cast("double").alias("chance"))
     onward = F.zeroifnull(F.sum(F.col("chance") * F.col("share")))
     following = F.when(F.bool_or("is_goal"), 1.0).otherwise(onward).alias("chance")
+    latest = LatestStep()
     for step in range(1, steps + 1):
         chances = _step(chances, links, following)
         if step % _STEPS_PER_PLAN == 0:
-            chances = materialize(chances)
+            chances, _ = latest.write(chances)
     return nodes.join(chances, "id").select("node", "chance")
 
 
@@ -92,15 +94,17 @@ def shortest_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     distances = roots.select("id", F.lit(0).alias("distance"))
     following = F.min(F.col("distance") + F.col("length")).alias("distance")
     previous = _own(F.col("distance")).alias("previous")
+    latest_distances, latest_links = LatestStep(), LatestStep()
     while True:
         for _ in range(_STEPS_PER_PLAN):
             distances = _step(distances, links, following, previous)
         changed = F.count_if(~F.col("distance").eqNullSafe(F.col("previous")))
-        distances, found = materialize_and_measure(distances, changed=changed)
+        distances, found = latest_distances.write(distances, changed=changed)
         if not found["changed"]:
             return nodes.join(distances, "id", "left").select("node", "distance")
         # Only in a cycle that no root reaches can a length grow until it overflows.
-        links = _bypass_single_entries(links, length=F.try_add("length", F.zeroifnull("entry.length")))
+        length = F.try_add("length", F.zeroifnull("entry.length"))
+        links, _ = latest_links.write(_bypass_single_entries(links, length=length))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -109,9 +113,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomized contraction: every node merges into the neighbour with the lowest hash. The graph shrinks by a
     constant factor in each pass, whatever its diameter.
     """
-    merges = []
+    merges, latest = [], LatestStep()
     for seed in count():
-        edges, found = materialize_and_measure(edges.where("source != target").distinct(), size=F.count("*"))
+        edges, found = latest.write(edges.where("source != target").distinct(), size=F.count("*"))
         if merges and not found["size"]:
             break
         lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in edges.columns))
@@ -126,7 +130,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     while merges:
-        earlier = merges.pop().join(components.toDF("component", "later"), "component", "left")
+        earlier = look_up(merges.pop(), components.toDF("component", "later"), "component", "left")
         components = earlier.select("node", F.coalesce("later", "component").alias("component"))
     return components
 
@@ -165,4 +169,4 @@ def _bypass_single_entries(links: DataFrame, **combined: Column) -> DataFrame:
     only_ways = links.where(is_move).groupBy("target").count().where(F.col("count") == 1)
     entries = links.where(is_move).join(only_ways, "target", "semi").select(F.struct("*").alias("entry"))
     joined = look_up(links, entries, is_move & (F.col("source") == F.col("entry.target")), "left")
-    return materialize(joined.withColumns({"source": F.coalesce("entry.source", "source"), **combined}).drop("entry"))
+    return joined.withColumns({"source": F.coalesce("entry.source", "source"), **combined}).drop("entry")

@@ -88,6 +88,28 @@ def materialize(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate whole-table aggregates in the same pass."""
+    return _write_and_measure(rows, scratch_path(rows.sparkSession, "table"), metrics)
+
+
+class LatestStep:
+    """The scratch table of a loop. Each step replaces that of the step before, so disk doesn't grow with the steps."""
+
+    def __init__(self):
+        self._folder: Folder | None = None
+
+    def write(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `materialize_and_measure`. The table of the last call may feed ``rows``, and is gone afterwards."""
+        path = scratch_path(rows.sparkSession, "step")
+        written = _write_and_measure(rows, path, metrics)
+        if self._folder:
+            self._folder.remove_own()
+        self._folder = Folder(rows.sparkSession, path)
+        return written
+
+
+def _write_and_measure(rows: DataFrame, path: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    if not metrics:
+        return write_and_read(rows, path), {}
     observation = Observation()
-    table = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    table = write_and_read(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), path)
     return table, observation.get

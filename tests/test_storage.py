@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.storage.files import Folder
-from footfall.storage.scratch import materialize, shared_root
+from footfall.storage.scratch import LatestStep, materialize, shared_root
 from footfall.storage.store import Batch, Store, Table
 
 NUMBERS = Table("numbers", "id bigint", partition=lambda: F.col("id") % 2)
@@ -89,6 +89,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_loop_keeps_only_the_table_of_its_latest_step(spark):
+    rows, latest, files = spark.range(3), LatestStep(), []
+    for step in range(1, 4):
+        rows, found = latest.write(rows.withColumn("id", F.col("id") + 1), least=F.min("id"))
+        assert found == {"least": step}
+        files.append(rows.inputFiles()[0])
+    assert [Folder(spark, file).exists() for file in files] == [False, False, True]
+    assert sorted(row.id for row in rows.collect()) == [3, 4, 5]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
