@@ -3,6 +3,8 @@
 The length limit restarts at each opening hit, so every cut depends on the one before, which no window can
 express. The sequential part is kept small: it sees only over-long sessions, as bitmaps of the milliseconds
 that hold a hit, whose size the calendar bounds. Counting and dividing the hits stays parallel.
+
+The hits are read twice: once for the spans of all sessions, and once for the milliseconds of the over-long ones.
 """
 
 from bisect import bisect_right
@@ -13,18 +15,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_to
+from footfall.operators.joins import look_up
 from footfall.operators.sessions import (
     CLIENT,
+    SESSION,
     SESSION_GAP_MS,
     as_spans,
-    attach_to_sessions,
     fold_spans,
-    sessionize,
+    number_spans,
     slot_of,
     slot_spans,
 )
+from footfall.storage.scratch import materialize
 
 _WORD_MS = 60
+_SLOT = [*CLIENT, "slot"]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -37,17 +42,22 @@ def sessionize_with_cap(hits: DataFrame, max_length_ms: int, gap_ms: int = SESSI
     times = hits.select(*CLIENT, "time_ms")
     # A slot this narrow holds no gap and at most one cut.
     slot_ms = min(gap_ms, max_length_ms)
-    cuts = _find_cuts(times, max_length_ms, gap_ms, slot_ms).withColumn("slot", slot_of("cut_ms", slot_ms))
-    sides = (
-        times.withColumn("slot", slot_of("time_ms", slot_ms))
-        .join(cuts, [*CLIENT, "slot"], "left")
-        .withColumn("from_cut", F.coalesce(F.col("time_ms") >= F.col("cut_ms"), F.lit(False)))
+    slots = _slots(times, max_length_ms, gap_ms, slot_ms)
+    overlong = slots.select(*_SLOT, "overlong_from").where(F.isnotnull("overlong_from"))
+    inside = look_up(times.withColumn("slot", slot_of("time_ms", slot_ms)), overlong, _SLOT)
+    moments = materialize(inside.groupBy(inside.columns).count())
+
+    cuts = _find_cuts(moments, max_length_ms).withColumn("slot", slot_of("cut_ms", slot_ms))
+    sides = as_spans(look_up(moments, cuts, _SLOT, "left")).withColumns(
+        {"hit_count": F.col("count"), "from_cut": F.coalesce(F.col("time_ms") >= F.col("cut_ms"), F.lit(False))}
     )
+    uncut = slots.where(F.isnull("overlong_from")).drop("overlong_from").withColumn("from_cut", F.lit(False))
 
     timeline = Window.partitionBy(*CLIENT).orderBy("start_ms")
     pause = F.col("start_ms") - F.lag("end_ms").over(timeline)
     spans = (
-        slot_spans(as_spans(sides), (*CLIENT, "from_cut"), slot_ms)
+        slot_spans(sides, (*CLIENT, "from_cut"), slot_ms)
+        .unionByName(uncut)
         .withColumn("opens", (pause > gap_ms) | F.col("from_cut"))
         .withColumn("session_id", F.count_if("opens").over(timeline))
     )
@@ -55,13 +65,20 @@ def sessionize_with_cap(hits: DataFrame, max_length_ms: int, gap_ms: int = SESSI
     return fold_spans(spans).withColumn("opened_by", opened_by)
 
 
-def _find_cuts(times: DataFrame, max_length_ms: int, gap_ms: int, slot_ms: int) -> DataFrame:
+def _slots(times: DataFrame, max_length_ms: int, gap_ms: int, slot_ms: int) -> DataFrame:
+    """The span of each slot, and as ``overlong_from`` the start of its session if that must be cut."""
+    session = Window.partitionBy(*SESSION)
+    start, end = F.min("start_ms").over(session), F.max("end_ms").over(session)
+    spans = number_spans(slot_spans(as_spans(times), gap_ms=slot_ms), gap_ms=gap_ms)
+    marked = spans.withColumn("overlong_from", F.when(end - start > max_length_ms, start))
+    return materialize(marked.drop("pause_ms", "session_id"))
+
+
+def _find_cuts(moments: DataFrame, max_length_ms: int) -> DataFrame:
     """``client_ip`` and ``cut_ms`` of each hit time that opens a session by length."""
-    overlong = sessionize(times, gap_ms=gap_ms).where(F.col("duration_ms") > max_length_ms)
-    session = [*CLIENT, "start_ms"]
+    session = [*CLIENT, "overlong_from"]
     bitmaps = (
-        attach_to_sessions(times, overlong, gap_ms=gap_ms)
-        .groupBy(*session, slot_of("time_ms", slot_ms).alias("slot"), floor_to("time_ms", _WORD_MS).alias("base"))
+        moments.groupBy(*session, "slot", floor_to("time_ms", _WORD_MS).alias("base"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(time_ms, {_WORD_MS})))")).alias("bits"))
         .groupBy(*session, "slot")
         .agg(F.sort_array(F.collect_list(F.struct("base", "bits"))).alias("words"))

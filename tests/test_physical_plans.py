@@ -14,7 +14,7 @@ from footfall.plans.automation import heavy_hitters, sketch_in_groups
 from footfall.plans.engagement import daily_top_clients
 from footfall.plans.log_analysis import successful_hits
 from footfall.plans.navigation import top_navigation_paths
-from footfall.plans.sessions import assign_session_ids, url_counts
+from footfall.plans.sessions import assign_session_ids, sessions_with_max_length, url_counts
 from footfall.plans.tuning import gap_threshold_sweep
 from footfall.sinks.session_report import write_session_report
 from footfall.sources.requests import read_hits
@@ -130,6 +130,18 @@ def test_looking_ahead_does_not_order_the_hits_again(spark, mixed_dir, plan_of):
     assert "requests.parquet" not in plan_of(top_navigation_paths(spark, mixed_dir), "formatted")
 
 
+def test_capping_sessions_reads_the_hits_twice(spark, mixed_dir, plan_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plans.append(plan_of(sessions_with_max_length(spark, mixed_dir), "formatted"))
+    assert [plan.count("requests.parquet") for plan in plans] == [1, 1, 0]
+
+
 def test_heavy_hitter_sketches_never_meet_in_one_task(spark, mixed_dir, plan_of):
     for step in (sketch_in_groups, heavy_hitters):
         plan = plan_of(step(read_hits(spark, mixed_dir), ["url"], 0.001))
