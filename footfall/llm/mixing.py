@@ -24,12 +24,13 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``source``, ``size`` in words, and the keys that later steps join on.
 
     A null text has size 0. Null is a source like any other. Repeated rows and repeated or null ids each count as a
-    document, told apart by ``serial``. Other columns are ignored.
+    document, told apart by ``serial``. Rows equal in id, text and source are numbered from 0 as ``copy``, so that a
+    shuffle scatters them like any others. Other columns are ignored.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("size")
-    serial = F.monotonically_increasing_id().alias("serial")
     rows = spread(docs.select("doc_id", "source", "text"))
-    return store(rows.select(serial, document_key(), _origin(F.col("source")), "doc_id", "source", size))
+    sized = rows.select(document_key(), _origin(F.col("source")), "doc_id", "source", size)
+    return store(_with_copy_numbers(sized).select(F.monotonically_increasing_id().alias("serial"), "*"))
 
 
 def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -109,6 +110,14 @@ def _origin(source: Column) -> Column:
     return F.struct(source.alias("source")).alias("origin")
 
 
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Count equal rows and write them out again in runs, each as long as the square root of their number."""
+    runs = F.ceil(F.sqrt("count"))
+    counted = rows.groupBy(rows.columns).count().withColumn("run", F.explode(F.sequence(F.lit(0), runs - 1)))
+    dealt = counted.repartition(rows.sparkSession.sparkContext.defaultParallelism, "document", "origin", "run")
+    return dealt.select(*rows.columns, F.explode(F.sequence("run", F.col("count") - 1, runs)).alias("copy"))
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
@@ -124,7 +133,7 @@ def _pieces(sizes: DataFrame, quotas: DataFrame, block_tokens: int, seed: int) -
     epochs = F.sequence(F.lit(0), _ceiling(F.col("quota"), F.col("source_size")) - 1)
     visits = look_up(sizes, sources.drop("source"), "origin").withColumn("epoch", F.explode(epochs))
 
-    lot = F.xxhash64(F.lit(seed), "epoch", "document")
+    lot = F.xxhash64(F.lit(seed), "epoch", "document", "copy")
     cell = F.col("epoch") * F.col("cells") + F.pmod(lot, "cells")
     placed = with_totals_before(visits, "origin", cell, [lot, "serial"], begin=F.col("size")).where("begin < quota")
 

@@ -76,6 +76,15 @@ def test_mixed_documents_are_whole_and_independent_of_input_order(spark, rows):
     assert repeats[504] <= 9
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_scattered_over_the_mix(spark):
+    docs = documents(spark, [(n, "one") for n in range(1000)] + [(None, "again")] * 500)
+    sizes, _, schedule = plan_mix(docs)
+    assert_same_rows(sizes.where("doc_id IS NULL").select("copy"), [(n,) for n in range(500)])
+    mixed = [row.text for row in mixing.mixed_documents(docs, schedule).collect()]
+    assert Counter(mixed) == {"one": 1000, "again": 500}
+    assert all(70 < mixed[at : at + 300].count("again") < 130 for at in range(0, 1500, 300))
+
+
 def test_documents_without_words_are_listed_but_not_taken(spark):
     taken = mixing.words_taken(*plan_mix(documents(spark, [(1, None), (2, "")])))
     assert_same_rows(taken, [(n, 0, 0, 0.0, 0, "web") for n in (1, 2)])
