@@ -17,10 +17,15 @@ from footfall.storage.scratch import materialize, materialize_and_measure, scrat
 NO_ID = 2**63 - 1
 
 _SMALL_BYTES_PER_CORE = 8 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_lock = threading.Lock()
-_cleanup_users: Counter[SparkSession] = Counter()
-_cleanup_before: dict[SparkSession, str] = {}
+_WRITE_SETTINGS = {
+    # Spark otherwise keeps shuffle files until a garbage collection, and some here are as large as the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over outside the heap, by the JVM and by the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
+_settings_lock = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+_settings_before: dict[SparkSession, dict[str, str]] = {}
 
 
 def text_or_empty() -> Column:
@@ -64,13 +69,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and free the shuffle files that this took."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _write_settings(rows.sparkSession):
         return materialize(rows)
 
 
 def store_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `store`, and evaluate whole-table aggregates in the same pass."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _write_settings(rows.sparkSession):
         return materialize_and_measure(rows, **metrics)
 
 
@@ -80,24 +85,30 @@ def stored_alone(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(build)
     def build_and_store(rows: DataFrame, *arguments) -> DataFrame:
         path = scratch_path(rows.sparkSession, "table")
-        with _freeing_shuffles(rows.sparkSession), scratch_scope():
+        with _write_settings(rows.sparkSession), scratch_scope():
             return write_and_read(build(rows, *arguments), path)
 
     return build_and_store
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark otherwise keeps shuffle files until a garbage collection, and some here are as large as the corpus."""
-    with _cleanup_lock:
-        if not _cleanup_users[spark]:
-            _cleanup_before[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        _cleanup_users[spark] += 1
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `_WRITE_SETTINGS` until the last of the session's concurrent writes ends."""
+
+    def exchange(settings: dict[str, str]) -> dict[str, str]:
+        before = {name: spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return before
+
+    with _settings_lock:
+        if not _writers[spark]:
+            _settings_before[spark] = exchange(_WRITE_SETTINGS)
+        _writers[spark] += 1
     try:
         yield
     finally:
-        with _cleanup_lock:
-            _cleanup_users[spark] -= 1
-            if not _cleanup_users[spark]:
-                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
+        with _settings_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                exchange(_settings_before.pop(spark))

@@ -49,8 +49,19 @@ def test_components_are_the_same_however_the_work_is_divided(spark, edges_per_ta
     assert len(set(found.values())) == len({expected[node] for node in found})
 
 
-def test_storing_leaves_the_session_as_it_was(spark):
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def test_tasks_of_a_stored_table_get_their_texts_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    found = [size for (size,) in tuples(store(texts.mapInArrow(sizes, "size long")))]
+    assert max(found) < 5_000_000 < 30_000_000 <= sum(found)
+
+
+@pytest.mark.parametrize(
+    "setting", ["spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.execution.arrow.maxBytesPerBatch"]
+)
+def test_storing_leaves_the_session_as_it_was(spark, setting):
     before = spark.conf.get(setting)
     assert store(spark.range(5).repartition(2)).count() == 5
     assert spark.conf.get(setting) == before
