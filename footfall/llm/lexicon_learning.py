@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import owners_of, small_batches
 from footfall.llm.labels import MAX_EXAMPLES, labelled_examples
 from footfall.llm.lexicon import Matcher, folded_words
-from footfall.llm.tables import store_and_measure
+from footfall.llm.near_dedup import near_duplicate_classes
+from footfall.llm.tables import store, store_and_measure
 from footfall.llm.toxicity import ENGLISH_INSULTS, Lexicon
 
 _STEM_LENGTHS = range(3, 9)
 _CONTEXT_CHARACTERS = 6
 _TALLY_BYTES = 4 << 20
-_MATCHED = "is_toxic boolean, matches array<struct<pattern: long, density: double, context: long>>"
+_TALLIED = "pattern string, family long, toxic long, clean long"
+_MATCHED = "family long, matches array<struct<pattern: long, density: double, context: long>>"
 # A term is considered if the odds that a text with it is toxic are this many times the usual ones.
 _MIN_LIFT = 4
 # The weights tried, in units of the even density, and the odds tried for a text without any term.
@@ -45,52 +47,75 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend and reweigh a ``given`` lexicon on up to ``max_examples`` whole labelled texts.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for toxic; see `labelled_examples` for nulls and repeats. Spark finds
-    the ``max_terms`` words and word beginnings that lean most often to toxic texts, and their matches in the examples.
+    ``labels`` has ``doc_id`` and ``label``, 1 for toxic; see `labelled_examples` for nulls and repeats. Near copies
+    with the same label are a family, which counts as one example. Every word and word beginning that leans to toxic
+    examples is tried: ``max_terms`` only says how many new ones have their matches fetched from Spark at a time.
     Most are just rare words of such texts, so a term is added only if it explains labels that better terms don't, or
     is a word whose leaning is beyond chance. Without examples, ``given`` is returned.
     """
-    examples = labelled_examples(docs, labels, max_examples).select("text", (F.col("label") >= 0.5).alias("is_toxic"))
-    examples, found = store_and_measure(examples, size=F.count("*"), toxic=F.count_if("is_toxic"))
+    if max_terms < 1:
+        raise ValueError("max_terms must be at least 1")
+    texts = labelled_examples(docs, labels, max_examples).select("text", (F.col("label") >= 0.5).alias("is_toxic"))
+    texts, found = store_and_measure(texts.withColumn("doc_id", F.xxhash64("text")), size=F.count("*"))
     if not found["size"]:
         return given
-    examples = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    share = (found["toxic"] + 1) / (found["size"] + 2)
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    tallies = examples.mapInArrow(_tally_patterns, "pattern string, toxic long, clean long")
-    totals = tallies.groupBy("pattern").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-    leaning = totals.where((toxic >= 2) & (toxic * (1 - share) >= _MIN_LIFT * share * clean))
-    candidates = [row.pattern for row in leaning.orderBy(toxic.desc(), "pattern").limit(max_terms).collect()]
+    texts, families = _in_families(texts)
+    texts = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    examples = families.toArrow().sort_by("family")
+    share = (int(examples["is_toxic"].to_numpy().sum()) + 1) / (len(examples) + 2)
 
     # Of terms that explain the same, the first is chosen: the longest, which is the least likely to match by accident.
-    patterns = sorted({*given.weights, *candidates}, key=lambda pattern: (-len(pattern), pattern))
-    matched = examples.mapInArrow(partial(_find_patterns, patterns=patterns, exceptions=given.exceptions), _MATCHED)
-    # In a fixed order, sums round the same way on every run.
-    matches = _Matches(matched.orderBy(matched.columns).limit(max_examples).toArrow(), len(patterns))
+    patterns = sorted({*given.weights, *_leaning_patterns(texts, share)}, key=lambda pattern: (-len(pattern), pattern))
+    matched = texts.mapInArrow(partial(_find_patterns, patterns=patterns, exceptions=given.exceptions), _MATCHED)
+    matches = store(_by_pattern(matched, families))
 
     priors = np.array([given.weights.get(pattern, 0.0) / given.even_density for pattern in patterns])
-    stems = tuple(compress(patterns, matches.best_weights(priors)))
+    stems = tuple(compress(patterns, _fit(matches, examples, priors, max_terms)))
     allowed = [_CHANCE_FOR_INFLECTIONS if pattern.startswith(stems) else _CHANCE for pattern in patterns]
-    chances, odds = matches.leanings(share)
+    chances, odds = _leanings(matches, len(patterns), share)
     is_evident = (chances < allowed) & np.array([pattern.endswith(" ") for pattern in patterns], bool)
     priors = np.maximum(priors, is_evident * np.clip(_WEIGHT_PER_ODDS * odds, _EVIDENT_WEIGHT, _WEIGHTS[-1]))
-    weights = (matches.best_weights(priors) * given.even_density).tolist()
+    weights = (_fit(matches, examples, priors, max_terms) * given.even_density).tolist()
     return replace(given, weights={pattern: weight for pattern, weight in zip(patterns, weights) if weight})
 
 
+def _in_families(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts with their ``family`` and its number of ``members``, and one row for each family."""
+    classed = texts.join(F.broadcast(near_duplicate_classes(texts)), "doc_id")
+    classed = classed.select("text", "is_toxic", F.xxhash64("class_id", "is_toxic").alias("family"))
+    families = store(classed.groupBy("family", "is_toxic").agg(F.count("*").alias("members")))
+    return classed.join(F.broadcast(families), ["family", "is_toxic"]), families
+
+
+def _leaning_patterns(texts: DataFrame, share: float) -> list[str]:
+    """All words and word beginnings that lean to toxic families, of which there is a ``share``."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    alone = texts.where("members = 1").mapInArrow(_tally_patterns, _TALLIED)
+    copied = texts.where("members > 1").mapInArrow(_tally_patterns, _TALLIED).distinct()
+    totals = alone.union(copied).groupBy("pattern").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    leaning = totals.where((toxic >= 2) & (toxic * (1 - share) >= _MIN_LIFT * share * clean))
+    return leaning.select("pattern").toArrow()["pattern"].to_pylist()
+
+
 def _tally_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each word and each word beginning occurs."""
-    schema = pa.schema({"pattern": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
+    """In how many toxic and clean families each word and each word beginning occurs.
+
+    A family of several texts may span batches, so it has rows of its own. All others are summed under a null family.
+    """
+    schema = pa.schema({"pattern": pa.string(), "family": pa.int64(), "toxic": pa.int64(), "clean": pa.int64()})
     for batch in small_batches(batches, max_bytes=_TALLY_BYTES, max_rows=_TALLY_BYTES):
-        toxic, clean = Counter(), Counter()
-        for text, is_toxic in zip(batch["text"].to_pylist(), batch["is_toxic"].to_pylist()):
-            words = {f" {word} " for word in set(folded_words(text))}
-            stems = {word[: length + 1] for word in words for length in _STEM_LENGTHS}
-            (toxic if is_toxic else clean).update(words | stems)
-        patterns = list(toxic.keys() | clean.keys())
-        counts = [[tally.get(pattern, 0) for pattern in patterns] for tally in (toxic, clean)]
-        yield pa.record_batch([patterns, *counts], schema=schema)
+        tallies = defaultdict(lambda: (Counter(), Counter()))
+        for row in batch.to_pylist():
+            words = {f" {word} " for word in set(folded_words(row["text"]))}
+            found = words | {word[: length + 1] for word in words for length in _STEM_LENGTHS}
+            family = row["family"] if row["members"] > 1 else None
+            toxic, clean = tallies[family]
+            tally = toxic if row["is_toxic"] else clean
+            tally.update(found if family is None else [pattern for pattern in found if pattern not in tally])
+        for family, (toxic, clean) in tallies.items():
+            patterns = list(toxic.keys() | clean.keys())
+            counts = [[tally.get(pattern, 0) for pattern in patterns] for tally in (toxic, clean)]
+            yield pa.record_batch([patterns, [family] * len(patterns), *counts], schema=schema)
 
 
 def _find_patterns(
@@ -112,44 +137,102 @@ def _find_patterns(
 
     for batch in batches:
         matches = pa.array([of_text(text.as_py()) for text in batch["text"]], pa.list_(match_type))
-        yield pa.record_batch({"is_toxic": batch["is_toxic"], "matches": matches})
+        yield pa.record_batch({"family": batch["family"], "matches": matches})
 
 
-class _Matches:
-    """The sparse matrix of the examples' densities, text by pattern."""
-
-    def __init__(self, matched: pa.Table, patterns: int):
-        lists = matched["matches"].combine_chunks()
-        self._is_toxic, self._patterns = matched["is_toxic"].to_numpy(), patterns
-        self._text = owners_of(lists.value_lengths().to_numpy())
-        self._pattern, self._density, self._context = (field.to_numpy() for field in lists.flatten().flatten())
-
-    def leanings(self, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each pattern: a bound on the chance of so many toxic texts if a ``share`` of all is, and their odds.
-
-        Near copies of one toxic text are no independent evidence, so toxic texts count once per distinct context.
-        """
-        in_toxic = self._is_toxic[self._text]
-        toxic = np.bincount(np.unique((self._pattern << 32 | self._context)[in_toxic]) >> 32, minlength=self._patterns)
-        clean = np.bincount(self._pattern[~in_toxic], minlength=self._patterns)
-        ways = [math.log(math.comb(hits + misses, hits)) for hits, misses in zip(toxic.tolist(), clean.tolist())]
-        return np.exp(np.minimum(ways + toxic * math.log(share), 0)), toxic / (clean + 1)
-
-    def best_weights(self, priors: np.ndarray) -> np.ndarray:
-        """Maximize the labels' likelihood less the weights' costs, changing the one that gains most each time."""
-        text, pattern, density = self._text, self._pattern, self._density
+def _by_pattern(matched: DataFrame, families: DataFrame) -> DataFrame:
+    """For each ``pattern``: its mean density in each family as ``matches``, and its ``toxic`` and ``clean`` evidence.
+
+    Toxic texts that merely share a passage are no independent evidence either, so they count once per context.
+    """
+    # Decimals add up to the same in any order.
+    total = F.sum(F.col("density").cast("decimal(28, 18)")).cast("double").alias("total")
+    found = matched.select("family", F.inline("matches"))
+    by_family = found.groupBy("pattern", "family").agg(total, F.min("context").alias("context"))
+    by_family = by_family.join(F.broadcast(families), "family").withColumn("density", F.col("total") / F.col("members"))
+    return by_family.groupBy("pattern").agg(
+        # In a fixed order, sums round the same way on every run.
+        F.sort_array(F.collect_list(F.struct("family", "density"))).alias("matches"),
+        F.size(F.collect_set(F.when(F.col("is_toxic"), F.col("context")))).alias("toxic"),
+        F.count_if(~F.col("is_toxic")).alias("clean"),
+    )
+
+
+def _leanings(matches: DataFrame, patterns: int, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each pattern: a bound on the chance of so many toxic examples if a ``share`` of all is, and their odds."""
+    counted = matches.drop("matches").toArrow()
+    toxic, clean = np.zeros((2, patterns), np.int64)
+    numbers = counted["pattern"].to_numpy()
+    toxic[numbers], clean[numbers] = counted["toxic"].to_numpy(), counted["clean"].to_numpy()
+    ways = [math.log(math.comb(hits + misses, hits)) for hits, misses in zip(toxic.tolist(), clean.tolist())]
+    return np.exp(np.minimum(ways + toxic * math.log(share), 0)), toxic / (clean + 1)
+
+
+def _fit(matches: DataFrame, examples: pa.Table, priors: np.ndarray, max_terms: int) -> np.ndarray:
+    """Weights for all patterns, such that changing any one of them gains nothing.
+
+    Spark rates every pattern by what it would add to the weights so far. The best ``max_terms`` are fitted together
+    with the terms in use, and then all are rated again, until even the best add nothing.
+    """
+    weights = priors
+    fetched = _Matches(matches.where(F.col("pattern").isin(np.flatnonzero(priors).tolist())).toArrow(), examples)
+    while True:
+        in_use = (weights != 0) | (priors != 0)
+        base, odds = fetched.odds(weights[fetched.numbers])
+        rate = partial(_rate_patterns, examples=examples, in_use=in_use, base=base, odds=odds)
+        rated = matches.mapInArrow(rate, f"{matches.schema.toDDL()}, gain double")
+        best = rated.orderBy(F.desc("gain"), "pattern").limit(int(in_use.sum()) + max_terms)
+        fetched = _Matches(best.toArrow().sort_by("pattern"), examples)
+        improved = weights.copy()
+        improved[fetched.numbers] = fetched.best_weights(weights[fetched.numbers], priors[fetched.numbers])
+        if np.array_equal(improved, weights):
+            return weights
+        weights = improved
+
+
+def _rate_patterns(
+    batches: Iterator[pa.RecordBatch], examples: pa.Table, in_use: np.ndarray, base: float, odds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Add the ``gain`` of each pattern as a new term at its best weight. It is infinite for those ``in_use``."""
+    for batch in batches:
+        matches, unused = _Matches(pa.table(batch), examples), np.zeros(len(batch))
+        gains = matches.gains(unused, unused, base, odds)[_WEIGHTS > 0].max(axis=0)
+        yield batch.append_column("gain", pa.array(np.where(in_use[matches.numbers], np.inf, gains)))
 
-        def worth(tried: np.ndarray, other_odds: np.ndarray) -> np.ndarray:
-            likelihoods = _log_likelihood(other_odds + tried[pattern] * density, self._is_toxic[text])
+
+class _Matches:
+    """The sparse matrix of densities, example by pattern, for the patterns with the given ``numbers``."""
+
+    def __init__(self, matches: pa.Table, examples: pa.Table):
+        lists = matches["matches"].combine_chunks()
+        self.numbers, self._is_toxic = matches["pattern"].to_numpy(), examples["is_toxic"].to_numpy()
+        self._pattern = owners_of(lists.value_lengths().to_numpy())
+        family, self._density = (field.to_numpy() for field in lists.flatten().flatten())
+        self._example = np.searchsorted(examples["family"].to_numpy(), family)
+
+    def odds(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The likeliest odds of an example without any term, and what the terms add for each example."""
+        odds = np.bincount(self._example, weights[self._pattern] * self._density, len(self._is_toxic))
+        return _BASE_ODDS[_log_likelihood(odds + _BASE_ODDS[:, None], self._is_toxic).sum(axis=1).argmax()], odds
+
+    def gains(self, weights: np.ndarray, priors: np.ndarray, base: float, odds: np.ndarray) -> np.ndarray:
+        """What each of `_WEIGHTS` would gain over the present weight, for each pattern on its own."""
+        example, pattern, density = self._example, self._pattern, self._density
+        others = base + np.maximum(odds[example] - weights[pattern] * density, 0)
+        is_toxic = self._is_toxic[example]
+
+        def worth(tried: np.ndarray) -> np.ndarray:
+            likelihoods = _log_likelihood(others + tried[pattern] * density, is_toxic)
             costs = _TERM_COST * (priors == 0) * (tried > 0) + _WEIGHT_COST * np.abs(np.log1p(tried) - np.log1p(priors))
-            return np.bincount(pattern, likelihoods, self._patterns) - costs
-
-        weights = priors.copy()
-        while len(pattern):
-            odds = np.bincount(text, weights[pattern] * density, len(self._is_toxic))
-            base = _BASE_ODDS[_log_likelihood(odds + _BASE_ODDS[:, None], self._is_toxic).sum(axis=1).argmax()]
-            others = base + np.maximum(odds[text] - weights[pattern] * density, 0)
-            gains = np.array([worth(np.full_like(priors, each), others) for each in _WEIGHTS]) - worth(weights, others)
+            return np.bincount(pattern, likelihoods, len(priors)) - costs
+
+        return np.array([worth(np.full_like(priors, each)) for each in _WEIGHTS]) - worth(weights)
+
+    def best_weights(self, start: np.ndarray, priors: np.ndarray) -> np.ndarray:
+        """Maximize the labels' likelihood less the weights' costs, changing the one that gains most each time."""
+        weights = start.copy()
+        while len(weights):
+            gains = self.gains(weights, priors, *self.odds(weights))
             choice, term = np.unravel_index(gains.argmax(), gains.shape)
             if gains[choice, term] < 1e-6:
                 break

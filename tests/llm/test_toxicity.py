@@ -1,6 +1,7 @@
 """All abusive and disguised texts here are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
@@ -19,6 +20,12 @@ def scores(spark, texts: list, lexicon: Lexicon = ENGLISH_INSULTS) -> list[float
     return score_toxicity(documents(spark, [(None, text) for text in texts]), lexicon).toArrow()["score"].to_pylist()
 
 
+def learned(spark, toxic: list[str], clean: list[str], **settings) -> Lexicon:
+    rows = list(enumerate(toxic + clean))
+    labels = frame(spark, [(n, int(n < len(toxic))) for n, _ in rows], LABELS)
+    return learn_lexicon(documents(spark, rows), labels, **settings)
+
+
 @pytest.mark.parametrize(
     ("text", "plain"),
     [
@@ -81,6 +88,35 @@ def test_the_words_of_a_much_copied_toxic_text_are_not_learned(spark):
     assert scores(spark, [copied], lexicon) == [0]
 
 
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_term(spark):
+    rng = random.Random(5)
+    copied = " ".join("".join(rng.choices(ascii_lowercase, k=9)) for _ in range(1200))
+    toxic = [*(f"idiot {copied} {n}" for n in range(40)), *(f"{prose(rng, 20)} wuzzk" for _ in range(15))]
+    lexicon = learned(spark, toxic, [prose(rng, 20) for _ in range(200)])
+    abusive, ordinary = scores(spark, [f"{prose(rng, 20)} wuzzk", copied], lexicon)
+    assert ordinary == 0 and abusive >= TOXIC_SCORE
+
+
+def test_near_copies_do_not_raise_the_share_that_a_term_must_exceed(spark):
+    rng = random.Random(6)
+    copied = prose(rng, 100)
+    toxic = [*(f"idiot {copied} {n}" for n in range(600)), *(f"{prose(rng, 20)} wuzzk" for _ in range(20))]
+    clean = [prose(rng, 20) + " wuzzk" * (n < 2) for n in range(200)]
+    assert scores(spark, [f"{prose(rng, 20)} wuzzk"], learned(spark, toxic, clean))[0] >= TOXIC_SCORE
+
+
+def test_more_terms_are_learned_than_are_fetched_at_a_time(spark):
+    rng = random.Random(7)
+    insults = ["wuzzk", "grobx", "plomf", "dwerq", "hjulp"]
+    toxic = [f"{prose(rng, 20)} {insult}" for insult in insults for _ in range(8)]
+    lexicon = learned(spark, toxic, [prose(rng, 20) for _ in range(300)], given=Lexicon({}), max_terms=2)
+    assert set(lexicon.weights) == set(map(pattern_of, insults))
+
+
+def test_without_any_pattern_nothing_is_learned(spark):
+    assert learned(spark, ["one"], ["two"], given=Lexicon({})) == Lexicon({})
+
+
 def test_without_labels_the_given_lexicon_stays(spark):
     assert learn_lexicon(documents(spark, [(1, "idiot")]), frame(spark, [(1, None)], LABELS)) == ENGLISH_INSULTS
 
