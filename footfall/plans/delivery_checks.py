@@ -59,19 +59,24 @@ def archive_copies(lines: DataFrame) -> DataFrame:
     return look_up(files, originals, "fingerprint").where("file_path != copy_of").drop("fingerprint")
 
 
-def reconcile_files(lines: DataFrame) -> DataFrame:
+def reconcile_files(lines: DataFrame, with_outcomes: bool = True) -> DataFrame:
     """Count each file's lines by outcome, and name the lowest ``file_id`` with the same sequence of lines.
 
     Files are compared by a fingerprint that is aggregated along with the counts, so no line is shuffled.
+    Only the outcomes and their times take parsing. Turn ``with_outcomes`` off to leave those columns out.
     """
     time = F.when(is_well_formed(), F.col("time_ms"))
-    counted = parse_log(lines).groupBy("file_id").agg(
-        F.count("*").alias("line_count"),
+    outcomes = [
         *(F.count_if(F.col("reject_reason") == reason).alias(f"bad_{reason}") for reason in REJECT_REASONS),
         F.count_if(is_well_formed() & ~is_success()).alias("other_status"),
         F.count_if(is_well_formed() & is_success()).alias("hit_count"),
         F.min(time).alias("first_ms"),
         F.max(time).alias("last_ms"),
+    ]
+    rows, figures = (parse_log(lines), outcomes) if with_outcomes else (lines, [])
+    counted = rows.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        *figures,
         _fingerprint(F.col("line_no")),
         ((F.min("line_no") != 1) | (F.max("line_no") != F.count("*"))).alias("has_holes"),
     )

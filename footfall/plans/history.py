@@ -9,7 +9,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import utc_date
@@ -43,14 +43,16 @@ def consolidate(archive_lines: DataFrame, typed: DataFrame, log_lines: DataFrame
 
     intact = _from_file(archive_lines.where(F.isnull("damage")), "log_archives", "file_path", "line_no", "log_line")
     lines = intact.union(_from_file(log_lines, "access_log", "file_id", "line_no", "log_line"))
-    parsed = parse_log(look_up(lines, skipped, _FILE, "anti"))
-    parsed = materialize(parsed.withColumn("log_line", F.when(~is_well_formed(), F.col("log_line"))))
+    parsed, seen = _parse_kept_files(lines, skipped)
     rejected = parsed.where(~is_well_formed()).select(*_FILE, "line_no", "log_line", "reject_reason")
     quarantine = write_and_read(rejected.hint("rebalance"), f"{output_dir}/quarantine")
     requests = _write_requests(parsed.where(is_well_formed()), typed, f"{output_dir}/requests")
 
-    read = unpacked["lines"] + log_lines.count() + typed.count()
-    placed = requests.count() + quarantine.count() + look_up(lines, skipped, _FILE, "semi").count()
+    source_totals = {name: F.zeroifnull(F.sum(name)) for name in SOURCES.values()}
+    request_counts, stored = materialize_and_measure(_request_counts(requests), **source_totals)
+    # Typed rows go straight into a shuffle. A count observed there would be too high once a lost task is repeated.
+    read = unpacked["lines"] + seen["log_lines"] + typed.count()
+    placed = sum(stored.values()) + quarantine.count() + seen["skipped_lines"]
     if read != placed:
         raise RuntimeError(f"read {read} lines and rows, but {output_dir} accounts for {placed}")
 
@@ -58,7 +60,7 @@ def consolidate(archive_lines: DataFrame, typed: DataFrame, log_lines: DataFrame
     sessions = sessionize(requests.where(is_success()), measures={"sources": (F.bit_or, source_bits)})
     sessions = write_and_read(sessions.withColumn("sources", F.bit_count("sources")), f"{output_dir}/sessions")
     ranking = write_and_read(rank_clients(client_totals(sessions)), f"{output_dir}/ranking")
-    return _clients(requests, sessions, ranking)
+    return _clients(request_counts, sessions, ranking)
 
 
 def _from_file(rows: DataFrame, source: str, file: str, *columns: str) -> DataFrame:
@@ -66,7 +68,7 @@ def _from_file(rows: DataFrame, source: str, file: str, *columns: str) -> DataFr
 
 
 def _skipped_files(archive_lines: DataFrame, log_lines: DataFrame) -> DataFrame:
-    log_copies = reconcile_files(log_lines).dropna(subset="copy_of")
+    log_copies = reconcile_files(log_lines, with_outcomes=False).dropna(subset="copy_of")
     log_copies = log_copies.withColumn("copy_of", F.col("copy_of").cast("string"))
     kinds = [
         _from_file(archive_lines.dropna(subset="damage"), "log_archives", "file_path", "damage"),
@@ -76,6 +78,19 @@ def _skipped_files(archive_lines: DataFrame, log_lines: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), kinds).hint("rebalance")
 
 
+def _parse_kept_files(lines: DataFrame, skipped: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Parse the lines of the files that aren't skipped. The same pass counts ``log_lines`` and ``skipped_lines``."""
+    seen, is_skipped = Observation(), F.isnotnull("skip")
+    marked = look_up(lines, skipped.select(*_FILE, F.lit(True).alias("skip")), _FILE, "left").observe(
+        seen,
+        F.count_if(F.col("source") == "access_log").alias("log_lines"),
+        F.count_if(is_skipped).alias("skipped_lines"),
+    )
+    parsed = parse_log(marked.where(~is_skipped).drop("skip"))
+    parsed = materialize(parsed.withColumn("log_line", F.when(~is_well_formed(), F.col("log_line"))))
+    return parsed, seen.get
+
+
 def _write_requests(parsed: DataFrame, typed: DataFrame, path: str) -> DataFrame:
     """Parsed lines take the columns of the typed table, where a dash is null. Their ``ts`` is whole milliseconds."""
     optional = {name: F.col(name) for name in ("user_agent", "ssl_cipher", "ssl_protocol")}
@@ -89,10 +104,14 @@ def _write_requests(parsed: DataFrame, typed: DataFrame, path: str) -> DataFrame
     return requests.sparkSession.read.schema(requests.schema).parquet(path)
 
 
-def _clients(requests: DataFrame, sessions: DataFrame, ranking: DataFrame) -> DataFrame:
+def _request_counts(requests: DataFrame) -> DataFrame:
     by_source = [F.count_if(F.col("source") == source).alias(name) for source, name in SOURCES.items()]
+    return requests.groupBy("client_ip").agg(*by_source)
+
+
+def _clients(request_counts: DataFrame, sessions: DataFrame, ranking: DataFrame) -> DataFrame:
     spanning = sessions.where("sources > 1").groupBy("client_ip").agg(F.count("*").alias("spanning_sessions"))
-    clients = requests.groupBy("client_ip").agg(*by_source).join(ranking, "client_ip", "left")
+    clients = request_counts.join(ranking, "client_ip", "left")
     figures = ["hit_count", "session_count", "spanning_sessions", "total_session_ms"]
     described = clients.join(spanning, "client_ip", "left").select("client_ip", *SOURCES.values(), *figures, "rank_no")
     return described.fillna(dict.fromkeys(figures, 0))

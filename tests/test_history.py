@@ -3,8 +3,11 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from footfall.plans.history import CONSOLIDATED_CLIENTS_SQL, consolidate_log_history
+from footfall.plans import history
+from footfall.plans.delivery_checks import LINES
+from footfall.plans.history import CONSOLIDATED_CLIENTS_SQL, consolidate, consolidate_log_history
 from tests.support import (
     START,
     TABLES,
@@ -12,6 +15,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     at,
+    frame,
     log_file,
     log_line,
     request,
@@ -41,6 +45,45 @@ def test_sources_join_into_lasting_tables(spark, tmp_path):
         consolidate_log_history(spark, data_dir, output)
 
 
+def test_log_lines_are_read_twice_and_parsed_once(spark, tmp_path, monkeypatch, capsys):
+    lines_read, write = spark.sparkContext.accumulator(0), DataFrameWriter.parquet
+
+    def count_lines(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path))
+    lines = frame(spark, log_file(1, [log_line()]) + log_file(2, [log_line()]), TABLES["access_log"])
+    archives, typed = frame(spark, [], f"{LINES.schema}, damage string"), frame(spark, [], TABLES["requests"])
+    clients = consolidate(archives, typed, lines.mapInArrow(count_lines, lines.schema), f"{tmp_path}/history")
+    assert_same_rows(clients, [("1.1.1.1", 0, 0, 1, 1, 1, 0, 0, 1)])
+    assert lines_read.value == 2 * lines.count()
+    assert capsys.readouterr().out.count("RLIKE(log_line") == 1
+
+
+def test_null_keys_null_lines_and_repeated_rows_are_accounted_for(spark, tmp_path):
+    lines = [log_line(at(0)), None, ""]
+    data_dir = write_tables(
+        tmp_path,
+        requests=[request(at(0), None)] * 2,
+        access_log=log_file(1, lines) + log_file(2, lines) + log_file(None, lines) + log_file(3, [log_line(at(1))]) * 2,
+    )
+    expected = [("1.1.1.1", 0, 0, 4, 4, 1, 0, 60_000, 1), (None, 0, 2, 0, 0, 0, 0, 0, None)]
+    assert_same_rows(consolidate_log_history(spark, data_dir, f"{tmp_path}/history"), expected)
+    assert spark.read.parquet(f"{tmp_path}/history/quarantine").count() == 4
+
+
+@pytest.mark.parametrize("step", ["parse_log", "_write_requests"])
+def test_a_lost_line_fails_the_job_before_sessions_are_written(spark, tmp_path, monkeypatch, step):
+    whole = getattr(history, step)
+    monkeypatch.setattr(history, step, lambda *args: whole(*args).where("line_no IS DISTINCT FROM 2"))
+    data_dir = write_tables(tmp_path, requests=[request(at(0))], access_log=log_file(1, [log_line()] * 2))
+    with pytest.raises(RuntimeError, match="read 3 lines and rows, but .* accounts for 2"):
+        consolidate_log_history(spark, data_dir, f"{tmp_path}/history")
+    assert not (tmp_path / "history/sessions").exists()
+
+
 def test_sample_matches_sql(spark, mixed_dir):
     lines = table_rows(mixed_dir, "access_log")
     for number, archive in enumerate(table_rows(mixed_dir, "log_archives"), 1):
