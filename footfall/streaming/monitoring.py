stream_retry_matches: search each batch's successes once

Symptom: Every batch was copied to a scratch table and scanned up to seven times, because new and stored failures were matched apart and each match searched the successes twice.
Evidence: For 1,633,301 requests the stream read 14,447,607 rows in 51 scans and 83 stages, and shuffled 161 MB.
Fix: One pass stores the successes and sets the failures aside. New failures and the stored ones of the batch's hours then share one search of the successes and one as-of join.
Effect: at 1 GB of input CPU 696 -> 598 s, shuffle 1.21 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.23 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2993 -> 2043 s, shuffle 18.61 -> 10.22 GB, spill 0.00 -> 0.00 GB, read 19.06 -> 7.59 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 798 -> 552 s, shuffle 1.13 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 1.16 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,6 +1,6 @@
 """Streams that watch the site: load per balancer, retries after errors, and trending pages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +32,8 @@ SUCCESSES = Table(
     "client_ip string, url string, ts timestamp",
     partition=lambda: hour_partition(F.unix_millis("ts")),
 )
+# A batch sets its failures aside here while it stores its successes. They are published only in `RETRIES`.
+_NEW_FAILURES = Table("new_failures", SUCCESSES.schema)
 RETRIES = Table(
     "retries",
     "client_ip string, url string, failed_at timestamp, retried_at timestamp, wait_us bigint",
@@ -88,34 +90,57 @@ def start_retry_matching(spark: SparkSession, inbox: str, store_path: str, every
 def _match_retries(batch: Batch, attempts: DataFrame) -> None:
     """Either half of a pair may arrive first, so all successes are kept.
 
-    A new failure is matched with the successes of its own hour and the next minute's. A stored one is looked at
-    again only if a new success follows it sooner than its retry so far.
+    A new failure is matched with the successes of its own hour and the next minute's. The stored failures of the
+    batch's hours go through the same match, and are rewritten only for a retry that is sooner than theirs so far.
     """
-    store, failed, time_ms, reach_ms = batch.store, F.col("failed"), F.unix_millis("ts"), RETRY_WITHIN_US // 1000
-
-    def keys_where(condition: Column, *keys: Column) -> Column:
-        return F.concat(*(F.collect_set(F.when(condition, key)) for key in keys))
+    store, failure = batch.store, [*_RETRY_KEYS, "failed_at"]
+    new_failures, hours = _store_successes(batch, attempts)
+    new_successes = attempts.where(~F.col("failed")).drop("failed")
+
+    stored = store.read(RETRIES, {hour.partition("T")[0] for hour in hours["of_failures"]})
+    stored = stored.where(hour_partition(F.unix_millis("failed_at")).isin(hours["of_failures"]))
+    # A stored failure without a retry waits beyond the limit, so only a new one has no known wait.
+    known_wait = F.coalesce("wait_us", F.lit(RETRY_WITHIN_US + 1))
+    failures = (
+        stored.select(*failure, known_wait.alias("known_wait_us"))
+        .unionByName(new_failures.toDF(*failure), allowMissingColumns=True)
+        .groupBy(*failure)
+        .agg(F.min("known_wait_us").alias("known_wait_us"))
+    )
+    matched = _with_retry(materialize(failures), store.read(SUCCESSES, hours["of_successes"]).union(new_successes))
 
-    attempts, found = materialize_and_measure(
-        attempts,
-        hours=keys_where(failed, hour_partition(time_ms), hour_partition(time_ms + reach_ms)),
-        days=keys_where(F.lit(True), date_partition(time_ms), date_partition(time_ms - reach_ms)),
+    is_new, is_sooner = F.isnull("known_wait_us"), F.col("wait_us") < F.col("known_wait_us")
+    changed, revised = materialize_and_measure(
+        matched.where(is_new | is_sooner), days=F.collect_set(F.when(is_sooner, RETRIES.partition_key()))
     )
-    successes, stored = attempts.where(~failed).drop("failed"), store.read(RETRIES, found["days"])
-    batch.append(SUCCESSES, successes)
-
-    failure = [*_RETRY_KEYS, "failed_at"]
-    new = attempts.where(failed).drop("failed").toDF(*failure).distinct().join(stored, failure, "anti")
-    matched = _with_retry(materialize(new), store.read(SUCCESSES, found["hours"]).union(successes))
-
-    followed = stored.join(successes, _RETRY_KEYS, "semi").select(*failure, F.col("wait_us").alias("known_wait_us"))
-    is_sooner = F.col("wait_us") < F.coalesce("known_wait_us", F.lit(RETRY_WITHIN_US + 1))
-    sooner, revised = materialize_and_measure(
-        _with_retry(materialize(followed), successes).where(is_sooner).drop("known_wait_us"),
-        days=F.collect_set(RETRIES.partition_key()),
+    rows = changed.drop("known_wait_us")
+    if revised["days"]:
+        rows = rows.unionByName(store.read(RETRIES, revised["days"]).join(changed.where(is_sooner), failure, "anti"))
+    batch.replace(RETRIES, rows, revised["days"])
+
+
+def _store_successes(batch: Batch, attempts: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Append the successes to `SUCCESSES`, and return the failures, which the same pass sets aside.
+
+    With them come the hours ``of_failures`` and ``of_successes`` in which an attempt may meet a stored one.
+    """
+    failed, time_ms, reach_ms = F.col("failed"), F.unix_millis("ts"), RETRY_WITHIN_US // 1000
+
+    def hours_within(shift_ms: int, condition: Column) -> Column:
+        ends = F.col("hour"), hour_partition(time_ms + shift_ms)
+        return F.array_union(*(F.collect_set(F.when(condition, hour)) for hour in ends))
+
+    hours = Observation()
+    # Each hour's rows are gathered first, or every task would write a file into each.
+    gathered = attempts.withColumn("hour", SUCCESSES.partition_key()).hint("rebalance", "hour")
+    gathered = gathered.observe(
+        hours,
+        hours_within(-reach_ms, F.lit(True)).alias("of_failures"),
+        hours_within(reach_ms, failed).alias("of_successes"),
     )
-    kept = store.read(RETRIES, revised["days"]).join(sooner, failure, "anti")
-    batch.replace(RETRIES, kept.unionByName(sooner).unionByName(matched), revised["days"])
+    written = batch.distribute(gathered, {_NEW_FAILURES: failed, SUCCESSES: ~failed})
+    batch.clear(_NEW_FAILURES)
+    return written[_NEW_FAILURES].rows, hours.get
 
 
 def _with_retry(failures: DataFrame, successes: DataFrame) -> DataFrame:
@@ -129,9 +154,10 @@ def _with_retry(failures: DataFrame, successes: DataFrame) -> DataFrame:
         .drop("minute")
         .distinct()
     )
+    # The as-of join reads its events twice, and would search all the successes each time.
     matched = join_as_of(
         failures.withColumn("time_us", failed_us),
-        nearby,
+        materialize(nearby),
         _RETRY_KEYS,
         "time_us",
         tolerance=RETRY_WITHIN_US,

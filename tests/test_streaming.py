@@ -1,6 +1,7 @@
 """What the streams do between batches. Their final results are compared with SQL elsewhere."""
 
 import os
+import re
 import time
 from itertools import count
 from pathlib import Path
@@ -8,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from footfall.storage import scratch
 from footfall.storage.store import Store
@@ -119,6 +120,32 @@ def test_retry_matching_reads_the_hours_of_new_failures_and_rewrites_nothing_els
     assert before.live_folders() < store.live_folders()
 
 
+def test_retry_matching_searches_the_successes_once(spark, tmp_path, monkeypatch, capsys):
+    feed, write = Feed(spark, tmp_path, monitoring.start_retry_matching), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path))
+    store = feed.requests(request(at(0), status=500), request(at(seconds=1)))
+    assert_same_rows(store.read(monitoring.RETRIES).select("wait_us"), [(1_000_000,)])
+    plans = capsys.readouterr().out
+    # The batch is read to store it and to search it. The files read are the new failures and the stored successes.
+    assert plans.count("Scan ExistingRDD") == 2
+    assert len(re.findall(r"FileScan parquet \[client_ip#\d+,url#\d+,ts#", plans)) == 2
+
+
+def test_retry_matching_counts_repeats_once_and_leaves_out_null_keys(spark, tmp_path):
+    failures = [request(at(0), url=url, status=500) for url in ("", "/late", "/never")] * 2
+    nulls = [
+        request(at(seconds=seconds), status=status) | {name: None}
+        for name in ("client_ip", "url", "ts")
+        for seconds, status in ((0, 500), (1, 200))
+    ]
+    feed = Feed(spark, tmp_path, monitoring.start_retry_matching)
+    feed.requests(*failures, *nulls, request(at(seconds=2), url=""), request(at(0), url="/never"))
+    feed.requests()
+    later = request(at(seconds=3), url=""), request(at(1), url="/late"), request(at(1, microseconds=1), url="/never")
+    retries = feed.requests(*failures, *nulls, *later).read(monitoring.RETRIES)
+    assert_same_rows(retries.select("url", "wait_us"), [("", 2_000_000), ("/late", 60_000_000), ("/never", None)])
+
+
 def test_streams_compact_their_tables_and_free_their_scratch_tables(spark, tmp_path, monkeypatch):
     written, write = [], scratch.write_and_read
     monkeypatch.setattr(scratch, "write_and_read", lambda rows, path, *_: written.append(path) or write(rows, path))
