@@ -45,10 +45,10 @@ CLIENT_TOTALS = Table(
 _UPSERTS_PER_COMPACTION = 12
 
 
-def date_ranges(margin_ms: int) -> Column:
+def date_ranges(margin_ms: int, end: str = "end_ms") -> Column:
     """The aggregate of the distinct `DateRanges` that spans cover when widened by ``margin_ms`` on both sides."""
-    first, last = date_partition(F.col("start_ms") - margin_ms), date_partition(F.col("end_ms") + margin_ms)
-    return F.collect_set(F.when(F.isnotnull("end_ms"), F.array(first, last)))
+    first, last = date_partition(F.col("start_ms") - margin_ms), date_partition(F.col(end) + margin_ms)
+    return F.collect_set(F.when(F.isnotnull(end), F.array(first, last)))
 
 
 def load_sessions(batch: Batch, hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -112,12 +112,13 @@ def merge_spans(
     reach: DateRanges,
     gap_ms: int = SESSION_GAP_MS,
     table: Table = SESSIONS,
-    complete: Callable[[DataFrame], DataFrame] = lambda sessions: sessions,
+    complete: Callable[[DataFrame, DataFrame, DateRanges], DataFrame] = lambda sessions, *_: sessions,
 ) -> DataFrame:
     """`merge_hits` for hits that `slot_spans` has reduced, whose `date_ranges` with a margin of one gap are ``reach``.
 
     Only partitions that lose a row are rewritten; the others just gain files. Another ``table`` can be kept in
-    the same way if it is partitioned like `SESSIONS` and ``complete`` adds its further columns to new rows.
+    the same way if it is partitioned like `SESSIONS` and ``complete`` adds its further columns to new rows. That
+    function is also given the keys of the stored sessions that those rows replace, and the dates that they covered.
     """
     store = batch.store
     starts = store.note(f"{table.name}.starts", {})
@@ -129,15 +130,16 @@ def merge_spans(
     feed = as_change_feed(revise_sessions(store.read(table, reachable), spans, gap_ms))
 
     changed = Observation()
-    outdated = F.collect_set(F.when(F.isnotnull("old_end_ms"), date_partition("old_end_ms")))
-    feed = feed.observe(changed, outdated.alias("days"), date_ranges(0).alias("covered"))
+    feed = feed.observe(changed, date_ranges(0, "old_end_ms").alias("outdated"), date_ranges(0).alias("covered"))
     changes = batch.append(SESSION_CHANGES, feed.withColumn("batch_id", F.lit(batch.id))).rows
-    days = changed.get["days"]
+    outdated = changed.get["outdated"]
     _note_starts(batch, table, changed.get["covered"])
 
-    kept = store.read(table, days).join(changes.where("change_type != 'insert'"), SESSION_KEY, "anti")
-    upserts = complete(changes.where("change_type != 'delete'").select(*SESSIONS.columns()))
-    batch.replace(table, kept.unionByName(upserts), days)
+    replaced = changes.where("change_type != 'insert'").select(*SESSION_KEY)
+    rows = complete(changes.where("change_type != 'delete'").select(*SESSIONS.columns()), replaced, outdated)
+    if days := {last for _, last in outdated}:
+        rows = store.read(table, days).join(replaced, SESSION_KEY, "anti").unionByName(rows)
+    batch.replace(table, rows, days)
     return changes
 
 

@@ -11,7 +11,7 @@ from footfall.functions.statuses import STATUS_COLUMNS, is_success
 from footfall.operators.engagement import rank_clients, ranking_cte
 from footfall.operators.sessions import CLIENT, SESSION_GAP_MS, as_spans, attach_to_sessions, slot_spans
 from footfall.plans.log_analysis import LOG_REPORT_CTE
-from footfall.plans.session_table import SESSIONS, date_ranges, merge_spans, merge_totals, read_totals
+from footfall.plans.session_table import SESSIONS, DateRanges, date_ranges, merge_spans, merge_totals, read_totals
 from footfall.plans.sessions import REQUEST_SESSIONS_CTE
 from footfall.sinks.session_report import url_count_entry
 from footfall.sources.access_log import as_written_text, log_hits, read_log_table
@@ -56,14 +56,18 @@ def revise_report(batch: Batch, hits: DataFrame) -> None:
     merge_spans(batch, spans, found["reach"], table=SESSION_REPORT, complete=partial(_report_rows, batch.store, added))
 
 
-def _report_rows(store: Store, added: DataFrame, sessions: DataFrame) -> DataFrame:
+def _report_rows(
+    store: Store, added: DataFrame, sessions: DataFrame, replaced: DataFrame, replaced_dates: DateRanges
+) -> DataFrame:
     """URLs are counted in parallel; only a session's finished counts meet, in the one value that lists them.
 
-    Stored URLs are read only for the dates of the changed sessions, and shuffled only for their clients.
+    A session's earlier hits all lie in the sessions that it replaces. So stored URLs are read only for the dates of
+    those, and shuffled only for their clients.
     """
-    covered = sessions.agg(date_ranges(0)).first()[0]
-    days = [day for day in store.partitions(URL_SPANS) if any(first <= day <= last for first, last in covered)]
-    spans = store.read(URL_SPANS, days).join(sessions, list(CLIENT), "semi").unionByName(added).drop("end_ms")
+    spans = added.drop("end_ms")
+    days = [day for day in store.partitions(URL_SPANS) if any(first <= day <= last for first, last in replaced_dates)]
+    if days:
+        spans = store.read(URL_SPANS, days).drop("end_ms").join(replaced, list(CLIENT), "semi").unionByName(spans)
     per_url = (
         attach_to_sessions(spans.withColumnsRenamed({"start_ms": "time_ms", "hit_count": "hits"}), sessions)
         .groupBy(*sessions.columns, "url")

@@ -15,7 +15,7 @@ from footfall.storage import scratch
 from footfall.storage.store import Store
 from footfall.streaming import closed_sessions, live_sessions, loading, monitoring, runner
 from footfall.streaming.runner import StartJob
-from tests.support import TABLES, arrow_table, assert_same_rows, at, log_line, ms, request
+from tests.support import TABLES, arrow_table, assert_same_rows, at, frame, log_line, ms, request
 
 
 class Feed:
@@ -89,6 +89,28 @@ def test_a_late_line_joins_reported_sessions(spark, tmp_path):
     assert_same_rows(report.select("start_ms", "hit_count", "url_counts"), [(ms(at(890)), 3, "/a---1\n/b---2")])
 
 
+def test_new_sessions_are_reported_without_reading_stored_urls(spark, tmp_path, scanned_folders):
+    feed = Feed(spark, tmp_path, live_sessions.start_session_report)
+    stored_urls = feed.lines(log_line(at(0), url="/a")).folders(live_sessions.URL_SPANS)
+    scanned_folders.clear()
+    store = feed.lines(log_line(at(60), url="/b"), log_line(at(0), "2.2.2.2", "/c"))
+    assert not set(stored_urls) & set(scanned_folders)
+    report = store.read(live_sessions.SESSION_REPORT)
+    assert_same_rows(report.select("url_counts"), [("/a---1",), ("/b---1",), ("/c---1",)])
+
+
+def test_an_earlier_start_keeps_stored_urls_beside_repeats_and_nulls(spark, tmp_path):
+    def hits(*rows: tuple):
+        timed = [(client, ms(at(minutes)), str(minutes), url) for client, minutes, url in rows]
+        return frame(spark, timed, "client_ip string, time_ms bigint, ts_text string, url string")
+
+    store, odd = Store(spark, f"{tmp_path}/store"), [(None, 0, "/"), ("b", 0, None), ("b", 0, "")]
+    store.apply("first", live_sessions.revise_report, hits(*odd, ("a", 2335, "/x"), ("a", 2345, "/y")))
+    store.apply("second", live_sessions.revise_report, hits(*odd, ("a", 2325, "/x"), ("a", 2325, "/x")))
+    report = store.read(live_sessions.SESSION_REPORT).select("client_ip", "session_start", "session_end", "url_counts")
+    assert_same_rows(report, [("a", "2325", "2345", "/x---3\n/y---1"), ("b", "0", "0", "2\n---2")])
+
+
 def test_a_retry_after_midnight_revises_its_failure(spark, tmp_path):
     feed = Feed(spark, tmp_path, monitoring.start_retry_matching)
     feed.requests(request(at(900, seconds=-10), status=503), request(at(900, seconds=40)))
